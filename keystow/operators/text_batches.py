@@ -1,0 +1,194 @@
+"""Array code that runs inside tasks, on one Arrow batch of texts at a time.
+
+It covers the two steps for which Spark's own functions would first make a row of every character
+or word and then have to gather them again: walking a text against a dictionary, and listing a
+term's positions. The module travels with the job, so executors need only numpy and pyarrow.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_POINT_BITS = 21
+_END_OF_TEXT = 0x110000
+_CHUNK_BYTES = 1 << 20
+
+
+class Matches(NamedTuple):
+    """All dictionary matches in texts that lie end to end, ordered by start and then end.
+
+    Text ``i`` begins at ``bounds[i]`` and is followed by one separating place.
+    """
+
+    starts: np.ndarray
+    ends: np.ndarray
+    weights: np.ndarray
+    bounds: np.ndarray
+
+
+# The starts and ends of pieces of the texts.
+Pieces = tuple[np.ndarray, np.ndarray]
+Rule = Callable[[Matches], Pieces]
+# Sorted edges (node and code point in one number), the node that each leads to, and per node
+# whether a word ends there and its weight.
+Trie = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+def every_match(matches: Matches) -> Pieces:
+    """All matches, overlaps included."""
+    return matches.starts, matches.ends
+
+
+def with_neighbours(matches: Matches) -> Pieces:
+    """All matches with one more character on each side. No match may touch its text's ends."""
+    return matches.starts - 1, matches.ends + 1
+
+
+def longest_matches(matches: Matches) -> Pieces:
+    """From the left, the longest word that starts here, continuing after it."""
+    is_longest = np.diff(matches.starts, append=-1) != 0
+    starts, ends = matches.starts[is_longest], matches.ends[is_longest]
+    following = np.searchsorted(starts, ends).tolist()
+    taken, match = [], 0
+    while match < len(following):
+        taken.append(match)
+        match = following[match]
+    return starts[taken], ends[taken]
+
+
+def heaviest_cover(matches: Matches) -> Pieces:
+    """The matches without overlap that weigh most in sum, and the pieces left between them."""
+    starts, ends, weights, bounds = matches
+    following, gains = np.searchsorted(starts, ends).tolist(), weights.tolist()
+    best = [0] * (len(gains) + 1)
+    for match in reversed(range(len(gains))):
+        best[match] = max(best[match + 1], gains[match] + best[following[match]])
+    taken, match = [], 0
+    while match < len(gains):
+        if best[match] > best[match + 1]:
+            taken.append(match)
+            match = following[match]
+        else:
+            match += 1
+    separators = bounds[1:] - 1
+    is_cut = np.zeros(bounds[-1] + 1, bool)
+    is_cut[np.concatenate([starts[taken], ends[taken], bounds, separators])] = True
+    cuts = np.flatnonzero(is_cut)
+    is_text = ~np.isin(cuts[:-1], separators)
+    return cuts[:-1][is_text], cuts[1:][is_text]
+
+
+def matched_stretches(matches: Matches) -> Pieces:
+    """The shortest pieces of text that no match crosses. Each can be segmented on its own."""
+    if not len(matches.starts):
+        return every_match(matches)
+    reach = np.maximum.accumulate(matches.ends)
+    is_gap = matches.starts[1:] >= reach[:-1]
+    return matches.starts[np.append(True, is_gap)], reach[np.append(is_gap, True)]
+
+
+def build_trie(words: Iterable[tuple[str, int]]) -> Trie:
+    """Arrange weighted words so that all offsets of a batch can be walked at once."""
+    children: dict[int, int] = {}
+    word_nodes: dict[int, int] = {}
+    for word, weight in words:
+        node = 0
+        for character in word:
+            node = children.setdefault(node << _POINT_BITS | ord(character), len(children) + 1)
+        word_nodes[node] = weight
+    is_word = np.zeros(len(children) + 1, bool)
+    weights = np.zeros(len(children) + 1, np.int64)
+    is_word[list(word_nodes)] = True
+    weights[list(word_nodes)] = list(word_nodes.values())
+    # A last edge that nothing matches keeps every binary search inside the array.
+    edges = np.array([*sorted(children.items()), (np.iinfo(np.int64).max, 0)], np.int64)
+    return edges[:, 0].copy(), edges[:, 1].copy(), is_word, weights
+
+
+def segment_with_trie(texts: pa.Array, trie: Trie, rule: Rule) -> pa.Array:
+    """Per text, the ``terms`` and ``positions`` that the rule picks among the trie's words."""
+    chunk_numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // _CHUNK_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(chunk_numbers)) + 1), len(texts)]
+    chunks = (_Texts(texts[first:last]) for first, last in pairwise(cuts))
+    return pa.concat_arrays([chunk.terms(*rule(chunk.matches(trie))) for chunk in chunks])
+
+
+def segment_with_matches(texts: pa.Array, matches: pa.Array, rule: Rule) -> pa.Array:
+    """The same from matches found elsewhere: per text, sorted (position, length, weight)."""
+    batch = _Texts(texts)
+    positions, lengths, weights = (part.to_numpy() for part in matches.flatten().flatten())
+    starts = batch.bounds[pc.list_parent_indices(matches).to_numpy()] + positions
+    return batch.terms(*rule(Matches(starts, starts + lengths, weights, batch.bounds)))
+
+
+class _Texts:
+    """Texts laid end to end, each followed by a mark that is no character."""
+
+    def __init__(self, texts: pa.Array):
+        strings = texts.to_pylist()
+        self.joined = "\0".join([*strings, ""])
+        self.bounds = np.cumsum([0, *(len(string) + 1 for string in strings)])
+
+    def matches(self, trie: Trie) -> Matches:
+        """Start a walk at every offset, and advance all the surviving ones by a character."""
+        edges, children, is_word, weights = trie
+        points = np.frombuffer(self.joined.encode("utf-32-le"), "<u4").astype(np.int64)
+        points[self.bounds[1:] - 1] = _END_OF_TEXT
+        starts = np.arange(len(points))
+        nodes = np.zeros_like(starts)
+        found, length = [np.empty((3, 0), np.int64)], 0
+        while len(starts):
+            steps = nodes << _POINT_BITS | points[starts + length]
+            slots = np.searchsorted(edges, steps)
+            alive = edges[slots] == steps
+            starts, nodes, length = starts[alive], children[slots[alive]], length + 1
+            ended = is_word[nodes]
+            found.append(np.stack([starts[ended], starts[ended] + length, weights[nodes[ended]]]))
+        matches = np.concatenate(found, axis=1)
+        return Matches(*matches[:, np.argsort(matches[0], kind="stable")], self.bounds)
+
+    def terms(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Cut the pieces out and hand them back to the texts they came from."""
+        utf8 = np.frombuffer(self.joined.encode(), np.uint8)
+        byte_of_point = np.flatnonzero(utf8 & 0xC0 != 0x80)
+        sizes = byte_of_point[ends] - byte_of_point[starts]
+        offsets = np.append(0, np.cumsum(sizes))
+        data = utf8[np.repeat(byte_of_point[starts] - offsets[:-1], sizes) + np.arange(offsets[-1])]
+        buffers = pa.py_buffer(offsets), pa.py_buffer(data)
+        terms = pa.LargeStringArray.from_buffers(len(starts), *buffers).cast(pa.string())
+
+        firsts = np.searchsorted(starts, self.bounds).astype(np.int32)
+        positions = (starts - np.repeat(self.bounds[:-1], np.diff(firsts))).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(firsts, values) for values in (terms, positions)]
+        return pa.StructArray.from_arrays(lists, ["terms", "positions"])
+
+
+def gather_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the last column, a list of terms, into one row per distinct term with its positions."""
+    for batch in batches:
+        *others, term_lists = batch.columns
+        rows = pc.list_parent_indices(term_lists).to_numpy()
+        positions = np.arange(len(rows)) - np.searchsorted(rows, np.arange(len(batch)))[rows]
+        terms = term_lists.flatten().dictionary_encode()
+        groups = rows * len(terms.dictionary) + terms.indices.to_numpy()
+        order = np.argsort(groups, kind="stable")
+        firsts = np.flatnonzero(np.diff(groups[order], prepend=-1))
+        offsets = np.append(firsts, len(order)).astype(np.int32)
+        yield pa.record_batch(
+            [
+                *(other.take(rows[firsts]) for other in others),
+                terms.take(order[firsts]).dictionary_decode(),
+                pa.ListArray.from_arrays(offsets, positions[order].astype(np.int32)),
+            ],
+            [*batch.schema.names[:-1], "term", "positions"],
+        )

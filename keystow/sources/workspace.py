@@ -1,0 +1,46 @@
+"""Working folders on storage that every executor can reach and that outlives any of them."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for intermediate data.
+
+    Only a local session may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="keystow-"))
+    return context.getCheckpointDir()
+
+
+def unique_name(label: str) -> str:
+    """A name for a folder or table that no other run uses."""
+    return f"{label}_{uuid.uuid4().hex[:16]}"
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """The path of a fresh folder in the shared one."""
+    return f"{shared_folder(spark)}/{unique_name(label)}"
+
+
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Compute the frame once into a table in the shared folder and read it from there.
+
+    This cuts the lineage, survives the loss of executors, and shows the planner the true size.
+    """
+    spark = frame.sparkSession
+    path = new_folder(spark, label)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
