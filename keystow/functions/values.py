@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 )
 
 from keystow.functions import times
-from keystow.functions.names import column
+from keystow.functions.names import quoted
 
 NESTED_TYPES = (ArrayType, MapType, StructType, VariantType)
 
@@ -89,8 +89,16 @@ def fingerprint(schema: StructType) -> Column:
     """A 64-bit hash of a whole row of this schema, the same on every attempt of a task."""
     parts = []
     for field in schema:
-        value = column(field.name)
-        # Spark does not hash maps, and it passes over nulls without noting their place.
-        hashable = value.cast("string") if isinstance(field.dataType, NESTED_TYPES) else value
-        parts += [hashable, value.isNull()]
-    return F.xxhash64(*parts)
+        name = quoted(field.name)
+        # The hash passes over nulls without noting their place.
+        parts += [*_hashable(name, field.dataType), f"isnull({name})"]
+    return F.expr(f"xxhash64({', '.join(parts)})")
+
+
+def _hashable(value: str, data_type: DataType) -> list[str]:
+    """SQL for the content of a value, since Spark hashes neither maps nor variants."""
+    if isinstance(data_type, MapType):
+        values = _hashable(f"map_values({value})", ArrayType(data_type.valueType))
+        return [f"map_keys({value})", *values]
+    described = data_type.simpleString()
+    return [f"string({value})" if "map<" in described or "variant" in described else value]

@@ -7,28 +7,56 @@ combine inside each task, so no task has to gather the changes of a hot key.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, MapType, StructField, StructType
 
-from keystow.functions.names import Names, column, columns, name_list
+from keystow.functions.names import Names, column, columns, name_list, quoted
 from keystow.operators.mappings import union_widening
 from keystow.operators.merge import require_version, row_order
 
 # The column in which a versioned row keeps, for every leaf, the version that set it.
 VERSIONS = "_versions"
-_ORDER = "_order"
 
 
 def upserted_rows(
-    stored: DataFrame | None, incoming: DataFrame, key: Names, order_by: Names = None
+    stored: DataFrame | None,
+    incoming: DataFrame,
+    key: Names,
+    order_by: Names = None,
+    version: str | None = None,
 ) -> DataFrame:
-    """The merged row of each incoming key. Every incoming row counts as later than a stored one."""
+    """The merged row of each incoming key.
+
+    Incoming rows follow each other by ``order_by`` and come after the stored row. With a
+    whole-number ``version`` column, the greatest version wins each leaf whenever it arrives. The
+    result then has a column ``_versions``, to be stored and passed back in with the next batch.
+    """
     key = name_list(key)
-    changes = incoming.withColumn(_ORDER, row_order(incoming, order_by))
-    return _merge_leaves(_with_stored(stored, changes, key), key, lambda leaf: F.struct(_ORDER))
+    bookkeeping = {"_order": row_order(incoming, order_by)}
+    if version:
+        require_version(incoming, version)
+        bookkeeping["_version"] = column(version).cast("long")
+    changes = incoming.withColumns(bookkeeping)
+    if stored is not None:
+        touched = stored.join(_keys(incoming, key), key, "left_semi")
+        changes = union_widening(touched, changes)
+
+    payload = StructType([f for f in changes.schema if f.name not in (*key, *bookkeeping, VERSIONS)])
+    if version:
+        others = [field for field in changes.schema if field.name != VERSIONS]
+        changes = changes.to(StructType([*others, StructField(VERSIONS, _version_tree(payload))]))
+    # A stored row's order becomes a struct of nulls, which sorts before any incoming one.
+    changes = changes.withColumns(
+        {"_order": F.struct("_order.*"), "_value": F.struct(*columns(payload.names))}
+    )
+    merged = _merge_values(changes, key, payload, versioned=bool(version))
+    merged = merged.select(*columns(key), "_value.*", *([VERSIONS] if version else []))
+    # Aggregates drop the metadata that records a field's mapping.
+    mapped = {f.name: column(f.name).alias(f.name, metadata=f.metadata) for f in payload if f.metadata}
+    return merged.select([mapped.get(name, quoted(name)) for name in merged.columns])
 
 
 def merge_upsert(
@@ -36,120 +64,94 @@ def merge_upsert(
 ) -> DataFrame:
     """The whole table after an upsert: merged and inserted rows, and the untouched ones."""
     key = name_list(key)
-    untouched = stored.join(incoming.select(*columns(key)).distinct(), key, "left_anti")
+    untouched = stored.join(_keys(incoming, key), key, "left_anti")
     return union_widening(untouched, upserted_rows(stored, incoming, key, order_by))
 
 
-def upserted_by_version(
-    stored: DataFrame | None, incoming: DataFrame, key: Names, version: str
-) -> DataFrame:
-    """Like ``upserted_rows``, but the greatest ``version`` wins each leaf whenever it arrives.
-
-    The result has a column ``_versions``, to be stored and passed back in with the next batch.
-    A stored value without a version is older than any change.
-    """
-    key = name_list(key)
-    require_version(incoming, version)
-
-    def payload(frame: DataFrame) -> tuple[StructType, Column]:
-        shape = StructType([f for f in frame.schema if f.name not in (*key, _ORDER, VERSIONS)])
-        return shape, F.struct(*columns(shape.names))
-
-    def stamp(value: Column, number: Column) -> Column:
-        # Inside a list the pair is one leaf, so the value and its version win together.
-        pair = F.struct(value.alias("value"), number.alias("version"))
-        return F.when(value.isNotNull(), F.array(pair))
-
-    shape, row = payload(incoming)
-    own_versions = _leafwise(shape, lambda leaf: column(version).cast("long"), row)
-    changes = incoming.withColumns({_ORDER: row_order(incoming, None), VERSIONS: own_versions})
-    changes = _with_stored(stored, changes, key)
-
-    shape, row = payload(changes)
-    stamped = changes.withColumn("_row", _leafwise(shape, stamp, row, F.col(VERSIONS)))
-    merged = _merge_leaves(
-        stamped.select(*columns(key), _ORDER, "_row.*"),
-        key,
-        lambda leaf: F.struct(leaf[0]["version"], _ORDER),
-    )
-    values = _leafwise(shape, lambda leaf: leaf[0]["value"], row).alias("_row")
-    versions = _leafwise(shape, lambda leaf: leaf[0]["version"], row).alias(VERSIONS)
-    return merged.select(*columns(key), values, versions).select(*columns(key), "_row.*", VERSIONS)
-
-
-def _with_stored(stored: DataFrame | None, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the stored rows that the changes touch. Their order is null, which sorts first."""
-    if stored is None:
-        return changes
-    touched = stored.join(changes.select(*columns(key)).distinct(), list(key), "left_semi")
-    return union_widening(touched, changes)
-
-
-def _named_as(value: Column, field: StructField) -> Column:
-    """Keep the field's metadata too, since it records the field's mapping."""
-    return value.alias(field.name, metadata=field.metadata)
-
-
-def _leafwise(
-    shape: DataType, function: Callable[..., Column], value: Column, *alongside: Column
-) -> Column:
-    """Rebuild a value with ``function`` of each leaf and of the same leaf in ``alongside``."""
+def _keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.select(*columns(key)).distinct()
 
-    def child(child_shape: DataType, member: Column, name: str | Column) -> Column:
-        return _leafwise(child_shape, function, member, *(other[name] for other in alongside))
 
+def _version_tree(shape: DataType) -> DataType:
+    """The type with a version number in the place of each leaf."""
     if isinstance(shape, StructType):
-        fields = [_named_as(child(f.dataType, value[f.name], f.name), f) for f in shape]
-        return F.when(value.isNotNull(), F.struct(*fields))
+        return StructType([StructField(f.name, _version_tree(f.dataType)) for f in shape])
     if isinstance(shape, MapType):
-        return F.transform_values(value, lambda name, entry: child(shape.valueType, entry, name))
-    return function(value, *alongside)
+        return MapType(shape.keyType, _version_tree(shape.valueType))
+    return LongType()
 
 
-def _merge_leaves(
-    changes: DataFrame, key: Sequence[str], rank: Callable[[Column], Column]
+def _merge_values(
+    changes: DataFrame, key: Sequence[str], shape: DataType, versioned: bool
 ) -> DataFrame:
-    """One row per key, in which each leaf is the non-null one with the greatest ``rank``."""
-    aggregates: list[Column] = []
+    """Per key, the merged ``_value`` of the given shape and its ``_versions``."""
+    aggregates: list[str] = []
     merged_maps: list[DataFrame] = []
 
-    def aggregated(aggregate: Column) -> Column:
+    def aggregated(call: str, value: str) -> str:
         name = f"_merged_{len(aggregates)}"
-        aggregates.append(aggregate.alias(name))
-        return F.col(name)
+        aggregates.append(f"{call} FILTER (WHERE {value} IS NOT NULL) AS {name}")
+        return name
 
-    def merged(value: Column, shape: DataType) -> Column:
+    def merged(value: str, versions: str, shape: DataType) -> tuple[str, str]:
+        """SQL for the merged value and its versions, in terms of the aggregates that it adds."""
         if not isinstance(shape, (StructType, MapType)):
-            return aggregated(F.max_by(value, F.when(value.isNotNull(), rank(value))))
-        present = aggregated(F.bool_or(value.isNotNull()))
+            if not versioned:
+                return aggregated(f"max_by({value}, _order)", value), "NULL"
+            version = f"coalesce(_version, {versions})"
+            newest = aggregated(f"max_by({value}, struct({version}, _order))", value)
+            return newest, aggregated(f"max({version})", value)
+
         if isinstance(shape, StructType):
-            fields = [merged(value[f.name], f.dataType).alias(f.name) for f in shape]
-            return F.when(present, F.struct(*fields))
-        name = f"_entries_{len(merged_maps)}"
-        merged_maps.append(_merge_entries(changes, key, value, rank, name))
-        return F.when(present, F.map_from_entries(F.coalesce(F.col(name), F.array())))
-
-    payload = [field for field in changes.schema if field.name not in (*key, _ORDER)]
-    results = [_named_as(merged(column(f.name), f.dataType), f) for f in payload]
-    grouped = changes.groupBy(*columns(key)).agg(F.count("*"), *aggregates)
-    for entries in merged_maps:
-        grouped = grouped.join(entries, list(key), "left")
-    return grouped.select(*columns(key), *results)
-
-
-def _merge_entries(
-    changes: DataFrame,
-    key: Sequence[str],
-    mapping: Column,
-    rank: Callable[[Column], Column],
-    name: str,
+            names = [quoted(name) for name in shape.names]
+            fields = [
+                merged(f"{value}.{name}", f"{versions}.{name}", field.dataType)
+                for name, field in zip(names, shape)
+            ]
+            whole, tree = (_struct_sql(names, parts) for parts in zip(*fields))
+        else:
+            whole, tree = f"_map_{len(merged_maps)}", f"_map_versions_{len(merged_maps)}"
+            maps = _merge_map(changes, key, value, versions if versioned else None, shape)
+            merged_maps.append(maps.toDF(*key, whole, tree))
+            whole = f"coalesce({whole}, map())"
+        return f"IF({aggregated('count(*)', value)} > 0, {whole}, NULL)", tree
+
+    value, versions = merged("_value", VERSIONS, shape)
+    grouped = changes.groupBy(*columns(key)).agg(*map(F.expr, aggregates))
+    for maps in merged_maps:
+        grouped = grouped.join(maps, list(key), "left")
+    return grouped.selectExpr(*map(quoted, key), f"{value} AS _value", f"{versions} AS {VERSIONS}")
+
+
+def _struct_sql(names: Sequence[str], values: Sequence[str]) -> str:
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in zip(names, values))})"
+
+
+def _merge_map(
+    changes: DataFrame, key: Sequence[str], mapping: str, versions: str | None, shape: MapType
 ) -> DataFrame:
-    """Merge a map by making its keys part of the row key; only merged entries are gathered."""
-    map_key = f"_map_key_{len(key)}"
-    entries = changes.select(*columns(key), _ORDER, F.explode(mapping).alias(map_key, "_value"))
-    merged = _merge_leaves(entries, [*key, map_key], rank)
-    gathered = F.array_sort(
-        F.collect_list(F.struct(map_key, "_value")),
-        lambda one, other: F.when(one[map_key] < other[map_key], -1).otherwise(1),
+    """Per key, a merged map and its versions.
+
+    The map's keys become part of the row key, so only entries that are already merged are gathered.
+    """
+    name = f"_map_key_{len(key)}"
+    selected = [*map(quoted, key), "_order", f"explode({mapping}) AS ({name}, _value)"]
+    if versions:
+        # A stored map and its versions were gathered together, so their entries line up.
+        entry_versions = f"coalesce(map_values({versions}), array())"
+        zipped = f"arrays_zip(map_keys({mapping}), map_values({mapping}), {entry_versions})"
+        selected[-1:] = ["_version", f"inline({zipped}) AS ({name}, _value, {VERSIONS})"]
+    entries = _merge_values(
+        changes.selectExpr(*selected), [*key, name], shape.valueType, versioned=bool(versions)
+    )
+    gathered = f"collect_list(struct({name} AS name, _value AS value, {VERSIONS} AS versions))"
+    in_order = f"array_sort({gathered}, (one, other) -> IF(one.name < other.name, -1, 1))"
+    return (
+        entries.groupBy(*columns(key))
+        .agg(F.expr(f"{in_order} AS _entries"))
+        .selectExpr(
+            *map(quoted, key),
+            "map_from_arrays(_entries.name, _entries.value)",
+            "map_from_arrays(_entries.name, _entries.versions)",
+        )
     )
-    return merged.groupBy(*columns(key)).agg(gathered.alias(name))

@@ -64,4 +64,6 @@ MERGE_SKIP = skipping(_EXPORT, _UPDATES)
 
 MERGE_REPLACE = replacing(_EXPORT, _UPDATES)
 
-MERGE_UPSERT = upserting_by_name(newest("people", "name", HAS_NAME), keep_null_dates=True)
+MERGE_UPSERT = upserting_by_name(
+    f"(SELECT * EXCLUDE (doc_id) FROM {newest('people', 'name', HAS_NAME)})", keep_null_dates=True
+)

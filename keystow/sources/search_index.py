@@ -184,12 +184,9 @@ def _changed_documents(
 ) -> DataFrame:
     """The documents to write. Replace reads nothing stored, and skip reads only the ids."""
     exists = before.has(DOCUMENTS)
-    if strategy == "upsert" and options.version:
-        stored = _stored_documents(before) if exists else None
-        return upsert.upserted_by_version(stored, incoming, ID, options.version)
     if strategy == "upsert":
-        stored = _stored_documents(before).drop(upsert.VERSIONS) if exists else None
-        return upsert.upserted_rows(stored, incoming, ID, options.order_by)
+        stored = _stored_documents(before) if exists else None
+        return upsert.upserted_rows(stored, incoming, ID, options.order_by, options.version)
     if strategy == "skip" and exists:
         return merge.unseen_rows(before.scan(DOCUMENTS), incoming, ID, options.order_by)
     return merge.last_per_key(incoming, ID, options.order_by)
