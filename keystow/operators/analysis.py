@@ -10,10 +10,11 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from keystow.errors import LoadRefused
 from keystow.functions import text as tokenisers
-from keystow.functions.names import Names, column, columns, name_list, require_columns
+from keystow.functions.names import Names, column, columns, name_list, quoted, require_columns
 from keystow.operators.dictionary import Dictionary
 from keystow.operators.documents import ID
-from keystow.operators.text_batches import every_match, gather_positions, longest_matches
+from keystow.operators.matching import every_match, longest_matches
+from keystow.operators.term_batches import count_terms, gather_positions
 
 # The analysers of each analysed field.
 Analysers = Mapping[str, Sequence[str]]
@@ -140,14 +141,18 @@ def ngram_positions(
     return term_positions(texts, key, F.explode(by_size))
 
 
-def term_statistics(terms: DataFrame, key: str, by: Names = "field") -> DataFrame:
-    """Per term and ``by``: documents that have it, occurrences in all, and the most in one."""
-    group = [*columns(name_list(by)), "term"]
-    per_document = terms.groupBy(column(key), *group).agg(F.count("*").alias("_count"))
-    return per_document.groupBy(*group).agg(
-        F.count("*").alias("doc_count"),
-        F.sum("_count").alias("total_count"),
-        F.max("_count").alias("max_count"),
+def term_statistics(documents: DataFrame, by: str, terms: Column) -> DataFrame:
+    """Per ``by`` and term: the documents that have it, its occurrences, and the most in one.
+
+    Each row is one document. Only subtotals per distinct term are shuffled.
+    """
+    counts = "term string, doc_count long, total_count long, max_count long"
+    schema = f"{quoted(by)} {documents.schema[by].dataType.simpleString()}, {counts}"
+    subtotals = documents.select(column(by), terms.alias("_terms")).mapInArrow(count_terms, schema)
+    return subtotals.groupBy(column(by), "term").agg(
+        F.sum("doc_count").alias("doc_count"),
+        F.sum("total_count").alias("total_count"),
+        F.max("max_count").alias("max_count"),
     )
 
 

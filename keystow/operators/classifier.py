@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystow.functions.text import neighbour_pairs, words
-from keystow.operators.partitioning import join_skewed, spread
+from keystow.operators.partitioning import join_skewed, once_per_key
 
 # A cue is judged as if it had also failed this often, which keeps rare cues modest.
 DOUBT = 2
@@ -42,7 +42,7 @@ def train(examples: DataFrame) -> DataFrame:
 
 def predict(texts: DataFrame, model: DataFrame) -> DataFrame:
     """Each distinct ``text`` with its ``predicted`` label; no rows if the model is empty."""
-    cues = _cues(texts.select("text").dropna().distinct(), "text")
+    cues = _cues(once_per_key(texts.select("text").dropna(), "text"), "text")
     return (
         join_skewed(cues, model, ["cue"])
         .groupBy("text", "label")
@@ -62,7 +62,7 @@ def accuracy(labelled: DataFrame) -> float | None:
 def _cues(texts: DataFrame, keep: str) -> DataFrame:
     terms = F.col("terms")
     cues = F.array_distinct(F.concat(F.array(F.lit(_ANY_TEXT)), terms, neighbour_pairs(terms)))
-    analysed = spread(texts).select(keep, words("text").alias("terms"))
+    analysed = texts.select(keep, words("text").alias("terms"))
     return analysed.select(keep, F.explode(cues).alias("cue"))
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from keystow.functions.names import column
-from keystow.operators import text_batches
+from keystow.operators import matching
 from keystow.operators.partitioning import join_skewed
-from keystow.operators.text_batches import Rule, segment_with_matches, segment_with_trie
+from keystow.operators.matching import Rule, segment_with_matches, segment_with_trie
 
 # A trie takes at most 25 bytes per character, so a broadcast stays under 100 MB.
 BROADCAST_CHARACTERS = 4_000_000
@@ -66,7 +66,7 @@ class Dictionary:
     def _trie(self) -> Broadcast:
         entries = self._entries.toArrow()
         pairs = sorted(zip(entries["word"].to_pylist(), entries["weight"].to_pylist()))
-        return self._entries.sparkSession.sparkContext.broadcast(text_batches.build_trie(pairs))
+        return self._entries.sparkSession.sparkContext.broadcast(matching.build_trie(pairs))
 
     def _walk(self, rule: Rule):
         trie = self._trie

@@ -1,8 +1,8 @@
-"""Array code that runs inside tasks, on one Arrow batch of texts at a time.
+"""The step of dictionary matching that runs inside a task, on one Arrow batch of texts.
 
-It covers the two steps for which Spark's own functions would first make a row of every character
-or word and then have to gather them again: walking a text against a dictionary, and listing a
-term's positions. The module travels with the job, so executors need only numpy and pyarrow.
+Choosing among overlapping words goes from left to right, which Spark's own functions can express
+only by making a row of every character and gathering them again. The module travels with the job,
+so executors need not install it.
 """
 
 from __future__ import annotations
@@ -171,24 +171,3 @@ class _Texts:
         positions = (starts - np.repeat(self.bounds[:-1], np.diff(firsts))).astype(np.int32)
         lists = [pa.ListArray.from_arrays(firsts, values) for values in (terms, positions)]
         return pa.StructArray.from_arrays(lists, ["terms", "positions"])
-
-
-def gather_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn the last column, a list of terms, into one row per distinct term with its positions."""
-    for batch in batches:
-        *others, term_lists = batch.columns
-        rows = pc.list_parent_indices(term_lists).to_numpy()
-        positions = np.arange(len(rows)) - np.searchsorted(rows, np.arange(len(batch)))[rows]
-        terms = term_lists.flatten().dictionary_encode()
-        groups = rows * len(terms.dictionary) + terms.indices.to_numpy()
-        order = np.argsort(groups, kind="stable")
-        firsts = np.flatnonzero(np.diff(groups[order], prepend=-1))
-        offsets = np.append(firsts, len(order)).astype(np.int32)
-        yield pa.record_batch(
-            [
-                *(other.take(rows[firsts]) for other in others),
-                terms.take(order[firsts]).dictionary_decode(),
-                pa.ListArray.from_arrays(offsets, positions[order].astype(np.int32)),
-            ],
-            [*batch.schema.names[:-1], "term", "positions"],
-        )

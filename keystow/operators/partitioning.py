@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystow.functions.names import columns
+from keystow.functions.names import column, columns
 from keystow.functions.values import fingerprint
 
 SALT = "_salt"
@@ -35,16 +35,32 @@ def _sql_settings(frame: DataFrame):
     return frame.sparkSession._jsparkSession.sessionState().conf()
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of heavy per-row work, such as tokenising.
+def fits_one_task(frame: DataFrame) -> bool:
+    """Whether the frame is so small, by default 4 MB, that Spark would leave it to one core."""
+    return _estimated_bytes(frame) <= _sql_settings(frame).filesOpenCostInBytes()
 
-    Spark sizes tasks by bytes, so a few megabytes of text would occupy a single core. An input
-    with a full scan partition for every core is returned as it is, without a shuffle.
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a few files out to all cores ahead of heavy work, such as tokenising.
+
+    Spark cannot split a row group, so such a scan may occupy a single core. A scan with a file or
+    a full partition for every core is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if _estimated_bytes(scan) >= cores * _sql_settings(scan).filesMaxPartitionBytes():
+        return scan
+    return scan if len(scan.inputFiles()) >= cores else scan.repartition(cores)
+
+
+def once_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one of the copies that share a key, and leave the rows partitioned by that key.
+
+    Copies are dropped before the shuffle. Only an input that fits one task is shuffled first, over
+    all cores, because adaptive execution would put its few megabytes back into one partition.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if _estimated_bytes(frame) >= cores * _sql_settings(frame).filesMaxPartitionBytes():
-        return frame
-    return frame.repartition(cores)
+    if fits_one_task(rows):
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column(key))
+    return rows.dropDuplicates([key])
 
 
 def join_skewed(

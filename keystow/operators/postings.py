@@ -2,63 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keystow.functions.text import words
-from keystow.operators.partitioning import shuffle_partitions
+from keystow.operators.partitioning import fits_one_task
+from keystow.operators.term_batches import invert
 from keystow.sources.workspace import materialize
 
 BLOCK_SIZE = 128
 
 
 def posting_lists(documents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Per ``term`` and ``block_no``, the ascending ``docs`` that have it and their ``term_counts``.
+    """Per ``term`` and ``block_no``, and in that order, ascending ``docs`` and ``term_counts``.
 
-    ``documents`` has one row per numeric ``doc`` with its ``text``.
+    ``documents`` has one row per ``doc`` with its ``text``.
 
-    A common term may be in most documents, so its postings are never numbered by one task. The
-    ids are cut into ranges, each range numbers its own postings, and the counts of the ranges
-    before it supply the offset.
+    A common term may be in most documents, so no task ever sees all of its postings. Each range
+    of ids is inverted on its own into sorted runs. Only the sizes of a term's ranges meet, to give
+    each run its offset, and then the runs are cut at the block boundaries.
     """
-    ranges = shuffle_partitions(documents.sparkSession)
-    shares = [step / ranges for step in range(1, ranges)]
-    bounds = sorted(set(documents.approxQuantile("doc", shares, 0.25 / ranges))) if shares else []
-    postings = materialize(
-        documents.select("doc", _range_of(F.col("doc"), bounds).alias("range_no"), "text")
-        .select("doc", "range_no", F.explode(words("text")).alias("term"))
-        .groupBy("term", "range_no", "doc")
-        .agg(F.count("*").cast("int").alias("term_count")),
-        "postings",
+    runs = _sorted_runs(documents)
+    size = F.col("size")
+    earlier_ranges = F.sum(size).over(Window.partitionBy("term").orderBy("range_no")) - size
+    range_offsets = (
+        runs.groupBy("term", "range_no")
+        .agg(F.sum(size).alias("size"))
+        .select("term", "range_no", earlier_ranges.alias("offset"))
     )
-    earlier = Window.partitionBy("term").orderBy("range_no")
-    offsets = (
-        postings.groupBy("term", "range_no")
-        .count()
-        .select("term", "range_no", (F.sum("count").over(earlier) - F.col("count")).alias("offset"))
+    within_range = Window.partitionBy("term", "range_no").orderBy(F.get("docs", 0))
+    pieces = (
+        runs.join(range_offsets, ["term", "range_no"])
+        .withColumn("offset", F.col("offset") + F.sum(size).over(within_range) - size)
+        .select("term", F.inline(_block_pieces(block_size)))
     )
-    place = F.row_number().over(Window.partitionBy("term", "range_no").orderBy("doc")) - 1
-    blocks = (
-        postings.join(offsets, ["term", "range_no"])
-        .withColumn("block_no", F.floor((F.col("offset") + place) / block_size).cast("int"))
+    in_order = F.sort_array(F.collect_list(F.struct("docs", "term_counts")))
+    return (
+        pieces.repartitionByRange("term", "block_no")
         .groupBy("term", "block_no")
-        .agg(F.sort_array(F.collect_list(F.struct("doc", "term_count"))).alias("block"))
+        .agg(*(F.flatten(in_order[name]).alias(name) for name in ("docs", "term_counts")))
+        .sortWithinPartitions("term", "block_no")
     )
-    return blocks.select(
-        "term",
-        "block_no",
-        F.col("block.doc").alias("docs"),
-        F.col("block.term_count").alias("term_counts"),
+
+
+def _sorted_runs(documents: DataFrame) -> DataFrame:
+    """Per batch of neighbouring ids and term, the postings, their ``size`` and ``range_no``.
+
+    The runs are stored, because a second evaluation could draw other range boundaries.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    ranges = documents.repartitionByRange(*([cores] if fits_one_task(documents) else []), "doc")
+    id_type = documents.schema["doc"].dataType.simpleString()
+    runs = (
+        ranges.sortWithinPartitions("doc")
+        .select("doc", words("text").alias("terms"))
+        .mapInArrow(invert, f"term string, docs array<{id_type}>, term_counts array<int>")
+        .withColumns({"range_no": F.spark_partition_id(), "size": F.size("docs")})
     )
+    return materialize(runs, "posting_runs")
+
+
+def _block_pieces(block_size: int) -> Column:
+    """A run cut into its share of each block that it reaches."""
+    offset = F.col("offset")
 
+    def piece(block_no: Column) -> Column:
+        start = F.greatest(block_no * block_size - offset, F.lit(0))
+        length = (block_no + 1) * block_size - offset - start
+        lists = [
+            F.slice(name, (start + 1).cast("int"), length.cast("int")).alias(name)
+            for name in ("docs", "term_counts")
+        ]
+        return F.struct(block_no.cast("int").alias("block_no"), *lists)
 
-def _range_of(value: Column, bounds: Sequence[float], first: int = 0) -> Column:
-    """The number of bounds below the value, by binary search."""
-    if not bounds:
-        return F.lit(first)
-    middle = len(bounds) // 2
-    below = _range_of(value, bounds[:middle], first)
-    above = _range_of(value, bounds[middle + 1 :], first + middle + 1)
-    return F.when(value <= bounds[middle], below).otherwise(above)
+    last = offset + F.col("size") - 1
+    return F.transform(F.sequence(F.floor(offset / block_size), F.floor(last / block_size)), piece)

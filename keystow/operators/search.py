@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from keystow.functions.text import neighbour_pairs, words
 from keystow.operators.dictionary import Dictionary
 from keystow.operators.partitioning import join_skewed
-from keystow.operators.text_batches import every_match
-from keystow.session import concurrently
+from keystow.operators.matching import every_match
 from keystow.sources.workspace import materialize
 
 # The usual BM25 parameters: how fast repeats saturate, and how much length counts.
@@ -24,39 +23,56 @@ B = 0.75
 def search_ranked(documents: DataFrame, searches: DataFrame, hits: int = 10) -> DataFrame:
     """Each search's best documents by BM25, with ``hit_rank`` from 1 and ``score``.
 
-    Ranks go by the score rounded to six decimals and then by ``doc``, so that they do not depend
-    on the order of a sum. Every task trims to ``hits`` rows per search before the last shuffle.
+    A first pass counts the documents of each term, and a second scores each document where it
+    lies. Every task trims to ``hits`` rows per search before they are shuffled. Ranks go by the
+    score rounded to six decimals and then by ``doc``, so the order of a sum cannot change them.
     """
-    wanted = searches.select("search_id", F.explode(F.array_distinct(words("phrase"))).alias("term"))
     analysed = documents.select("doc", words("text").alias("terms"))
     analysed = analysed.withColumn("length", F.array_size("terms"))
+    wanted = searches.select("search_id", F.explode(F.array_distinct(words("phrase"))).alias("term"))
+    weighted = _with_corpus_statistics(wanted, analysed)
+
     occurrences = analysed.select("doc", "length", F.explode_outer("terms").alias("term"))
-    counted = (
-        join_skewed(occurrences, wanted.select("term").distinct(), ["term"], "left_semi")
+    postings = (
+        join_skewed(occurrences, weighted.select("term"), ["term"], "left_semi")
         .groupBy("doc", "length", "term")
-        .agg(F.count("*").alias("tf"))
+        .count()
     )
-    postings, (total_docs, total_length) = concurrently(
-        documents.sparkSession,
-        lambda: materialize(counted, "postings"),
-        analysed.agg(F.count_if(F.col("length") > 0), F.sum("length")).first,
-    )
-    mean_length = total_length / total_docs if total_docs else 1.0
-
-    df, tf = F.count("*"), F.col("tf")
-    idf = postings.groupBy("term").agg(F.log(1 + (total_docs - df + 0.5) / (df + 0.5)).alias("idf"))
-    weighted = materialize(join_skewed(wanted, idf, ["term"]), "search_terms")
-    saturation = (K1 + 1) * tf / (tf + K1 * (1 - B + B * F.col("length") / mean_length))
+    tf, relative_length = F.col("count"), F.col("length") / F.col("mean_length")
+    saturation = (K1 + 1) * tf / (tf + K1 * (1 - B + B * relative_length))
     scores = (
         join_skewed(postings, weighted, ["term"])
         .groupBy("search_id", "doc")
         .agg(F.sum(F.col("idf") * saturation).alias("score"))
     )
-    ranking = Window.partitionBy("search_id").orderBy(F.round("score", 6).desc(), "doc")
-    ranked = scores.select("search_id", "doc", F.row_number().over(ranking).alias("hit_rank"), "score")
+    millionths = F.floor(F.col("score") * 1e6 + 0.5)
+    rank = F.row_number().over(Window.partitionBy("search_id").orderBy(millionths.desc(), "doc"))
+    ranked = scores.select("search_id", "doc", rank.alias("hit_rank"), "score")
     return ranked.where(F.col("hit_rank") <= hits)
 
 
+def _with_corpus_statistics(wanted: DataFrame, analysed: DataFrame) -> DataFrame:
+    """The wanted terms that occur, each with its ``idf`` and the documents' ``mean_length``."""
+    # Every document also counts under the empty term, whose row then describes the whole corpus.
+    terms = F.array_append(F.array_distinct("terms"), "")
+    counts = (
+        analysed.select("length", F.explode(terms).alias("term"))
+        .groupBy("term")
+        .agg(F.count_if(F.col("length") > 0).alias("df"), F.sum("length").alias("length"))
+    )
+    is_corpus = F.col("term") == ""
+    counts = counts.join(wanted, "term", "left")
+    counts = materialize(counts.where(is_corpus | F.col("search_id").isNotNull()), "search_terms")
+    total, length = counts.where(is_corpus).select("df", "length").first() or (0, 0)
+    df = F.col("df")
+    return counts.where(~is_corpus).select(
+        "search_id",
+        "term",
+        F.log(1 + (total - df + 0.5) / (df + 0.5)).alias("idf"),
+        F.lit(length / total if total else 1.0).alias("mean_length"),
+    )
+
+
 def search_phrase(documents: DataFrame, searches: DataFrame) -> DataFrame:
     """Where a search's terms follow each other: ``match_count`` and ``first_position`` in terms.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keystow.operators.dictionary import Dictionary
-from keystow.operators.text_batches import heaviest_cover, longest_matches
+from keystow.operators.matching import heaviest_cover, longest_matches
 from keystow.operators.vocabulary import discover_words, distinct_stretches, taken_counts
 from keystow.sources.workspace import materialize
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keystow.functions.text import han_runs, ngrams
 from keystow.operators.dictionary import Dictionary
 from keystow.operators.partitioning import join_skewed
-from keystow.operators.text_batches import (
+from keystow.operators.matching import (
     Rule,
     every_match,
     longest_matches,

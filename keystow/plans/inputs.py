@@ -9,7 +9,7 @@ from keystow.functions.ids import composite_id
 from keystow.functions.values import sorted_entries
 from keystow.operators.dictionary import Dictionary
 from keystow.operators.documents import COMPOSITE_ID_FIELD, ID
-from keystow.operators.partitioning import spread
+from keystow.operators.partitioning import once_per_key
 from keystow.operators.screening import screen_keys
 from keystow.sources.parquet import read_parquet
 
@@ -53,12 +53,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def records(spark: SparkSession, data_dir: str, name: str, *fields: str) -> DataFrame:
     """Each record of a table once: its id and the given fields, by default all."""
     rows, record_id = table(spark, data_dir, name), RECORD_IDS[name]
-    return (rows.select(record_id, *fields) if fields else rows).dropDuplicates([record_id])
+    return once_per_key(rows.select(record_id, *fields) if fields else rows, record_id)
 
 
 def texts(spark: SparkSession, data_dir: str, name: str, field: str) -> DataFrame:
-    """Each record of a table as a ``doc`` with one field as its ``text``, ready for analysis."""
-    return spread(records(spark, data_dir, name, field).toDF("doc", "text"))
+    """Each record of a table as a ``doc`` with one field as its ``text``."""
+    return records(spark, data_dir, name, field).toDF("doc", "text")
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> Dictionary:

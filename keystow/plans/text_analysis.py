@@ -11,7 +11,7 @@ from keystow.functions.text import keyword, words
 from keystow.operators import analysis, segmenter, vocabulary
 from keystow.operators.dictionary import Dictionary
 from keystow.operators.partitioning import spread
-from keystow.operators.text_batches import every_match, longest_matches
+from keystow.operators.matching import every_match, longest_matches
 from keystow.plans.inputs import lexicon, records, table, texts
 from keystow.sources.workspace import materialize, new_folder
 
@@ -25,7 +25,7 @@ def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyze_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every term of the updates' names and addresses, for each field and subfield."""
-    updates = spread(records(spark, data_dir, "people_updates", "name", "ip"))
+    updates = records(spark, data_dir, "people_updates", "name", "ip")
     analysers = analysis.parse_analysers("name:ngram,ip:keyword")
     return analysis.analyze_fields(updates, analysers, key="record_id")
 
@@ -67,9 +67,9 @@ def terms_dictionary_longest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the term dictionary of the queries and of their keyword subfield."""
-    queries = texts(spark, data_dir, "search_log", "query").withColumnRenamed("text", "query")
-    terms = analysis.analyze_fields(queries, {"query": ["keyword"]}, key="doc")
-    return analysis.term_statistics(terms, "doc")
+    searches = records(spark, data_dir, "search_log", "query")
+    subfields = analysis.term_lists(searches, {"query": ["keyword"]}, key="log_id")
+    return analysis.term_statistics(subfields, "field", F.col("terms"))
 
 
 def dictionary_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +87,8 @@ def dictionary_update_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dictionary_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dictionary without the words that the descriptions hardly use, and tell why."""
-    document_count = records(spark, data_dir, "people").count()
-    least_taken = max(2, math.ceil(document_count / _DOCUMENTS_PER_USE))
     descriptions = _descriptions(spark, data_dir)
+    least_taken = max(2, math.ceil(descriptions.count() / _DOCUMENTS_PER_USE))
     verdicts = vocabulary.prune(descriptions, lexicon(spark, data_dir), least_taken)
     remaining = verdicts.where(F.col("dropped_round").isNull()).select("word")
     remaining.write.parquet(new_folder(spark, "pruned_dictionary"))

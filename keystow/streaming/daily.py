@@ -6,51 +6,39 @@ therefore reads only the key column of the days that the batch touches, however
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystow.functions.names import column
 from keystow.functions.text import words
 from keystow.operators.analysis import term_statistics
-from keystow.operators.partitioning import spread
+from keystow.operators.screening import has_key
 from keystow.session import concurrently
 from keystow.sources.target import LOAD, Delivery, Load, Snapshot, Target
 
 RECORDS = "records"
 COUNTS = "counts"
+_TOTALS = ("doc_count", "total_count")
 
 
-class _DailyTarget(Target):
+class DailyTable(Target):
+    """A table with one row per ``key``, partitioned by the input's column ``day``."""
+
     def __init__(self, spark: SparkSession, path: str, key: str, day: str):
         super().__init__(spark, path)
-        self.key = key
-        self.day = day
-
-    def _on_days_of(self, batch: DataFrame):
-        """A partition filter for the batch's days, of which the calendar bounds the number."""
-        days = [day for (day,) in batch.select(column(self.day)).distinct().collect()]
-        return column(self.day).isin([day for day in days if day]) | column(self.day).isNull()
-
-    def _unseen(self, before: Snapshot, batch: DataFrame, on_days) -> DataFrame:
-        records = batch.dropDuplicates([self.key])
-        if not before.has(RECORDS):
-            return records
-        seen = before.scan(RECORDS).where(on_days).select(column(self.key))
-        return records.join(seen, self.key, "left_anti")
-
-
-class DailyTable(_DailyTarget):
-    """A table with one row per ``key``, partitioned by the input's column ``day``."""
+        self.key, self.day = key, day
 
     def append(self, batch: DataFrame, delivery: Delivery | None = None) -> None:
         """Add the records that the table does not hold yet."""
         before = self.snapshot()
         if before.has_loaded(delivery):
             return
-        on_days = self._on_days_of(batch) if before.has(RECORDS) else None
-        records = self._unseen(before, batch, on_days).hint("rebalance", column(self.day))
+        batch = _requiring(batch, self.key, self.day)
+        records = batch.dropDuplicates([self.key])
+        if before.has(RECORDS):
+            records = _unseen(records, before, self.key, _on_days_of(batch, self.day))
         load = Load(before)
-        load.write(RECORDS, records, partition_by=[self.day])
+        load.write(RECORDS, records.hint("rebalance", column(self.day)), partition_by=[self.day])
         load.publish(delivery)
 
     def read(self) -> DataFrame:
@@ -58,32 +46,32 @@ class DailyTable(_DailyTarget):
         return self.snapshot().scan(RECORDS).drop(LOAD)
 
 
-class DailyTermCounts(_DailyTarget):
-    """Per ``day`` and term of a text column, its documents and its occurrences."""
+class DailyTermCounts(Target):
+    """Per ``day`` and term of the column ``text``, its documents and its occurrences."""
 
     def __init__(self, spark: SparkSession, path: str, key: str, day: str, text: str):
-        super().__init__(spark, path, key, day)
-        self.text = text
+        super().__init__(spark, path)
+        self.key, self.day, self.text = key, day, text
 
     def add(self, batch: DataFrame, delivery: Delivery | None = None) -> None:
         """Count the documents not counted yet. Their keys and the new totals appear together."""
         before = self.snapshot()
         if before.has_loaded(delivery):
             return
-        key, day, group = column(self.key), column(self.day), [self.day, "term"]
-        on_days = self._on_days_of(batch) if before.has(RECORDS) else None
-        documents = self._unseen(before, batch.select(key, day, column(self.text)), on_days)
-
-        terms = spread(documents).select(key, day, F.explode(words(column(self.text))).alias("term"))
-        totals = term_statistics(terms, self.key, by=[self.day]).drop("max_count")
-        if before.has(COUNTS):
-            stored = before.current(COUNTS, group).where(on_days)
-            stored = stored.select(day, "term", F.struct("doc_count", "total_count").alias("stored"))
-            sums = {
-                name: F.col(name) + F.zeroifnull(F.col("stored")[name])
-                for name in ("doc_count", "total_count")
-            }
-            totals = totals.join(stored, group, "left").withColumns(sums).drop("stored")
+        batch = _requiring(batch, self.key, self.day)
+        key, day, text = column(self.key), column(self.day), column(self.text)
+        documents = batch.select(key, day, text).dropDuplicates([self.key])
+        stored = None
+        if before.has(RECORDS):
+            on_days = _on_days_of(batch, self.day)
+            documents = _unseen(documents, before, self.key, on_days)
+            stored = self._counts(before).where(on_days)
+
+        totals = term_statistics(documents, self.day, words(text)).drop("max_count")
+        if stored is not None:
+            stored = stored.select(day, "term", F.struct(*_TOTALS).alias("stored"))
+            sums = {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in _TOTALS}
+            totals = totals.join(stored, [self.day, "term"], "left").withColumns(sums).drop("stored")
 
         load = Load(before, replacing=True)
         keys = documents.select(key, day)
@@ -96,5 +84,24 @@ class DailyTermCounts(_DailyTarget):
 
     def read(self) -> DataFrame:
         """The day, ``term``, ``doc_count`` and ``total_count``."""
-        counts = self.snapshot().current(COUNTS, [self.day, "term"])
-        return counts.select(column(self.day), "term", "doc_count", "total_count")
+        return self._counts(self.snapshot())
+
+    def _counts(self, snapshot: Snapshot) -> DataFrame:
+        counts = snapshot.current(COUNTS, [self.day, "term"])
+        return counts.select(column(self.day), "term", *_TOTALS)
+
+
+def _requiring(batch: DataFrame, key: str, day: str) -> DataFrame:
+    """Fail the load on a row without a key or a day, whose copies could never be recognised."""
+    failure = F.raise_error(f"every row needs a value in {key} and {day}")
+    return batch.withColumn(day, F.when(has_key(batch.schema, [key, day]), column(day)).otherwise(failure))
+
+
+def _on_days_of(batch: DataFrame, day: str) -> Column:
+    """A partition filter for the batch's days, whose number the calendar bounds."""
+    days = [value for (value,) in batch.select(column(day)).distinct().collect()]
+    return column(day).isin(days)
+
+
+def _unseen(records: DataFrame, before: Snapshot, key: str, on_days: Column) -> DataFrame:
+    return records.join(before.scan(RECORDS).where(on_days).select(column(key)), key, "left_anti")
