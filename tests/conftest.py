@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import start_session
 
 
@@ -15,3 +16,13 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session", params=["shared", "odd", "empty"])
+def data_dir(request, data_root, tmp_path_factory) -> Path:
+    """In turn the shared tables, small awkward ones, and ones without rows."""
+    shared = data_root / "sf0.01"
+    if request.param == "shared":
+        return shared
+    write = write_odd_tables if request.param == "odd" else write_empty_tables
+    return write(tmp_path_factory.mktemp(request.param), like=shared)

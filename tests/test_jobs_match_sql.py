@@ -1,5 +1,7 @@
 """Every job that SQL can state returns exactly what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from keystow.plans.catalogue import all_jobs
@@ -8,7 +10,16 @@ from tests.support import assert_same_rows, run_sql, statement_for
 STATED_JOBS = [job for job in all_jobs().values() if statement_for(job)]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Run the selected jobs a few at a time, since one alone leaves most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(lambda job: job(spark, str(data_dir)).toArrow(), job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
-def test_on_the_shared_tables(spark, data_root, job):
-    data_dir = data_root / "sf0.01"
-    assert_same_rows(job(spark, str(data_dir)).toArrow(), run_sql(statement_for(job), data_dir))
+def test_job_matches_its_sql(results, data_dir, job):
+    assert_same_rows(results[job].result(), run_sql(statement_for(job), data_dir))
