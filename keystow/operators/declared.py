@@ -87,10 +87,11 @@ def _fit(value: Column, actual: DataType, declared: DataType, optional: bool) ->
         fitted = times.to_instant(moment) if declared == TimestampType() else moment.cast(declared)
     else:
         fitted = value.cast(declared)
+    # Spark writes a field as required exactly if it can prove that its expression is never null.
     if optional:
-        return fitted
-    # Spark writes a field as required only if its expression cannot be null. The last argument
-    # proves that, and the error before it keeps it from ever being used.
+        # Always true, but the optimiser cannot tell.
+        return F.when(F.spark_partition_id() >= 0, fitted)
+    # The placeholder is the proof, and the error before it keeps it from ever being used.
     failure = F.raise_error("null in a required field").cast(declared)
     return F.coalesce(fitted, failure, _placeholder(declared))
 

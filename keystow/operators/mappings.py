@@ -19,7 +19,9 @@ from pyspark.sql.types import (
 )
 
 from keystow.errors import LoadRefused
+from keystow.functions.names import column
 from keystow.functions.times import DATE_FORMATS, DATE_TYPES
+from keystow.functions.values import plain_text
 from keystow.operators.normalize import MAPPING
 
 
@@ -72,6 +74,22 @@ def union_widening(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return widened(stored).unionByName(widened(incoming), allowMissingColumns=True)
 
 
+def union_any(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Like ``union_widening``, but a column whose types conflict becomes text on both sides."""
+
+    def as_text(frame: DataFrame, field: StructField, name: str) -> DataFrame:
+        return frame.withColumn(name, plain_text(column(field.name), field.dataType))
+
+    others = {field.name.lower(): field for field in second.schema}
+    for field in first.schema:
+        other = others.get(field.name.lower(), field)
+        try:
+            merge_schemas(StructType([field]), StructType([other]))
+        except LoadRefused:
+            first, second = as_text(first, field, field.name), as_text(second, other, field.name)
+    return union_widening(first, second)
+
+
 def _merge_types(old: DataType, new: DataType, name: str) -> DataType:
     def both(kind: type) -> bool:
         return isinstance(old, kind) and isinstance(new, kind)

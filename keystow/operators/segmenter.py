@@ -1,8 +1,9 @@
 """Word segmentation learned from the text itself, for what longest matching gets wrong.
 
-Longest matching always favours the left word of two that overlap, and cannot see a word that the
-dictionary lacks. This segmenter adds discovered words to the dictionary, learns how likely each
-word is, and cuts a text into its most likely sequence of words.
+Longest matching always favours the left of two overlapping words, and cannot see a word that the
+dictionary lacks. This segmenter cuts a text into its most likely sequence of words instead. It
+learns by turns: segment all texts, count the pieces, and take pieces that keep following each
+other for one new word.
 """
 
 from __future__ import annotations
@@ -10,35 +11,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keystow.functions.text import neighbour_pairs
 from keystow.operators.dictionary import Dictionary
-from keystow.operators.matching import heaviest_cover, longest_matches
-from keystow.operators.vocabulary import discover_words, distinct_stretches, taken_counts
+from keystow.operators.matching import heaviest_cover
+from keystow.operators.partitioning import join_skewed
 from keystow.sources.workspace import materialize
 
-# A word that was never taken, and a character outside any word, count as seen this often.
+# Two pieces become a word only if they meet this many times more often than by chance.
+LEAST_LIFT = 10
+
+# Every word, and a character outside any word, count as seen this often beyond their count.
 _UNSEEN_WORD = 0.5
 _STRAY_CHARACTER = 0.1
 # Weights are log-probabilities in thousandths, so that their sums are exact.
 _WEIGHT_SCALE = 1000
 
-# Other scripts separate their own words, so they need no model.
+# Other scripts separate their own words, so the model is for Han text alone.
 _TERM_PATTERN = r"(?U)\p{IsHan}+|[\p{L}\p{N}\p{M}&&[^\p{IsHan}]]+|\S"
+_HAN_WORD = r"\A\p{IsHan}+\z"
+_HAN_WORD_OR_PAIR = r"\A[\p{IsHan} ]+\z"
 
 
-def learn_words(documents: DataFrame, dictionary: Dictionary, refinements: int = 2) -> DataFrame:
-    """The model: each Han ``word``, known or discovered, with its ``weight``.
+def learn_words(documents: DataFrame, dictionary: Dictionary, passes: int = 3) -> DataFrame:
+    """The model: each Han ``word``, known or learned, with its ``weight``."""
+    known = dictionary.words.where(F.col("word").rlike(_HAN_WORD))
+    # Before anything is counted: cover as much as possible, with as few words as possible.
+    model = known.withColumn("weight", 5 * F.length("word") - 4)
+    for _ in range(passes):
+        counts = _piece_counts(segment(documents, model))
+        pieces = counts.where(~F.col("word").contains(" "))
+        total = pieces.agg(F.sum("count")).first()[0] or 1
+        merged = _new_words(counts.where(F.col("word").contains(" ")), pieces, total)
+        words = known.withColumn("count", F.lit(0)).union(pieces).union(merged)
 
-    Counts start from longest matching. Each refinement segments with the current weights and
-    counts again, which is expectation-maximisation over the best path.
-    """
-    known = dictionary.words.where(F.col("word").rlike(r"\A\p{IsHan}+\z"))
-    discovered = discover_words(documents, dictionary).select("word")
-    vocabulary = Dictionary(materialize(known.union(discovered), "vocabulary"))
-    stretches = distinct_stretches(documents, vocabulary)
-
-    model = _weighted(taken_counts(stretches, vocabulary, longest_matches))
-    for _ in range(refinements):
-        model = _weighted(taken_counts(stretches, Dictionary(model), heaviest_cover))
+        as_word = F.log((F.sum("count") + _UNSEEN_WORD) / total)
+        as_strays = F.length("word") * F.log(F.lit(_STRAY_CHARACTER / total))
+        weight = ((as_word - as_strays) * _WEIGHT_SCALE).cast("long").alias("weight")
+        model = materialize(words.groupBy("word").agg(weight), "word_model")
     return model
 
 
@@ -52,11 +61,21 @@ def segment(documents: DataFrame, model: DataFrame) -> DataFrame:
     return covered.select("doc", terms.alias("terms"))
 
 
-def _weighted(counts: DataFrame) -> DataFrame:
-    """Weigh each word by how much likelier it is than as many stray characters."""
-    counts = materialize(counts, "word_counts")
-    total = counts.agg(F.sum("taken_count") + 1).scalar()
-    as_word = F.log((F.col("taken_count") + _UNSEEN_WORD) / total)
-    as_strays = F.length("word") * F.log(_STRAY_CHARACTER / total)
-    weight = F.round((as_word - as_strays) * _WEIGHT_SCALE).cast("long")
-    return counts.select("word", weight.alias("weight"))
+def _piece_counts(segmented: DataFrame) -> DataFrame:
+    """The ``count`` of each recurring Han piece, and of each recurring pair, joined by a space."""
+    terms = F.col("terms")
+    seen = segmented.select(F.explode(F.concat(terms, neighbour_pairs(terms))).alias("word"))
+    counts = seen.where(F.col("word").rlike(_HAN_WORD_OR_PAIR)).groupBy("word").count()
+    return materialize(counts.where(F.col("count") > 1), "piece_counts")
+
+
+def _new_words(pairs: DataFrame, pieces: DataFrame, total: int) -> DataFrame:
+    """The pairs that, as one word, shorten the texts' description by more than the entry costs."""
+    for side, place in (("first", 1), ("second", -1)):
+        pairs = pairs.withColumn(side, F.substring_index("word", " ", place))
+        pairs = join_skewed(pairs, pieces.toDF(side, f"{side}_count"), [side])
+    by_chance = F.col("first_count") / total * F.col("second_count") / total
+    lift = F.col("count") / total / by_chance
+    saving, cost = F.col("count") * (F.log(lift) - 1), -F.log(by_chance)
+    worthwhile = pairs.where((lift >= LEAST_LIFT) & (saving > cost))
+    return worthwhile.select(F.concat("first", "second").alias("word"), "count")

@@ -20,6 +20,9 @@ from keystow.operators.merge import require_version, row_order
 # The column in which a versioned row keeps, for every leaf, the version that set it.
 VERSIONS = "_versions"
 
+_ORDER = "_upsert_order"
+_VERSION = "_upsert_version"
+
 
 def upserted_rows(
     stored: DataFrame | None,
@@ -35,23 +38,24 @@ def upserted_rows(
     result then has a column ``_versions``, to be stored and passed back in with the next batch.
     """
     key = name_list(key)
-    bookkeeping = {"_order": row_order(incoming, order_by)}
+    ordering = {_ORDER: row_order(incoming, order_by)}
     if version:
         require_version(incoming, version)
-        bookkeeping["_version"] = column(version).cast("long")
-    changes = incoming.withColumns(bookkeeping)
+        ordering[_VERSION] = column(version).cast("long")
+    changes = incoming.withColumns(ordering)
     if stored is not None:
         touched = stored.join(_keys(incoming, key), key, "left_semi")
         changes = union_widening(touched, changes)
 
-    payload = StructType([f for f in changes.schema if f.name not in (*key, *bookkeeping, VERSIONS)])
+    payload = StructType([f for f in changes.schema if f.name not in (*key, *ordering, VERSIONS)])
+    # A stored row's order becomes a struct of nulls, which sorts before any incoming one.
+    packed = [f"struct({_ORDER}.*) AS _order"]
+    packed.append(f"struct({', '.join(map(quoted, payload.names))}) AS _value")
     if version:
         others = [field for field in changes.schema if field.name != VERSIONS]
         changes = changes.to(StructType([*others, StructField(VERSIONS, _version_tree(payload))]))
-    # A stored row's order becomes a struct of nulls, which sorts before any incoming one.
-    changes = changes.withColumns(
-        {"_order": F.struct("_order.*"), "_value": F.struct(*columns(payload.names))}
-    )
+        packed += [f"{_VERSION} AS _version", VERSIONS]
+    changes = changes.selectExpr(*map(quoted, key), *packed)
     merged = _merge_values(changes, key, payload, versioned=bool(version))
     merged = merged.select(*columns(key), "_value.*", *([VERSIONS] if version else []))
     # Aggregates drop the metadata that records a field's mapping.

@@ -15,7 +15,6 @@ from keystow.functions.text import han_runs, ngrams
 from keystow.operators.dictionary import Dictionary
 from keystow.operators.partitioning import join_skewed
 from keystow.operators.matching import (
-    Rule,
     every_match,
     longest_matches,
     matched_stretches,
@@ -50,7 +49,7 @@ def update_impact(documents: DataFrame, old: Dictionary, new: Dictionary) -> Dat
     ).where(F.col("old_terms") != F.col("new_terms"))
 
 
-def distinct_stretches(documents: DataFrame, dictionary: Dictionary) -> DataFrame:
+def _distinct_stretches(documents: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Boil the texts down to the distinct pieces that no word crosses, each with its ``count``.
 
     With these words or any subset of them, segmenting the pieces takes the same words as
@@ -61,10 +60,9 @@ def distinct_stretches(documents: DataFrame, dictionary: Dictionary) -> DataFram
     return materialize(pieces.groupBy("text").count(), "stretches")
 
 
-def taken_counts(stretches: DataFrame, dictionary: Dictionary, rule: Rule) -> DataFrame:
-    """Per word, the ``taken_count`` under the rule, from ``distinct_stretches``."""
+def _taken_counts(stretches: DataFrame, dictionary: Dictionary) -> DataFrame:
     taken = (
-        dictionary.segment(stretches, "text", taken=rule)
+        dictionary.segment(stretches, "text", taken=longest_matches)
         .select(F.explode("taken.terms").alias("word"), "count")
         .unionByName(dictionary.words.withColumn("count", F.lit(0)))
     )
@@ -76,11 +74,11 @@ def prune(documents: DataFrame, dictionary: Dictionary, least_taken: int) -> Dat
 
     Each word gets its ``dropped_round``, null if it stays, and its last ``taken_count``.
     """
-    stretches = distinct_stretches(documents, dictionary)
+    stretches = _distinct_stretches(documents, dictionary)
     too_rare = F.col("taken_count") < least_taken
     settled = []
     for number in count(1):
-        counts = materialize(taken_counts(stretches, dictionary, longest_matches), "word_counts")
+        counts = materialize(_taken_counts(stretches, dictionary), "word_counts")
         verdicts = counts.select("word", F.when(too_rare, number).alias("dropped_round"), "taken_count")
         if counts.where(too_rare).isEmpty():
             return reduce(DataFrame.union, settled, verdicts)

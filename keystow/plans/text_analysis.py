@@ -13,7 +13,7 @@ from keystow.operators.dictionary import Dictionary
 from keystow.operators.partitioning import spread
 from keystow.operators.matching import every_match, longest_matches
 from keystow.plans.inputs import lexicon, records, table, texts
-from keystow.sources.workspace import materialize, new_folder
+from keystow.sources.workspace import new_folder
 
 # Pruning keeps a word that is taken once per so many documents, and at least twice.
 _DOCUMENTS_PER_USE = 10_000
@@ -103,5 +103,5 @@ def new_word_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store a word model from the descriptions, then cut each into its likeliest words."""
     descriptions = _descriptions(spark, data_dir)
-    model = materialize(segmenter.learn_words(descriptions, lexicon(spark, data_dir)), "word_model")
+    model = segmenter.learn_words(descriptions, lexicon(spark, data_dir))
     return segmenter.segment(descriptions, model).withColumnRenamed("doc", "record_id")

@@ -134,13 +134,8 @@ class CellTable(Target):
         declared = sorted({*found, *name_list(families)}) or [cell_ops.DEFAULT_FAMILY]
         _store(_begin(self.snapshot().emptied(), declared), _newest(accepted, order_by), rejected)
 
-    def compact(self) -> None:
-        """Rewrite the table as one sorted load, without the overwritten cells."""
-        before = self.snapshot()
-        if before.has(CELLS):
-            load = Load(before)
-            load.write(CELLS, _in_key_order(_current_cells(before)), ["family"], whole=True)
-            load.publish()
+    def _rewrite(self, before: Snapshot, load: Load) -> None:
+        load.write(CELLS, _in_key_order(_current_cells(before)), ["family"], whole=True)
 
 
 def _families(snapshot: Snapshot) -> list[str]:

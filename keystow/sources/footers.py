@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Mapping
 from functools import reduce
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
@@ -75,7 +75,8 @@ def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _footer_leaves(dataset: str, uri: str) -> Iterator[dict]:
-    parts = urlsplit(uri)
+    # Hadoop leaves characters beyond ASCII unescaped, which Arrow does not accept.
+    parts = urlsplit(quote(uri, safe=":/@%"))
     scheme = _ARROW_SCHEMES.get(parts.scheme, parts.scheme)
     filesystem, path = pyarrow.fs.FileSystem.from_uri(parts._replace(scheme=scheme).geturl())
     footer = pq.read_metadata(path, filesystem=filesystem)

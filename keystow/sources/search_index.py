@@ -155,18 +155,14 @@ class SearchIndex(Target):
             old = old.join(now.scan(DOCUMENTS, new_loads).select(ID), ID, "left_semi")
         return analysis.term_changes(old, now.current(TERMS, [ID], DOCUMENTS, new_loads))
 
-    def compact(self) -> None:
-        """Rewrite the index as one load, so that reads no longer pass over replaced documents."""
-        before = self.snapshot()
+    def _rewrite(self, before: Snapshot, load: Load) -> None:
         counts = _load_counts(before).withColumnRenamed("load_count", _WRITES)
-        documents = _stored_documents(before).join(counts, ID)
         schema = merge_schemas(before.schema(DOCUMENTS), counts.schema)
-        load = Load(before)
+        documents = _stored_documents(before).join(counts, ID)
         load.write(DOCUMENTS, documents.hint("rebalance"), schema=schema, whole=True)
         if before.has(TERMS):
             terms = before.current(TERMS, [ID], owner=DOCUMENTS)
             load.write(TERMS, terms.hint("rebalance"), whole=True)
-        load.publish()
 
 
 def _stored_documents(snapshot: Snapshot) -> DataFrame:

@@ -9,21 +9,26 @@ however large the target is. Nothing is ever deleted. One writer at a time is as
 from __future__ import annotations
 
 import copy
+import hashlib
 import json
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from keystow.errors import ConcurrentLoad
+from keystow.operators.mappings import union_any
 from keystow.operators.merge import drop_superseded
 from keystow.sources.files import Folder
 
 LOAD = "_load"
-QUARANTINE = "quarantine"
+_QUARANTINE = "quarantine"
 _MANIFESTS = "manifests"
 
 
@@ -113,6 +118,10 @@ class Snapshot:
             rows = drop_superseded(rows, self.scan(owner or table, replacing), key, LOAD)
         return rows.drop(LOAD)
 
+    def quarantines(self) -> list[str]:
+        """The tables of refused rows, one for each input schema."""
+        return [table for table in self.manifest.loads if table.startswith(_QUARANTINE)]
+
     def emptied(self) -> Snapshot:
         """The starting point of a load that discards everything the target holds."""
         return Snapshot(self.spark, self.folder, Manifest(self.manifest.number))
@@ -147,7 +156,9 @@ class Load(Snapshot):
 
     def quarantine(self, rejected: DataFrame) -> None:
         """Keep the rows that this load refuses."""
-        self.write(QUARANTINE, rejected)
+        digest = hashlib.sha256(rejected.schema.simpleString().encode()).hexdigest()
+        numbered = rejected.withColumn("_load_no", F.lit(self.manifest.number))
+        self.write(f"{_QUARANTINE}_{digest[:12]}", numbered)
 
     def written(self, table: str) -> DataFrame:
         """The rows that this load has stored in the table."""
@@ -167,7 +178,7 @@ class Load(Snapshot):
             raise ConcurrentLoad(f"another load of {self.folder.path} finished first") from error
 
 
-class Target:
+class Target(ABC):
     """A folder that loads write to."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -185,11 +196,30 @@ class Target:
         return self.snapshot().manifest.number > 0
 
     def quarantine(self) -> DataFrame:
-        """The refused rows as they came, with their ``_reason`` and ``_load``."""
+        """The refused rows as they came, with their ``_reason`` and ``_load_no``.
+
+        A column whose types in different inputs cannot be reconciled is shown as text.
+        """
         snapshot = self.snapshot()
-        paths = [snapshot.path(QUARANTINE, load) for load in snapshot.loads(QUARANTINE)]
-        reader = self.spark.read.option("basePath", f"{self.folder.path}/{QUARANTINE}")
-        return reader.parquet(*paths, mergeSchema=True)
+        tables = [snapshot.scan(table).drop(LOAD) for table in snapshot.quarantines()]
+        if not tables:
+            raise FileNotFoundError(f"{self.folder.path} holds no quarantine")
+        return reduce(union_any, tables)
+
+    def compact(self) -> None:
+        """Rewrite the target as one load, without replaced rows and in well-sized files."""
+        before = self.snapshot()
+        if not before.manifest.loads:
+            return
+        load = Load(before)
+        self._rewrite(before, load)
+        for table in before.quarantines():
+            load.write(table, before.scan(table).drop(LOAD).hint("rebalance"), whole=True)
+        load.publish()
+
+    @abstractmethod
+    def _rewrite(self, before: Snapshot, load: Load) -> None:
+        """Write the current rows of this kind of target's tables as a whole."""
 
     def unused_folders(self) -> list[str]:
         """Folders of stopped, discarded or compacted loads, for a retention job to remove.

@@ -38,13 +38,16 @@ class DailyTable(Target):
         if before.has(RECORDS):
             records = _unseen(records, before, self.key, _on_days_of(batch, self.day))
         load = Load(before)
-        load.write(RECORDS, records.hint("rebalance", column(self.day)), partition_by=[self.day])
+        _write_by_day(load, RECORDS, records, self.day)
         load.publish(delivery)
 
     def read(self) -> DataFrame:
         """All records."""
         return self.snapshot().scan(RECORDS).drop(LOAD)
 
+    def _rewrite(self, before: Snapshot, load: Load) -> None:
+        _write_by_day(load, RECORDS, before.scan(RECORDS).drop(LOAD), self.day, whole=True)
+
 
 class DailyTermCounts(Target):
     """Per ``day`` and term of the column ``text``, its documents and its occurrences."""
@@ -74,11 +77,10 @@ class DailyTermCounts(Target):
             totals = totals.join(stored, [self.day, "term"], "left").withColumns(sums).drop("stored")
 
         load = Load(before, replacing=True)
-        keys = documents.select(key, day)
         concurrently(
             self.spark,
-            lambda: load.write(COUNTS, totals.hint("rebalance", day), partition_by=[self.day]),
-            lambda: load.write(RECORDS, keys.hint("rebalance", day), partition_by=[self.day]),
+            lambda: _write_by_day(load, COUNTS, totals, self.day),
+            lambda: _write_by_day(load, RECORDS, documents.select(key, day), self.day),
         )
         load.publish(delivery)
 
@@ -90,6 +92,15 @@ class DailyTermCounts(Target):
         counts = snapshot.current(COUNTS, [self.day, "term"])
         return counts.select(column(self.day), "term", *_TOTALS)
 
+    def _rewrite(self, before: Snapshot, load: Load) -> None:
+        _write_by_day(load, COUNTS, self._counts(before), self.day, whole=True)
+        _write_by_day(load, RECORDS, before.scan(RECORDS).drop(LOAD), self.day, whole=True)
+
+
+def _write_by_day(load: Load, table: str, rows: DataFrame, day: str, whole: bool = False) -> None:
+    """Rebalancing gives a quiet day one file and splits a busy day over many tasks."""
+    load.write(table, rows.hint("rebalance", column(day)), partition_by=[day], whole=whole)
+
 
 def _requiring(batch: DataFrame, key: str, day: str) -> DataFrame:
     """Fail the load on a row without a key or a day, whose copies could never be recognised."""

@@ -1,8 +1,12 @@
 import os
+from contextlib import contextmanager
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
+from keystow.sources.target import Load
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import start_session
 
@@ -26,3 +30,29 @@ def data_dir(request, data_root, tmp_path_factory) -> Path:
         return shared
     write = write_odd_tables if request.param == "odd" else write_empty_tables
     return write(tmp_path_factory.mktemp(request.param), like=shared)
+
+
+@pytest.fixture
+def people(spark):
+    """Five people, of whom one is listed twice."""
+    first, second = datetime(1995, 2, 5), datetime(1994, 3, 10)
+    rows = [("甲", first, 31, "数据分析", Decimal(1))]
+    rows += [(name, second, 32, "文本检索", Decimal(1)) for name in ("乙", "乙", "乙1", "乙2")]
+    schema = "name string, birthday timestamp_ntz, age int, description string, decimal dec(38,18)"
+    return spark.createDataFrame(rows, schema)
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """A block in which the next load writes all of its files and then dies."""
+
+    def die(*_):
+        raise InterruptedError("stopped by the test")
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Load, "publish", die)
+            yield
+
+    return block

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from keystow import get_session
@@ -17,6 +18,8 @@ from keystow import get_session
 # Results of long sums, which two engines need not agree on to the last bit.
 _COMPUTED_COLUMNS = ("score", "cohesion")
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def start_session(folder: Path) -> SparkSession:
     """A local session in a zone with daylight saving, since no result may depend on the zone."""
@@ -68,6 +71,16 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def table_rows(data_dir: Path, name: str) -> list[dict]:
+    """A table's rows, read without Spark."""
+    return pq.read_table(data_dir / f"{name}.parquet").to_pylist()
+
+
+def parquet_files(folder) -> list[Path]:
+    """The data files below a local folder."""
+    return sorted(Path(str(folder).removeprefix("file:")).rglob("*.parquet"))
+
+
 def statement_for(job) -> str | None:
     """The SQL that states a job's result, if there is any."""
     return getattr(importlib.import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
