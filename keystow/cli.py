@@ -42,6 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _load_index(spark: SparkSession, args: argparse.Namespace) -> None:
+    before = SearchIndex(spark, args.root, args.name).snapshot()
     index = loaders.load_index(
         spark,
         args.input,
@@ -59,10 +60,11 @@ def _load_index(spark: SparkSession, args: argparse.Namespace) -> None:
         keep_null_dates=args.keep_null_dates,
         date_suffix=args.date_suffix,
     )
-    print(json.dumps({"index": index.name, "mappings": index.mappings()}, ensure_ascii=False))
+    print(json.dumps({"index": index.name, "rows_written": index.rows_written_since(before)}))
 
 
 def _load_cells(spark: SparkSession, args: argparse.Namespace) -> None:
+    before = CellTable(spark, args.root, args.name).snapshot()
     table = loaders.load_cells(
         spark,
         args.input,
@@ -74,7 +76,7 @@ def _load_cells(spark: SparkSession, args: argparse.Namespace) -> None:
         version=args.version,
         delivery=args.delivery,
     )
-    print(json.dumps({"table": table.name, "families": table.families()}, ensure_ascii=False))
+    print(json.dumps({"table": table.name, "rows_written": table.rows_written_since(before)}))
 
 
 def _create_table(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -12,6 +12,10 @@ from keystow.sources.cell_table import CellTable
 from keystow.sources.parquet import read_parquet
 from keystow.sources.search_index import IndexOptions, SearchIndex
 from keystow.sources.target import Delivery
+from keystow.sources.workspace import materialize
+
+# With more deliveries, partitioning the input once costs less than scanning it for each.
+_FEW_DELIVERIES = 6
 
 
 def load_index(
@@ -63,6 +67,9 @@ def split_deliveries(rows: DataFrame, number_column: str) -> dict[int, DataFrame
     numbers = [number for (number,) in rows.select(column(number_column)).distinct().collect()]
     if not all(isinstance(number, int) for number in numbers):
         raise LoadRefused(f"every row needs a whole delivery number in {number_column}")
+    if len(numbers) > _FEW_DELIVERIES:
+        clustered = rows.hint("rebalance", column(number_column))
+        rows = materialize(clustered, "deliveries", partition_by=[number_column])
     return {number: rows.where(column(number_column) == number) for number in sorted(numbers)}
 
 

@@ -100,21 +100,22 @@ def term_lists(
     return documents.select(column(key), F.inline(F.array(*lists)))
 
 
+def occurrences(lists: DataFrame) -> DataFrame:
+    """Unfold ``term_lists`` into one row per occurrence, with its ``term`` and ``position``."""
+    others = columns(name for name in lists.columns if name not in ("terms", "positions"))
+    pairs = F.posexplode(F.arrays_zip("terms", "positions")).alias("_index", "_pair")
+    return lists.select(*others, pairs).select(
+        *others,
+        F.col("_pair.terms").alias("term"),
+        F.coalesce("_pair.positions", "_index").alias("position"),
+    )
+
+
 def analyze_fields(
     documents: DataFrame, analysers: Analysers, dictionary: Dictionary | None = None, key: str = ID
 ) -> DataFrame:
     """The term table: one row of ``key``, ``field``, ``term`` and ``position`` per occurrence."""
-    occurrences = F.posexplode(F.arrays_zip("terms", "positions")).alias("ordinal", "occurrence")
-    return (
-        term_lists(documents, analysers, dictionary, key)
-        .select(column(key), "field", occurrences)
-        .select(
-            column(key),
-            "field",
-            F.col("occurrence.terms").alias("term"),
-            F.coalesce("occurrence.positions", "ordinal").alias("position"),
-        )
-    )
+    return occurrences(term_lists(documents, analysers, dictionary, key))
 
 
 def term_positions(rows: DataFrame, keep: Names, terms: Column) -> DataFrame:
@@ -157,8 +158,15 @@ def term_statistics(documents: DataFrame, by: str, terms: Column) -> DataFrame:
 
 
 def term_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows to ``remove`` from and ``add`` to one term table to get the other."""
+    """The occurrences to ``remove`` from and ``add`` to one set of term lists to get the other.
+
+    Whole lists are shuffled, and are unfolded only once a document's two versions lie together.
+    """
     both = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
-    balance = both.groupBy(*columns(old.columns)).agg(F.sum("_sign").alias("_sign"))
+    balance = (
+        occurrences(both.repartition(ID))
+        .groupBy(ID, "field", "term", "position")
+        .agg(F.sum("_sign").alias("_sign"))
+    )
     action = F.when(F.col("_sign") > 0, "add").otherwise("remove")
     return balance.where(F.col("_sign") != 0).withColumn("action", action).drop("_sign")

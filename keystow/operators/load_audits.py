@@ -15,6 +15,7 @@ from keystow.functions.values import plain_text
 from keystow.operators.key_audits import names_where
 from keystow.operators.mappings import field_type
 from keystow.operators.merge import last_per_key
+from keystow.operators.normalize import is_rewritten
 from keystow.operators.screening import has_key
 
 # Every decimal of up to this many significant digits survives being a double.
@@ -85,7 +86,7 @@ def normalization_losses(rows: DataFrame, key: str) -> DataFrame:
     checks = [
         F.struct(F.lit(field.name).alias("column_name"), _loss(field).alias("reason"))
         for field in rows.schema
-        if isinstance(field.dataType, (*times.DATE_TYPES, DecimalType))
+        if is_rewritten(field)
     ]
     findings = F.array(*checks).cast("array<struct<column_name:string,reason:string>>")
     return rows.select(column(key), F.inline(findings)).dropna(subset="reason").distinct()

@@ -19,16 +19,20 @@ from keystow.operators.mappings import union_widening
 from keystow.operators.partitioning import join_skewed
 
 
+def ordering_values(rows: DataFrame, order_by: Names) -> list[Column]:
+    """The checked items of ``order_by``, each of which is a column name or an expression."""
+    order_by = name_list(order_by)
+    require_columns(rows, [item for item in order_by if isinstance(item, str)], "ordering")
+    return [column(item) if isinstance(item, str) else item for item in order_by]
+
+
 def row_order(rows: DataFrame, order_by: Names) -> Column:
     """A value that is greatest for the row that counts as the last one.
 
-    ``order_by`` holds column names or expressions, and nulls come first. Rows that tie are ordered
-    by a hash of their content, so the outcome depends neither on partitioning nor on retries.
+    Nulls come first. Rows that tie on ``order_by`` are ordered by a hash of their content, so the
+    outcome depends neither on partitioning nor on retries.
     """
-    order_by = name_list(order_by)
-    require_columns(rows, [item for item in order_by if isinstance(item, str)], "ordering")
-    values = [column(item) if isinstance(item, str) else item for item in order_by]
-    values.append(fingerprint(rows.schema))
+    values = [*ordering_values(rows, order_by), fingerprint(rows.schema)]
     return F.struct(*(value.alias(f"_{place}") for place, value in enumerate(values)))
 
 

@@ -16,6 +16,11 @@ MAPPING = "mapping"
 DATE_SUFFIX = "__date"
 
 
+def is_rewritten(field: StructField) -> bool:
+    """Whether normalisation changes the column."""
+    return isinstance(field.dataType, (*times.DATE_TYPES, DecimalType))
+
+
 def normalized(field: StructField, keep_null_dates: bool = False) -> Column:
     """One column as ``normalize_types`` leaves it."""
     value = column(field.name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,29 +53,30 @@ class CatalogTable:
 
     def append(self, rows: DataFrame) -> None:
         """Insert the table's columns of the rows, matched by name."""
-        self._arranged(rows, self._partition_columns()).write.insertInto(self._identifier)
+        self._arranged(rows, self._description()).write.insertInto(self._identifier)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace every partition for which there is a row, and leave the others."""
-        partition_by = self._partition_columns()
-        if not (partition_by and self._overwrites_dynamically()):
+        description = self._description()
+        options = {k.lower(): v for k, v in description.get("storage_properties", {}).items()}
+        session_mode = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        mode = options.get("partitionoverwritemode", session_mode)
+        if mode.lower() != "dynamic" or "partition_columns" not in description:
             raise LoadRefused(
                 f"{self.name} must be partitioned and have partitionOverwriteMode 'dynamic', "
                 "or an overwrite would empty it"
             )
-        self._arranged(rows, partition_by).write.insertInto(self._identifier, overwrite=True)
+        self._arranged(rows, description).write.insertInto(self._identifier, overwrite=True)
 
-    def _partition_columns(self) -> list[str]:
-        listed = self.spark.catalog.listColumns(self._identifier)
-        return [entry.name for entry in listed if entry.isPartition]
+    def _description(self) -> dict:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._identifier} AS JSON")
+        return json.loads(described.first()[0])
 
-    def _overwrites_dynamically(self) -> bool:
-        definition = self.spark.sql(f"SHOW CREATE TABLE {self._identifier}").first()[0]
-        return "'partitionoverwritemode' = 'dynamic'" in definition.lower()
-
-    def _arranged(self, rows: DataFrame, partition_by: list[str]) -> DataFrame:
+    @staticmethod
+    def _arranged(rows: DataFrame, description: dict) -> DataFrame:
         """The columns in the table's order, and each partition's rows in well-sized tasks."""
-        names = self.read().columns
+        names = [entry["name"] for entry in description["columns"]]
         require_columns(rows, names, "table")
         rows = rows.select(*columns(names))
+        partition_by = description.get("partition_columns")
         return rows.hint("rebalance", *columns(partition_by)) if partition_by else rows

@@ -20,7 +20,7 @@ from keystow.sources.files import Folder
 # A row of 40 bytes per 16 ids is 2.5 bytes per id, and lets through about 0.15% of absent ids.
 IDS_PER_BLOCK = 16
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
-_BLOCKS_PER_FILE = 3_000_000
+_BLOCKS_PER_FILE = 1_000_000
 _SETTINGS = "_summary.json"
 
 
@@ -40,7 +40,8 @@ class IdSummary:
         blocks = ids.groupBy(_block_no(F.col("id"), block_count)).agg(
             *(F.bit_or(mask).alias(word) for word, mask in masks.items())
         )
-        blocks.coalesce(math.ceil(block_count / _BLOCKS_PER_FILE)).write.parquet(self.folder.path)
+        file_count = math.ceil(block_count / _BLOCKS_PER_FILE)
+        blocks.repartition(file_count, "block_no").write.parquet(self.folder.path)
         self.folder.create_text(_SETTINGS, json.dumps({"block_count": block_count}))
 
     def screen(self, rows: DataFrame, id_column: str) -> DataFrame:

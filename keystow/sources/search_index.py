@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from keystow.operators import analysis, merge, upsert
 from keystow.operators.dictionary import Dictionary
 from keystow.operators.documents import ID, refuse_reserved_names, to_documents
 from keystow.operators.mappings import declared_mappings, merge_schemas
-from keystow.operators.normalize import parse_date_suffix_columns
+from keystow.operators.normalize import is_rewritten, parse_date_suffix_columns
 from keystow.operators.partitioning import spread
 from keystow.operators.screening import REASON
 from keystow.session import concurrently
@@ -31,6 +32,7 @@ INDEX_NAME = re.compile(r"[a-z0-9.][a-z0-9._-]*")
 
 # After compaction, the number of loads that had written the document until then.
 _WRITES = "_writes"
+_ORDER = "_exact_order"
 
 
 @dataclass(frozen=True)
@@ -104,12 +106,13 @@ class SearchIndex(Target):
             raise LoadRefused("a version column needs the strategy upsert")
         if options.date_suffix:
             rows = parse_date_suffix_columns(rows)
-        refuse_reserved_names(rows, LOAD, REASON, _WRITES, upsert.VERSIONS)
+        refuse_reserved_names(rows, LOAD, REASON, _WRITES, _ORDER, upsert.VERSIONS)
         analysers = _analysers_after(before, rows, options)
+        rows, options = _keeping_exact_order(rows, options)
         incoming, rejected = to_documents(
             rows, options.key, options.safe_ids, options.keep_null_dates
         )
-        schema = merge_schemas(before.schema(DOCUMENTS), incoming.schema)
+        schema = merge_schemas(before.schema(DOCUMENTS), incoming.drop(_ORDER).schema)
 
         keyed = bool(name_list(options.key))
         changed = _changed_documents(before, incoming, strategy, options) if keyed else incoming
@@ -119,8 +122,8 @@ class SearchIndex(Target):
         load = Load(before, replacing=keyed and strategy != "skip")
         *_, dictionary_changed = concurrently(
             self.spark,
-            lambda: load.write(DOCUMENTS, changed, schema=schema),
-            lambda: load.quarantine(rejected),
+            lambda: load.write(DOCUMENTS, changed.drop(_ORDER), schema=schema),
+            lambda: load.quarantine(rejected.drop(_ORDER)),
             lambda: _store_dictionary(load, options.dictionary),
         )
         if analysers:
@@ -136,7 +139,7 @@ class SearchIndex(Target):
 
     def terms(self) -> DataFrame:
         """The terms of the current documents: ``_id``, ``field``, ``term`` and ``position``."""
-        return self.snapshot().current(TERMS, [ID], owner=DOCUMENTS)
+        return analysis.occurrences(_stored_terms(self.snapshot()))
 
     def mappings(self) -> dict:
         """The declared date, double and analysed fields."""
@@ -149,11 +152,11 @@ class SearchIndex(Target):
     def term_changes(self, since: Snapshot) -> DataFrame:
         """The terms that the loads after an earlier snapshot have removed and added."""
         now = self.snapshot()
-        new_loads = [load for load in now.loads(TERMS) if load not in since.loads(TERMS)]
-        old = since.current(TERMS, [ID], owner=DOCUMENTS)
+        new_loads = now.loads_since(since, TERMS)
+        old = _stored_terms(since)
         if new_loads and now.loads(TERMS)[0] not in new_loads:
             old = old.join(now.scan(DOCUMENTS, new_loads).select(ID), ID, "left_semi")
-        return analysis.term_changes(old, now.current(TERMS, [ID], DOCUMENTS, new_loads))
+        return analysis.term_changes(old, _stored_terms(now, new_loads))
 
     def _rewrite(self, before: Snapshot, load: Load) -> None:
         counts = _load_counts(before).withColumnRenamed("load_count", _WRITES)
@@ -161,20 +164,32 @@ class SearchIndex(Target):
         documents = _stored_documents(before).join(counts, ID)
         load.write(DOCUMENTS, documents.hint("rebalance"), schema=schema, whole=True)
         if before.has(TERMS):
-            terms = before.current(TERMS, [ID], owner=DOCUMENTS)
-            load.write(TERMS, terms.hint("rebalance"), whole=True)
+            load.write(TERMS, _stored_terms(before).hint("rebalance"), whole=True)
 
 
 def _stored_documents(snapshot: Snapshot) -> DataFrame:
     return snapshot.current(DOCUMENTS, [ID]).drop(_WRITES)
 
 
+def _stored_terms(snapshot: Snapshot, loads: Sequence[str] | None = None) -> DataFrame:
+    """Terms are kept as lists per document and field, which is far less to write and to join."""
+    return snapshot.current(TERMS, [ID], owner=DOCUMENTS, loads=loads)
+
+
 def _load_counts(snapshot: Snapshot) -> DataFrame:
     written = snapshot.scan(DOCUMENTS)
     writes = F.coalesce(_WRITES, F.lit(1)) if _WRITES in written.columns else F.lit(1)
     return written.groupBy(ID).agg(F.sum(writes).cast("int").alias("load_count"))
 
 
+def _keeping_exact_order(rows: DataFrame, options: IndexOptions) -> tuple[DataFrame, IndexOptions]:
+    """Shelter the ordering values in a struct if normalisation would cut or round any of them."""
+    values = merge.ordering_values(rows, options.order_by)
+    if not any(map(is_rewritten, rows.select(values).schema)):
+        return rows, options
+    return rows.withColumn(_ORDER, F.struct(values)), replace(options, order_by=_ORDER)
+
+
 def _changed_documents(
     before: Snapshot, incoming: DataFrame, strategy: str, options: IndexOptions
 ) -> DataFrame:
@@ -215,5 +230,5 @@ def _store_terms(load: Load, analysers: analysis.Analysers, rebuild: bool) -> No
     """Analyse the documents as stored, so that rows which lost or were skipped leave no terms."""
     documents = _stored_documents(load) if rebuild else load.written(DOCUMENTS)
     dictionary = Dictionary(load.scan(DICTIONARY)) if load.has(DICTIONARY) else None
-    terms = analysis.analyze_fields(spread(documents), analysers, dictionary)
+    terms = analysis.term_lists(spread(documents), analysers, dictionary)
     load.write(TERMS, terms, whole=rebuild)

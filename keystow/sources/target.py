@@ -11,8 +11,10 @@ from __future__ import annotations
 import copy
 import hashlib
 import json
+import logging
 import uuid
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -27,16 +29,18 @@ from keystow.operators.mappings import union_any
 from keystow.operators.merge import drop_superseded
 from keystow.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 LOAD = "_load"
 _QUARANTINE = "quarantine"
 _MANIFESTS = "manifests"
 
 
 class Delivery(NamedTuple):
-    """One of the numbered inputs that a source sends in ascending order.
+    """One of the numbered inputs that a source sends.
 
-    A target remembers each source's last finished number and ignores a delivery up to that
-    number, which makes it safe to run any load again.
+    A target remembers the deliveries that it has finished and ignores them from then on, which
+    makes it safe to run any load again.
     """
 
     source: str
@@ -53,8 +57,8 @@ class Manifest:
     schemas: dict[str, dict] = field(default_factory=dict)
     # The loads whose rows take the place of older rows with the same key.
     replacing: list[str] = field(default_factory=list)
-    # Per source, the last finished delivery.
-    progress: dict[str, int] = field(default_factory=dict)
+    # Per source, the first and last number of each run of finished deliveries.
+    deliveries: dict[str, list[list[int]]] = field(default_factory=dict)
     settings: dict[str, Any] = field(default_factory=dict)
 
 
@@ -72,9 +76,10 @@ class Snapshot:
 
     def has_loaded(self, delivery: Delivery | None) -> bool:
         """Whether the delivery is already part of the target."""
-        if delivery is None or delivery.source not in self.manifest.progress:
+        if delivery is None:
             return False
-        return delivery.number <= self.manifest.progress[delivery.source]
+        runs = self.manifest.deliveries.get(delivery.source, [])
+        return any(first <= delivery.number <= last for first, last in runs)
 
     def loads(self, table: str) -> list[str]:
         """The loads that hold the table's rows, oldest first."""
@@ -82,6 +87,11 @@ class Snapshot:
             raise FileNotFoundError(f"{self.folder.path} holds no {table}")
         return self.manifest.loads[table]
 
+    def loads_since(self, earlier: Snapshot, table: str) -> list[str]:
+        """The table's loads that an earlier snapshot did not have."""
+        known = earlier.manifest.loads.get(table, [])
+        return [load for load in self.loads(table) if load not in known]
+
     def schema(self, table: str) -> StructType:
         """The table's schema, which has no fields until the table is written."""
         stored = self.manifest.schemas.get(table)
@@ -168,7 +178,11 @@ class Load(Snapshot):
         """Make all writes visible, and record the delivery as finished, in one step."""
         manifest = self.manifest
         if delivery:
-            manifest.progress[delivery.source] = delivery.number
+            runs = manifest.deliveries.setdefault(delivery.source, [])
+            if runs and runs[-1][1] == delivery.number - 1:
+                runs[-1][1] = delivery.number
+            else:
+                runs.append([delivery.number, delivery.number])
         in_use = {load for loads in manifest.loads.values() for load in loads}
         manifest.replacing = [load for load in manifest.replacing if load in in_use]
         try:
@@ -176,6 +190,7 @@ class Load(Snapshot):
             self.folder.create_text(name, json.dumps(asdict(manifest), indent=1))
         except FileExistsError as error:
             raise ConcurrentLoad(f"another load of {self.folder.path} finished first") from error
+        log.info("finished load %s of %s", self.name, self.folder.path)
 
 
 class Target(ABC):
@@ -206,6 +221,15 @@ class Target(ABC):
             raise FileNotFoundError(f"{self.folder.path} holds no quarantine")
         return reduce(union_any, tables)
 
+    def rows_written_since(self, earlier: Snapshot) -> dict[str, int]:
+        """How many rows the loads after a snapshot have put in each table and in quarantine."""
+        now, counts = self.snapshot(), Counter()
+        for table in now.manifest.loads:
+            if loads := now.loads_since(earlier, table):
+                name = _QUARANTINE if table in now.quarantines() else table
+                counts[name] += now.scan(table, loads).count()
+        return dict(sorted(counts.items()))
+
     def compact(self) -> None:
         """Rewrite the target as one load, without replaced rows and in well-sized files."""
         before = self.snapshot()

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keystow.functions.names import columns
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,12 +38,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the frame once into a table in the shared folder and read it from there.
 
     This cuts the lineage, survives the loss of executors, and shows the planner the true size.
     """
     spark = frame.sparkSession
     path = new_folder(spark, label)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    return stored.select(*columns(frame.columns)) if partition_by else stored

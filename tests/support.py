@@ -28,7 +28,11 @@ def start_session(folder: Path) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.default.parallelism": "3",
             "spark.driver.memory": "4g",
+            # Many tests run the same plans, so their generated code is worth keeping.
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },

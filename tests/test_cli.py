@@ -16,12 +16,14 @@ def test_loading_and_compacting_an_index(spark, source, tmp_path, capsys):
     target = ["--root", str(tmp_path), "--name", "People"]
     load = ["index", source, *target, "--analysers", "name:ngram", "--delivery", "export:1"]
     assert main(load) == main(load) == 0
-    assert "ngram" in json.loads(capsys.readouterr().out.splitlines()[0])["mappings"]["name"]["fields"]
+    reports = [json.loads(line)["rows_written"] for line in capsys.readouterr().out.splitlines()]
+    assert reports == [{"documents": 5, "quarantine": 0, "terms": 20}, {}]
 
     assert main(["compact", "index", *target]) == 0
     index = SearchIndex(spark, str(tmp_path), "people")
     assert capsys.readouterr().out.split() == index.unused_folders() != []
     assert index.documents().count() == 5
+    assert "ngram" in index.mappings()["name"]["fields"]
 
 
 def test_loading_cells_and_the_exit_status_of_a_refusal(spark, source, tmp_path, capsys):

@@ -240,3 +240,30 @@ def test_a_backlog_resumes_where_it_stopped(spark, index, stop_before_publishing
     assert load_backlog(index, rows, "feed", "n", BY_KEY) == []
     assert rows_of(index.documents(), "k", "n") == [("a", 3), ("b", 2)]
     assert rows_of(index.load_counts()) == [("a", 3), ("b", 1)]
+
+
+def test_a_delivery_that_turns_up_late_is_not_taken_for_a_finished_one(spark, index):
+    rows = spark.range(9).selectExpr("int(id) AS n", "id AS k")
+    on_time = [0, 1, 2, 4, 5, 6, 7, 8]
+    assert load_backlog(index, rows.where("n <> 3"), "feed", "n", BY_KEY) == on_time
+    assert load_backlog(index, rows, "feed", "n", BY_KEY) == [3]
+    assert rows_of(index.documents()) == [(str(n), n, n) for n in range(9)]
+
+
+@pytest.mark.parametrize("strategy", ["replace", "upsert"])
+def test_rows_are_ordered_by_values_that_normalisation_would_blur(spark, index, strategy):
+    rows = spark.range(900).selectExpr("id % 3 AS k", "timestamp_micros(id) AS at", "id")
+    index.load(rows, IndexOptions(key="k", strategy=strategy, order_by="at"))
+    expected = [(str(k), k, "1970-01-01 00:00:00.000", 897 + k) for k in range(3)]
+    assert rows_of(index.documents()) == expected
+
+
+@pytest.mark.parametrize("strategy", ["replace", "upsert"])
+def test_rarer_types_pass_through(spark, index, strategy):
+    fields = "true AS flag", "parse_json('[1]') AS free", "INTERVAL 1 DAY AS span", "NULL AS void"
+    rows = spark.sql("VALUES (x'0A'), (x'') AS keys(k)").selectExpr("k", *fields)
+    for _ in range(2):
+        index.load(rows, replace(BY_KEY, strategy=strategy))
+    documents = index.documents().selectExpr("_id", "flag", "string(free)", "int(span)")
+    assert rows_of(documents) == [("0A", True, "[1]", 1)]
+    assert rows_of(index.quarantine(), "_load_no") == [(1,), (2,)]
