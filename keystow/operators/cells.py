@@ -40,10 +40,8 @@ def rows_to_cells(
     if not qualifiers:
         raise LoadRefused(f"the input has no column besides the row key {row_key}")
     types = {field.name: field.dataType for field in rows.schema}
-    cells = [
-        F.struct(F.lit(name).alias("qualifier"), cell_text(column(name), types[name]).alias("value"))
-        for name in qualifiers
-    ]
+    texts = {name: cell_text(column(name), types[name]).alias("value") for name in qualifiers}
+    cells = [F.struct(F.lit(name).alias("qualifier"), text) for name, text in texts.items()]
     return rows.select(
         plain_text(column(row_key), types[row_key]).alias("row_key"),
         F.lit(family_or_default(family)).alias("family"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keystow.functions.text import neighbour_pairs, words
 from keystow.operators.partitioning import join_skewed, once_per_key
+from keystow.sources.workspace import materialize
 
 # A cue is judged as if it had also failed this often, which keeps rare cues modest.
 DOUBT = 2
@@ -40,17 +41,23 @@ def train(examples: DataFrame) -> DataFrame:
     )
 
 
-def predict(texts: DataFrame, model: DataFrame) -> DataFrame:
-    """Each distinct ``text`` with its ``predicted`` label; no rows if the model is empty."""
-    cues = _cues(once_per_key(texts.select("text").dropna(), "text"), "text")
-    return (
-        join_skewed(cues, model, ["cue"])
-        .groupBy("text", "label")
+def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """The rows with the ``predicted`` label of their ``text``; null without a text or a model.
+
+    Each distinct text is judged once. Its cues carry its digest, since it may be very long.
+    """
+    rows = rows.withColumn("_digest", F.unhex(F.sha2("text", 256)))
+    texts = once_per_key(rows.select("_digest", "text"), "_digest")
+    predictions = (
+        join_skewed(_cues(texts, "_digest"), model, ["cue"])
+        .groupBy("_digest", "label")
         # Unlike a sum of doubles, this one is the same in any order.
         .agg(F.sum((F.col("weight") * 1e9).cast("long")).alias("support"))
-        .groupBy("text")
+        .groupBy("_digest")
         .agg(_label_with_most("support").alias("predicted"))
     )
+    predictions = materialize(predictions, "predictions")
+    return join_skewed(rows, predictions, ["_digest"], "left").drop("_digest")
 
 
 def accuracy(labelled: DataFrame) -> float | None:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, NullType, StructField
+from pyspark.sql.types import BinaryType, NullType, StructType
 
 from keystow.errors import LoadRefused
 from keystow.functions.ids import composite_id
@@ -34,23 +36,25 @@ def to_documents(
     """
     key = name_list(key)
     accepted, rejected = screen_keys(rows, key)
-    if len(key) > 1:
-        hashed = composite_id(rows.schema, key, safe_ids)
-        added = {ID: hashed, COMPOSITE_ID_FIELD: hashed}
-    else:
-        added = {ID: _single_id(rows.schema[key[0]]) if key else F.expr("uuid()")}
-    refuse_reserved_names(rows, *added)
+    id_names = [ID, COMPOSITE_ID_FIELD] if len(key) > 1 else [ID]
+    refuse_reserved_names(rows, *id_names)
 
-    ids = [value.alias(name) for name, value in added.items()]
+    value = document_id(rows.schema, key, safe_ids) if key else F.expr("uuid()")
     typed = [field for field in rows.schema if not isinstance(field.dataType, NullType)]
     fields = [normalized(field, keep_null_dates) for field in typed]
-    return Screened(accepted.select(*ids, *fields), rejected)
+    return Screened(accepted.select(*map(value.alias, id_names), *fields), rejected)
 
 
-def _single_id(field: StructField) -> Column:
-    if isinstance(field.dataType, BinaryType):
-        return F.hex(column(field.name))
-    return normalized(field).cast("string")
+def document_id(schema: StructType, key: Sequence[str], safe: bool = False) -> Column:
+    """The id of a row that has a usable key."""
+    if len(key) > 1:
+        text = composite_id(schema, key, safe)
+    elif isinstance(schema[key[0]].dataType, BinaryType):
+        text = F.hex(column(key[0]))
+    else:
+        text = normalized(schema[key[0]]).cast("string")
+    # Unless it knows that the id is never null, Spark computes it again to check before a join.
+    return F.coalesce(text, F.lit(""))
 
 
 def refuse_reserved_names(rows: DataFrame, *reserved: str) -> None:

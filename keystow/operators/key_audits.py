@@ -50,7 +50,8 @@ def id_collisions(rows: DataFrame, key: Names) -> DataFrame:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in alphabetical order."""
-    return F.array_compact(F.array(*(F.when(conditions[name], name) for name in sorted(conditions))))
+    names = [F.when(conditions[name], name) for name in sorted(conditions)]
+    return F.array_compact(F.array(*names))
 
 
 def key_conflicts(records: DataFrame, key: Names, record_id: str, fields: Names) -> DataFrame:

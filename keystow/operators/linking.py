@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from keystow.sources.workspace import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The most edges that a task contracts at once.
-EDGES_PER_STEP = 1_000_000
+EDGES_PER_STEP = 500_000
 
 
 def linked_groups(
@@ -31,12 +31,13 @@ def linked_groups(
     Null and empty values link nothing. A shared value is a node of its own, so a value that a
     million ids share gives a million edges rather than all their pairs.
     """
-    id_node = F.concat(F.lit("i"), column(id_column).cast("string"))
-    link_node = F.concat(F.lit("l"), F.nullif(column(link_column).cast("string"), F.lit("")))
-    rows = rows.where(column(id_column).isNotNull())
-    edges = rows.select(id_node.alias("a"), link_node.alias("b")).dropna().distinct()
+    link = F.nullif(column(link_column).cast("string"), F.lit("")).alias("_link")
+    uses = rows.where(column(id_column).isNotNull()).select(column(id_column), link)
+    uses = materialize(uses.distinct(), "uses")
+    id_node = F.concat(F.lit("id "), column(id_column).cast("string"))
+    edges = uses.select(id_node.alias("a"), F.concat(F.lit("link "), "_link").alias("b")).dropna()
 
-    ids = rows.select(column(id_column)).distinct().withColumn("node", id_node)
+    ids = uses.select(column(id_column)).distinct().withColumn("node", id_node)
     labelled = ids.join(connected_components(edges, edges_per_step), "node", "left")
     members = materialize(
         labelled.select(column(id_column), F.coalesce("label", "node").alias("_group")), "members"
@@ -55,22 +56,16 @@ def connected_components(edges: DataFrame, edges_per_step: int = EDGES_PER_STEP)
     even one long chain needs only a logarithmic number of passes.
     """
     passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
+    while True:
         # Keeping an order for two passes lets a hub collect all of its neighbours.
-        seed = F.lit(len(passes) // 2)
-        ranked = edges.select("a", "b", F.xxhash64(seed, "a"), F.xxhash64(seed, "b"))
-        reached = ranked.mapInArrow(
-            lambda batches: _contract(batches, edges_per_step),
-            "node string, rank long, label string",
-        )
-        first = F.min(F.struct("rank", "label"))["label"].alias("label")
-        labels = materialize(reached.groupBy("node").agg(first), "labels")
+        labels = materialize(_labels(edges, len(passes) // 2, edges_per_step), "labels")
         passes.append(labels)
-        for end in ("a", "b"):
-            relabelled = join_skewed(edges.withColumnRenamed(end, "node"), labels, ["node"])
-            edges = relabelled.drop("node").withColumnRenamed("label", end)
-        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        edges = materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct(), "edges")
+        edges = materialize(_edges_between(labels, edges), "edges")
+        remaining = edges.count()
+        if not remaining:
+            break
+        # The more edges a task sees, the further it reaches, so give each a full step.
+        edges = edges.coalesce(math.ceil(remaining / edges_per_step))
 
     # From the smallest graph back to the largest, so that each pass's nodes are joined once.
     final = passes.pop()
@@ -80,6 +75,23 @@ def connected_components(edges: DataFrame, edges_per_step: int = EDGES_PER_STEP)
     return final
 
 
+def _labels(edges: DataFrame, seed: int, edges_per_step: int) -> DataFrame:
+    ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end) for end in ("a", "b")))
+    reached = ranked.mapInArrow(
+        lambda batches: _contract(batches, edges_per_step), "node string, rank long, label string"
+    )
+    return reached.groupBy("node").agg(F.min(F.struct("rank", "label"))["label"].alias("label"))
+
+
+def _edges_between(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """The distinct edges that are left when every node stands for its label."""
+    for end in ("a", "b"):
+        relabelled = join_skewed(edges.withColumnRenamed(end, "node"), labels, ["node"])
+        edges = relabelled.drop("node").withColumnRenamed("label", end)
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+
+
 def _contract(batches: Iterator[pa.RecordBatch], edges_per_step: int) -> Iterator[pa.RecordBatch]:
     pending, size = [], 0
     for batch in batches:
@@ -96,10 +108,13 @@ def _contract(batches: Iterator[pa.RecordBatch], edges_per_step: int) -> Iterato
 def _first_reachable(edges: pa.Table) -> pa.RecordBatch:
     """Each node of these edges with the lowest-ranked node that they connect it to."""
     a, b, a_rank, b_rank = (ends.chunks for ends in edges.columns)
-    ends = pa.table({"rank": pa.chunked_array(a_rank + b_rank), "node": pa.chunked_array(a + b)})
-    nodes = ends.group_by(["rank", "node"], use_threads=False).aggregate([])
-    nodes = nodes.sort_by([("rank", "ascending"), ("node", "ascending")])
-    pairs = pc.index_in(ends["node"], nodes["node"]).to_numpy().reshape(2, -1)
+    ends = pa.concat_arrays(a + b).dictionary_encode()
+    numbers = ends.indices.to_numpy()
+    ranks = np.empty(len(ends.dictionary), np.int64)
+    ranks[numbers] = pa.concat_arrays(a_rank + b_rank).to_numpy()
+    by_rank = np.argsort(ranks)
+    nodes, ranks = ends.dictionary.take(by_rank), ranks[by_rank]
+    pairs = np.argsort(by_rank)[numbers].reshape(2, -1)
 
     root = np.arange(len(nodes))
     while pairs.size:
@@ -108,5 +123,4 @@ def _first_reachable(edges: pa.Table) -> pa.RecordBatch:
             root = root[root]
         pairs = root[pairs]
         pairs = pairs[:, pairs[0] != pairs[1]]
-    names, ranks = nodes["node"].combine_chunks(), nodes["rank"].combine_chunks()
-    return pa.record_batch([names, ranks.take(root), names.take(root)], ["node", "rank", "label"])
+    return pa.record_batch([nodes, ranks[root], nodes.take(root)], ["node", "rank", "label"])

@@ -29,8 +29,8 @@ def search_ranked(documents: DataFrame, searches: DataFrame, hits: int = 10) ->
     """
     analysed = documents.select("doc", words("text").alias("terms"))
     analysed = analysed.withColumn("length", F.array_size("terms"))
-    wanted = searches.select("search_id", F.explode(F.array_distinct(words("phrase"))).alias("term"))
-    weighted = _with_corpus_statistics(wanted, analysed)
+    term = F.explode(F.array_distinct(words("phrase"))).alias("term")
+    weighted = _with_corpus_statistics(searches.select("search_id", term), analysed)
 
     occurrences = analysed.select("doc", "length", F.explode_outer("terms").alias("term"))
     postings = (

@@ -25,7 +25,8 @@ def field_cardinality(rows: DataFrame, fields: Names, period: Column) -> DataFra
     def sketch(name: str) -> Column:
         # The sketch would pass over empty text, but not over its hash.
         hashed = F.when(column(name).isNotNull(), F.xxhash64(column(name)))
-        return F.struct(F.lit(name).alias("field"), F.hll_sketch_agg(hashed, _HLL_BITS).alias("hll"))
+        hll = F.hll_sketch_agg(hashed, _HLL_BITS)
+        return F.struct(F.lit(name).alias("field"), hll.alias("hll"))
 
     sketches = rows.groupBy(period.alias("period")).agg(F.array(*map(sketch, fields)).alias("all"))
     periods = F.explode(F.array(F.col("period").cast("string"), F.lit("all"))).alias("period")
@@ -57,7 +58,8 @@ def hot_keys(rows: DataFrame, fields: Names, share: float = 0.01) -> DataFrame:
         rows.agg(F.count("*").alias("total"), F.array(*sketches).alias("sketches"))
         .select("total", F.inline("sketches"))
         .select("total", "field", F.inline("top").alias("value", "row_estimate"))
-        .where(F.col("value").isNotNull() & (F.col("row_estimate") >= 0.75 * share * F.col("total")))
+        .where(F.col("row_estimate") >= 0.75 * share * F.col("total"))
+        .dropna(subset="value")
         .drop("total")
     )
 

@@ -59,7 +59,11 @@ def upserted_rows(
     merged = _merge_values(changes, key, payload, versioned=bool(version))
     merged = merged.select(*columns(key), "_value.*", *([VERSIONS] if version else []))
     # Aggregates drop the metadata that records a field's mapping.
-    mapped = {f.name: column(f.name).alias(f.name, metadata=f.metadata) for f in payload if f.metadata}
+    mapped = {
+        field.name: column(field.name).alias(field.name, metadata=field.metadata)
+        for field in payload
+        if field.metadata
+    }
     return merged.select([mapped.get(name, quoted(name)) for name in merged.columns])
 
 

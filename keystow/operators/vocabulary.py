@@ -8,7 +8,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystow.functions.text import han_runs, ngrams
@@ -79,7 +79,8 @@ def prune(documents: DataFrame, dictionary: Dictionary, least_taken: int) -> Dat
     settled = []
     for number in count(1):
         counts = materialize(_taken_counts(stretches, dictionary), "word_counts")
-        verdicts = counts.select("word", F.when(too_rare, number).alias("dropped_round"), "taken_count")
+        dropped_round = F.when(too_rare, number).alias("dropped_round")
+        verdicts = counts.select("word", dropped_round, "taken_count")
         if counts.where(too_rare).isEmpty():
             return reduce(DataFrame.union, settled, verdicts)
         settled.append(verdicts.where(too_rare))
@@ -132,16 +133,15 @@ def discover_words(
 def _neighbour_kinds(documents: DataFrame, candidates: Dictionary) -> DataFrame:
     """Per word, the distinct Han characters directly before it and directly after it."""
     spaced = F.concat(F.lit(" "), F.array_join(han_runs("text"), " "), F.lit(" "))
-    found = candidates.segment(documents.select(spaced.alias("text")), "text", found=with_neighbours)
+    han_texts = documents.select(spaced.alias("text"))
     context = F.col("context")
-    neighbours = {"left_kinds": F.left(context, F.lit(1)), "right_kinds": F.right(context, F.lit(1))}
+
+    def kinds(place: int) -> Column:
+        return F.count_distinct(F.nullif(F.substring(context, place, 1), F.lit(" ")))
+
     return (
-        found.select(F.explode("found.terms").alias("context"))
+        candidates.segment(han_texts, "text", found=with_neighbours)
+        .select(F.explode("found.terms").alias("context"))
         .groupBy(F.substring(context, 2, F.length(context) - 2).alias("word"))
-        .agg(
-            *(
-                F.count_distinct(F.nullif(character, F.lit(" "))).alias(name)
-                for name, character in neighbours.items()
-            )
-        )
+        .agg(kinds(1).alias("left_kinds"), kinds(-1).alias("right_kinds"))
     )

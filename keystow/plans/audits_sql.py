@@ -1,6 +1,5 @@
 """What the exact audits report, as DuckDB SQL."""
 
-from keystow.plans import sql_parts as parts
 from keystow.plans.index_loads_sql import EXPORT_BY_PERSON, UPDATES_BY_PERSON
 from keystow.plans.sql_parts import HAS_PERSON_KEY, PERSON_ID
 

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystow.functions.ids import composite_id
 from keystow.functions.values import sorted_entries
 from keystow.operators.dictionary import Dictionary
-from keystow.operators.documents import COMPOSITE_ID_FIELD, ID
+from keystow.operators.documents import COMPOSITE_ID_FIELD, ID, document_id
 from keystow.operators.partitioning import once_per_key
 from keystow.operators.screening import screen_keys
 from keystow.sources.parquet import read_parquet
@@ -69,7 +68,7 @@ def lexicon(spark: SparkSession, data_dir: str) -> Dictionary:
 def with_person_id(rows: DataFrame) -> DataFrame:
     """The rows that name a person, with the person's composite ``doc_id``."""
     keyed = screen_keys(rows, PERSON_KEY).accepted
-    return keyed.withColumn("doc_id", composite_id(rows.schema, PERSON_KEY))
+    return keyed.withColumn("doc_id", document_id(rows.schema, PERSON_KEY))
 
 
 def for_report(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystow.operators import classifier, facets, postings, search
-from keystow.operators.partitioning import join_skewed
 from keystow.plans.inputs import records, table, texts
 from keystow.sources.files import Folder
 from keystow.sources.workspace import materialize, new_folder
@@ -79,8 +78,7 @@ def intent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model.write.parquet(folder)
     stored_model = spark.read.schema(model.schema).parquet(folder)
 
-    predictions = materialize(classifier.predict(searches, stored_model), "intents")
-    labelled = join_skewed(searches, predictions, ["text"], "left").drop("text")
+    labelled = classifier.predict(searches, stored_model).drop("text")
     accuracy = classifier.accuracy(labelled.where(F.col("split") == "test"))
     Folder(spark, folder).create_text("_report.json", json.dumps({"test_accuracy": accuracy}))
     log.info("intent model stored in %s; test accuracy %s", folder, accuracy)

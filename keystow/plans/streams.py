@@ -39,7 +39,7 @@ def stream_index_skip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the stream of updates so that a late change fills gaps but overwrites nothing newer."""
+    """Upsert the stream of updates; a late change fills gaps but overwrites nothing newer."""
     index = SearchIndex(spark, new_folder(spark, "indexes"), "people")
     options = IndexOptions(key=PERSON_KEY, strategy="upsert", version="record_id")
     _replay_updates(spark, data_dir, into_index(index, options))
@@ -75,6 +75,6 @@ def stream_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = DailyTermCounts(spark, folder, "log_id", "received_day", "query")
     _replay_searches(
         table(spark, data_dir, "search_log").select("log_id", "received_at", "query"),
-        lambda batch, delivery: counts.add(batch.withColumn("received_day", day), delivery),
+        lambda batch, delivery: counts.append(batch.withColumn("received_day", day), delivery),
     )
     return counts.read()

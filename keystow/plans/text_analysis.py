@@ -33,8 +33,8 @@ def analyze_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def terms_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index each search's whole query as one exact term."""
     searches = records(spark, data_dir, "search_log", "query")
-    terms = searches.select("log_id", F.posexplode(keyword(F.col("query"))).alias("position", "term"))
-    return terms.select("log_id", "term", "position")
+    terms = F.posexplode(keyword(F.col("query"))).alias("position", "term")
+    return searches.select("log_id", terms).select("log_id", "term", "position")
 
 
 def terms_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def new_word_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store a word model from the descriptions, then cut each into its likeliest words."""
+    """Learn a word model from the descriptions, then cut each into its likeliest words."""
     descriptions = _descriptions(spark, data_dir)
     model = segmenter.learn_words(descriptions, lexicon(spark, data_dir))
     return segmenter.segment(descriptions, model).withColumnRenamed("doc", "record_id")

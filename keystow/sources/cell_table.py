@@ -21,7 +21,9 @@ from keystow.session import concurrently
 from keystow.sources.target import Delivery, Load, Snapshot, Target
 
 CELLS = "cells"
-CELL_SCHEMA = "row_key string, family string, qualifier string, value string, written_at timestamp_ntz"
+CELL_SCHEMA = (
+    "row_key string, family string, qualifier string, value string, written_at timestamp_ntz"
+)
 
 TABLE_NAME = re.compile(r"\w[\w.-]*", re.ASCII)
 

@@ -6,13 +6,16 @@ therefore reads only the key column of the days that the batch touches, however
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystow.functions.names import column
 from keystow.functions.text import words
 from keystow.operators.analysis import term_statistics
-from keystow.operators.screening import has_key
+from keystow.operators.mappings import merge_schemas
+from keystow.operators.screening import has_key, screen_keys
 from keystow.session import concurrently
 from keystow.sources.target import LOAD, Delivery, Load, Snapshot, Target
 
@@ -21,68 +24,66 @@ COUNTS = "counts"
 _TOTALS = ("doc_count", "total_count")
 
 
-class DailyTable(Target):
-    """A table with one row per ``key``, partitioned by the input's column ``day``."""
+class DailyTarget(Target):
+    """A target for rows that have the columns ``key`` and ``day``."""
 
     def __init__(self, spark: SparkSession, path: str, key: str, day: str):
         super().__init__(spark, path)
-        self.key, self.day = key, day
+        self.key = key
+        self.day = day
 
     def append(self, batch: DataFrame, delivery: Delivery | None = None) -> None:
-        """Add the records that the table does not hold yet."""
+        """Take in the records not seen before. Rows without a key or day go to the quarantine."""
         before = self.snapshot()
         if before.has_loaded(delivery):
             return
-        batch = _requiring(batch, self.key, self.day)
-        records = batch.dropDuplicates([self.key])
+        needed = [self.key, self.day]
+        accepted, rejected = screen_keys(batch, needed)
+        # The calendar bounds this list. A null in it stands for the rejected rows.
+        day_if_usable = F.when(has_key(batch.schema, needed), column(self.day))
+        days = [day for (day,) in batch.select(day_if_usable).distinct().collect()]
+        on_days = column(self.day).isin([day for day in days if day is not None])
+
+        records = accepted.dropDuplicates([self.key])
         if before.has(RECORDS):
-            records = _unseen(records, before, self.key, _on_days_of(batch, self.day))
-        load = Load(before)
-        _write_by_day(load, RECORDS, records, self.day)
+            seen = before.scan(RECORDS).where(on_days).select(column(self.key))
+            records = records.join(seen, self.key, "left_anti")
+        load = Load(before, replacing=True)
+        self._store(before, load, records, on_days)
+        if None in days:
+            load.quarantine(rejected)
         load.publish(delivery)
 
-    def read(self) -> DataFrame:
-        """All records."""
-        return self.snapshot().scan(RECORDS).drop(LOAD)
+    @abstractmethod
+    def _store(self, before: Snapshot, load: Load, records: DataFrame, on_days: Column) -> None:
+        """Write the new records, or at least their keys and days, to ``RECORDS``."""
 
     def _rewrite(self, before: Snapshot, load: Load) -> None:
-        _write_by_day(load, RECORDS, before.scan(RECORDS).drop(LOAD), self.day, whole=True)
+        self._write(load, RECORDS, before.scan(RECORDS).drop(LOAD), whole=True)
 
+    def _write(self, load: Load, table: str, rows: DataFrame, whole: bool = False) -> None:
+        """Rebalancing gives a quiet day one file and splits a busy day over many tasks."""
+        schema = merge_schemas(load.schema(table), rows.schema)
+        load.write(table, rows.hint("rebalance", column(self.day)), [self.day], schema, whole)
 
-class DailyTermCounts(Target):
-    """Per ``day`` and term of the column ``text``, its documents and its occurrences."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, day: str, text: str):
-        super().__init__(spark, path)
-        self.key, self.day, self.text = key, day, text
+class DailyTable(DailyTarget):
+    """A table with one row per key, partitioned by day."""
 
-    def add(self, batch: DataFrame, delivery: Delivery | None = None) -> None:
-        """Count the documents not counted yet. Their keys and the new totals appear together."""
-        before = self.snapshot()
-        if before.has_loaded(delivery):
-            return
-        batch = _requiring(batch, self.key, self.day)
-        key, day, text = column(self.key), column(self.day), column(self.text)
-        documents = batch.select(key, day, text).dropDuplicates([self.key])
-        stored = None
-        if before.has(RECORDS):
-            on_days = _on_days_of(batch, self.day)
-            documents = _unseen(documents, before, self.key, on_days)
-            stored = self._counts(before).where(on_days)
+    def read(self) -> DataFrame:
+        """All records."""
+        return self.snapshot().scan(RECORDS).drop(LOAD)
 
-        totals = term_statistics(documents, self.day, words(text)).drop("max_count")
-        if stored is not None:
-            stored = stored.select(day, "term", F.struct(*_TOTALS).alias("stored"))
-            sums = {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in _TOTALS}
-            totals = totals.join(stored, [self.day, "term"], "left").withColumns(sums).drop("stored")
+    def _store(self, before: Snapshot, load: Load, records: DataFrame, on_days: Column) -> None:
+        self._write(load, RECORDS, records)
 
-        load = Load(before, replacing=True)
-        concurrently(
-            self.spark,
-            lambda: _write_by_day(load, COUNTS, totals, self.day),
-            lambda: _write_by_day(load, RECORDS, documents.select(key, day), self.day),
-        )
-        load.publish(delivery)
+
+class DailyTermCounts(DailyTarget):
+    """Per day and term of the column ``text``, its documents and its occurrences."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, day: str, text: str):
+        super().__init__(spark, path, key, day)
+        self.text = text
 
     def read(self) -> DataFrame:
         """The day, ``term``, ``doc_count`` and ``total_count``."""
@@ -92,27 +93,20 @@ class DailyTermCounts(Target):
         counts = snapshot.current(COUNTS, [self.day, "term"])
         return counts.select(column(self.day), "term", *_TOTALS)
 
-    def _rewrite(self, before: Snapshot, load: Load) -> None:
-        _write_by_day(load, COUNTS, self._counts(before), self.day, whole=True)
-        _write_by_day(load, RECORDS, before.scan(RECORDS).drop(LOAD), self.day, whole=True)
-
-
-def _write_by_day(load: Load, table: str, rows: DataFrame, day: str, whole: bool = False) -> None:
-    """Rebalancing gives a quiet day one file and splits a busy day over many tasks."""
-    load.write(table, rows.hint("rebalance", column(day)), partition_by=[day], whole=whole)
-
-
-def _requiring(batch: DataFrame, key: str, day: str) -> DataFrame:
-    """Fail the load on a row without a key or a day, whose copies could never be recognised."""
-    failure = F.raise_error(f"every row needs a value in {key} and {day}")
-    return batch.withColumn(day, F.when(has_key(batch.schema, [key, day]), column(day)).otherwise(failure))
-
-
-def _on_days_of(batch: DataFrame, day: str) -> Column:
-    """A partition filter for the batch's days, whose number the calendar bounds."""
-    days = [value for (value,) in batch.select(column(day)).distinct().collect()]
-    return column(day).isin(days)
-
+    def _store(self, before: Snapshot, load: Load, records: DataFrame, on_days: Column) -> None:
+        totals = term_statistics(records, self.day, words(column(self.text))).drop("max_count")
+        if before.has(COUNTS):
+            stored = self._counts(before).where(on_days)
+            stored = stored.select(column(self.day), "term", F.struct(*_TOTALS).alias("old"))
+            sums = {name: F.col(name) + F.zeroifnull(f"old.{name}") for name in _TOTALS}
+            totals = totals.join(stored, [self.day, "term"], "left").withColumns(sums).drop("old")
+        keys = records.select(column(self.key), column(self.day))
+        concurrently(
+            self.spark,
+            lambda: self._write(load, COUNTS, totals),
+            lambda: self._write(load, RECORDS, keys),
+        )
 
-def _unseen(records: DataFrame, before: Snapshot, key: str, on_days: Column) -> DataFrame:
-    return records.join(before.scan(RECORDS).where(on_days).select(column(key)), key, "left_anti")
+    def _rewrite(self, before: Snapshot, load: Load) -> None:
+        super()._rewrite(before, load)
+        self._write(load, COUNTS, self._counts(before), whole=True)

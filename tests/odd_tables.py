@@ -47,8 +47,14 @@ TEXT_PIECES = [
 ]
 KEYS = ["brand", "Brand", "a.b", "", "é", "𠅂", "～"]
 VALUES = [None, "", "x", "X", "y\n", "𠅂", "～", *"abcdefghijk"]
-PARTITIONS = [None, "", "01", "1", "1.0", "a/b", "k=v", "50%", "%2F", " ", "08:30", "甲", "null", "*"]
-CELL_VALUES = [*filter(None, DATE_TEXTS), "", "2147483647", "2147483648", "-1.50", "1.", ".5", "1e3"]
+PARTITIONS = [
+    *[None, "", " ", "null", "01", "1", "1.0"],
+    *["a/b", "k=v", "50%", "%2F", "08:30", "甲", "*"],
+]
+CELL_VALUES = [
+    *filter(None, DATE_TEXTS),
+    *["", "2147483647", "2147483648", "-1.50", "1.", ".5", "1e3"],
+]
 
 
 def write_odd_tables(folder: Path, like: Path, seed: int = 1) -> Path:
@@ -134,7 +140,9 @@ def _odd_rows(chance: random.Random) -> dict[str, list[tuple]]:
     searches = [search() for _ in range(300)]
     searches += [retry(content) for content in searches[:30]]
     numbers = [None, 1, 2, 3, 11, 12, 23, 111, -1]
-    phrases = [None, "", " ", "aa", "aa", "数 据", "red CAFÉ", "𠅂𠅂", "%", *(text(2) for _ in range(20))]
+    phrases = [None, "", " ", "aa", "aa", "数 据", "red CAFÉ", "𠅂𠅂", "%"]
+    phrases += [text(2) for _ in range(20)]
+    entries = [(word, pick(["core", "Core", None])) for word in [None, "", *WORDS * 2]]
     return {
         "people": numbered(person() for _ in range(120)),
         "people_updates": numbered(update() for _ in range(150)),
@@ -143,7 +151,7 @@ def _odd_rows(chance: random.Random) -> dict[str, list[tuple]]:
         "kv_pairs": numbered((pick(NAMES), text(2)) for _ in range(40)),
         "nested_records": numbered(change() for _ in range(80)),
         "nested_lists": numbered((pick(VALUES), several(series)) for _ in range(30)),
-        "lexicon": numbered((word, pick(["core", "Core", None])) for word in [None, "", *WORDS * 2]),
+        "lexicon": numbered(entries),
         "saved_searches": numbered((phrase,) for phrase in phrases),
         "documents": numbered((text(60),) for _ in range(20)),
         "lineitem": [(pick(numbers[1:]), pick(numbers), pick(numbers)) for _ in range(150)],

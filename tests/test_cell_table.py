@@ -84,7 +84,8 @@ def test_unusable_cells_go_to_the_quarantine(spark, table):
 def test_pairs_go_under_the_fixed_family_and_qualifier(spark, table):
     pairs = [(1, "2024/3/7-a", "old"), (2, "2024/3/7-a", None), (3, "", "lost")]
     table.put_pairs(spark.createDataFrame(pairs, "n int, k string, v string"), "k", "v", "n")
-    assert rows_of(table.cells(), *CELL) == [("2024/3/7-a", "column_family", "column_qualifier", "")]
+    expected = [("2024/3/7-a", "column_family", "column_qualifier", "")]
+    assert rows_of(table.cells(), *CELL) == expected
     assert rows_of(table.quarantine(), "v") == [("lost",)]
 
 

@@ -8,12 +8,14 @@ from tests.support import rows_of, table_rows
 
 
 def test_cues_decide_and_the_commonest_label_fills_in(spark):
-    examples = [(f"{car} 价格", "price") for car in "abcd"] + [(f"{car} 照片", "photo") for car in "abc"]
+    examples = [(f"{car} 价格", "price") for car in "abcd"]
+    examples += [(f"{car} 照片", "photo") for car in "abc"]
     examples += [("a 价格", "price"), ("a 价格", "photo"), (None, "lost"), ("e", None)]
     model = classifier.train(spark.createDataFrame(examples, "text string, label string"))
     texts = spark.createDataFrame([("z照片",), ("z照片",), ("!",), ("A价格",), (None,)], "text string")
     predictions = rows_of(classifier.predict(texts, model))
-    assert predictions == [("!", "price"), ("A价格", "price"), ("z照片", "photo")]
+    photo = ("z照片", "photo")
+    assert predictions == [("!", "price"), ("A价格", "price"), photo, photo, (None, None)]
 
 
 def test_intents_are_predicted_for_every_search(spark, data_dir, caplog):

@@ -17,7 +17,8 @@ from keystow.plans import text_analysis
 from tests.support import NO_BROADCASTS, plan_of, rows_of, settings, table_rows
 
 LETTERS = "ab𠅂\0"
-WORD_LISTS = st.dictionaries(st.text(LETTERS, min_size=1, max_size=4), st.integers(1, 9), max_size=8)
+WORDS = st.text(LETTERS, min_size=1, max_size=4)
+WORD_LISTS = st.dictionaries(WORDS, st.integers(1, 9), max_size=8)
 TEXT_LISTS = st.lists(st.text(LETTERS, max_size=12), min_size=1, max_size=5)
 quickly = hypothesis_settings(database=None, deadline=None, max_examples=200)
 
@@ -44,7 +45,7 @@ def as_pairs(segments):
 
 def walked(texts, words, rule):
     trie = matching.build_trie(words.items())
-    return [as_pairs(row) for row in matching.segment_with_trie(pa.array(texts), trie, rule).tolist()]
+    return list(map(as_pairs, matching.segment_with_trie(pa.array(texts), trie, rule).tolist()))
 
 
 def dictionary_of(spark, words, **options):
@@ -139,18 +140,16 @@ def test_pruning_agrees_with_segmenting_everything_again(spark, data_dir):
 
 def test_learned_terms_spell_every_description(spark, data_dir):
     rows = text_analysis.learned_segmentation(spark, str(data_dir)).collect()
-    expected = [(doc, regex.sub(r"\p{White_Space}", "", t)) for doc, t in descriptions(data_dir).items()]
+    spaces = regex.compile(r"\p{White_Space}")
+    expected = [(doc, spaces.sub("", text)) for doc, text in descriptions(data_dir).items()]
     assert sorted((row.record_id, "".join(row.terms)) for row in rows) == sorted(expected)
 
 
 def test_the_learned_segmenter_beats_longest_matching_on_held_out_text(spark):
     chance = random.Random(1)
     letters = [chr(0x4E00 + offset) for offset in range(120)]
-    words = list(
-        dict.fromkeys(
-            "".join(chance.choices(letters, k=chance.choice([1, 2, 2, 2, 3, 4]))) for _ in range(400)
-        )
-    )
+    lengths = (chance.choice([1, 2, 2, 2, 3, 4]) for _ in range(400))
+    words = list(dict.fromkeys("".join(chance.choices(letters, k=length)) for length in lengths))
     weights = [1 / (rank + 10) for rank in range(len(words))]
     sentences = [chance.choices(words, weights, k=12) for _ in range(2500)]
     # The dictionary lacks every fifth word and has many that the language does not use.
@@ -158,7 +157,8 @@ def test_the_learned_segmenter_beats_longest_matching_on_held_out_text(spark):
     known |= {"".join(chance.choices(letters, k=2)) for _ in range(1500)}
 
     texts = [(doc, "".join(sentence)) for doc, sentence in enumerate(sentences)]
-    training, held_out = (spark.createDataFrame(t, ["doc", "text"]) for t in (texts[300:], texts[:300]))
+    training = spark.createDataFrame(texts[300:], ["doc", "text"])
+    held_out = spark.createDataFrame(texts[:300], ["doc", "text"])
     model = segmenter.learn_words(training, dictionary_of(spark, known))
 
     def spans(terms_by_doc):
@@ -173,8 +173,7 @@ def test_the_learned_segmenter_beats_longest_matching_on_held_out_text(spark):
 
     truth = spans(enumerate(sentences[:300]))
     learned = f_score(spans(segmenter.segment(held_out, model).collect()))
-    greedy = f_score(
-        {(doc, at, at + len(w)) for doc, text in texts[:300] for w, at in longest_matches(text, known)}
-    )
+    taken = [(doc, *match) for doc, text in texts[:300] for match in longest_matches(text, known)]
+    greedy = f_score({(doc, at, at + len(word)) for doc, word, at in taken})
     assert learned > 0.9
     assert learned > greedy + 0.1

@@ -61,8 +61,8 @@ def test_every_type_becomes_cell_text_and_comes_back(spark, ansi):
         typed = spark.createDataFrame(rows, schema)
 
         def each(frame, function):
-            fields = typed.schema
-            return frame.select([function(column(f.name), f.dataType).alias(f.name) for f in fields])
+            results = [function(column(field.name), field.dataType) for field in typed.schema]
+            return frame.select(results).toDF(*cases)
 
         texts = each(typed, values.cell_text)
         expected = [[cell for _, cell in cases.values()], [""] * len(cases)]
@@ -79,7 +79,8 @@ def test_default_ids_can_collide_and_safe_ones_cannot(spark):
 
 def test_both_kinds_of_timestamp_give_the_same_key_text(spark):
     moment = datetime(2024, 3, 10, 2, 30, 0, 250_000)
-    row = spark.createDataFrame([(moment, moment.replace(tzinfo=UTC))], "a timestamp_ntz, b timestamp")
+    instant = moment.replace(tzinfo=UTC)
+    row = spark.createDataFrame([(moment, instant)], "a timestamp_ntz, b timestamp")
     assert row.select(key_text(row.schema, "ab")).first()[0] == "2024-03-10 02:30:00.25" * 2
 
 

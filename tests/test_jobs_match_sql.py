@@ -15,8 +15,12 @@ def results(request, spark, data_dir):
     """Run the selected jobs a few at a time, since one alone leaves most cores idle."""
     tests = [item for item in request.session.items if item.module is request.module]
     selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
+
+    def result_of(job):
+        return job(spark, str(data_dir)).toArrow()
+
     pool = ThreadPoolExecutor(4)
-    yield {job: pool.submit(lambda job: job(spark, str(data_dir)).toArrow(), job) for job in selected}
+    yield {job: pool.submit(result_of, job) for job in selected}
     pool.shutdown(cancel_futures=True)
 
 

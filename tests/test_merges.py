@@ -82,10 +82,10 @@ def test_with_versions_the_order_of_arrival_does_not_matter(spark):
 
 
 def test_versions_cover_new_fields_and_beat_unversioned_values(spark):
-    unversioned = spark.createDataFrame([(1, 99, "old", "kept")], "k int, n int, a string, b string")
+    stored = spark.createDataFrame([(1, 99, "old", "kept")], "k int, n int, a string, b string")
     first = spark.createDataFrame([(1, 5, "five")], "k int, n int, a string")
     late = spark.createDataFrame([(1, 4, "four", "new")], "k int, n int, a string, c string")
-    stored = upserted_rows(unversioned, first, "k", version="n")
+    stored = upserted_rows(stored, first, "k", version="n")
     stored = upserted_rows(stored, late, "k", version="n")
     assert rows_of(stored.drop(VERSIONS)) == [(1, 5, "five", "kept", "new")]
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,7 +59,8 @@ def test_a_skewed_join_spreads_hot_keys_and_changes_no_row(spark, how):
 
 
 def test_blocks_of_a_term_in_every_document_run_on_across_tasks(spark):
-    documents = spark.range(1000).selectExpr("id * id AS doc", "repeat('a ', int(id % 3 + 1)) AS text")
+    text = "repeat('a ', int(id % 3 + 1)) AS text"
+    documents = spark.range(1000).selectExpr("id * id AS doc", text)
     blocks = posting_lists(documents, block_size=7).collect()
     assert [block.block_no for block in blocks] == list(range(143))
     assert [len(block.docs) for block in blocks] == [7] * 142 + [6]
@@ -89,11 +91,9 @@ def test_long_chains_and_hubs_are_linked_in_few_passes(spark, monkeypatch):
     uses += [(chance.randrange(2000, 2300), f"home {chance.randrange(300)}") for _ in range(300)]
     uses += [(3000, None), (3001, None), (3002, ""), (3003, "")]
 
-    stored = []
-    materialize = linking.materialize
-    monkeypatch.setattr(
-        linking, "materialize", lambda frame, label: stored.append(label) or materialize(frame, label)
-    )
+    materialize = Mock(wraps=linking.materialize)
+    monkeypatch.setattr(linking, "materialize", materialize)
     rows = spark.createDataFrame(uses, "doc int, address string")
-    assert rows_of(linking.linked_groups(rows, "doc", "address", edges_per_step=50)) == groups_by_hand(uses)
-    assert stored.count("labels") <= 20
+    groups = linking.linked_groups(rows, "doc", "address", edges_per_step=50)
+    assert rows_of(groups) == groups_by_hand(uses)
+    assert [call.args[1] for call in materialize.mock_calls].count("labels") <= 20

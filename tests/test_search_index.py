@@ -32,7 +32,8 @@ def texts(spark, **by_key):
 
 def test_loading_a_file_with_a_composite_key(spark, people, tmp_path):
     people.write.parquet(str(tmp_path / "input"))
-    index = load_index(spark, tmp_path / "input", tmp_path, "Test", "name,birthday", None, "skip", True)
+    options = {"key": "name,birthday", "strategy": "skip", "recreate": True}
+    index = load_index(spark, tmp_path / "input", tmp_path, "Test", **options)
 
     assert (tmp_path / "test").is_dir()
     assert rows_of(index.documents(), "name", "uniqueId") == [
@@ -73,7 +74,7 @@ def test_bad_names_are_refused(spark, tmp_path, name):
         ({"analysers": "name:ik_smart"}, "need a dictionary"),
     ],
 )
-def test_bad_options_are_refused_before_anything_is_written(index, people, tmp_path, options, message):
+def test_bad_options_are_refused_before_any_write(index, people, tmp_path, options, message):
     with pytest.raises(LoadRefused, match=message):
         index.load(people, IndexOptions(**options), recreate=True)
     assert list(tmp_path.iterdir()) == []
@@ -100,7 +101,8 @@ def test_strategies(spark, index, strategy, expected):
 
 @pytest.mark.parametrize("strategy", ["replace", "skip", "upsert"])
 def test_awkward_column_names(spark, index, strategy):
-    names = ["the key", "a.b", "back`tick", "select", "count", "_value", "_order", "_version", "_last"]
+    names = ["the key", "a.b", "back`tick", "select", "count"]
+    names += ["_value", "_order", "_version", "_last"]
     rows = spark.createDataFrame([["k", *"12345678"]], names)
     options = IndexOptions(["the key"], strategy, analysers=["a.b:ngram"], order_by=["a.b"])
     index.load(rows, options)
@@ -136,7 +138,7 @@ def test_fields_are_added_at_any_depth_and_numbers_widen(spark, index, strategy)
 
 
 @pytest.mark.parametrize("field", ["age string", "birthday string", "description date", "AGE int"])
-def test_a_conflicting_field_fails_the_load_before_any_change(spark, index, people, tmp_path, field):
+def test_a_conflicting_field_is_refused_before_any_write(spark, index, people, tmp_path, field):
     index.load(people, IndexOptions(key="name"))
     files = sorted(tmp_path.rglob("*"))
     with pytest.raises(LoadRefused, match=field.split()[0]):
@@ -165,15 +167,18 @@ def test_a_failing_task_leaves_the_old_index(spark, index):
     assert rows_of(index.documents()) == [("a", "a", "old")]
 
 
-def test_a_stopped_load_leaves_documents_and_terms_in_agreement(spark, index, stop_before_publishing):
+def test_a_stopped_load_leaves_documents_and_terms_agreeing(spark, index, stop_before_publishing):
+    def texts_and_terms():
+        return set(rows_of(index.documents(), "text")), set(rows_of(index.terms(), "term"))
+
     index.load(texts(spark, a="old"), replace(BY_KEY, analysers="text:keyword"))
     with stop_before_publishing():
         index.load(texts(spark, a="new"), BY_KEY)
-    assert set(rows_of(index.documents(), "text")) == set(rows_of(index.terms(), "term")) == {("old",)}
+    assert texts_and_terms() == ({("old",)}, {("old",)})
     assert index.unused_folders() == []
 
     index.load(texts(spark, a="new"), BY_KEY)
-    assert set(rows_of(index.documents(), "text")) == set(rows_of(index.terms(), "term")) == {("new",)}
+    assert texts_and_terms() == ({("new",)}, {("new",)})
     assert len(index.unused_folders()) == 3
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keystow import IndexOptions, SearchIndex
 from keystow.plans import streams
 from keystow.streaming import landing
-from keystow.streaming.daily import DailyTable
+from keystow.streaming.daily import DailyTable, DailyTermCounts
 from keystow.streaming.sinks import into_index
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, rows_of, run_sql, statement_for
@@ -45,7 +45,7 @@ def index(spark, tmp_path):
         streams.stream_term_counts,
     ],
 )
-def test_rows_and_their_copies_may_arrive_in_any_batch(spark, data_root, tmp_path, monkeypatch, job):
+def test_rows_and_copies_may_arrive_in_any_batch(spark, data_root, tmp_path, monkeypatch, job):
     def scattered(rows, _, load_batch, path):
         landing.replay(rows, F.floor(F.rand(seed=1) * 3), load_batch, path)
 
@@ -54,7 +54,7 @@ def test_rows_and_their_copies_may_arrive_in_any_batch(spark, data_root, tmp_pat
     assert_same_rows(job(spark, str(data_dir)).toArrow(), run_sql(statement_for(job), data_dir))
 
 
-def test_a_batch_that_dies_before_it_is_stored_is_not_lost(land, run, index, stop_before_publishing):
+def test_a_batch_that_dies_unstored_is_not_lost(land, run, index, stop_before_publishing):
     land(("a", 1))
     with stop_before_publishing():
         run(into_index(index, IndexOptions()))
@@ -110,11 +110,19 @@ def test_a_running_stream_updates_the_target_after_each_batch(spark, tmp_path, l
         query.stop()
 
 
-def test_a_daily_table_keeps_nested_columns_and_needs_a_key_and_a_day(spark, tmp_path):
+def test_a_daily_table_keeps_nested_columns_and_sets_unusable_rows_aside(spark, tmp_path):
     table = DailyTable(spark, str(tmp_path / "daily"), "k", "day")
     schema = "k int, tags map<string,array<string>>, day string"
     table.append(spark.createDataFrame([(1, {"a": [None]}, "2024-03-01")], schema))
-    with pytest.raises(Exception, match="needs a value"):
-        table.append(spark.createDataFrame([(None, {}, "2024-03-01")], schema))
+    table.append(spark.createDataFrame([(None, "2024-03-01"), (2, "")], "k int, day string"))
     assert rows_of(table.read()) == [(1, {"a": [None]}, "2024-03-01")]
+    assert rows_of(table.quarantine(), "_reason") == [("missing day",), ("missing k",)]
     assert list(tmp_path.glob("daily/records/*/day=2024-03-01"))
+
+
+def test_term_counts_still_know_their_documents_after_compaction(spark, tmp_path):
+    counts = DailyTermCounts(spark, str(tmp_path / "counts"), "k", "day", "text")
+    for keys in ([1], [1, 2], [2, 3]):
+        counts.compact()
+        counts.append(spark.createDataFrame([(k, "d", "a A") for k in keys], ["k", "day", "text"]))
+    assert rows_of(counts.read()) == [("d", "a", 3, 6)]
