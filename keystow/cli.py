@@ -15,7 +15,7 @@ from keystow import loaders
 from keystow.errors import LoadRefused
 from keystow.plans.catalogue import all_jobs
 from keystow.session import get_session
-from keystow.sources import footers
+from keystow.sources import exports, footers
 from keystow.sources.cell_table import CellTable
 from keystow.sources.parquet import read_parquet
 from keystow.sources.search_index import SearchIndex
@@ -84,11 +84,24 @@ def _create_table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    target = _existing_target(spark, args)
+    target.compact()
+    print("\n".join(target.unused_folders()))
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    target = _existing_target(spark, args)
+    if isinstance(target, SearchIndex):
+        exports.export_index(target, args.output, args.strategy)
+    else:
+        exports.export_cells(target, args.output)
+
+
+def _existing_target(spark: SparkSession, args: argparse.Namespace) -> SearchIndex | CellTable:
     target = _TARGETS[args.kind](spark, args.root, args.name)
     if not target.exists():
         raise LoadRefused(f"{target.folder.path} has never been loaded")
-    target.compact()
-    print("\n".join(target.unused_folders()))
+    return target
 
 
 def _schema(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -158,6 +171,11 @@ def _parser() -> argparse.ArgumentParser:
     compact = command("compact", _compact, "fold all loads into one; list unused folders", target)
     compact.add_argument("kind", choices=_TARGETS)
 
+    export = command("export", _export, "write a target in the form its server takes", target)
+    export.add_argument("kind", choices=_TARGETS)
+    export.add_argument("output", help="new folder for the export")
+    export.add_argument("--strategy", help="what a search server is to do with ids that it has")
+
     schema = command("schema", _schema, "report the leaf columns of Parquet datasets", result)
     schema.add_argument("paths", nargs="+", help="Parquet files or folders")
 

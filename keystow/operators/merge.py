@@ -43,15 +43,18 @@ def require_version(rows: DataFrame, version: str) -> None:
         raise LoadRefused(f"the version column {version} must hold whole numbers")
 
 
-def last_per_key(rows: DataFrame, key: Names, order_by: Names = None) -> DataFrame:
-    """Keep the last row of each key, whole."""
+def last_per_key(
+    rows: DataFrame, key: Names, order_by: Names = None, **summaries: Column
+) -> DataFrame:
+    """Keep the last row of each key, whole, with any named aggregates of all the key's rows."""
     key = name_list(key)
-    payload = [name for name in rows.columns if name not in key]
-    if not payload:
-        return rows.distinct()
-    last = F.max_by(F.struct(*columns(payload)), row_order(rows, order_by)).alias("_last")
-    winners = rows.groupBy(*columns(key)).agg(last)
-    return winners.select(*columns(key), "_last.*").select(*columns(rows.columns))
+    payload = F.struct(*columns(name for name in rows.columns if name not in key))
+    winners = rows.groupBy(*columns(key)).agg(
+        F.max_by(payload, row_order(rows, order_by)).alias("_last"),
+        *(value.alias(name) for name, value in summaries.items()),
+    )
+    unpacked = winners.select(*columns(key), "_last.*", *summaries)
+    return unpacked.select(*columns(rows.columns), *summaries)
 
 
 def distinct_rows(rows: DataFrame, content: Names = None, **summaries: Column) -> DataFrame:

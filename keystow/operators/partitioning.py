@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from keystow.functions.values import fingerprint
 
 SALT = "_salt"
 
-# A key is salted once it holds this share of an average shuffle partition's rows.
-_HOT_SHARE = 0.5
+# A key is salted if it would fill half a shuffle partition and has this share of all rows.
+_LEAST_HOT_SHARE = 0.001
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -40,6 +41,13 @@ def fits_one_task(frame: DataFrame) -> bool:
     return _estimated_bytes(frame) <= _sql_settings(frame).filesOpenCostInBytes()
 
 
+def dwarfs(table: DataFrame, batch: DataFrame) -> bool:
+    """Whether the table fills several scan tasks and is many times the size of the batch."""
+    size = _estimated_bytes(table)
+    one_task = _sql_settings(table).filesMaxPartitionBytes()
+    return size > one_task and size > 4 * _estimated_bytes(batch)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a few files out to all cores ahead of heavy work, such as tokenising.
 
@@ -77,7 +85,8 @@ def join_skewed(
 
     spark = rows.sparkSession
     key_hash = F.xxhash64(*columns(on))
-    hot_hashes = _hot_values(rows, key_hash)
+    share = max(0.5 / shuffle_partitions(spark), _LEAST_HOT_SHARE)
+    hot_hashes = [row.value for row in frequent_values(rows, {"key": key_hash}, share).collect()]
     if not hot_hashes:
         return rows.join(lookup, list(on), how)
     is_hot = key_hash.isin(hot_hashes)
@@ -87,9 +96,33 @@ def join_skewed(
     return rows.withColumn(SALT, salt).join(repeated, [*on, SALT], how).drop(SALT)
 
 
-def _hot_values(rows: DataFrame, value: Column) -> list[int]:
-    """The values that would crowd a partition, from a sketch of fixed size."""
-    most = min(round(shuffle_partitions(rows.sparkSession) / _HOT_SHARE), 10_000)
-    frequent = F.expr(f"approx_top_k(value, {most}, {max(10 * most, 1000)})")
-    total, top = rows.select(value.alias("value")).agg(F.count("*"), frequent).first()
-    return [item for item, count in top if count * most >= total]
+def task_group(groups: int) -> Column:
+    """A grouping key under which sketches merge in two steps, so that no task receives them all."""
+    return (F.spark_partition_id() % groups).alias("_task_group")
+
+
+def frequent_values(rows: DataFrame, values: Mapping[str, Column], share: float) -> DataFrame:
+    """Per named ``field``, each ``value`` in at least ``share`` of the rows; types must agree.
+
+    No value in less than half that share appears, which bounds the result. The sketch is sized so
+    that a ``row_estimate`` is off by less than a quarter of the share, whatever the data.
+    """
+    reported, tracked = math.ceil(2 / share), math.ceil(16 / share)
+    slots = {name: f"_{place}" for place, name in enumerate(values)}
+    sketches, tops = [], []
+    for name, slot in slots.items():
+        sketches.append(F.expr(f"approx_top_k_accumulate({slot}, {tracked}) AS {slot}"))
+        top = F.expr(f"approx_top_k_estimate(approx_top_k_combine({slot}, {tracked}), {reported})")
+        tops.append(F.struct(F.lit(name).alias("field"), top.alias("top")))
+    return (
+        rows.select(task_group(256), *(values[name].alias(slot) for name, slot in slots.items()))
+        .groupBy("_task_group")
+        .agg(F.count("*").alias("total"), *sketches)
+        # Without a grouping key Spark would try to combine even when there is no sketch, and fail.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("total").alias("total"), F.array(*tops).alias("tops"))
+        .select("total", F.inline("tops"))
+        .select("total", "field", F.inline("top").alias("value", "row_estimate"))
+        .where(F.col("row_estimate") >= 0.75 * share * F.col("total"))
+        .drop("total")
+    )

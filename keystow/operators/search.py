@@ -1,7 +1,8 @@
 """Running a whole table of searches against a text field at once.
 
-``documents`` has one row per ``doc`` with its ``text``; ``searches`` has one row per ``search_id``
-with its ``phrase``. They meet only in equi-joins on terms, never pair by pair.
+``documents`` has one row per ``doc`` with its ``text``, or with the ``terms`` of the default
+analysis as an index stores them. ``searches`` has one row per ``search_id`` with its ``phrase``.
+They meet only in equi-joins on terms, never pair by pair.
 """
 
 from __future__ import annotations
@@ -27,8 +28,7 @@ def search_ranked(documents: DataFrame, searches: DataFrame, hits: int = 10) ->
     lies. Every task trims to ``hits`` rows per search before they are shuffled. Ranks go by the
     score rounded to six decimals and then by ``doc``, so the order of a sum cannot change them.
     """
-    analysed = documents.select("doc", words("text").alias("terms"))
-    analysed = analysed.withColumn("length", F.array_size("terms"))
+    analysed = _analysed(documents).withColumn("length", F.array_size("terms"))
     term = F.explode(F.array_distinct(words("phrase"))).alias("term")
     weighted = _with_corpus_statistics(searches.select("search_id", term), analysed)
 
@@ -91,7 +91,7 @@ def search_phrase(documents: DataFrame, searches: DataFrame) -> DataFrame:
         )
     )
     present = (
-        documents.select("doc", words("text").alias("terms"))
+        _analysed(documents)
         .select("doc", F.explode(F.array(terms, neighbour_pairs(terms))).alias("parts"))
         .select("doc", F.posexplode("parts").alias("position", "part"))
     )
@@ -103,7 +103,7 @@ def search_phrase(documents: DataFrame, searches: DataFrame) -> DataFrame:
 def search_substring(documents: DataFrame, searches: DataFrame) -> DataFrame:
     """Where a phrase occurs literally: ``match_count`` and ``first_position`` in code points.
 
-    The phrases act as a dictionary, so every text is read once, however many searches there are.
+    This needs the ``text``. The phrases act as a dictionary, so each text is read only once.
     """
     phrases = searches.select("search_id", F.make_valid_utf8("phrase").alias("word"))
     found = Dictionary(phrases).segment(documents, "text", found=every_match)
@@ -114,6 +114,11 @@ def search_substring(documents: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
+def _analysed(documents: DataFrame) -> DataFrame:
+    terms = "terms" if "terms" in documents.columns else words("text").alias("terms")
+    return documents.select("doc", terms)
+
+
 def _summarise(matches: DataFrame, sought: str) -> DataFrame:
     return matches.groupBy(sought, "doc").agg(
         F.count("*").alias("match_count"), F.min("position").alias("first_position")

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keystow.functions.names import Names, column, name_list
 from keystow.operators.cells import cell_size
-from keystow.operators.partitioning import SALT, salt_of
+from keystow.operators.partitioning import SALT, frequent_values, salt_of, task_group
 
 # 2 ** 14 registers give a distinct count a standard error of 0.8%.
 _HLL_BITS = 14
@@ -28,10 +26,11 @@ def field_cardinality(rows: DataFrame, fields: Names, period: Column) -> DataFra
         hll = F.hll_sketch_agg(hashed, _HLL_BITS)
         return F.struct(F.lit(name).alias("field"), hll.alias("hll"))
 
-    sketches = rows.groupBy(period.alias("period")).agg(F.array(*map(sketch, fields)).alias("all"))
     periods = F.explode(F.array(F.col("period").cast("string"), F.lit("all"))).alias("period")
     return (
-        sketches.select("period", F.inline("all"))
+        rows.groupBy(period.alias("period"), task_group(32))
+        .agg(F.array(*map(sketch, fields)).alias("sketches"))
+        .select("period", F.inline("sketches"))
         .select("field", periods, "hll")
         .groupBy("field", "period")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("hll")).alias("distinct_estimate"))
@@ -39,29 +38,9 @@ def field_cardinality(rows: DataFrame, fields: Names, period: Column) -> DataFra
 
 
 def hot_keys(rows: DataFrame, fields: Names, share: float = 0.01) -> DataFrame:
-    """Per ``field``, each non-empty ``value`` in at least ``share`` of the rows.
-
-    No value in less than half that share appears. The frequent-items sketch is sized so that a
-    ``row_estimate`` is off by less than an eighth of the share, whatever the data.
-    """
-    fields = name_list(fields)
-    values = [F.nullif(column(name).cast("string"), F.lit("")) for name in fields]
-    reported, tracked = math.ceil(2 / share), math.ceil(32 / share)
-    sketches = [
-        F.struct(
-            F.lit(name).alias("field"),
-            F.call_function("approx_top_k", value, F.lit(reported), F.lit(tracked)).alias("top"),
-        )
-        for name, value in zip(fields, values)
-    ]
-    return (
-        rows.agg(F.count("*").alias("total"), F.array(*sketches).alias("sketches"))
-        .select("total", F.inline("sketches"))
-        .select("total", "field", F.inline("top").alias("value", "row_estimate"))
-        .where(F.col("row_estimate") >= 0.75 * share * F.col("total"))
-        .dropna(subset="value")
-        .drop("total")
-    )
+    """The ``frequent_values`` of candidate key columns, without null and empty text."""
+    values = {name: F.nullif(column(name).cast("string"), F.lit("")) for name in name_list(fields)}
+    return frequent_values(rows, values, share).dropna(subset="value")
 
 
 def row_sizes(versions: DataFrame, version_id: str, accuracy: int = 10_000) -> DataFrame:

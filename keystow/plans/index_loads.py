@@ -99,9 +99,8 @@ def load_batches_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         return index
 
     catch_up(stop_after=1)
-    index = catch_up()
-    documents = index.documents().select(ID, "record_id", "batch_no", "name", "age", "description")
-    return for_report(documents.join(index.load_counts(), ID))
+    fields = "record_id", "batch_no", "name", "age", "description", "load_count"
+    return for_report(catch_up().documents(counted=True).select(ID, *fields))
 
 
 def terms_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +133,7 @@ def index_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold an index's loads into one; its documents and their load counts stay the same."""
     index = _loaded(spark, data_dir, *_EXPORT_THEN_UPDATES, key="name")
     index.compact()
-    return for_report(index.documents().join(index.load_counts(), ID))
+    return for_report(index.documents(counted=True))
 
 
 def index_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from keystow.operators import classifier, facets, postings, search
 from keystow.plans.inputs import records, table, texts
 from keystow.sources.files import Folder
+from keystow.sources.search_index import IndexOptions, SearchIndex
 from keystow.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -37,6 +38,17 @@ def search_substring(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_saved_searches(spark, data_dir, search.search_substring)
 
 
+def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the saved searches as phrases on the stored terms of an index that has had updates."""
+    index = SearchIndex(spark, new_folder(spark, "indexes"), "people")
+    options = IndexOptions(key="name", analysers="description:keyword", order_by="record_id")
+    for name in ("people", "people_updates"):
+        index.load(table(spark, data_dir, name), options)
+    saved = table(spark, data_dir, "saved_searches")
+    hits = search.search_phrase(index.word_lists("description"), saved)
+    return hits.withColumnRenamed("doc", "doc_id")
+
+
 def posting_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the inverted index of the queries in term order, in blocks of 128 searches."""
     blocks = postings.posting_lists(texts(spark, data_dir, "search_log", "query"))

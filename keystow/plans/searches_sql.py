@@ -27,15 +27,28 @@ SELECT search_id, record_id,
 FROM scores QUALIFY hit_rank <= 10
 """
 
-SEARCH_PHRASE = f"""
-WITH wanted AS (SELECT *, count(*) OVER (PARTITION BY search_id) AS size FROM {_SEARCH_TERMS})
-SELECT search_id, doc AS record_id, count(*) AS match_count, min(origin) AS first_position
-FROM (
-    SELECT search_id, doc, present.position - wanted.position AS origin
-    FROM {parts.word_terms(DESCRIPTIONS)} AS present JOIN wanted USING (term)
-    GROUP BY search_id, doc, origin, size HAVING count(*) = size)
-GROUP BY search_id, doc
-"""
+
+def _phrase_matches(texts: str, id_name: str) -> str:
+    return f"""
+        WITH wanted AS (
+            SELECT *, count(*) OVER (PARTITION BY search_id) AS size FROM {_SEARCH_TERMS})
+        SELECT search_id, doc AS {id_name}, count(*) AS match_count, min(origin) AS first_position
+        FROM (
+            SELECT search_id, doc, present.position - wanted.position AS origin
+            FROM {parts.word_terms(texts)} AS present JOIN wanted USING (term)
+            GROUP BY search_id, doc, origin, size HAVING count(*) = size)
+        GROUP BY search_id, doc
+    """
+
+
+SEARCH_PHRASE = _phrase_matches(DESCRIPTIONS, "record_id")
+
+_LATEST_DESCRIPTIONS = """(
+    SELECT name AS doc, arg_max_null(description, (batch_no IS NOT NULL, record_id)) AS text
+    FROM (FROM people UNION ALL BY NAME FROM people_updates) WHERE name <> '' GROUP BY name
+)"""
+
+SEARCH_STORED_INDEX = _phrase_matches(_LATEST_DESCRIPTIONS, "doc_id")
 
 _PHRASES = "(SELECT DISTINCT phrase AS word FROM saved_searches WHERE phrase <> '')"
 

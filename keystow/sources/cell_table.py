@@ -14,6 +14,7 @@ from keystow.functions.names import Names, column, name_list, require_columns
 from keystow.functions.times import from_epoch_millis, to_moment
 from keystow.functions.values import plain_text
 from keystow.operators import cells as cell_ops
+from keystow.operators.bloom import KeyFilter
 from keystow.operators.cells import ADDRESS, CELL
 from keystow.operators.merge import last_per_key, require_version
 from keystow.operators.screening import key_faults, screen, screen_keys
@@ -150,11 +151,11 @@ def _single_family(family: str | None) -> str:
     return cell_ops.family_or_default(family)
 
 
-def _current_cells(snapshot: Snapshot) -> DataFrame:
+def _current_cells(snapshot: Snapshot, **selection) -> DataFrame:
     if not snapshot.has(CELLS):
         return snapshot.spark.createDataFrame([], CELL_SCHEMA)
     # A partition folder cannot tell an empty name from null, and no cell has a null family.
-    cells = snapshot.current(CELLS, ADDRESS).fillna({"family": ""})
+    cells = snapshot.current(CELLS, ADDRESS, **selection).fillna({"family": ""})
     return cells.select(*CELL, "written_at")
 
 
@@ -202,11 +203,12 @@ def _newer_than_stored(
     rows: DataFrame, row_key: str, version: str, family: str, before: Snapshot
 ) -> DataFrame:
     """The rows whose version exceeds the one in their row's stored version cell."""
+    key = plain_text(column(row_key), rows.schema[row_key].dataType)
     stored = (
-        _current_cells(before)
+        _current_cells(before, thinned=KeyFilter(rows.select(key.alias("row_key")), ["row_key"]))
         .where((F.col("family") == family) & (F.col("qualifier") == version))
         .select(F.col("row_key").alias("_key"), F.col("value").try_cast("long").alias("_version"))
     )
-    same_row = plain_text(column(row_key), rows.schema[row_key].dataType) == F.col("_key")
+    same_row = key == F.col("_key")
     not_newer = column(version).isNull() | (column(version) <= F.col("_version"))
     return rows.join(stored.where(F.col("_version").isNotNull()), same_row & not_newer, "left_anti")

@@ -1,31 +1,23 @@
-"""A compact stored summary of an index's ids that rules out most absent ids and no present one.
-
-It is a blocked Bloom filter kept as a table. An id sets bits in just one block, so building is an
-aggregate and screening is an equi-join, and no machine ever holds the whole filter.
-"""
+"""A stored Bloom filter of an index's ids, by which later loads can screen theirs."""
 
 from __future__ import annotations
 
 import json
 import math
-import operator
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystow.functions.names import column
+from keystow.operators import bloom
 from keystow.sources.files import Folder
 
-# A row of 40 bytes per 16 ids is 2.5 bytes per id, and lets through about 0.15% of absent ids.
-IDS_PER_BLOCK = 16
-_WORDS = ("word_0", "word_1", "word_2", "word_3")
 _BLOCKS_PER_FILE = 1_000_000
 _SETTINGS = "_summary.json"
 
 
 class IdSummary:
-    """The summary in this folder."""
+    """The summary in this folder. It takes about 2.5 bytes per id."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -33,39 +25,18 @@ class IdSummary:
 
     def build(self, rows: DataFrame, id_column: str) -> None:
         """Summarise the ids into the folder, which must not exist yet. Ids may repeat."""
-        ids = rows.select(column(id_column).cast("string").alias("id")).dropna()
-        (estimate,) = ids.agg(F.approx_count_distinct("id")).first()
-        block_count = max(1, math.ceil(estimate / IDS_PER_BLOCK))
-        masks = _masks(F.col("id"))
-        blocks = ids.groupBy(_block_no(F.col("id"), block_count)).agg(
-            *(F.bit_or(mask).alias(word) for word, mask in masks.items())
-        )
+        block_count = bloom.blocks_needed(rows, [id_column])
+        blocks = bloom.build_blocks(rows, [id_column], block_count)
         file_count = math.ceil(block_count / _BLOCKS_PER_FILE)
-        blocks.repartition(file_count, "block_no").write.parquet(self.folder.path)
+        blocks.repartition(file_count, "_block_no").write.parquet(self.folder.path)
         self.folder.create_text(_SETTINGS, json.dumps({"block_count": block_count}))
 
     def screen(self, rows: DataFrame, id_column: str) -> DataFrame:
         """Each distinct id with ``maybe_present``, which is false only if it is surely absent."""
         block_count = json.loads(self.folder.read_text(_SETTINGS))["block_count"]
-        schema = ", ".join(f"{name} long" for name in ("block_no", *_WORDS))
+        schema = ", ".join(f"{name} long" for name in bloom.BLOCK_COLUMNS)
         blocks = self.spark.read.schema(schema).parquet(self.folder.path)
-        text = column(id_column).cast("string")
-        ids = rows.select(column(id_column)).distinct().select("*", _block_no(text, block_count))
-        hits = [F.col(word).bitwiseAND(mask) == mask for word, mask in _masks(text).items()]
-        verdict = F.coalesce(reduce(operator.and_, hits), F.lit(False)).alias("maybe_present")
-        return ids.join(blocks, "block_no", "left").select(column(id_column), verdict)
-
-
-def _block_no(text: Column, block_count: int) -> Column:
-    return F.pmod(F.xxhash64(text), F.lit(block_count)).alias("block_no")
-
-
-def _masks(text: Column) -> dict[str, Column]:
-    """Two bits in each word of the block, placed by successive six-bit parts of a second hash."""
-    hashed = F.xxhash64(F.lit("bits"), text)
-
-    def bit(part: int) -> Column:
-        place = F.shiftright(hashed, 6 * part).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
-
-    return {word: bit(2 * n).bitwiseOR(bit(2 * n + 1)) for n, word in enumerate(_WORDS)}
+        ids = rows.select(column(id_column)).distinct()
+        return ids.join(blocks, bloom.might_hold([id_column], block_count), "left").select(
+            column(id_column), F.col("_block_no").isNotNull().alias("maybe_present")
+        )

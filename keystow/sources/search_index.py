@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystow.errors import LoadRefused
-from keystow.functions.names import Names, name_list
+from keystow.functions.names import Names, name_list, require_columns
 from keystow.operators import analysis, merge, upsert
+from keystow.operators.bloom import KeyFilter
 from keystow.operators.dictionary import Dictionary
 from keystow.operators.documents import ID, refuse_reserved_names, to_documents
 from keystow.operators.mappings import declared_mappings, merge_schemas
@@ -102,8 +102,7 @@ class SearchIndex(Target):
             before = before.emptied()
 
         strategy = strategy_named(options.strategy)
-        if options.version and strategy != "upsert":
-            raise LoadRefused("a version column needs the strategy upsert")
+        _check_options(before, strategy, options)
         if options.date_suffix:
             rows = parse_date_suffix_columns(rows)
         refuse_reserved_names(rows, LOAD, REASON, _WRITES, _ORDER, upsert.VERSIONS)
@@ -129,57 +128,85 @@ class SearchIndex(Target):
         if analysers:
             outdated = dictionary_changed or analysers != before.manifest.settings.get("analysers")
             _store_terms(load, analysers, rebuild=outdated)
-        load.manifest.settings["analysers"] = analysers
-        load.manifest.settings["mappings"] = declared_mappings(schema, analysers)
+        settings = load.manifest.settings
+        settings.update(analysers=analysers, mappings=declared_mappings(schema, analysers))
+        if _is_composite(options):
+            settings["safe_ids"] = options.safe_ids
         load.publish(delivery)
 
-    def documents(self) -> DataFrame:
-        """The current documents: ``_id`` and every field that any load has brought."""
-        return _stored_documents(self.snapshot()).drop(upsert.VERSIONS)
+    def documents(self, counted: bool = False) -> DataFrame:
+        """The current documents: ``_id`` and every field that any load has brought.
+
+        With ``counted``, each also has the ``load_count`` of the loads that have written it.
+        """
+        snapshot = self.snapshot()
+        documents = _counted_documents(snapshot) if counted else _stored_documents(snapshot)
+        return documents.withColumnRenamed(_WRITES, "load_count").drop(upsert.VERSIONS)
 
     def terms(self) -> DataFrame:
         """The terms of the current documents: ``_id``, ``field``, ``term`` and ``position``."""
         return analysis.occurrences(_stored_terms(self.snapshot()))
 
+    def word_lists(self, field: str) -> DataFrame:
+        """An analysed field as ``doc`` and ``terms``, ready for ranked and phrase search."""
+        snapshot = self.snapshot()
+        if field not in snapshot.manifest.settings.get("analysers", {}):
+            raise KeyError(f"the index {self.name} does not analyse {field}")
+        lists = _stored_terms(snapshot).where(F.col("field") == field)
+        return lists.select(F.col(ID).alias("doc"), "terms")
+
     def mappings(self) -> dict:
         """The declared date, double and analysed fields."""
         return self.snapshot().manifest.settings.get("mappings", {})
 
-    def load_counts(self) -> DataFrame:
-        """Per ``_id``, the ``load_count`` of loads that wrote the document."""
-        return _load_counts(self.snapshot())
-
     def term_changes(self, since: Snapshot) -> DataFrame:
         """The terms that the loads after an earlier snapshot have removed and added."""
         now = self.snapshot()
         new_loads = now.loads_since(since, TERMS)
-        old = _stored_terms(since)
         if new_loads and now.loads(TERMS)[0] not in new_loads:
-            old = old.join(now.scan(DOCUMENTS, new_loads).select(ID), ID, "left_semi")
-        return analysis.term_changes(old, _stored_terms(now, new_loads))
+            written = now.scan(DOCUMENTS, new_loads).select(ID)
+            old = _stored_terms(since, thinned=KeyFilter(written, [ID]))
+            old = old.join(written, ID, "left_semi")
+        else:
+            old = _stored_terms(since)
+        return analysis.term_changes(old, _stored_terms(now, loads=new_loads))
 
     def _rewrite(self, before: Snapshot, load: Load) -> None:
-        counts = _load_counts(before).withColumnRenamed("load_count", _WRITES)
-        schema = merge_schemas(before.schema(DOCUMENTS), counts.schema)
-        documents = _stored_documents(before).join(counts, ID)
-        load.write(DOCUMENTS, documents.hint("rebalance"), schema=schema, whole=True)
+        documents = _counted_documents(before)
+        schema = merge_schemas(before.schema(DOCUMENTS), documents.select(_WRITES).schema)
+        load.write(DOCUMENTS, documents, schema=schema, whole=True)
         if before.has(TERMS):
             load.write(TERMS, _stored_terms(before).hint("rebalance"), whole=True)
 
 
-def _stored_documents(snapshot: Snapshot) -> DataFrame:
-    return snapshot.current(DOCUMENTS, [ID]).drop(_WRITES)
+def _stored_documents(snapshot: Snapshot, **selection) -> DataFrame:
+    return snapshot.current(DOCUMENTS, [ID], **selection).drop(_WRITES)
 
 
-def _stored_terms(snapshot: Snapshot, loads: Sequence[str] | None = None) -> DataFrame:
+def _stored_terms(snapshot: Snapshot, **selection) -> DataFrame:
     """Terms are kept as lists per document and field, which is far less to write and to join."""
-    return snapshot.current(TERMS, [ID], owner=DOCUMENTS, loads=loads)
+    return snapshot.current(TERMS, [ID], owner=DOCUMENTS, **selection)
 
 
-def _load_counts(snapshot: Snapshot) -> DataFrame:
+def _counted_documents(snapshot: Snapshot) -> DataFrame:
     written = snapshot.scan(DOCUMENTS)
     writes = F.coalesce(_WRITES, F.lit(1)) if _WRITES in written.columns else F.lit(1)
-    return written.groupBy(ID).agg(F.sum(writes).cast("int").alias("load_count"))
+    latest = merge.last_per_key(written, ID, LOAD, _all_writes=F.sum(writes).cast("int"))
+    return latest.drop(LOAD, _WRITES).withColumnRenamed("_all_writes", _WRITES)
+
+
+def _is_composite(options: IndexOptions) -> bool:
+    return len(name_list(options.key)) > 1
+
+
+def _check_options(before: Snapshot, strategy: str, options: IndexOptions) -> None:
+    if options.version and strategy != "upsert":
+        raise LoadRefused("a version column needs the strategy upsert")
+    if options.dictionary is not None:
+        require_columns(options.dictionary, ["word"], "dictionary")
+    safe_ids = before.manifest.settings.get("safe_ids", options.safe_ids)
+    if _is_composite(options) and options.safe_ids != safe_ids:
+        raise LoadRefused(f"the index has safe_ids={safe_ids}, so no incoming id would match")
 
 
 def _keeping_exact_order(rows: DataFrame, options: IndexOptions) -> tuple[DataFrame, IndexOptions]:
@@ -194,12 +221,13 @@ def _changed_documents(
     before: Snapshot, incoming: DataFrame, strategy: str, options: IndexOptions
 ) -> DataFrame:
     """The documents to write. Replace reads nothing stored, and skip reads only the ids."""
-    exists = before.has(DOCUMENTS)
+    exists, thinned = before.has(DOCUMENTS), KeyFilter(incoming, [ID])
     if strategy == "upsert":
-        stored = _stored_documents(before) if exists else None
+        stored = _stored_documents(before, thinned=thinned) if exists else None
         return upsert.upserted_rows(stored, incoming, ID, options.order_by, options.version)
     if strategy == "skip" and exists:
-        return merge.unseen_rows(before.scan(DOCUMENTS), incoming, ID, options.order_by)
+        stored_ids = thinned(before.scan(DOCUMENTS).select(ID))
+        return merge.unseen_rows(stored_ids, incoming, ID, options.order_by)
     return merge.last_per_key(incoming, ID, options.order_by)
 
 

@@ -15,7 +15,7 @@ import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any, NamedTuple
@@ -115,17 +115,17 @@ class Snapshot:
         key: Sequence[str],
         owner: str | None = None,
         loads: Sequence[str] | None = None,
+        thinned: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """The rows of the loads (by default all) whose key no later load has written again.
 
         Rows that belong to those of another table, as terms do to documents, name it as their
-        ``owner`` and go when their owner is replaced.
+        ``owner`` and go when their owner is replaced. ``thinned`` drops keys of no interest first.
         """
         loads = loads or self.loads(table)
-        rows = self.scan(table, loads)
-        replacing = [load for load in self.manifest.replacing if load > loads[0]]
-        if replacing:
-            rows = drop_superseded(rows, self.scan(owner or table, replacing), key, LOAD)
+        rows = thinned(self.scan(table, loads))
+        if replacing := [load for load in self.manifest.replacing if load > loads[0]]:
+            rows = drop_superseded(rows, thinned(self.scan(owner or table, replacing)), key, LOAD)
         return rows.drop(LOAD)
 
     def quarantines(self) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keystow.functions.names import columns
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,7 +38,9 @@ def unique_name(label: str) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a fresh folder in the shared one."""
-    return f"{shared_folder(spark)}/{unique_name(label)}"
+    path = f"{shared_folder(spark)}/{unique_name(label)}"
+    log.info("using %s", path)
+    return path
 
 
 def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:

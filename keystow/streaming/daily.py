@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keystow.functions.names import column
 from keystow.functions.text import words
 from keystow.operators.analysis import term_statistics
+from keystow.operators.bloom import KeyFilter
 from keystow.operators.mappings import merge_schemas
 from keystow.operators.screening import has_key, screen_keys
 from keystow.session import concurrently
@@ -47,7 +48,7 @@ class DailyTarget(Target):
         records = accepted.dropDuplicates([self.key])
         if before.has(RECORDS):
             seen = before.scan(RECORDS).where(on_days).select(column(self.key))
-            records = records.join(seen, self.key, "left_anti")
+            records = records.join(KeyFilter(batch, [self.key])(seen), self.key, "left_anti")
         load = Load(before, replacing=True)
         self._store(before, load, records, on_days)
         if None in days:

@@ -16,12 +16,15 @@ from keystow.sources.target import Delivery
 BatchLoader = Callable[[DataFrame, Delivery], None]
 
 
-def read_landing(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_landing(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
     """Stream the Parquet files that appear below a folder.
 
     Write a delivery elsewhere and move its folder in, so that a batch sees all of it or nothing.
+    ``options`` are those of Spark's file source. One such as ``maxBytesPerTrigger`` can split a
+    delivery over batches, so use it only with targets to which arrival order does not matter.
     """
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(str(path))
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
+    return reader.parquet(str(path))
 
 
 def start_loading(

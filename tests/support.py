@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import importlib
-import io
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -22,9 +21,9 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def start_session(folder: Path) -> SparkSession:
-    """A local session in a zone with daylight saving, since no result may depend on the zone."""
+    """A local session that retries tasks, in a time zone that no result may depend on."""
     spark = get_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -70,9 +69,7 @@ def _sortable(value):
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def table_rows(data_dir: Path, name: str) -> list[dict]:

@@ -35,6 +35,23 @@ def test_loading_cells_and_the_exit_status_of_a_refusal(spark, source, tmp_path,
     assert CellTable(spark, str(tmp_path), "people").cells().count() == 16
 
 
+def test_exports(spark, source, tmp_path):
+    target = ["--root", str(tmp_path), "--name"]
+    assert main(["export", "index", str(tmp_path / "bulk"), *target, "docs"]) == 2
+    main(["index", source, *target, "docs", "--key", "name"])
+    main(["export", "index", str(tmp_path / "bulk"), *target, "docs", "--strategy", "skip"])
+    lines = [json.loads(line) for (line,) in spark.read.text(str(tmp_path / "bulk")).collect()]
+    assert [line["create"]["_id"] for line in lines[::2]] == [line["name"] for line in lines[1::2]]
+    assert len(lines) == 8
+    mapping = json.loads((tmp_path / "bulk/_mapping.json").read_text())
+    assert mapping["properties"]["decimal"] == {"type": "double"}
+
+    main(["cells", source, *target, "rows", "--row-key", "name"])
+    main(["export", "cells", str(tmp_path / "bytes"), *target, "rows"])
+    exported = spark.read.parquet(str(tmp_path / "bytes")).drop("written_at").collect()
+    assert ("甲".encode(), b"uc", b"age", b"31") in exported
+
+
 def test_reports(spark, source, data_root, tmp_path, capsys):
     assert main(["schema", source]) == main(["jobs"]) == 0
     printed = capsys.readouterr().out

@@ -1,11 +1,12 @@
 """Every job that SQL can state returns exactly what DuckDB computes from the same tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from keystow.plans.catalogue import all_jobs
-from tests.support import assert_same_rows, run_sql, statement_for
+from tests.support import assert_same_rows, plan_of, run_sql, statement_for
 
 STATED_JOBS = [job for job in all_jobs().values() if statement_for(job)]
 
@@ -17,7 +18,8 @@ def results(request, spark, data_dir):
     selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
 
     def result_of(job):
-        return job(spark, str(data_dir)).toArrow()
+        result = job(spark, str(data_dir))
+        return result.toArrow(), plan_of(result)
 
     pool = ThreadPoolExecutor(4)
     yield {job: pool.submit(result_of, job) for job in selected}
@@ -26,4 +28,6 @@ def results(request, spark, data_dir):
 
 @pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(results, data_dir, job):
-    assert_same_rows(results[job].result(), run_sql(statement_for(job), data_dir))
+    rows, plan = results[job].result()
+    assert_same_rows(rows, run_sql(statement_for(job), data_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)

@@ -7,10 +7,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from keystow.operators import linking
+from keystow.operators import bloom, linking
 from keystow.operators.partitioning import join_skewed
 from keystow.operators.postings import posting_lists
-from keystow.plans import audits, document_steps, index_loads, searches, text_analysis
+from keystow.plans import audits, document_steps, index_loads, searches, streams, text_analysis
 from tests.support import NO_BROADCASTS, assert_same_rows, rows_of, run_sql, settings, statement_for
 
 AS_IF_LARGE = {
@@ -58,6 +58,32 @@ def test_a_skewed_join_spreads_hot_keys_and_changes_no_row(spark, how):
     assert max(Counter(row.task for row in placed).values()) < 0.3 * len(placed)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        index_loads.load_index_skip,
+        index_loads.load_index_upsert_nested,
+        index_loads.terms_refresh,
+        streams.stream_cells_put,
+        streams.stream_table_append,
+    ],
+)
+def test_thinning_the_target_changes_no_result(spark, data_root, monkeypatch, job):
+    monkeypatch.setattr(bloom, "dwarfs", lambda table, batch: True)
+    data_dir = data_root / "sf0.001"
+    assert_same_rows(job(spark, str(data_dir)).toArrow(), run_sql(statement_for(job), data_dir))
+
+
+def test_a_large_table_is_thinned_unless_the_filter_is_too_large(spark):
+    table, batch = spark.range(100_000), spark.range(0, 100_000, 100).selectExpr("int(id) AS id")
+    assert bloom.KeyFilter(batch, ["id"])(table) is table
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        kept = {row.id for row in bloom.KeyFilter(batch, ["id"])(table).collect()}
+        assert bloom.KeyFilter(batch, ["id"], most_blocks=10)(table) is table
+    assert kept >= set(range(0, 100_000, 100))
+    assert len(kept) < 1500
+
+
 def test_blocks_of_a_term_in_every_document_run_on_across_tasks(spark):
     text = "repeat('a ', int(id % 3 + 1)) AS text"
     documents = spark.range(1000).selectExpr("id * id AS doc", text)

@@ -2,6 +2,7 @@ from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -30,6 +31,10 @@ def texts(spark, **by_key):
     return spark.createDataFrame(list(by_key.items()), "k string, text string")
 
 
+def load_counts(index):
+    return rows_of(index.documents(counted=True), "_id", "load_count")
+
+
 def test_loading_a_file_with_a_composite_key(spark, people, tmp_path):
     people.write.parquet(str(tmp_path / "input"))
     options = {"key": "name,birthday", "strategy": "skip", "recreate": True}
@@ -111,6 +116,13 @@ def test_awkward_column_names(spark, index, strategy):
     assert rows_of(index.documents()) == [("k", "k", *"12345678")]
 
 
+def test_the_two_kinds_of_composite_id_cannot_be_mixed(index, people):
+    index.load(people, IndexOptions(key="name,age", safe_ids=True))
+    with pytest.raises(LoadRefused, match="safe_ids=True"):
+        index.load(people, IndexOptions(key="name,age"))
+    index.load(people, IndexOptions(key="name,age"), recreate=True)
+
+
 def test_a_single_date_key_is_normalised_and_a_null_one_is_quarantined(spark, index):
     index.load(spark.createDataFrame([(date(1995, 2, 5), 1), (None, 2)], "k date, v int"), BY_KEY)
     assert rows_of(index.documents(), "_id") == [("1995-02-05 00:00:00.000",)]
@@ -159,6 +171,20 @@ def test_generated_ids_last_and_a_rerun_adds_its_rows_once(index, people, stop_b
     assert set(first) < set(documents)
 
 
+def test_retried_tasks_lose_and_repeat_nothing(spark, index):
+    def fail_first_attempts(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost by the test")
+
+    rows = spark.range(500).selectExpr("string(id) AS text")
+    flaky = rows.mapInArrow(fail_first_attempts, rows.schema)
+    index.load(flaky, IndexOptions(analysers="text:keyword"))
+    assert rows_of(index.documents(), "text") == rows_of(rows)
+    terms = index.terms().where("field = 'text'")
+    assert rows_of(terms, "_id", "term") == rows_of(index.documents())
+
+
 def test_a_failing_task_leaves_the_old_index(spark, index):
     index.load(texts(spark, a="old"), BY_KEY)
     failing = texts(spark, a="1", b="x").withColumn("number", F.col("text").cast("int"))
@@ -207,7 +233,7 @@ def test_terms_follow_the_documents_through_every_kind_of_load(spark, index):
             *((*term, "add") for term in set(terms) - first_terms),
             *((*term, "remove") for term in first_terms - set(terms)),
         }
-        assert rows_of(index.load_counts()) == [("a", 2), ("b", 2), ("c", 2), ("d", 2)]
+        assert load_counts(index) == [("a", 2), ("b", 2), ("c", 2), ("d", 2)]
         index.compact()
     assert set(index.mappings()["text"]["fields"]) == {"keyword", "ngram"}
 
@@ -244,7 +270,7 @@ def test_a_backlog_resumes_where_it_stopped(spark, index, stop_before_publishing
     assert load_backlog(index, rows, "feed", "n", BY_KEY) == [2, 3]
     assert load_backlog(index, rows, "feed", "n", BY_KEY) == []
     assert rows_of(index.documents(), "k", "n") == [("a", 3), ("b", 2)]
-    assert rows_of(index.load_counts()) == [("a", 3), ("b", 1)]
+    assert load_counts(index) == [("a", 3), ("b", 1)]
 
 
 def test_a_delivery_that_turns_up_late_is_not_taken_for_a_finished_one(spark, index):
