@@ -21,6 +21,8 @@ DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss.SSS", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd",
 EARLIEST_MILLIS = -62_135_596_800_000
 LATEST_MILLIS = 253_402_300_799_999
 
+_MILLIS_PER_DAY = 86_400_000
+
 WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _CALENDAR_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d(\.\d{1,3})?)?\z"
 
@@ -39,11 +41,7 @@ def to_moment(value: Column, data_type: DataType) -> Column:
 
 def to_instant(moment: Column) -> Column:
     """A moment as Spark's default kind of timestamp."""
-    return F.timestamp_seconds(_epoch_seconds(moment))
-
-
-def _epoch_seconds(moment: Column) -> Column:
-    return (moment - epoch()).cast("decimal(20,6)")
+    return F.timestamp_seconds((moment - epoch()).cast("decimal(20,6)"))
 
 
 def format_moment(moment: Column) -> Column:
@@ -55,7 +53,10 @@ def format_moment(moment: Column) -> Column:
 
 def epoch_millis(moment: Column) -> Column:
     """Milliseconds since the epoch, rounded down also before 1970."""
-    return F.floor(_epoch_seconds(moment) * 1000).cast("long")
+    day = moment.cast("date")
+    # An interval casts to its whole seconds, so a thousand times it gives milliseconds.
+    within_day = ((moment - day.cast("timestamp_ntz")) * 1000).cast("long")
+    return F.unix_date(day).cast("long") * _MILLIS_PER_DAY + within_day
 
 
 def from_epoch_millis(millis: Column) -> Column:

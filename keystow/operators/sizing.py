@@ -26,12 +26,16 @@ def field_cardinality(rows: DataFrame, fields: Names, period: Column) -> DataFra
         hll = F.hll_sketch_agg(hashed, _HLL_BITS)
         return F.struct(F.lit(name).alias("field"), hll.alias("hll"))
 
+    sketches = F.array(*map(sketch, fields)).alias("sketches")
     periods = F.explode(F.array(F.col("period").cast("string"), F.lit("all"))).alias("period")
+    # Empty sketches, so that 'all' is reported even if there are no rows.
+    nothing = rows.where(F.lit(False)).agg(F.lit("all"), sketches)
     return (
         rows.groupBy(period.alias("period"), task_group(32))
-        .agg(F.array(*map(sketch, fields)).alias("sketches"))
+        .agg(sketches)
+        .select(periods, "sketches")
+        .union(nothing)
         .select("period", F.inline("sketches"))
-        .select("field", periods, "hll")
         .groupBy("field", "period")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("hll")).alias("distinct_estimate"))
     )

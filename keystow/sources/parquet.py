@@ -6,9 +6,11 @@ save mode, and so decides alone whether anything is overwritten.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from keystow.errors import LoadRefused
 from keystow.functions.names import Names, columns, name_list, require_columns
 from keystow.operators.declared import conform
 
@@ -18,7 +20,12 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's default takes the schema of one arbitrary file and would drop the others' columns.
     """
-    return spark.read.parquet(str(path), mergeSchema=True)
+    try:
+        return spark.read.parquet(str(path), mergeSchema=True)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise LoadRefused(f"there are no Parquet files at {path}") from error
+        raise
 
 
 def staging_writer(rows: DataFrame, names: Names = None) -> DataFrameWriter:

@@ -14,9 +14,10 @@ from tests.support import rows_of, table_rows
 
 
 def test_field_cardinality(spark, data_dir):
-    seen = defaultdict(set)
+    fields = ("uid", "query", "city", "sttime")
+    seen = defaultdict(set, {(field, "all"): set() for field in fields})
     for row in table_rows(data_dir, "search_log"):
-        for field in ("uid", "query", "city", "sttime"):
+        for field in fields:
             for period in (row["received_at"].date().isoformat(), "all"):
                 seen[field, period].add(row[field])
     estimates = rows_of(audits.approx_field_cardinality(spark, str(data_dir)))

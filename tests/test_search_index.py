@@ -1,3 +1,4 @@
+import os
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -56,6 +57,20 @@ def test_loading_a_file_with_a_composite_key(spark, people, tmp_path):
     }
 
 
+@pytest.mark.parametrize("name", ["absent", "."])
+def test_an_input_without_files_is_refused(spark, tmp_path, name):
+    with pytest.raises(LoadRefused, match="no Parquet files"):
+        load_index(spark, tmp_path / name, tmp_path, "test")
+
+
+def test_the_root_may_be_relative_or_a_uri(spark, tmp_path):
+    root = tmp_path / "our data=1"
+    for number, spelling in enumerate([os.path.relpath(root), f"file://{root}/"], 1):
+        index = SearchIndex(spark, spelling, ".test")
+        index.load(texts(spark, a="x"))
+        assert index.documents().count() == number
+
+
 @pytest.mark.parametrize("name", ["_a", "-a", "+a", "a b", "", ".", "..", "a/b", "a\n"])
 def test_bad_names_are_refused(spark, tmp_path, name):
     with pytest.raises(LoadRefused, match="invalid index name"):
