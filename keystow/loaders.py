@@ -12,7 +12,7 @@ from keystow.sources.cell_table import CellTable
 from keystow.sources.parquet import read_parquet
 from keystow.sources.search_index import IndexOptions, SearchIndex
 from keystow.sources.target import Delivery
-from keystow.sources.workspace import materialize
+from keystow.workspace import materialize
 
 # With more deliveries, partitioning the input once costs less than scanning it for each.
 _FEW_DELIVERIES = 6

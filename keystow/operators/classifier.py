@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keystow.functions.text import neighbour_pairs, words
 from keystow.operators.partitioning import join_skewed, once_per_key
-from keystow.sources.workspace import materialize
+from keystow.workspace import materialize
 
 # A cue is judged as if it had also failed this often, which keeps rare cues modest.
 DOUBT = 2

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keystow.functions.names import column
 from keystow.operators.partitioning import join_skewed
-from keystow.sources.workspace import materialize
+from keystow.workspace import materialize
 
 # The contraction step travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,28 +5,18 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystow.functions.names import column, columns
 from keystow.functions.values import fingerprint
 
-SALT = "_salt"
+_SALT = "_salt"
 
 # A key is salted if it would fill half a shuffle partition and has this share of all rows.
 _LEAST_HOT_SHARE = 0.001
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, which is also the number of salts."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def salt_of(spark: SparkSession, *values: Column | str) -> Column:
-    """A bucket number that depends only on the values, so a retried task repeats it."""
-    return F.pmod(F.xxhash64(*values), F.lit(shuffle_partitions(spark))).cast("int")
-
-
 def _estimated_bytes(frame: DataFrame) -> int:
     """The size that ``explain("cost")`` shows for the frame. No job runs."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -83,17 +73,21 @@ def join_skewed(
     if _estimated_bytes(lookup) <= _sql_settings(rows).autoBroadcastJoinThreshold():
         return rows.join(lookup, list(on), how)
 
-    spark = rows.sparkSession
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*columns(on))
-    share = max(0.5 / shuffle_partitions(spark), _LEAST_HOT_SHARE)
+    share = max(0.5 / partitions, _LEAST_HOT_SHARE)
     hot_hashes = [row.value for row in frequent_values(rows, {"key": key_hash}, share).collect()]
     if not hot_hashes:
         return rows.join(lookup, list(on), how)
-    is_hot = key_hash.isin(hot_hashes)
-    salt = F.when(is_hot, salt_of(spark, fingerprint(rows.schema))).otherwise(0)
-    last_salt = F.when(is_hot, shuffle_partitions(spark) - 1).otherwise(0)
-    repeated = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return rows.withColumn(SALT, salt).join(repeated, [*on, SALT], how).drop(SALT)
+
+    # A salt depends only on its row, so a retried task repeats it.
+    salt = F.pmod(fingerprint(rows.schema), F.lit(partitions)).cast("int")
+    salted = rows.withColumn(_SALT, F.when(key_hash.isin(hot_hashes), salt).otherwise(0))
+    # Equal numbers of different widths have different hashes.
+    lookup_hash = F.xxhash64(*(column(name).try_cast(rows.schema[name].dataType) for name in on))
+    last_salt = F.when(lookup_hash.isin(hot_hashes), partitions - 1).otherwise(0)
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
 
 
 def task_group(groups: int) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keystow.functions.text import words
 from keystow.operators.partitioning import fits_one_task
 from keystow.operators.term_batches import invert
-from keystow.sources.workspace import materialize
+from keystow.workspace import materialize
 
 BLOCK_SIZE = 128
 

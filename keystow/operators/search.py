@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from keystow.functions.text import neighbour_pairs, words
 from keystow.operators.dictionary import Dictionary
-from keystow.operators.partitioning import join_skewed
 from keystow.operators.matching import every_match
-from keystow.sources.workspace import materialize
+from keystow.operators.partitioning import join_skewed
+from keystow.workspace import materialize
 
 # The usual BM25 parameters: how fast repeats saturate, and how much length counts.
 K1 = 1.2

@@ -15,7 +15,7 @@ from keystow.functions.text import neighbour_pairs
 from keystow.operators.dictionary import Dictionary
 from keystow.operators.matching import heaviest_cover
 from keystow.operators.partitioning import join_skewed
-from keystow.sources.workspace import materialize
+from keystow.workspace import materialize
 
 # Two pieces become a word only if they meet this many times more often than by chance.
 LEAST_LIFT = 10

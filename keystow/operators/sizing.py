@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keystow.functions.names import Names, column, name_list
 from keystow.operators.cells import cell_size
-from keystow.operators.partitioning import SALT, frequent_values, salt_of, task_group
+from keystow.operators.partitioning import frequent_values, task_group
 
 # 2 ** 14 registers give a distinct count a standard error of 0.8%.
 _HLL_BITS = 14
@@ -63,19 +63,18 @@ def row_sizes(versions: DataFrame, version_id: str, accuracy: int = 10_000) -> D
     )
 
 
-def split_points(rows: DataFrame, key: str, ranges: int = 16, tiles: int = 512) -> DataFrame:
+def split_points(rows: DataFrame, key: str, ranges: int = 16, tiles: int = 256) -> DataFrame:
     """The keys that cut the N distinct non-empty keys into nearly even ranges, in byte order.
 
-    The keys are dealt into buckets by hash. Each bucket is sorted and boiled down to the last key
-    and size of ``tiles`` even tiles, and only those are merged. A bucket can misplace at most one
-    of its tiles at either end, so a split's rank is off by at most ``2 * N / tiles``.
+    Each task's share of the distinct keys is sorted and boiled down to the last key and the size
+    of ``tiles`` even tiles, and only those are merged. A share can misplace at most one tile at
+    either end, so a split's rank is off by at most ``2 * N / tiles``.
     """
     keys = rows.select(column(key).alias("key")).where(F.col("key") != "").distinct()
-    tile = F.ntile(tiles).over(Window.partitionBy(SALT).orderBy("key"))
     summary = (
-        keys.withColumn(SALT, salt_of(rows.sparkSession, "key"))
-        .withColumn("tile", tile)
-        .groupBy(SALT, "tile")
+        keys.withColumn("share", F.spark_partition_id())
+        .withColumn("tile", F.ntile(tiles).over(Window.partitionBy("share").orderBy("key")))
+        .groupBy("share", "tile")
         .agg(F.max("key").alias("split_key"), F.count("*").alias("size"))
     )
     in_order = Window.orderBy("split_key")

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from keystow.functions.text import han_runs, ngrams
 from keystow.operators.dictionary import Dictionary
-from keystow.operators.partitioning import join_skewed
 from keystow.operators.matching import (
     every_match,
     longest_matches,
     matched_stretches,
     with_neighbours,
 )
-from keystow.sources.workspace import materialize
+from keystow.operators.partitioning import join_skewed
+from keystow.workspace import materialize
 
 
 def word_usage(documents: DataFrame, dictionary: Dictionary) -> DataFrame:

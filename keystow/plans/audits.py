@@ -20,7 +20,7 @@ from keystow.plans.inputs import (
     with_person_id,
 )
 from keystow.sources.id_summary import IdSummary
-from keystow.sources.workspace import new_folder
+from keystow.workspace import new_folder
 
 
 def id_composite_safe(spark: SparkSession, data_dir: str) -> DataFrame:

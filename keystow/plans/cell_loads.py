@@ -16,7 +16,7 @@ from keystow.operators.screening import screen_keys
 from keystow.plans.inputs import CELL_VERSION, RECORD_IDS, records, table, table_path
 from keystow.session import concurrently
 from keystow.sources.cell_table import CellTable
-from keystow.sources.workspace import materialize, new_folder
+from keystow.workspace import materialize, new_folder
 
 _PERSON_CELLS = "birthday timestamp_ntz, age int, description string, amount decimal(38,18)"
 

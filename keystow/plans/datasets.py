@@ -19,7 +19,7 @@ from keystow.session import concurrently
 from keystow.sources import footers
 from keystow.sources.catalog import CatalogTable
 from keystow.sources.parquet import declared_writer, read_parquet, staging_writer
-from keystow.sources.workspace import materialize, new_folder, unique_name
+from keystow.workspace import materialize, new_folder, unique_name
 
 _DECLARED_PERSON = "name string, birthday date, age int not null, description string"
 _SEARCHES = """query string, uid string, country string, province string, city string,

@@ -13,7 +13,7 @@ from keystow.operators.screening import REASON
 from keystow.plans.inputs import PERSON_KEY, RECORD_IDS, for_report, table, table_path
 from keystow.sources.search_index import IndexOptions, SearchIndex
 from keystow.sources.target import Delivery
-from keystow.sources.workspace import new_folder
+from keystow.workspace import new_folder
 
 _EXPORT_THEN_UPDATES = ("people", "people_updates")
 

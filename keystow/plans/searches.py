@@ -12,7 +12,7 @@ from keystow.operators import classifier, facets, postings, search
 from keystow.plans.inputs import records, table, texts
 from keystow.sources.files import Folder
 from keystow.sources.search_index import IndexOptions, SearchIndex
-from keystow.sources.workspace import materialize, new_folder
+from keystow.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 

@@ -11,10 +11,10 @@ from keystow.operators.documents import ID
 from keystow.plans.inputs import PERSON_KEY, for_report, table
 from keystow.sources.cell_table import CellTable
 from keystow.sources.search_index import IndexOptions, SearchIndex
-from keystow.sources.workspace import new_folder
 from keystow.streaming.daily import DailyTable, DailyTermCounts
 from keystow.streaming.landing import BatchLoader, replay
 from keystow.streaming.sinks import into_cells, into_index
+from keystow.workspace import new_folder
 
 
 def _replay_updates(spark: SparkSession, data_dir: str, load_batch: BatchLoader) -> None:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from keystow.functions.text import keyword, words
 from keystow.operators import analysis, segmenter, vocabulary
 from keystow.operators.dictionary import Dictionary
-from keystow.operators.partitioning import spread
 from keystow.operators.matching import every_match, longest_matches
+from keystow.operators.partitioning import spread
 from keystow.plans.inputs import lexicon, records, table, texts
-from keystow.sources.workspace import new_folder
+from keystow.workspace import new_folder
 
 # Pruning keeps a word that is taken once per so many documents, and at least twice.
 _DOCUMENTS_PER_USE = 10_000

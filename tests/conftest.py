@@ -34,7 +34,7 @@ def data_dir(request, data_root, tmp_path_factory) -> Path:
 
 @pytest.fixture
 def people(spark):
-    """Five people, of whom one is listed twice."""
+    """Five made-up people, of whom one is listed twice."""
     first, second = datetime(1995, 2, 5), datetime(1994, 3, 10)
     rows = [("甲", first, 31, "数据分析", Decimal(1))]
     rows += [(name, second, 32, "文本检索", Decimal(1)) for name in ("乙", "乙", "乙1", "乙2")]

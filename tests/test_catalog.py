@@ -2,7 +2,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from keystow import CatalogTable, LoadRefused
-from keystow.sources.workspace import unique_name
+from keystow.workspace import unique_name
 from tests.support import parquet_files, rows_of
 
 SCHEMA = "part string, n int"

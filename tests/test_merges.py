@@ -4,7 +4,7 @@ import pytest
 
 from keystow.operators.merge import distinct_rows, last_per_key
 from keystow.operators.upsert import VERSIONS, upserted_rows
-from keystow.sources.workspace import materialize
+from keystow.workspace import materialize
 from tests.support import rows_of
 
 CHANGE = """k int, n long, text string, items array<int>,

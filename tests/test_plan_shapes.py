@@ -10,7 +10,7 @@ from keystow import CellTable
 from keystow.operators import cells, merge
 from keystow.plans import searches, text_analysis
 from keystow.plans.inputs import table
-from keystow.sources.workspace import materialize
+from keystow.workspace import materialize
 from tests.support import plan_of, settings
 
 

@@ -51,7 +51,7 @@ def test_results_stay_the_same(spark, data_root, job):
 def test_a_skewed_join_spreads_hot_keys_and_changes_no_row(spark, how):
     key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS k"
     rows = spark.range(6000).selectExpr("id", key)
-    lookup = spark.range(0, 6000, 2).selectExpr("id AS k", "explode(array(1, 2)) AS v")
+    lookup = spark.range(0, 6000, 2).selectExpr("int(id) AS k", "explode(array(1, 2)) AS v")
     joined = join_skewed(rows, lookup, ["k"], how)
     placed = joined.withColumn("task", F.spark_partition_id()).collect()
     assert Counter(row[:-1] for row in placed) == Counter(rows.join(lookup, "k", how).collect())

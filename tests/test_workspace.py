@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from keystow.sources.workspace import CHECKPOINT_SETTING, materialize, shared_folder
+from keystow.workspace import CHECKPOINT_SETTING, materialize, shared_folder
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
