@@ -48,23 +48,12 @@ def upserted_rows(
         changes = union_widening(touched, changes)
 
     payload = StructType([f for f in changes.schema if f.name not in (*key, *ordering, VERSIONS)])
-    # A stored row's order becomes a struct of nulls, which sorts before any incoming one.
-    packed = [f"struct({_ORDER}.*) AS _order"]
-    packed.append(f"struct({', '.join(map(quoted, payload.names))}) AS _value")
-    if version:
-        others = [field for field in changes.schema if field.name != VERSIONS]
-        changes = changes.to(StructType([*others, StructField(VERSIONS, _version_tree(payload))]))
-        packed += [f"{_VERSION} AS _version", VERSIONS]
-    changes = changes.selectExpr(*map(quoted, key), *packed)
-    merged = _merge_values(changes, key, payload, versioned=bool(version))
-    merged = merged.select(*columns(key), "_value.*", *([VERSIONS] if version else []))
-    # Aggregates drop the metadata that records a field's mapping.
-    mapped = {
-        field.name: column(field.name).alias(field.name, metadata=field.metadata)
-        for field in payload
-        if field.metadata
-    }
-    return merged.select([mapped.get(name, quoted(name)) for name in merged.columns])
+    if not payload:
+        return _keys(incoming, key)
+    versioned = bool(version)
+    merged = _merge_values(_packed(changes, key, payload, versioned), key, payload, versioned)
+    unpacked = merged.select(*columns(key), "_value.*", *([VERSIONS] if versioned else []))
+    return _with_metadata(unpacked, payload)
 
 
 def merge_upsert(
@@ -80,6 +69,33 @@ def _keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.select(*columns(key)).distinct()
 
 
+def _packed(
+    changes: DataFrame, key: Sequence[str], payload: StructType, versioned: bool
+) -> DataFrame:
+    """Each change as its key, ``_order`` and ``_value``.
+
+    If versioned, an incoming change also has one ``_version``, and a stored row its ``_versions``.
+    """
+    selected = [
+        *map(quoted, key),
+        # A stored row's order becomes a struct of nulls, which sorts before any incoming one.
+        f"struct({_ORDER}.*) AS _order",
+        f"struct({', '.join(map(quoted, payload.names))}) AS _value",
+    ]
+    if not versioned:
+        return changes.selectExpr(*selected)
+    others = [field for field in changes.schema if field.name != VERSIONS]
+    changes = changes.to(StructType([*others, StructField(VERSIONS, _version_tree(payload))]))
+    return changes.selectExpr(*selected, f"{_VERSION} AS _version", VERSIONS)
+
+
+def _with_metadata(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Restore the metadata, which records a field's mapping and which aggregates drop."""
+    described = [field for field in schema if field.metadata]
+    restored = {f.name: column(f.name).alias(f.name, metadata=f.metadata) for f in described}
+    return rows.select([restored.get(name, quoted(name)) for name in rows.columns])
+
+
 def _version_tree(shape: DataType) -> DataType:
     """The type with a version number in the place of each leaf."""
     if isinstance(shape, StructType):

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -6,9 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from keystow.plans.catalogue import all_jobs
 from keystow.sources.target import Load
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from tests.support import start_session
+from tests.support import run_job, start_session
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +34,21 @@ def data_dir(request, data_root, tmp_path_factory) -> Path:
     return write(tmp_path_factory.mktemp(request.param), like=shared)
 
 
+@pytest.fixture(scope="session")
+def finished_jobs(request, spark, data_dir):
+    """The jobs of all selected tests, run a few at a time since one leaves most cores idle."""
+    marks = [mark for test in request.session.items for mark in test.iter_markers("job")]
+    names = dict.fromkeys(mark.args[0] for mark in marks)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run_job, all_jobs()[name], spark, data_dir) for name in names}
+
+
+@pytest.fixture
+def result(request, finished_jobs):
+    """The rows of the job that the test is marked with, as an Arrow table."""
+    return finished_jobs[request.node.get_closest_marker("job").args[0]].result()
+
+
 @pytest.fixture
 def people(spark):
     """Five made-up people, of whom one is listed twice."""

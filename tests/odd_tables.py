@@ -13,7 +13,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-NAMES = [None, "", " ", "Ann", "ann", "Ann ", "é", "é", "甲", "𠅂1", "a/b=c", *["hot"] * 5]
+NAMES = [None, "", " ", "Ann", "ann", "Ann ", "é", "e\u0301", "甲", "𠅂1", "a/b=c", *["hot"] * 5]
 MOMENTS = [
     None,
     datetime(1970, 1, 1),
@@ -42,8 +42,8 @@ DATE_TEXTS = [
 WORDS = ["数据", "分析", "数据分析", "据分", "析", "𠅂𠅂", "ab", "abc", "bc", "a b", "q++", "aa", ".*"]
 TEXT_PIECES = [
     *WORDS,
-    *["新词", "新词", "山", "水", "火", "木", "𠅂", "Red", "RED", "café", "café", "２²", "Ж"],
-    *[" ", "  ", "\n", "\r\n", "\t", "\x1f", "\x00", "\x7f", " ", '"', "\\", "%", "_", "🚗"],
+    *["新词", "新词", "山", "水", "火", "木", "𠅂", "Red", "RED", "café", "cafe\u0301", "２²", "Ж"],
+    *[" ", "  ", "\n", "\r\n", "\t", "\x1f", "\x00", "\x7f", "\u2028", '"', "\\", "%", "_", "🚗"],
 ]
 KEYS = ["brand", "Brand", "a.b", "", "é", "𠅂", "～"]
 VALUES = [None, "", "x", "X", "y\n", "𠅂", "～", *"abcdefghijk"]

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import importlib
-from collections import Counter
+import re
 from contextlib import contextmanager
+from functools import cache, partial
 from pathlib import Path
 
 import duckdb
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from keystow import get_session
+from keystow.session import concurrently, get_session
 
 # Results of long sums, which two engines need not agree on to the last bit.
 _COMPUTED_COLUMNS = ("score", "cohesion")
@@ -53,13 +54,12 @@ def settings(spark: SparkSession, changes: dict[str, str]):
             spark.conf.set(name, value)
 
 
-def rows_of(frame: DataFrame, *names: str) -> list[tuple]:
-    """The named columns, by default all, as tuples in a fixed order."""
-    return in_order(tuple(row) for row in (frame.select(*names) if names else frame).collect())
-
-
-def in_order(rows) -> list:
-    """Sort rows that may hold nulls and collections."""
+def rows_of(frame: DataFrame | pa.Table, *names: str) -> list[tuple]:
+    """The named columns, by default all, as sorted tuples with nulls last."""
+    if isinstance(frame, pa.Table):
+        rows = zip(*(frame[name].to_pylist() for name in names or frame.column_names))
+    else:
+        rows = map(tuple, (frame.select(*names) if names else frame).collect())
     return sorted(rows, key=lambda row: [(value is None, _sortable(value)) for value in row])
 
 
@@ -82,6 +82,26 @@ def parquet_files(folder) -> list[Path]:
     return sorted(Path(str(folder).removeprefix("file:")).rglob("*.parquet"))
 
 
+def run_job(job, spark: SparkSession, data_dir: Path) -> pa.Table:
+    """A job's rows. Its plan may neither pair all rows nor call Python row by row."""
+    result = job(spark, str(data_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    return result.toArrow()
+
+
+def assert_jobs_match_sql(spark: SparkSession, data_dir: Path, *jobs) -> None:
+    """Run the jobs side by side and compare each with its SQL."""
+
+    def compare(job) -> None:
+        try:
+            assert_same_rows(run_job(job, spark, data_dir), run_sql(statement_for(job), data_dir))
+        except AssertionError as failure:
+            failure.add_note(f"in the job {job.__name__}")
+            raise
+
+    concurrently(spark, *(partial(compare, job) for job in jobs))
+
+
 def statement_for(job) -> str | None:
     """The SQL that states a job's result, if there is any."""
     return getattr(importlib.import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
@@ -89,22 +109,31 @@ def statement_for(job) -> str | None:
 
 def run_sql(statement: str, data_dir: Path) -> pa.Table:
     """Run DuckDB SQL with a view for each table in the folder."""
-    with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(
-                path.stem
-            )
-        return connection.sql(statement).to_arrow_table()
+    return _database(Path(data_dir)).cursor().sql(statement).to_arrow_table()
+
+
+@cache
+def _database(data_dir: Path) -> duckdb.DuckDBPyConnection:
+    database = duckdb.connect()
+    for path in data_dir.glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+    return database
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns of the same types, and the same rows as often, in any order."""
     assert _shape(actual.schema) == _shape(expected.schema)
-    actual_rows, expected_rows = _counted(actual), _counted(expected)
-    surplus, missing = actual_rows - expected_rows, expected_rows - actual_rows
+    compared = ", ".join(
+        f"printf('%.10g', {name})" if name in _COMPUTED_COLUMNS else f'"{name}"'
+        for name in actual.column_names
+    )
+    with duckdb.cursor() as cursor:
+        got, wanted = (cursor.from_arrow(table).project(compared) for table in (actual, expected))
+        surplus, missing = got.except_(wanted).fetchall(), wanted.except_(got).fetchall()
     assert not (surplus or missing), (
-        f"{surplus.total()} surplus rows, such as {str(list(surplus)[:2]):.600}; "
-        f"{missing.total()} missing rows, such as {str(list(missing)[:2]):.600}"
+        f"{len(surplus)} surplus rows, such as {surplus[:2]!s:.600}; "
+        f"{len(missing)} missing rows, such as {missing[:2]!s:.600}"
     )
 
 
@@ -112,16 +141,3 @@ def _shape(kind):
     if isinstance(kind, (pa.Schema, pa.StructType)):
         return [(field.name, _shape(field.type)) for field in kind]
     return ("list", _shape(kind.value_type)) if pa.types.is_list(kind) else str(kind)
-
-
-def _counted(table: pa.Table) -> Counter:
-    def frozen(value):
-        if isinstance(value, dict):
-            return frozen(list(value.values()))
-        return tuple(map(frozen, value)) if isinstance(value, (list, tuple)) else value
-
-    def values(name: str):
-        listed = table[name].to_pylist()
-        return (f"{x:.10g}" for x in listed) if name in _COMPUTED_COLUMNS else map(frozen, listed)
-
-    return Counter(zip(*map(values, table.column_names)))

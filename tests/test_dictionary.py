@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from keystow.operators import matching, segmenter, vocabulary
 from keystow.operators.dictionary import Dictionary
-from keystow.plans import text_analysis
 from tests.support import NO_BROADCASTS, plan_of, rows_of, settings, table_rows
 
 LETTERS = "ab𠅂\0"
@@ -131,18 +130,19 @@ def descriptions(data_dir):
     return {row["record_id"]: row["description"] or "" for row in table_rows(data_dir, "people")}
 
 
-def test_pruning_agrees_with_segmenting_everything_again(spark, data_dir):
+@pytest.mark.job("dictionary_prune")
+def test_pruning_agrees_with_segmenting_everything_again(result, data_dir):
     texts = list(descriptions(data_dir).values())
     words = {row["word"] for row in table_rows(data_dir, "lexicon") if row["word"]}
     expected = pruned_by_hand(texts, words, least=max(2, math.ceil(len(texts) / 10_000)))
-    assert rows_of(text_analysis.dictionary_prune(spark, str(data_dir))) == expected
+    assert rows_of(result) == expected
 
 
-def test_learned_terms_spell_every_description(spark, data_dir):
-    rows = text_analysis.learned_segmentation(spark, str(data_dir)).collect()
+@pytest.mark.job("learned_segmentation")
+def test_learned_terms_spell_every_description(result, data_dir):
     spaces = regex.compile(r"\p{White_Space}")
     expected = [(doc, spaces.sub("", text)) for doc, text in descriptions(data_dir).items()]
-    assert sorted((row.record_id, "".join(row.terms)) for row in rows) == sorted(expected)
+    assert [(doc, "".join(terms)) for doc, terms in rows_of(result)] == sorted(expected)
 
 
 def test_the_learned_segmenter_beats_longest_matching_on_held_out_text(spark):

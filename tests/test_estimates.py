@@ -8,19 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from keystow.operators import sizing
-from keystow.plans import audits
 from keystow.sources.id_summary import IdSummary
 from tests.support import rows_of, table_rows
 
 
-def test_field_cardinality(spark, data_dir):
+@pytest.mark.job("approx_field_cardinality")
+def test_field_cardinality(result, data_dir):
     fields = ("uid", "query", "city", "sttime")
     seen = defaultdict(set, {(field, "all"): set() for field in fields})
     for row in table_rows(data_dir, "search_log"):
         for field in fields:
             for period in (row["received_at"].date().isoformat(), "all"):
                 seen[field, period].add(row[field])
-    estimates = rows_of(audits.approx_field_cardinality(spark, str(data_dir)))
+    estimates = rows_of(result)
     assert [row[:2] for row in estimates] == sorted(seen)
     for field, period, estimate in estimates:
         assert estimate == pytest.approx(len(seen[field, period] - {None}), rel=0.05, abs=2)
@@ -40,10 +40,11 @@ def assert_hot_keys(found, counts, total):
         assert abs(estimate - counts[key]) <= total / 200
 
 
-def test_hot_keys(spark, data_dir):
+@pytest.mark.job("approx_hot_keys")
+def test_hot_keys(result, data_dir):
     rows = table_rows(data_dir, "search_log")
     counts = Counter((f, row[f]) for row in rows for f in ("uid", "query", "city") if row[f])
-    assert_hot_keys(audits.approx_hot_keys(spark, str(data_dir)), counts, len(rows))
+    assert_hot_keys(result, counts, len(rows))
 
 
 def test_hot_keys_at_the_threshold_among_very_many_rare_ones(spark):
@@ -53,12 +54,13 @@ def test_hot_keys_at_the_threshold_among_very_many_rare_ones(spark):
     assert_hot_keys(sizing.hot_keys(rows, "k"), counts, 300_000)
 
 
-def test_row_sizes(spark, data_dir):
+@pytest.mark.job("approx_row_sizes")
+def test_row_sizes(result, data_dir):
     families = defaultdict(Counter)
     for cell in {row["cell_id"]: row for row in table_rows(data_dir, "stored_cells")}.values():
         text = cell["row_key"] + cell["family"] + cell["qualifier"] + cell["value"]
         families[cell["family"]][cell["row_key"]] += len(text.encode())
-    report = rows_of(audits.approx_row_sizes(spark, str(data_dir)))
+    report = rows_of(result)
     assert [row[0] for row in report] == sorted(families)
     for family, row_count, *percentiles, greatest in report:
         sizes = sorted(families[family].values())
@@ -77,9 +79,10 @@ def assert_even_splits(splits, keys):
         assert abs(rank - len(keys) * number / 16) <= len(keys) / 100 + 1
 
 
-def test_split_points(spark, data_dir):
+@pytest.mark.job("row_key_split_points")
+def test_split_points(result, data_dir):
     keys = [row["rowkey"] for row in table_rows(data_dir, "kv_pairs")]
-    assert_even_splits(audits.row_key_split_points(spark, str(data_dir)), keys)
+    assert_even_splits(result, keys)
 
 
 @pytest.mark.parametrize("size", [1, 2, 17, 100_000])
@@ -88,14 +91,15 @@ def test_split_points_of_few_and_many_keys(spark, size):
     assert_even_splits(sizing.split_points(rows, "k"), map(str, range(size)))
 
 
-def test_screening_by_a_summary(spark, data_dir):
+@pytest.mark.job("approx_key_exists")
+def test_screening_by_a_summary(result, data_dir):
     def ids(name):
         keys = [(row["name"], row["birthday"]) for row in table_rows(data_dir, name)]
         texts = (f"{name}{born:%Y-%m-%d %H:%M:%S.%f}" for name, born in keys if name and born)
         return {hashlib.md5(text.rstrip("0").rstrip(".").encode()).hexdigest() for text in texts}
 
     stored, incoming = ids("people"), ids("people_updates")
-    verdicts = rows_of(audits.approx_key_exists(spark, str(data_dir)))
+    verdicts = rows_of(result)
     assert [doc_id for doc_id, _ in verdicts] == sorted(incoming)
     passed = {doc_id for doc_id, maybe_present in verdicts if maybe_present}
     assert stored & incoming <= passed

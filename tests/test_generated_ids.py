@@ -2,7 +2,6 @@
 
 import pytest
 
-from keystow.plans import document_steps, index_loads
 from keystow.plans.sql_parts import normalized
 from tests.support import assert_same_rows, run_sql
 
@@ -13,11 +12,12 @@ UNION ALL BY NAME FROM {normalized("people_updates", "birthday", "updated_at")}
 
 
 @pytest.mark.parametrize(
-    ("job", "statement"),
-    [(index_loads.load_index_keyless, ALL_PEOPLE), (document_steps.id_generated, "FROM kv_pairs")],
-    ids=["stored", "computed"],
+    "statement",
+    [
+        pytest.param(ALL_PEOPLE, marks=pytest.mark.job("load_index_keyless"), id="stored"),
+        pytest.param("FROM kv_pairs", marks=pytest.mark.job("id_generated"), id="computed"),
+    ],
 )
-def test_every_row_becomes_a_document_with_its_own_id(spark, data_dir, job, statement):
-    documents = job(spark, str(data_dir)).toArrow()
-    assert len(set(filter(None, documents["doc_id"].to_pylist()))) == len(documents)
-    assert_same_rows(documents.drop_columns("doc_id"), run_sql(statement, data_dir))
+def test_every_row_becomes_a_document_with_its_own_id(result, data_dir, statement):
+    assert len(set(filter(None, result["doc_id"].to_pylist()))) == len(result)
+    assert_same_rows(result.drop_columns("doc_id"), run_sql(statement, data_dir))

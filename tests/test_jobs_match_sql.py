@@ -1,33 +1,37 @@
 """Every job that SQL can state returns exactly what DuckDB computes from the same tables."""
 
-import re
-from concurrent.futures import ThreadPoolExecutor
-
+import pyarrow as pa
 import pytest
 
 from keystow.plans.catalogue import all_jobs
-from tests.support import assert_same_rows, plan_of, run_sql, statement_for
-
-STATED_JOBS = [job for job in all_jobs().values() if statement_for(job)]
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    """Run the selected jobs a few at a time, since one alone leaves most cores idle."""
-    tests = [item for item in request.session.items if item.module is request.module]
-    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
-
-    def result_of(job):
-        result = job(spark, str(data_dir))
-        return result.toArrow(), plan_of(result)
-
-    pool = ThreadPoolExecutor(4)
-    yield {job: pool.submit(result_of, job) for job in selected}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(results, data_dir, job):
-    rows, plan = results[job].result()
-    assert_same_rows(rows, run_sql(statement_for(job), data_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+from tests.support import assert_same_rows, run_sql, statement_for
+
+STATEMENTS = [
+    pytest.param(statement_for(job), marks=pytest.mark.job(name), id=name)
+    for name, job in all_jobs().items()
+    if statement_for(job)
+]
+
+
+@pytest.mark.parametrize("statement", STATEMENTS)
+def test_job_matches_its_sql(result, data_dir, statement):
+    assert_same_rows(result, run_sql(statement, data_dir))
+
+
+@pytest.mark.parametrize(
+    ("one", "other"),
+    [
+        ([1, 1, 2], [1, 2, 2]),
+        (["", "a"], [None, "a"]),
+        (["a"], ["a "]),
+        (["é"], ["e\u0301"]),
+        ([0.1 + 0.2], [0.3]),
+        ([[], [1]], [None, [1]]),
+        ([[1, 2]], [[2, 1]]),
+        ([{"a": None}, {"a": 1}], [None, {"a": 1}]),
+    ],
+)
+def test_the_comparison_notices_small_differences(one, other):
+    assert_same_rows(pa.table({"x": one}), pa.table({"x": one[::-1]}))
+    with pytest.raises(AssertionError, match="surplus"):
+        assert_same_rows(pa.table({"x": one}), pa.table({"x": other}))

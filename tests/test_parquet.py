@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from keystow.operators.declared import all_required, screen_required
 from keystow.operators.documents import bulk_requests
 from keystow.operators.nesting import flatten_list, nest_lists
-from keystow.plans import datasets, index_loads_sql
+from keystow.plans import index_loads_sql
 from keystow.sources import footers
 from keystow.sources.parquet import declared_writer
 from tests.support import parquet_files, rows_of, run_sql
@@ -86,7 +86,8 @@ def test_the_schema_report_shows_files_that_disagree(spark, tmp_path):
     ]
 
 
-def test_the_schema_report_agrees_with_what_spark_reads(spark, data_dir):
+@pytest.mark.job("parquet_schema_report")
+def test_the_schema_report_agrees_with_what_spark_reads(spark, result, data_dir):
     def leaves(path, kind, depth):
         if isinstance(kind, StructType):
             return [leaf for f in kind for leaf in leaves(f"{path}.{f.name}", f.dataType, depth)]
@@ -104,7 +105,7 @@ def test_the_schema_report_agrees_with_what_spark_reads(spark, data_dir):
         for number, field in enumerate(frame.schema):
             for path, kind, depth in leaves(field.name, field.dataType, 0):
                 expected.append((name, path, number, kind, depth, count))
-    assert rows_of(datasets.parquet_schema_report(spark, str(data_dir))) == sorted(expected)
+    assert rows_of(result) == sorted(expected)
 
 
 @pytest.mark.parametrize(("strategy", "action"), [("skip", "create"), ("replace", "index")])
@@ -115,10 +116,11 @@ def test_bulk_requests_name_the_action_of_the_strategy(spark, strategy, action):
     assert [json.loads(line) for line in lines] == [{action: address}, {"text": "a\nb"}]
 
 
-def test_the_bulk_export_parses_back_to_the_merged_updates(spark, data_dir):
+@pytest.mark.job("bulk_export")
+def test_the_bulk_export_parses_back_to_the_merged_updates(result, data_dir):
     statement = index_loads_sql.upserting_by_name("(FROM people LIMIT 0)", keep_null_dates=False)
     expected = {row.pop("doc_id"): row for row in run_sql(statement, data_dir).to_pylist()}
-    requests = datasets.bulk_export(spark, str(data_dir)).collect()
+    requests = rows_of(result)
     assert len(requests) == len(expected)
     for (request,) in requests:
         action, body = map(json.loads, request.split("\n"))

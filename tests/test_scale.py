@@ -11,7 +11,7 @@ from keystow.operators import bloom, linking
 from keystow.operators.partitioning import join_skewed
 from keystow.operators.postings import posting_lists
 from keystow.plans import audits, document_steps, index_loads, searches, streams, text_analysis
-from tests.support import NO_BROADCASTS, assert_same_rows, rows_of, run_sql, settings, statement_for
+from tests.support import NO_BROADCASTS, assert_jobs_match_sql, rows_of, settings
 
 AS_IF_LARGE = {
     **NO_BROADCASTS,
@@ -27,9 +27,10 @@ def as_if_large(spark):
         yield
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
+def test_results_stay_the_same(spark, data_root):
+    assert_jobs_match_sql(
+        spark,
+        data_root / "sf0.001",
         audits.linked_identities,
         document_steps.key_exists,
         index_loads.load_index_analyzed,
@@ -40,11 +41,7 @@ def as_if_large(spark):
         text_analysis.new_word_discovery,
         text_analysis.term_statistics,
         text_analysis.terms_ngram,
-    ],
-)
-def test_results_stay_the_same(spark, data_root, job):
-    data_dir = data_root / "sf0.001"
-    assert_same_rows(job(spark, str(data_dir)).toArrow(), run_sql(statement_for(job), data_dir))
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -58,20 +55,17 @@ def test_a_skewed_join_spreads_hot_keys_and_changes_no_row(spark, how):
     assert max(Counter(row.task for row in placed).values()) < 0.3 * len(placed)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
+def test_thinning_the_target_changes_no_result(spark, data_root, monkeypatch):
+    monkeypatch.setattr(bloom, "dwarfs", lambda table, batch: True)
+    assert_jobs_match_sql(
+        spark,
+        data_root / "sf0.001",
         index_loads.load_index_skip,
         index_loads.load_index_upsert_nested,
         index_loads.terms_refresh,
         streams.stream_cells_put,
         streams.stream_table_append,
-    ],
-)
-def test_thinning_the_target_changes_no_result(spark, data_root, monkeypatch, job):
-    monkeypatch.setattr(bloom, "dwarfs", lambda table, batch: True)
-    data_dir = data_root / "sf0.001"
-    assert_same_rows(job(spark, str(data_dir)).toArrow(), run_sql(statement_for(job), data_dir))
+    )
 
 
 def test_a_large_table_is_thinned_unless_the_filter_is_too_large(spark):

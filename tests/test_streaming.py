@@ -9,7 +9,7 @@ from keystow.streaming import landing
 from keystow.streaming.daily import DailyTable, DailyTermCounts
 from keystow.streaming.sinks import into_index
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_same_rows, rows_of, run_sql, statement_for
+from tests.support import assert_jobs_match_sql, rows_of
 
 SCHEMA = "k string, n int"
 
@@ -36,22 +36,19 @@ def index(spark, tmp_path):
     return SearchIndex(spark, str(tmp_path), "test")
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        streams.stream_index_upsert,
-        streams.stream_cells_put,
-        streams.stream_table_append,
-        streams.stream_term_counts,
-    ],
-)
-def test_rows_and_copies_may_arrive_in_any_batch(spark, data_root, tmp_path, monkeypatch, job):
+def test_rows_and_copies_may_arrive_in_any_batch(spark, data_root, tmp_path, monkeypatch):
     def scattered(rows, _, load_batch, path):
         landing.replay(rows, F.floor(F.rand(seed=1) * 3), load_batch, path)
 
     monkeypatch.setattr(streams, "replay", scattered)
-    data_dir = write_odd_tables(tmp_path, like=data_root / "sf0.001", seed=2)
-    assert_same_rows(job(spark, str(data_dir)).toArrow(), run_sql(statement_for(job), data_dir))
+    assert_jobs_match_sql(
+        spark,
+        write_odd_tables(tmp_path, like=data_root / "sf0.001", seed=2),
+        streams.stream_index_upsert,
+        streams.stream_cells_put,
+        streams.stream_table_append,
+        streams.stream_term_counts,
+    )
 
 
 def test_a_batch_that_dies_unstored_is_not_lost(land, run, index, stop_before_publishing):
