@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 import pyarrow as pa
@@ -9,9 +10,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from keystow.functions.names import column
-from keystow.operators import matching
-from keystow.operators.matching import Rule, segment_with_matches, segment_with_trie
+from keystow.functions.names import column, columns, quoted
+from keystow.operators.matching import Rule, build_trie, segment_with_matches, segment_with_trie
 from keystow.operators.partitioning import join_skewed
 
 # A trie takes at most 25 bytes per character, so a broadcast stays under 100 MB.
@@ -49,10 +49,11 @@ class Dictionary:
         """
         text = F.coalesce(F.make_valid_utf8(column(text_column)), F.lit(""))
         if self._size.characters <= self._broadcast_characters:
-            segments = {name: self._walk(rule)(text) for name, rule in rules.items()}
-            return texts.withColumns(segments)
-        segments = {name: _choose(rule)(text, "_matches") for name, rule in rules.items()}
-        return self._join_matches(texts, text).withColumns(segments).drop("_matches")
+            segmented = texts.withColumn("_segments", _walking(self._trie, rules)(text))
+        else:
+            matched = self._join_matches(texts, text)
+            segmented = matched.withColumn("_segments", _choosing(rules)(text, "_matches"))
+        return segmented.select(*columns(texts.columns), "_segments.*")
 
     @cached_property
     def _size(self) -> Row:
@@ -66,15 +67,7 @@ class Dictionary:
     def _trie(self) -> Broadcast:
         entries = self._entries.toArrow()
         pairs = sorted(zip(entries["word"].to_pylist(), entries["weight"].to_pylist()))
-        return self._entries.sparkSession.sparkContext.broadcast(matching.build_trie(pairs))
-
-    def _walk(self, rule: Rule):
-        trie = self._trie
-
-        def segment(texts: pa.Array) -> pa.Array:
-            return segment_with_trie(texts, trie.value, rule)
-
-        return _evaluated_once(segment)
+        return self._entries.sparkSession.sparkContext.broadcast(build_trie(pairs))
 
     def _join_matches(self, texts: DataFrame, text: Column) -> DataFrame:
         """Add each text's ``_matches`` by joins.
@@ -131,13 +124,21 @@ def _text_ahead(texts: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _choose(rule: Rule):
+def _walking(trie: Broadcast, rules: Mapping[str, Rule]) -> Callable[..., Column]:
+    def segment(texts: pa.Array) -> pa.Array:
+        return segment_with_trie(texts, trie.value, rules)
+
+    return _as_udf(segment, rules)
+
+
+def _choosing(rules: Mapping[str, Rule]) -> Callable[..., Column]:
     def segment(texts: pa.Array, matches: pa.Array) -> pa.Array:
-        return segment_with_matches(texts, matches, rule)
+        return segment_with_matches(texts, matches, rules)
 
-    return _evaluated_once(segment)
+    return _as_udf(segment, rules)
 
 
-def _evaluated_once(function):
+def _as_udf(segment: Callable[..., pa.Array], rules: Mapping[str, Rule]) -> Callable[..., Column]:
+    outcomes = ", ".join(f"{quoted(name)}: {_SEGMENTS}" for name in rules)
     # The optimiser would copy a deterministic function into every filter on its result.
-    return F.arrow_udf(function, _SEGMENTS).asNondeterministic()
+    return F.arrow_udf(segment, f"struct<{outcomes}>").asNondeterministic()

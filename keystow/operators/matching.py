@@ -8,7 +8,7 @@ so executors need not install it.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,7 +21,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _POINT_BITS = 21
 _END_OF_TEXT = 0x110000
-_CHUNK_BYTES = 1 << 20
+# Small enough for the arrays of a walk to stay in the processor's cache.
+_CHUNK_BYTES = 1 << 16
 
 
 class Matches(NamedTuple):
@@ -115,20 +116,20 @@ def build_trie(words: Iterable[tuple[str, int]]) -> Trie:
     return edges[:, 0].copy(), edges[:, 1].copy(), is_word, weights
 
 
-def segment_with_trie(texts: pa.Array, trie: Trie, rule: Rule) -> pa.Array:
-    """Per text, the ``terms`` and ``positions`` that the rule picks among the trie's words."""
+def segment_with_trie(texts: pa.Array, trie: Trie, rules: Mapping[str, Rule]) -> pa.Array:
+    """Per text and named rule, the ``terms`` and ``positions`` picked among the trie's words."""
     chunk_numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // _CHUNK_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(chunk_numbers)) + 1), len(texts)]
     chunks = (_Texts(texts[first:last]) for first, last in pairwise(cuts))
-    return pa.concat_arrays([chunk.terms(*rule(chunk.matches(trie))) for chunk in chunks])
+    return pa.concat_arrays([chunk.segments(chunk.matches(trie), rules) for chunk in chunks])
 
 
-def segment_with_matches(texts: pa.Array, matches: pa.Array, rule: Rule) -> pa.Array:
+def segment_with_matches(texts: pa.Array, matches: pa.Array, rules: Mapping[str, Rule]) -> pa.Array:
     """The same from matches found elsewhere: per text, sorted (position, length, weight)."""
     batch = _Texts(texts)
     positions, lengths, weights = (part.to_numpy() for part in matches.flatten().flatten())
     starts = batch.bounds[pc.list_parent_indices(matches).to_numpy()] + positions
-    return batch.terms(*rule(Matches(starts, starts + lengths, weights, batch.bounds)))
+    return batch.segments(Matches(starts, starts + lengths, weights, batch.bounds), rules)
 
 
 class _Texts:
@@ -157,7 +158,12 @@ class _Texts:
         matches = np.concatenate(found, axis=1)
         return Matches(*matches[:, np.argsort(matches[0], kind="stable")], self.bounds)
 
-    def terms(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    def segments(self, matches: Matches, rules: Mapping[str, Rule]) -> pa.Array:
+        """Per text, a struct with the outcome of each rule."""
+        outcomes = [self._terms(*rule(matches)) for rule in rules.values()]
+        return pa.StructArray.from_arrays(outcomes, list(rules))
+
+    def _terms(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """Cut the pieces out and hand them back to the texts they came from."""
         utf8 = np.frombuffer(self.joined.encode(), np.uint8)
         byte_of_point = np.flatnonzero(utf8 & 0xC0 != 0x80)

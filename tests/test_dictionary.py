@@ -44,7 +44,8 @@ def as_pairs(segments):
 
 def walked(texts, words, rule):
     trie = matching.build_trie(words.items())
-    return list(map(as_pairs, matching.segment_with_trie(pa.array(texts), trie, rule).tolist()))
+    segmented = matching.segment_with_trie(pa.array(texts), trie, {"picked": rule})
+    return [as_pairs(row["picked"]) for row in segmented.tolist()]
 
 
 def dictionary_of(spark, words, **options):
