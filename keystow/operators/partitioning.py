@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from keystow.functions.names import column, columns
 from keystow.functions.values import fingerprint
 
+BROADCAST_ROWS = 500_000
+
 _SALT = "_salt"
 
 # A key is salted if it would fill half a shuffle partition and has this share of all rows.
@@ -26,6 +28,10 @@ def _sql_settings(frame: DataFrame):
     return frame.sparkSession._jsparkSession.sessionState().conf()
 
 
+def _would_broadcast(frame: DataFrame) -> bool:
+    return _estimated_bytes(frame) <= _sql_settings(frame).autoBroadcastJoinThreshold()
+
+
 def fits_one_task(frame: DataFrame) -> bool:
     """Whether the frame is so small, by default 4 MB, that Spark would leave it to one core."""
     return _estimated_bytes(frame) <= _sql_settings(frame).filesOpenCostInBytes()
@@ -38,6 +44,16 @@ def dwarfs(table: DataFrame, batch: DataFrame) -> bool:
     return size > one_task and size > 4 * _estimated_bytes(batch)
 
 
+def broadcast_only_if_few(scan: DataFrame) -> DataFrame:
+    """Count a join side that Spark would broadcast, and have it shuffled if it has many rows.
+
+    Spark goes by the size of the files, but Parquet can compress sorted keys a hundredfold.
+    """
+    if _would_broadcast(scan) and scan.count() > BROADCAST_ROWS:
+        return scan.hint("merge")
+    return scan
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a few files out to all cores ahead of heavy work, such as tokenising.
 
@@ -70,7 +86,7 @@ def join_skewed(
     where they are. Beyond it, one pass over the keys finds the hot ones; their rows are dealt
     over all shuffle partitions, and only their ``lookup`` rows are repeated for each.
     """
-    if _estimated_bytes(lookup) <= _sql_settings(rows).autoBroadcastJoinThreshold():
+    if _would_broadcast(lookup):
         return rows.join(lookup, list(on), how)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from keystow.errors import ConcurrentLoad
+from keystow.functions.names import columns
 from keystow.operators.mappings import union_any
 from keystow.operators.merge import drop_superseded
+from keystow.operators.partitioning import broadcast_only_if_few
 from keystow.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -125,7 +127,8 @@ class Snapshot:
         loads = loads or self.loads(table)
         rows = thinned(self.scan(table, loads))
         if replacing := [load for load in self.manifest.replacing if load > loads[0]]:
-            rows = drop_superseded(rows, thinned(self.scan(owner or table, replacing)), key, LOAD)
+            writes = self.scan(owner or table, replacing).select(*columns(key), LOAD)
+            rows = drop_superseded(rows, thinned(broadcast_only_if_few(writes)), key, LOAD)
         return rows.drop(LOAD)
 
     def quarantines(self) -> list[str]:

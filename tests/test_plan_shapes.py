@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from keystow import CellTable
-from keystow.operators import cells, merge
+from keystow.operators import cells, merge, partitioning
 from keystow.plans import searches, text_analysis
 from keystow.plans.inputs import table
 from keystow.workspace import materialize
@@ -49,6 +49,16 @@ def test_reading_one_family_skips_the_others_on_both_sides_of_the_merge(spark, p
     assert len(re.findall(r"PartitionFilters: \[[^]]* = a\)", plan)) == 2
 
 
+def test_replaced_keys_are_counted_before_they_are_broadcast(spark, tmp_path, monkeypatch):
+    stored = CellTable(spark, str(tmp_path), "numbers")
+    for _ in range(2):
+        stored.put_rows(spark.range(100).selectExpr("id", "0 AS zero"), "id")
+    assert "BroadcastHashJoin" in plan_of(stored.cells())
+    monkeypatch.setattr(partitioning, "BROADCAST_ROWS", 99)
+    assert "SortMergeJoin" in plan_of(stored.cells())
+    assert stored.cells().count() == 100
+
+
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
