@@ -118,6 +118,21 @@ def analyze_fields(
     return occurrences(term_lists(documents, analysers, dictionary, key))
 
 
+def terms_and_pairs(rows: DataFrame, keep: Names = None) -> DataFrame:
+    """One row of ``position`` and ``part`` for each of ``terms`` and its ``neighbour_pairs``.
+
+    Spark interprets lambdas, so over a whole corpus this beats building the pairs as a list.
+    """
+    kept, terms = columns(name_list(keep)), F.col("terms")
+    zipped = F.arrays_zip(terms.alias("term"), F.slice(terms, 2, F.array_size(terms)).alias("next"))
+    parts = F.array("_at.term", F.concat("_at.term", F.lit(" "), "_at.next"))
+    return (
+        rows.select(*kept, F.posexplode(zipped).alias("position", "_at"))
+        .select(*kept, "position", F.explode(parts).alias("part"))
+        .where(F.col("part").isNotNull())
+    )
+
+
 def term_positions(rows: DataFrame, keep: Names, terms: Column) -> DataFrame:
     """One row per input row and distinct ``term``, with ``term_count`` and ``positions``.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keystow.functions.text import neighbour_pairs, words
+from keystow.operators.analysis import terms_and_pairs
 from keystow.operators.dictionary import Dictionary
 from keystow.operators.matching import every_match
 from keystow.operators.partitioning import join_skewed
@@ -90,11 +91,7 @@ def search_phrase(documents: DataFrame, searches: DataFrame) -> DataFrame:
             F.posexplode("parts").alias("offset", "part"),
         )
     )
-    present = (
-        _analysed(documents)
-        .select("doc", F.explode(F.array(terms, neighbour_pairs(terms))).alias("parts"))
-        .select("doc", F.posexplode("parts").alias("position", "part"))
-    )
+    present = terms_and_pairs(_analysed(documents), "doc")
     start = (F.col("position") - F.col("offset")).alias("position")
     votes = join_skewed(present, wanted, ["part"]).groupBy("search_id", "doc", "part_count", start)
     return _summarise(votes.count().where(F.col("count") == F.col("part_count")), "search_id")

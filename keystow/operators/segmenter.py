@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keystow.functions.text import neighbour_pairs
+from keystow.operators.analysis import terms_and_pairs
 from keystow.operators.dictionary import Dictionary
 from keystow.operators.matching import heaviest_cover
 from keystow.operators.partitioning import join_skewed
@@ -63,8 +63,7 @@ def segment(documents: DataFrame, model: DataFrame) -> DataFrame:
 
 def _piece_counts(segmented: DataFrame) -> DataFrame:
     """The ``count`` of each recurring Han piece, and of each recurring pair, joined by a space."""
-    terms = F.col("terms")
-    seen = segmented.select(F.explode(F.concat(terms, neighbour_pairs(terms))).alias("word"))
+    seen = terms_and_pairs(segmented).withColumnRenamed("part", "word")
     counts = seen.where(F.col("word").rlike(_HAN_WORD_OR_PAIR)).groupBy("word").count()
     return materialize(counts.where(F.col("count") > 1), "piece_counts")
 
