@@ -26,7 +26,8 @@ CELL_SCHEMA = (
     "row_key string, family string, qualifier string, value string, written_at timestamp_ntz"
 )
 
-TABLE_NAME = re.compile(r"\w[\w.-]*", re.ASCII)
+# An optional namespace and the table's own name.
+TABLE_NAME = re.compile(r"(\w+:)?\w[\w.-]*", re.ASCII)
 
 # Every family is a folder of every load, so a table is meant to have a handful.
 MAX_FAMILIES = 1000
@@ -43,7 +44,8 @@ class CellTable(Target):
         if not TABLE_NAME.fullmatch(name):
             raise LoadRefused(f"invalid table name {name!r}")
         self.name = name
-        super().__init__(spark, f"{root}/{name}")
+        # Hadoop allows no colon in the name of a folder.
+        super().__init__(spark, f"{root}/{name.replace(':', '@')}")
 
     def create(self, families: Names) -> None:
         """Declare the table's families, unless the table exists. Blank means the default one."""

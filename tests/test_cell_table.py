@@ -59,6 +59,13 @@ def test_bad_names_are_refused(spark, tmp_path, name):
         CellTable(spark, str(tmp_path), name)
 
 
+def test_tables_in_different_namespaces_are_apart(spark, table, people, tmp_path):
+    other = CellTable(spark, str(tmp_path), f"crm:{table.name}")
+    other.put_rows(people, "name")
+    assert other.cells().count() == 16
+    assert not table.exists()
+
+
 def test_an_existing_table_keeps_its_families(table, people):
     table.create("a, 01")
     table.create("other")
