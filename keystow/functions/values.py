@@ -85,9 +85,9 @@ def sorted_entries(mapping: Column) -> Column:
     return F.sort_array(F.map_entries(mapping))
 
 
-def fingerprint(schema: StructType) -> Column:
+def fingerprint(schema: StructType, seed: int = 0) -> Column:
     """A 64-bit hash of a whole row of this schema, the same on every attempt of a task."""
-    parts = []
+    parts = [str(seed)] if seed else []
     for field in schema:
         name = quoted(field.name)
         # The hash passes over nulls without noting their place.

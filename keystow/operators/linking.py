@@ -49,7 +49,10 @@ def linked_groups(
 
 
 def connected_components(edges: DataFrame, edges_per_step: int = EDGES_PER_STEP) -> DataFrame:
-    """Each ``node`` of the text edges ``a``, ``b`` with a ``label`` that its component shares.
+    """Each ``node`` of the edges ``a``, ``b`` with a ``label`` that its component shares.
+
+    Nodes are texts or numbers, and a label is one of the component's nodes. The edges are read
+    several times, so they should come from a stored table.
 
     In each pass, a node takes the label of the first node, in a random order, that it reaches
     within any one task's edges. Equal labels merge and the graph shrinks by a constant share, so
@@ -57,15 +60,14 @@ def connected_components(edges: DataFrame, edges_per_step: int = EDGES_PER_STEP)
     """
     passes: list[DataFrame] = []
     while True:
+        # The more edges a task sees, the further it reaches, so give each a full step.
+        steps = max(1, math.ceil(edges.count() / edges_per_step))
+        edges = edges.coalesce(steps)
         # Keeping an order for two passes lets a hub collect all of its neighbours.
-        labels = materialize(_labels(edges, len(passes) // 2, edges_per_step), "labels")
-        passes.append(labels)
-        edges = materialize(_edges_between(labels, edges), "edges")
-        remaining = edges.count()
-        if not remaining:
+        passes.append(materialize(_labels(edges, len(passes) // 2, edges_per_step), "labels"))
+        if steps == 1:
             break
-        # The more edges a task sees, the further it reaches, so give each a full step.
-        edges = edges.coalesce(math.ceil(remaining / edges_per_step))
+        edges = materialize(_edges_between(passes[-1], edges), "edges")
 
     # From the smallest graph back to the largest, so that each pass's nodes are joined once.
     final = passes.pop()
@@ -77,8 +79,9 @@ def connected_components(edges: DataFrame, edges_per_step: int = EDGES_PER_STEP)
 
 def _labels(edges: DataFrame, seed: int, edges_per_step: int) -> DataFrame:
     ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end) for end in ("a", "b")))
+    kind = edges.schema["a"].dataType.simpleString()
     reached = ranked.mapInArrow(
-        lambda batches: _contract(batches, edges_per_step), "node string, rank long, label string"
+        lambda batches: _contract(batches, edges_per_step), f"node {kind}, rank long, label {kind}"
     )
     return reached.groupBy("node").agg(F.min(F.struct("rank", "label"))["label"].alias("label"))
 
@@ -114,13 +117,17 @@ def _first_reachable(edges: pa.Table) -> pa.RecordBatch:
     ranks[numbers] = pa.concat_arrays(a_rank + b_rank).to_numpy()
     by_rank = np.argsort(ranks)
     nodes, ranks = ends.dictionary.take(by_rank), ranks[by_rank]
-    pairs = np.argsort(by_rank)[numbers].reshape(2, -1)
+    root = least_connected(np.argsort(by_rank)[numbers].reshape(2, -1), len(nodes))
+    return pa.record_batch([nodes, ranks[root], nodes.take(root)], ["node", "rank", "label"])
+
 
-    root = np.arange(len(nodes))
+def least_connected(pairs: np.ndarray, count: int) -> np.ndarray:
+    """For each number below ``count``, the least that the columns of ``pairs`` connect it to."""
+    root = np.arange(count)
     while pairs.size:
         np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
         while not np.array_equal(root, root[root]):
             root = root[root]
         pairs = root[pairs]
         pairs = pairs[:, pairs[0] != pairs[1]]
-    return pa.record_batch([nodes, ranks[root], nodes.take(root)], ["node", "rank", "label"])
+    return root
