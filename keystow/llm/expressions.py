@@ -13,9 +13,19 @@ from keystow.functions.names import column
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def text_or_empty(name: str) -> Column:
-    """The named column as text, with null as the empty text."""
-    return F.coalesce(column(name).cast("string"), F.lit(""))
+def as_text(value: Column | str) -> Column:
+    """A value, or the column with exactly this name, as text."""
+    return (column(value) if isinstance(value, str) else value).cast("string")
+
+
+def text_or_empty(value: Column | str) -> Column:
+    """Like ``as_text``, with null as the empty text."""
+    return F.coalesce(as_text(value), F.lit(""))
+
+
+def valid_text(value: Column | str) -> Column:
+    """Like ``text_or_empty``, with U+FFFD for bytes that are not UTF-8, which Arrow refuses."""
+    return F.make_valid_utf8(text_or_empty(value))
 
 
 def matches(text: Column | str, pattern: str) -> Column:
@@ -35,8 +45,7 @@ def lower_ascii(text: Column) -> Column:
 
 def group_key(value: Column | str) -> Column:
     """A value, or the named column, as a join key under which null is a group like any other."""
-    value = column(value) if isinstance(value, str) else value
-    return F.struct(value.cast("string").alias("name"))
+    return F.struct(as_text(value).alias("name"))
 
 
 def count_up_to(ascending: Column, value: Column) -> Column:

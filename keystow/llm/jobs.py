@@ -8,25 +8,73 @@ from pyspark.sql import functions as F
 from keystow.llm import quality
 from keystow.llm.embedding_dedup import embedding_groups
 from keystow.llm.expressions import text_or_empty
+from keystow.llm.html_extraction import extract_main_text, fit_labeller
+from keystow.llm.language_id import fit_languages, predict_languages
 from keystow.llm.licenses import scan_licenses
 from keystow.llm.line_dedup import remove_boilerplate
 from keystow.llm.mixing import Mixture, Recipe
 from keystow.llm.sharding import assign_shards, write_shards
 from keystow.llm.simhash import simhash_groups
+from keystow.llm.tokenization import encode_texts, read_merges
+from keystow.llm.vocabulary import read_tokens, vocabulary_path
 from keystow.operators.partitioning import spread
 from keystow.plans.inputs import table
 from keystow.workspace import materialize, new_folder
 
 SHARDS = 8
 RECIPE = Recipe(weights=(5, 2, 1), scale=1.5, max_epochs=2)
+SHINGLE_WORDS, MAX_DISTANCE = 3, 2
+LANGUAGE_PIECES = "byte_bpe_multi_50k.tiktoken"
+TOKEN_RANKS = "byte_bpe_50k.tiktoken"
+
+
+def language_predictions(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Learn the languages from two thirds of the documents, and predict them for all.
+
+    The other third is ``held_out``. A document without an id is neither held out nor learned from.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    pieces = read_tokens(vocabulary_path(LANGUAGE_PIECES, tokenizer_dir))
+    model = fit_languages(table(spark, data_dir, "documents").where(~held_out), pieces)
+    return predict_languages(_texts(spark, data_dir), model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score"
+    )
 
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without the lines that over 2% of their source's documents hold."""
-    cleaned = remove_boilerplate(table(spark, data_dir, "documents"), site="source")
+    cleaned = remove_boilerplate(table(spark, data_dir, "documents"), site="source", counted=True)
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_lines_removed")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a labeller trained on a sample of the same crawl."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(spread(pages), fit_labeller(pages))
+    return extracted.drop("html").withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
+    return tokenized(_texts(spark, data_dir), tokenizer_dir).drop("ids")
+
+
+def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token ``ids``, with their number and the digests of their round trip."""
+    merges = read_merges(vocabulary_path(TOKEN_RANKS, tokenizer_dir))
+    return encode_texts(docs, merges, decoded=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the documents into 8 shards of near-equal bytes, equal texts together, and list them.
 
@@ -104,7 +152,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose fingerprints of 3-word shingles differ in 2 bits at most."""
-    groups = simhash_groups(_texts(spark, data_dir), shingle_words=3, max_distance=2)
+    groups = simhash_groups(_texts(spark, data_dir), SHINGLE_WORDS, MAX_DISTANCE)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 

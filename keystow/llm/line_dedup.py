@@ -25,6 +25,7 @@ def remove_boilerplate(
     max_ratio: float = 0.02,
     min_pages: int = 3,
     text_column: str = "text",
+    counted: bool = False,
 ) -> DataFrame:
     """Drop each line that more than ``max_ratio`` of its site's pages hold, from all of them.
 
@@ -32,11 +33,11 @@ def remove_boilerplate(
     the ratio. Lines end at ``\\n`` and are compared by a 64-bit hash, without the white space
     around them. Blank lines are never dropped, and the others keep their order and spelling.
 
-    Every row comes back with its text cleaned, and with ``n_lines`` (before cleaning) and
-    ``n_lines_removed`` in place of any columns of those names. Each row is a page, also a repeated
-    one or one whose text is null, which stays null and has no lines. A page of nothing but
-    boilerplate gets the empty text. The pages without a site are one site. An empty table gives
-    no rows.
+    Every row comes back with its text cleaned. If ``counted``, it also has ``n_lines`` (before
+    cleaning) and ``n_lines_removed``, in place of any columns of those names. Each row is a page,
+    also a repeated one or one whose text is null, which stays null and has no lines. A page of
+    nothing but boilerplate gets the empty text. The pages without a site are one site. An empty
+    table gives no rows.
 
     Only hashes are counted, with subtotals per task. A site's boilerplate is a list of fewer than
     ``1 / max_ratio`` times the lines of its average page. The lists are broadcast if together they
@@ -58,13 +59,12 @@ def remove_boilerplate(
     sifted = join_skewed(split, boilerplate, ["site"], "left").select(
         ROW, F.array_size("lines").alias("before"), F.filter("lines", stays).alias("kept")
     )
-    removed = F.col("before") - F.array_size("kept")
-    return unpacked(
-        evaluated(sifted),
-        **{text_column: F.array_join("kept", "\n")},
-        n_lines=F.coalesce("before", F.lit(0)).cast("long"),
-        n_lines_removed=F.coalesce(removed, F.lit(0)).cast("long"),
-    )
+    changed = {text_column: F.array_join("kept", "\n")}
+    if counted:
+        removed = F.col("before") - F.array_size("kept")
+        changed["n_lines"] = F.zeroifnull("before").cast("long")
+        changed["n_lines_removed"] = F.zeroifnull(removed).cast("long")
+    return unpacked(evaluated(sifted), changed)
 
 
 def _line_hash(line: Column) -> Column:

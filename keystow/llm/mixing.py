@@ -89,10 +89,9 @@ class Mixture:
         )
 
     def documents(self) -> DataFrame:
-        """The mix itself: each row once for every ``epoch``, from 0, that takes it.
+        """The mix itself: each row, with all its columns, once for every epoch that takes it.
 
-        The one document at each source's cut ends after its last word within the budget. A column
-        ``epoch`` of the input is replaced.
+        The one document at each source's cut ends after its last word within the budget.
         """
         epochs = (F.col("passes") + (F.col("tail") > 0).cast("int")).cast("int")
         repeated = self._with_passes(self._rows).select(
@@ -101,7 +100,7 @@ class Mixture:
         text = F.col(ROW)[self._text_column]
         head = F.slice(matches(text, rf"\G\s*+{WORD}"), 1, F.col("tail").cast("int"))
         taken = F.when(F.col("pos") < F.col("passes"), text).otherwise(F.array_join(head, ""))
-        return unpacked(repeated, **{self._text_column: taken}, epoch=F.col("pos"))
+        return unpacked(repeated, {self._text_column: taken})
 
     def _with_passes(self, rows: DataFrame) -> DataFrame:
         """Add how many whole ``passes`` each row gets, and the words of a last, partial one."""

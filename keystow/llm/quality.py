@@ -159,7 +159,7 @@ def _measurements() -> dict[str, Column]:
         "n_capitals": count_matches("text", r"\p{Lu}"),
         "n_bullet_lines": lines_like(r"^\s*[-*•‣◦]\s"),
         "n_ellipsis_lines": lines_like(r"[.…](?<=\.\.\.|…)\s*+$"),
-        "n_replacements": count_matches("text", "�"),
+        "n_replacements": count_matches("text", "\N{REPLACEMENT CHARACTER}"),
     }
 
 

@@ -6,6 +6,8 @@ repeated, so a row is recognised by a hash of its content.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,10 @@ def whole_row() -> Column:
     return F.struct("*").alias(ROW)
 
 
-def unpacked(rows: DataFrame, **values: Column) -> DataFrame:
+def unpacked(rows: DataFrame, values: Mapping[str, Column] | None = None) -> DataFrame:
     """Reverse ``whole_row``. The values are added as columns, or replace those of the same name."""
     row = F.col(ROW)
-    for name, value in values.items():
+    for name, value in (values or {}).items():
         row = row.withField(quoted(name), value)
     return rows.select(row.alias(ROW)).select(f"{ROW}.*")
 
@@ -45,6 +47,11 @@ def row_key(rows: DataFrame) -> Column:
     return F.struct(*halves).alias(ROW_KEY)
 
 
+def hash_fraction(*values: Column | str) -> Column:
+    """A number from 0 to below 1 that looks random, but is the same for the same values."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
+
+
 def rejoin(decisions: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Add to each decision, exactly once, the whole ``row`` that its ``row_key`` stands for.
 

@@ -53,7 +53,7 @@ def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column) ->
     placed = join_skewed(members, materialize(_placement(groups, shards), "placement"), ["group"])
     slots = numbered(placed.drop("size"), "shard", ["group", ROW_KEY, "copy"], "slot")
     joined = rejoin(slots.select(ROW_KEY, "shard", "slot"), rows, members)
-    return unpacked(joined, shard=F.col("shard"), slot=F.col("slot"))
+    return unpacked(joined, {"shard": F.col("shard"), "slot": F.col("slot")})
 
 
 def write_shards(assigned: DataFrame, path: str) -> DataFrame:
