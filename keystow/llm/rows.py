@@ -58,7 +58,8 @@ def rejoin(decisions: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
     ``keys`` is a stored table with the key of each of the ``rows``. It shows whether any rows are
     identical; only then are the wide rows reduced before the join and the hot keys salted.
     """
-    packed = rows.select(row_key(rows), whole_row())
+    # If Spark saw through the key, it would infer a constraint for every subset of the columns.
+    packed = evaluated(rows.select(row_key(rows), whole_row()))
     if keys.groupBy(ROW_KEY).count().where(F.col("count") > 1).isEmpty():
         return decisions.join(packed, ROW_KEY)
     return join_skewed(decisions, packed.dropDuplicates([ROW_KEY]), [ROW_KEY])
