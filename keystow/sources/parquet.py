@@ -6,6 +6,9 @@ save mode, and so decides alone whether anything is overwritten.
 
 from __future__ import annotations
 
+import re
+
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -14,11 +17,14 @@ from keystow.errors import LoadRefused
 from keystow.functions.names import Names, columns, name_list, require_columns
 from keystow.operators.declared import conform
 
+_QUOTED_SCHEMA = re.compile(r'"(STRUCT<.*>)"')
+
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or folder with every column that any of its files has, matched by name.
 
-    Spark's default takes the schema of one arbitrary file and would drop the others' columns.
+    Spark's default takes the schema of one arbitrary file and would drop the others' columns. Files
+    that disagree about a column's type are refused; they can be loaded one after the other.
     """
     try:
         return spark.read.parquet(str(path), mergeSchema=True)
@@ -26,6 +32,20 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise LoadRefused(f"there are no Parquet files at {path}") from error
         raise
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise LoadRefused(f"the files at {path} disagree: {_type_conflicts(str(error))}") from error
+
+
+def _type_conflicts(message: str) -> str:
+    """The columns in which the two schemas that Spark's error quotes differ."""
+    one, other = (
+        {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+        for schema in _QUOTED_SCHEMA.findall(message)[:2]
+    )
+    differing = [name for name, kind in one.items() if other.get(name, kind) != kind]
+    return ", ".join(f"column {name} is {one[name]} or {other[name]}" for name in differing)
 
 
 def staging_writer(rows: DataFrame, names: Names = None) -> DataFrameWriter:

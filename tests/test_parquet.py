@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from keystow import LoadRefused
 from keystow.operators.declared import all_required, screen_required
 from keystow.operators.documents import bulk_requests
 from keystow.operators.nesting import flatten_list, nest_lists
 from keystow.plans import index_loads_sql
 from keystow.sources import footers
-from keystow.sources.parquet import declared_writer
+from keystow.sources.parquet import declared_writer, read_parquet
 from tests.support import parquet_files, rows_of, run_sql
 
 EVERY_TYPE = {
@@ -127,3 +128,10 @@ def test_the_bulk_export_parses_back_to_the_merged_updates(result, data_dir):
         fields = expected.pop(action["update"]["_id"])
         filled = {name: value for name, value in fields.items() if value is not None}
         assert body == {"doc": filled, "doc_as_upsert": True}
+
+
+def test_files_that_disagree_about_a_type_are_refused_by_column(spark, tmp_path):
+    for value in ("1", "1L"):
+        spark.sql(f"SELECT 'x' AS k, {value} AS `a b`").write.mode("append").parquet(str(tmp_path))
+    with pytest.raises(LoadRefused, match="column a b is (int or bigint|bigint or int)$"):
+        read_parquet(spark, tmp_path)
