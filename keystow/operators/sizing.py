@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keystow.functions.names import Names, column, name_list
 from keystow.operators.cells import cell_size
-from keystow.operators.partitioning import frequent_values, task_group
+from keystow.operators.partitioning import frequent_values, shuffle_partitions, task_group
 
 # 2 ** 14 registers give a distinct count a standard error of 0.8%.
 _HLL_BITS = 14
@@ -66,14 +66,18 @@ def row_sizes(versions: DataFrame, version_id: str, accuracy: int = 10_000) -> D
 def split_points(rows: DataFrame, key: str, ranges: int = 16, tiles: int = 256) -> DataFrame:
     """The keys that cut the N distinct non-empty keys into nearly even ranges, in byte order.
 
-    Each task's share of the distinct keys is sorted and boiled down to the last key and the size
-    of ``tiles`` even tiles, and only those are merged. A share can misplace at most one tile at
-    either end, so a split's rank is off by at most ``2 * N / tiles``.
+    Each task sorts its share of the distinct keys where they lie and boils it down to the last key
+    and the size of about ``tiles`` tiles, and only those are merged. A share can misplace at most
+    one tile at either end, so a split's rank is off by about ``2 * N / tiles`` at most.
     """
-    keys = rows.select(column(key).alias("key")).where(F.col("key") != "").distinct()
+    keys = rows.select(column(key).alias("key")).where(F.col("key") != "")
+    (estimate,) = keys.agg(F.approx_count_distinct("key")).first()
+    tile_size = max(1, estimate // (shuffle_partitions(keys) * tiles))
+    tile = F.expr(f"monotonically_increasing_id() DIV {tile_size}")
     summary = (
-        keys.withColumn("share", F.spark_partition_id())
-        .withColumn("tile", F.ntile(tiles).over(Window.partitionBy("share").orderBy("key")))
+        keys.distinct()
+        .sortWithinPartitions("key")
+        .select("key", F.spark_partition_id().alias("share"), tile.alias("tile"))
         .groupBy("share", "tile")
         .agg(F.max("key").alias("split_key"), F.count("*").alias("size"))
     )
