@@ -35,7 +35,8 @@ def upserted_rows(
 
     Incoming rows follow each other by ``order_by`` and come after the stored row. With a
     whole-number ``version`` column, the greatest version wins each leaf whenever it arrives. The
-    result then has a column ``_versions``, to be stored and passed back in with the next batch.
+    result then has a column ``_versions``, to be stored and passed back in with the next batch. In
+    a stored row without it, every leaf has the version that the row's own version column holds.
     """
     key = name_list(key)
     ordering = {_ORDER: row_order(incoming, order_by)}
@@ -45,6 +46,9 @@ def upserted_rows(
     changes = incoming.withColumns(ordering)
     if stored is not None:
         touched = stored.join(_keys(incoming, key), key, "left_semi")
+        if version in stored.columns:
+            unrecorded = F.col(VERSIONS).isNull() if VERSIONS in stored.columns else F.lit(True)
+            touched = touched.withColumn(_VERSION, F.when(unrecorded, ordering[_VERSION]))
         changes = union_widening(touched, changes)
 
     payload = StructType([f for f in changes.schema if f.name not in (*key, *ordering, VERSIONS)])

@@ -81,13 +81,13 @@ def test_with_versions_the_order_of_arrival_does_not_matter(spark):
     assert upserted_in_batches(spark, batches, version="n") == applied_in_order(changes)
 
 
-def test_versions_cover_new_fields_and_beat_unversioned_values(spark):
-    stored = spark.createDataFrame([(1, 99, "old", "kept")], "k int, n int, a string, b string")
-    first = spark.createDataFrame([(1, 5, "five")], "k int, n int, a string")
-    late = spark.createDataFrame([(1, 4, "four", "new")], "k int, n int, a string, c string")
+def test_versions_cover_new_fields_and_respect_the_version_of_a_stored_row(spark):
+    stored = spark.createDataFrame([(1, 99, "newest", None)], "k int, n int, a string, b string")
+    first = spark.createDataFrame([(1, 5, "five", "five")], stored.schema)
+    late = spark.createDataFrame([(1, 4, "four", "new")], "k int, n int, b string, c string")
     stored = upserted_rows(stored, first, "k", version="n")
     stored = upserted_rows(stored, late, "k", version="n")
-    assert rows_of(stored.drop(VERSIONS)) == [(1, 5, "five", "kept", "new")]
+    assert rows_of(stored.drop(VERSIONS)) == [(1, 99, "newest", "five", "new")]
 
 
 @pytest.mark.parametrize("order_by", [None, "tie"])
