@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from keystow.operators.dictionary import Dictionary
 from keystow.operators.documents import ID
 from keystow.operators.matching import every_match, longest_matches
 from keystow.operators.term_batches import count_terms, gather_positions
+from keystow.workspace import materialize
 
 # The analysers of each analysed field.
 Analysers = Mapping[str, Sequence[str]]
@@ -57,10 +58,22 @@ def needs_dictionary(analysers: Analysers) -> bool:
     return any(name in DICTIONARY_ANALYSERS for names in analysers.values() for name in names)
 
 
-def require_text_fields(rows: DataFrame, analysers: Analysers) -> None:
+def analysis_settings(analysers: Analysers) -> dict:
+    """The index settings that define those of the analysers which a search server lacks.
+
+    The dictionary analysers come with the server's segmentation plug-in instead.
+    """
+    if not any("ngram" in names for names in analysers.values()):
+        return {}
+    tokenizer = {"type": "ngram", "min_gram": min(NGRAM_SIZES), "max_gram": max(NGRAM_SIZES)}
+    analyser = {"type": "custom", "tokenizer": "ngram"}
+    return {"analysis": {"tokenizer": {"ngram": tokenizer}, "analyzer": {"ngram": analyser}}}
+
+
+def require_text_fields(rows: DataFrame, fields: Collection[str]) -> None:
     """Refuse analysers on columns that are missing or are not strings."""
-    require_columns(rows, analysers, "analysed")
-    others = [name for name in analysers if not isinstance(rows.schema[name].dataType, StringType)]
+    require_columns(rows, fields, "analysed")
+    others = [name for name in fields if not isinstance(rows.schema[name].dataType, StringType)]
     if others:
         raise LoadRefused(f"only string columns can be analysed, not {others}")
 
@@ -149,6 +162,18 @@ def term_positions(rows: DataFrame, keep: Names, terms: Column) -> DataFrame:
     )
 
 
+def field_postings(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Per ``field``, ``term`` and document, and in that order, the term's ``positions``.
+
+    The ranges include the id, so the postings of a common term are split over many tasks.
+    """
+    texts = [F.struct(F.lit(name).alias("field"), column(name).alias("text")) for name in fields]
+    by_field = documents.select(ID, F.inline(F.array(*texts)))
+    postings = term_positions(by_field, [ID, "field"], tokenisers.words("text")).drop("term_count")
+    # Finding the ranges' boundaries would otherwise tokenise every text a second time.
+    return materialize(postings, "postings").orderBy("field", "term", ID)
+
+
 def ngram_positions(
     texts: DataFrame, key: str, text_column: str, sizes: Sequence[int] = NGRAM_SIZES
 ) -> DataFrame:

@@ -9,13 +9,12 @@ from __future__ import annotations
 import math
 import operator
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystow.functions.names import column
-from keystow.operators.partitioning import dwarfs
 
 # A row of 40 bytes per 16 keys is 2.5 bytes per key, and passes about 0.15% of absent keys.
 KEYS_PER_BLOCK = 16
@@ -28,7 +27,12 @@ BROADCAST_BLOCKS = 2_000_000
 def blocks_needed(rows: DataFrame, key: Sequence[str]) -> int:
     """The size of a filter for the rows' distinct keys."""
     (estimate,) = rows.agg(F.approx_count_distinct(_hashed(key, "block"))).first()
-    return max(1, math.ceil(estimate / KEYS_PER_BLOCK))
+    return _blocks_for(estimate)
+
+
+def fits_broadcast(key_count: int) -> bool:
+    """Whether a filter of this many keys may be broadcast."""
+    return _blocks_for(key_count) <= BROADCAST_BLOCKS
 
 
 def build_blocks(rows: DataFrame, key: Sequence[str], block_count: int) -> DataFrame:
@@ -43,28 +47,31 @@ def might_hold(key: Sequence[str], block_count: int) -> Column:
     return reduce(operator.and_, bits_set, F.col("_block_no") == _block_of(key, block_count))
 
 
-class KeyFilter:
-    """Thins a large table out to about the keys of a batch, before a join would shuffle all of it.
+def thinned(table: DataFrame, keys: DataFrame, key: Sequence[str], key_count: int) -> DataFrame:
+    """The table's rows that may have one of the ``key_count`` keys, found without a shuffle.
 
-    The batch's keys are counted first, and the filter is broadcast only within ``most_blocks``.
-    Otherwise, or if the table is not much larger than the batch, the table is left as it is.
+    If the filter would be too large to broadcast, that is all of them.
     """
+    return _probed(table, keys, key, key_count, "left_semi") if fits_broadcast(key_count) else table
+
+
+def thinned_out(table: DataFrame, keys: DataFrame, key: Sequence[str], key_count: int) -> DataFrame:
+    """The rows that ``thinned`` leaves out, none of which has one of the keys."""
+    if not fits_broadcast(key_count):
+        return table.where(F.lit(False))
+    return _probed(table, keys, key, key_count, "left_anti")
+
+
+def _probed(
+    table: DataFrame, keys: DataFrame, key: Sequence[str], key_count: int, how: str
+) -> DataFrame:
+    block_count = _blocks_for(key_count)
+    blocks = F.broadcast(build_blocks(keys, key, block_count))
+    return table.join(blocks, might_hold(key, block_count), how)
+
 
-    def __init__(self, batch: DataFrame, key: Sequence[str], most_blocks: int = BROADCAST_BLOCKS):
-        self._batch = batch
-        self._key = key
-        self._most_blocks = most_blocks
-
-    def __call__(self, table: DataFrame) -> DataFrame:
-        """At least the table's rows that have one of the batch's keys."""
-        if not dwarfs(table, self._batch) or self._block_count > self._most_blocks:
-            return table
-        blocks = F.broadcast(build_blocks(self._batch, self._key, self._block_count))
-        return table.join(blocks, might_hold(self._key, self._block_count), "left_semi")
-
-    @cached_property
-    def _block_count(self) -> int:
-        return blocks_needed(self._batch, self._key)
+def _blocks_for(key_count: int) -> int:
+    return max(1, math.ceil(key_count / KEYS_PER_BLOCK))
 
 
 def _hashed(key: Sequence[str], purpose: str) -> Column:

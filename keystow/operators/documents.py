@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,10 @@ _BULK_ACTIONS = {"skip": "create", "replace": "index", "upsert": "update"}
 
 
 def to_documents(
-    rows: DataFrame, key: Names = None, safe_ids: bool = False, keep_null_dates: bool = False
+    rows: DataFrame,
+    key: Names = None,
+    safe_ids: bool = False,
+    keep_null_dates: bool | Collection[str] = False,
 ) -> Screened:
     """Give each row an id and normalise its fields. Rows without a usable key are rejected.
 
@@ -32,7 +35,8 @@ def to_documents(
     * Several are hashed before normalisation, and the hash is also kept as ``uniqueId``.
     * Without a key, each row gets a random id. Store the result before using it twice.
 
-    Rows that share an id all remain; resolving them is the job of a merge.
+    Rows that share an id all remain; resolving them is the job of a merge. ``keep_null_dates``
+    applies to all date columns, or to the named ones.
     """
     key = name_list(key)
     accepted, rejected = screen_keys(rows, key)
@@ -41,7 +45,8 @@ def to_documents(
 
     value = document_id(rows.schema, key, safe_ids) if key else F.expr("uuid()")
     typed = [field for field in rows.schema if not isinstance(field.dataType, NullType)]
-    fields = [normalized(field, keep_null_dates) for field in typed]
+    nullable = rows.columns if keep_null_dates is True else keep_null_dates or ()
+    fields = [normalized(field, field.name in nullable) for field in typed]
     return Screened(accepted.select(*map(value.alias, id_names), *fields), rejected)
 
 

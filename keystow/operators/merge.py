@@ -105,10 +105,11 @@ def drop_superseded(
 ) -> DataFrame:
     """Replace across any number of loads with one join.
 
-    A row is dropped if ``writes`` has its key with a greater value in the column ``generation``.
+    A row is dropped if ``writes`` has its key with a greater value in the column ``generation``,
+    in which null is less than any number.
     """
     later = {name: f"_later_{place}" for place, name in enumerate([*key, generation])}
     writes = writes.select([column(name).alias(alias) for name, alias in later.items()])
     same_key = [column(name) == F.col(later[name]) for name in key]
-    is_older = column(generation) < F.col(later[generation])
+    is_older = column(generation).isNull() | (column(generation) < F.col(later[generation]))
     return rows.join(writes, [*same_key, is_older], "left_anti")

@@ -55,6 +55,11 @@ def parse_date_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: moment(rows.schema[name]) for name in names})
 
 
+def date_suffix_columns(rows: DataFrame) -> list[str]:
+    """The top-level columns whose names end in ``__date``."""
+    return [name for name in rows.columns if name.endswith(DATE_SUFFIX)]
+
+
 def parse_date_suffix_columns(rows: DataFrame) -> DataFrame:
-    """Turn every top-level column whose name ends in ``__date`` into a timestamp."""
-    return parse_date_columns(rows, [name for name in rows.columns if name.endswith(DATE_SUFFIX)])
+    """Turn each of the ``date_suffix_columns`` into a timestamp."""
+    return parse_date_columns(rows, date_suffix_columns(rows))

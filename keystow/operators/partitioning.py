@@ -19,7 +19,7 @@ _SALT = "_salt"
 _LEAST_HOT_SHARE = 0.001
 
 
-def _estimated_bytes(frame: DataFrame) -> int:
+def estimated_bytes(frame: DataFrame) -> int:
     """The size that ``explain("cost")`` shows for the frame. No job runs."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
@@ -29,19 +29,29 @@ def _sql_settings(frame: DataFrame):
 
 
 def _would_broadcast(frame: DataFrame) -> bool:
-    return _estimated_bytes(frame) <= _sql_settings(frame).autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= _sql_settings(frame).autoBroadcastJoinThreshold()
 
 
 def fits_one_task(frame: DataFrame) -> bool:
     """Whether the frame is so small, by default 4 MB, that Spark would leave it to one core."""
-    return _estimated_bytes(frame) <= _sql_settings(frame).filesOpenCostInBytes()
+    return estimated_bytes(frame) <= _sql_settings(frame).filesOpenCostInBytes()
+
+
+def scan_tasks(frame: DataFrame) -> int:
+    """How many full scan tasks, by default of 128 MB, the frame would fill; at least one."""
+    return max(1, -(-estimated_bytes(frame) // _sql_settings(frame).filesMaxPartitionBytes()))
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return _sql_settings(frame).numShufflePartitions()
 
 
 def dwarfs(table: DataFrame, batch: DataFrame) -> bool:
     """Whether the table fills several scan tasks and is many times the size of the batch."""
-    size = _estimated_bytes(table)
+    size = estimated_bytes(table)
     one_task = _sql_settings(table).filesMaxPartitionBytes()
-    return size > one_task and size > 4 * _estimated_bytes(batch)
+    return size > one_task and size > 4 * estimated_bytes(batch)
 
 
 def broadcast_only_if_few(scan: DataFrame) -> DataFrame:
@@ -54,6 +64,11 @@ def broadcast_only_if_few(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def broadcast_if_few(narrow: DataFrame) -> DataFrame:
+    """Count a join side of short rows, and have it broadcast if they are few, else shuffled."""
+    return narrow.hint("broadcast" if narrow.count() <= BROADCAST_ROWS else "merge")
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a few files out to all cores ahead of heavy work, such as tokenising.
 
@@ -61,7 +76,7 @@ def spread(scan: DataFrame) -> DataFrame:
     a full partition for every core is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if _estimated_bytes(scan) >= cores * _sql_settings(scan).filesMaxPartitionBytes():
+    if estimated_bytes(scan) >= cores * _sql_settings(scan).filesMaxPartitionBytes():
         return scan
     return scan if len(scan.inputFiles()) >= cores else scan.repartition(cores)
 
@@ -89,7 +104,7 @@ def join_skewed(
     if _would_broadcast(lookup):
         return rows.join(lookup, list(on), how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     key_hash = F.xxhash64(*columns(on))
     share = max(0.5 / partitions, _LEAST_HOT_SHARE)
     hot_hashes = [row.value for row in frequent_values(rows, {"key": key_hash}, share).collect()]

@@ -14,7 +14,7 @@ from keystow.functions.text import neighbour_pairs, words
 from keystow.operators.analysis import terms_and_pairs
 from keystow.operators.dictionary import Dictionary
 from keystow.operators.matching import every_match
-from keystow.operators.partitioning import join_skewed
+from keystow.operators.partitioning import join_skewed, shuffle_partitions
 from keystow.workspace import materialize
 
 # The usual BM25 parameters: how fast repeats saturate, and how much length counts.
@@ -25,24 +25,23 @@ B = 0.75
 def search_ranked(documents: DataFrame, searches: DataFrame, hits: int = 10) -> DataFrame:
     """Each search's best documents by BM25, with ``hit_rank`` from 1 and ``score``.
 
-    A first pass counts the documents of each term, and a second scores each document where it
-    lies. Every task trims to ``hits`` rows per search before they are shuffled. Ranks go by the
+    The texts are tokenised once, and only their lengths and the counts of the searched terms are
+    kept. Every task trims to ``hits`` rows per search before they are shuffled. Ranks go by the
     score rounded to six decimals and then by ``doc``, so the order of a sum cannot change them.
     """
-    analysed = _analysed(documents).withColumn("length", F.array_size("terms"))
-    term = F.explode(F.array_distinct(words("phrase"))).alias("term")
-    weighted = _with_corpus_statistics(searches.select("search_id", term), analysed)
-
-    occurrences = analysed.select("doc", "length", F.explode_outer("terms").alias("term"))
-    postings = (
-        join_skewed(occurrences, weighted.select("term"), ["term"], "left_semi")
-        .groupBy("doc", "length", "term")
-        .count()
-    )
+    wanted = searched_terms(searches)
+    # Every document also counts under the empty term, whose rows then describe the whole corpus.
+    corpus = searches.sparkSession.range(0, 1, 1, 1).select(F.lit("").alias("term"))
+    term = F.explode(F.array_append("terms", "")).alias("term")
+    occurrences = _analysed(documents).select("doc", F.array_size("terms").alias("length"), term)
+    found = join_skewed(occurrences, wanted.select("term").union(corpus), ["term"], "left_semi")
+    postings = materialize(found.groupBy("doc", "length", "term").count(), "searched_postings")
+    weighted = _with_corpus_statistics(wanted, postings)
+
     tf, relative_length = F.col("count"), F.col("length") / F.col("mean_length")
     saturation = (K1 + 1) * tf / (tf + K1 * (1 - B + B * relative_length))
     scores = (
-        join_skewed(postings, weighted, ["term"])
+        join_skewed(postings.repartition(shuffle_partitions(postings), "doc"), weighted, ["term"])
         .groupBy("search_id", "doc")
         .agg(F.sum(F.col("idf") * saturation).alias("score"))
     )
@@ -52,18 +51,18 @@ def search_ranked(documents: DataFrame, searches: DataFrame, hits: int = 10) ->
     return ranked.where(F.col("hit_rank") <= hits)
 
 
-def _with_corpus_statistics(wanted: DataFrame, analysed: DataFrame) -> DataFrame:
+def searched_terms(searches: DataFrame) -> DataFrame:
+    """Each ``search_id`` with every distinct ``term`` of its phrase."""
+    return searches.select("search_id", F.explode(F.array_distinct(words("phrase"))).alias("term"))
+
+
+def _with_corpus_statistics(wanted: DataFrame, postings: DataFrame) -> DataFrame:
     """The wanted terms that occur, each with its ``idf`` and the documents' ``mean_length``."""
-    # Every document also counts under the empty term, whose row then describes the whole corpus.
-    terms = F.array_append(F.array_distinct("terms"), "")
-    counts = (
-        analysed.select("length", F.explode(terms).alias("term"))
-        .groupBy("term")
-        .agg(F.count_if(F.col("length") > 0).alias("df"), F.sum("length").alias("length"))
+    counts = postings.groupBy("term").agg(
+        F.count_if(F.col("length") > 0).alias("df"), F.sum("length").alias("length")
     )
     is_corpus = F.col("term") == ""
-    counts = counts.join(wanted, "term", "left")
-    counts = materialize(counts.where(is_corpus | F.col("search_id").isNotNull()), "search_terms")
+    counts = materialize(counts.join(wanted, "term", "left"), "search_terms")
     total, length = counts.where(is_corpus).select("df", "length").first() or (0, 0)
     df = F.col("df")
     return counts.where(~is_corpus).select(
@@ -97,6 +96,28 @@ def search_phrase(documents: DataFrame, searches: DataFrame) -> DataFrame:
     return _summarise(votes.count().where(F.col("count") == F.col("part_count")), "search_id")
 
 
+def search_postings(postings: DataFrame, searches: DataFrame) -> DataFrame:
+    """``search_phrase`` on stored postings: rows of ``doc``, ``term`` and its ``positions``.
+
+    Each term's positions, moved back by its offset in the phrase, are where the phrase could start.
+    A document gathers one such list per term of the phrase, and the matches are in all of them.
+    """
+    terms = searches.select("search_id", words("phrase").alias("terms"))
+    wanted = terms.select(
+        "search_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
+    )
+    starts = F.transform("positions", lambda position: position - F.col("offset"))
+    common = F.reduce("starts", F.col("starts")[0], lambda a, b: F.array_intersect(a, b))
+    matches = (
+        join_skewed(postings, wanted, ["term"])
+        .groupBy("search_id", "doc")
+        .agg(F.collect_list(starts).alias("starts"), F.max("length").alias("length"))
+        .where(F.size("starts") == F.col("length"))
+        .select("search_id", "doc", F.explode(common).alias("position"))
+    )
+    return _summarise(matches, "search_id")
+
+
 def search_substring(documents: DataFrame, searches: DataFrame) -> DataFrame:
     """Where a phrase occurs literally: ``match_count`` and ``first_position`` in code points.
 

@@ -6,7 +6,7 @@ import re
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystow.errors import LoadRefused
@@ -14,14 +14,17 @@ from keystow.functions.names import Names, column, name_list, require_columns
 from keystow.functions.times import from_epoch_millis, to_moment
 from keystow.functions.values import plain_text
 from keystow.operators import cells as cell_ops
-from keystow.operators.bloom import KeyFilter
 from keystow.operators.cells import ADDRESS, CELL
 from keystow.operators.merge import last_per_key, require_version
+from keystow.operators.partitioning import join_skewed
 from keystow.operators.screening import key_faults, screen, screen_keys
 from keystow.session import concurrently
+from keystow.sources.lookup import KeyLookup
 from keystow.sources.target import Delivery, Load, Snapshot, Target
 
 CELLS = "cells"
+# The families that a restored dump brought. They are data, and so may be any number.
+DUMPED_FAMILIES = "families"
 CELL_SCHEMA = (
     "row_key string, family string, qualifier string, value string, written_at timestamp_ntz"
 )
@@ -29,8 +32,7 @@ CELL_SCHEMA = (
 # An optional namespace and the table's own name.
 TABLE_NAME = re.compile(r"(\w+:)?\w[\w.-]*", re.ASCII)
 
-# Every family is a folder of every load, so a table is meant to have a handful.
-MAX_FAMILIES = 1000
+_FILE_ORDER = ("family", "row_key", "qualifier")
 
 
 class CellTable(Target):
@@ -50,13 +52,15 @@ class CellTable(Target):
     def create(self, families: Names) -> None:
         """Declare the table's families, unless the table exists. Blank means the default one."""
         before = self.snapshot()
-        if not _families(before):
+        if not _is_declared(before):
             named = [family for family in name_list(families) if family]
             _begin(before, named or [cell_ops.DEFAULT_FAMILY]).publish()
 
     def families(self) -> list[str]:
-        """The declared families; none if the table does not exist."""
-        return _families(self.snapshot())
+        """The declared families and then those of a dump; none if the table does not exist."""
+        snapshot = self.snapshot()
+        dumped = snapshot.scan(DUMPED_FAMILIES).collect() if snapshot.has(DUMPED_FAMILIES) else []
+        return list(dict.fromkeys([*_families(snapshot), *sorted(row.family for row in dumped)]))
 
     def cells(self) -> DataFrame:
         """The current cells, each with the time at which it was ``written_at``."""
@@ -87,8 +91,9 @@ class CellTable(Target):
             order_by = [version, *name_list(order_by)]
         winners = last_per_key(accepted, [row_key], order_by)
         if version and before.has(CELLS):
-            winners = _newer_than_stored(winners, row_key, version, family, before)
-        cells = cell_ops.rows_to_cells(winners, row_key, family)
+            wanted = KeyLookup(accepted.select(_key_text(rows, row_key)), "row_key")
+            winners = _newer_than_stored(winners, row_key, version, family, before, wanted)
+        cells = cell_ops.rows_to_cells(_in_key_ranges(winners, row_key), row_key, family)
         _store(_begin(before, [family]), _written_now(cells), rejected, delivery)
 
     def put_pairs(
@@ -104,7 +109,7 @@ class CellTable(Target):
         family = _single_family(family)
         accepted, rejected = screen_keys(pairs, [key])
         winners = last_per_key(accepted, [key], order_by)
-        cells = cell_ops.rows_to_cells(winners, key, family, [value])
+        cells = cell_ops.rows_to_cells(_in_key_ranges(winners, key), key, family, [value])
         cells = _written_now(cells.withColumn("qualifier", F.lit(qualifier)))
         _store(_begin(self.snapshot(), [family]), cells, rejected)
 
@@ -114,16 +119,20 @@ class CellTable(Target):
         Cells without a row key or qualifier, or of an undeclared family, go to the quarantine.
         """
         before = self.snapshot()
-        if not _families(before):
+        if not _is_declared(before):
             raise LoadRefused(f"create the table {self.name} with its families first")
         require_columns(versions, [*CELL, "written_at"], "cell")
         declared = F.col("family").isNotNull() & F.col("family").isin(_families(before))
+        if before.has(DUMPED_FAMILIES):
+            dumped = before.scan(DUMPED_FAMILIES).select("family", F.lit(True).alias("_dumped"))
+            versions = join_skewed(versions, dumped, ["family"], "left")
+            declared |= F.col("_dumped").isNotNull()
         faults = {
             **key_faults(versions.schema, ["row_key"]),
             "missing qualifier": F.col("qualifier").isNull(),
             "undeclared family": ~declared,
         }
-        accepted, rejected = screen(versions, faults)
+        accepted, rejected = (part.drop("_dumped") for part in screen(versions, faults))
         _store(_begin(before, []), _newest(accepted, order_by), rejected)
 
     def restore(
@@ -133,14 +142,18 @@ class CellTable(Target):
         require_columns(dump, [*CELL, "written_at"], "cell")
         faults = {f"missing {name}": F.col(name).isNull() for name in ADDRESS}
         accepted, rejected = screen(dump, faults)
-        found = [row.family for row in accepted.select("family").distinct().take(MAX_FAMILIES + 1)]
-        if len(found) > MAX_FAMILIES:
-            raise LoadRefused(f"the dump has more than {MAX_FAMILIES} families")
-        declared = sorted({*found, *name_list(families)}) or [cell_ops.DEFAULT_FAMILY]
-        _store(_begin(self.snapshot().emptied(), declared), _newest(accepted, order_by), rejected)
+        load = _begin(self.snapshot().emptied(), name_list(families))
+        if not _families(load) and accepted.isEmpty():
+            load.manifest.settings["families"] = [cell_ops.DEFAULT_FAMILY]
+        found = accepted.select(F.col("family").cast("string")).distinct()
+        _store(load, _newest(accepted, order_by), rejected, dumped_families=found)
 
     def _rewrite(self, before: Snapshot, load: Load) -> None:
-        load.write(CELLS, _in_key_order(_current_cells(before)), ["family"], whole=True)
+        load.write(CELLS, _current_cells(before).orderBy(*_FILE_ORDER), ["family"], whole=True)
+
+
+def _is_declared(snapshot: Snapshot) -> bool:
+    return "families" in snapshot.manifest.settings
 
 
 def _families(snapshot: Snapshot) -> list[str]:
@@ -163,29 +176,45 @@ def _current_cells(snapshot: Snapshot, **selection) -> DataFrame:
 
 def _begin(before: Snapshot, families: Sequence[str]) -> Load:
     """Start a put into the families, which a new table then declares."""
-    declared = _families(before) or list(families)
-    undeclared = [family for family in families if family not in declared]
-    if undeclared:
-        raise LoadRefused(f"the table declares the families {declared}, not {undeclared}")
     load = Load(before, replacing=True)
-    load.manifest.settings["families"] = declared
+    declared = load.manifest.settings.setdefault("families", list(families))
+    for family in families:
+        if family not in declared and not _was_dumped(before, family):
+            raise LoadRefused(f"the table declares the families {declared}, not {family!r}")
     return load
 
 
+def _was_dumped(snapshot: Snapshot, family: str) -> bool:
+    if not snapshot.has(DUMPED_FAMILIES):
+        return False
+    return not snapshot.scan(DUMPED_FAMILIES).where(F.col("family") == family).isEmpty()
+
+
 def _store(
-    load: Load, cells: DataFrame, rejected: DataFrame, delivery: Delivery | None = None
+    load: Load,
+    cells: DataFrame,
+    rejected: DataFrame,
+    delivery: Delivery | None = None,
+    dumped_families: DataFrame | None = None,
 ) -> None:
-    concurrently(
-        load.spark,
-        lambda: load.write(CELLS, _in_key_order(cells), partition_by=["family"]),
+    """Write cells that already lie in ranges of their keys, and finish the load."""
+    writes = [
+        lambda: load.write(CELLS, cells.sortWithinPartitions(*_FILE_ORDER), ["family"]),
         lambda: load.quarantine(rejected),
-    )
+    ]
+    if dumped_families is not None:
+        writes.append(lambda: load.write(DUMPED_FAMILIES, dumped_families))
+    concurrently(load.spark, *writes)
     load.publish(delivery)
 
 
-def _in_key_order(cells: DataFrame) -> DataFrame:
-    """Ranges include the qualifier, so even a very wide row is split over several files."""
-    return cells.orderBy("family", "row_key", "qualifier")
+def _key_text(rows: DataFrame, row_key: str) -> Column:
+    return plain_text(column(row_key), rows.schema[row_key].dataType).alias("row_key")
+
+
+def _in_key_ranges(rows: DataFrame, row_key: str) -> DataFrame:
+    """Rows are shuffled before they become cells, each of which would repeat the key."""
+    return rows.repartitionByRange(_key_text(rows, row_key))
 
 
 def _written_now(cells: DataFrame) -> DataFrame:
@@ -193,24 +222,26 @@ def _written_now(cells: DataFrame) -> DataFrame:
 
 
 def _newest(versions: DataFrame, order_by: Names) -> DataFrame:
+    """The ranges include the qualifier, so even a very wide row is split over several files."""
     written_at = to_moment(F.col("written_at"), versions.schema["written_at"].dataType)
-    return cell_ops.current_cells(versions, order_by).select(
+    cells = cell_ops.current_cells(versions, order_by).select(
         *(F.col(name).cast("string") for name in ADDRESS),
         F.coalesce(F.col("value").cast("string"), F.lit("")).alias("value"),
         written_at.alias("written_at"),
     )
+    return cells.repartitionByRange(*_FILE_ORDER)
 
 
 def _newer_than_stored(
-    rows: DataFrame, row_key: str, version: str, family: str, before: Snapshot
+    rows: DataFrame, row_key: str, version: str, family: str, before: Snapshot, wanted: KeyLookup
 ) -> DataFrame:
     """The rows whose version exceeds the one in their row's stored version cell."""
-    key = plain_text(column(row_key), rows.schema[row_key].dataType)
+    is_version = (F.col("family") == family) & (F.col("qualifier") == version)
     stored = (
-        _current_cells(before, thinned=KeyFilter(rows.select(key.alias("row_key")), ["row_key"]))
-        .where((F.col("family") == family) & (F.col("qualifier") == version))
+        _current_cells(before, among=wanted, where=is_version)
         .select(F.col("row_key").alias("_key"), F.col("value").try_cast("long").alias("_version"))
+        .where(F.col("_version").isNotNull())
     )
-    same_row = key == F.col("_key")
+    same_row = _key_text(rows, row_key) == F.col("_key")
     not_newer = column(version).isNull() | (column(version) <= F.col("_version"))
-    return rows.join(stored.where(F.col("_version").isNotNull()), same_row & not_newer, "left_anti")
+    return rows.join(stored, same_row & not_newer, "left_anti")

@@ -9,20 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystow.errors import LoadRefused
-from keystow.functions.names import Names, name_list, require_columns
+from keystow.functions.names import Names, column, name_list, require_columns
 from keystow.operators import analysis, merge, upsert
-from keystow.operators.bloom import KeyFilter
 from keystow.operators.dictionary import Dictionary
 from keystow.operators.documents import ID, refuse_reserved_names, to_documents
 from keystow.operators.mappings import declared_mappings, merge_schemas
-from keystow.operators.normalize import is_rewritten, parse_date_suffix_columns
-from keystow.operators.partitioning import spread
+from keystow.operators.normalize import date_suffix_columns, is_rewritten, parse_date_suffix_columns
+from keystow.operators.partitioning import (
+    broadcast_only_if_few,
+    scan_tasks,
+    shuffle_partitions,
+    spread,
+)
 from keystow.operators.screening import REASON
 from keystow.session import concurrently
-from keystow.sources.target import LOAD, Delivery, Load, Snapshot, Target
+from keystow.sources.lookup import BUCKET, FILE, LOAD, KeyLookup
+from keystow.sources.target import Buckets, Delivery, Load, Snapshot, Target
 
 DOCUMENTS = "documents"
 TERMS = "terms"
+POSTINGS = "postings"
 DICTIONARY = "dictionary"
 
 STRATEGIES = ("replace", "skip", "upsert")
@@ -30,6 +36,9 @@ STRATEGIES = ("replace", "skip", "upsert")
 # The names that a search server accepts for an index.
 INDEX_NAME = re.compile(r"[a-z0-9.][a-z0-9._-]*")
 
+# Up to this many searched terms become a filter on the files. More would prune hardly anything.
+PUSHED_TERMS = 2000
+
 # After compaction, the number of loads that had written the document until then.
 _WRITES = "_writes"
 _ORDER = "_exact_order"
@@ -40,17 +49,21 @@ class IndexOptions:
     """How rows become documents, and what happens when an id is already there.
 
     Attributes:
-        key: The columns that make the id. Without any, every row is a new document.
+        key: The columns that make the id. Without any, every row is a new document. All loads of
+            an index must name the same key.
         strategy: ``replace`` (the default) swaps whole documents, ``skip`` leaves stored ones
             alone, and ``upsert`` merges field by field. It has no effect without a key.
         analysers: ``field:analyser`` pairs. The index remembers them for later loads.
         order_by: The columns by which the last of the rows sharing an id is chosen.
-        version: For ``upsert``, a whole-number column by which changes are ordered across
-            loads too, so that a late change cannot overwrite a newer value.
+        version: A whole-number column by which rows are ordered across loads too, so that a late
+            change cannot overwrite a newer value. The first load declares it for all later ones.
         dictionary: A column ``word`` for the dictionary analysers. The index keeps a copy.
         safe_ids: Hash composite keys so that different keys cannot share an id.
         keep_null_dates: Leave null dates null instead of storing the epoch.
-        date_suffix: Read text columns named ``*__date`` as dates.
+        date_suffix: Read columns named ``*__date`` as dates, null where they hold none. The index
+            remembers the rule, which then also covers fields that later loads bring.
+        searchable: Text fields whose words are also stored in term order, so that a search reads
+            only its own terms. The index remembers them.
     """
 
     key: Names = None
@@ -62,6 +75,7 @@ class IndexOptions:
     safe_ids: bool = False
     keep_null_dates: bool = False
     date_suffix: bool = False
+    searchable: Names = None
 
 
 def strategy_named(strategy: str | None) -> str:
@@ -101,37 +115,38 @@ class SearchIndex(Target):
         if recreate:
             before = before.emptied()
 
-        strategy = strategy_named(options.strategy)
-        _check_options(before, strategy, options)
+        strategy, options = strategy_named(options.strategy), _with_stored_rules(before, options)
+        keep_null = options.keep_null_dates
         if options.date_suffix:
             rows = parse_date_suffix_columns(rows)
-        refuse_reserved_names(rows, LOAD, REASON, _WRITES, _ORDER, upsert.VERSIONS)
-        analysers = _analysers_after(before, rows, options)
+            keep_null = keep_null or date_suffix_columns(rows)
+        refuse_reserved_names(rows, LOAD, BUCKET, FILE, REASON, _WRITES, _ORDER, upsert.VERSIONS)
+        rules = _rules_after(before, rows, options)
+        keyed = bool(rules["key"])
+        buckets = _buckets_for(rows) if keyed else Buckets(ID, 1)
         rows, options = _keeping_exact_order(rows, options)
-        incoming, rejected = to_documents(
-            rows, options.key, options.safe_ids, options.keep_null_dates
-        )
+        incoming, rejected = to_documents(rows, options.key, options.safe_ids, keep_null)
         schema = merge_schemas(before.schema(DOCUMENTS), incoming.drop(_ORDER).schema)
 
-        keyed = bool(name_list(options.key))
         changed = _changed_documents(before, incoming, strategy, options) if keyed else incoming
         if upsert.VERSIONS in changed.columns:
             schema = merge_schemas(schema, changed.select(upsert.VERSIONS).schema)
 
         load = Load(before, replacing=keyed and strategy != "skip")
+        changed = _by_bucket(changed.drop(_ORDER), buckets)
         *_, dictionary_changed = concurrently(
             self.spark,
-            lambda: load.write(DOCUMENTS, changed.drop(_ORDER), schema=schema),
+            lambda: load.write(DOCUMENTS, changed, schema=schema, buckets=buckets),
             lambda: load.quarantine(rejected.drop(_ORDER)),
             lambda: _store_dictionary(load, options.dictionary),
         )
-        if analysers:
-            outdated = dictionary_changed or analysers != before.manifest.settings.get("analysers")
-            _store_terms(load, analysers, rebuild=outdated)
         settings = load.manifest.settings
-        settings.update(analysers=analysers, mappings=declared_mappings(schema, analysers))
-        if _is_composite(options):
-            settings["safe_ids"] = options.safe_ids
+        if analysers := rules["analysers"]:
+            outdated = dictionary_changed or analysers != settings.get("analysers")
+            _store_terms(load, analysers, buckets, rebuild=outdated and before.has(DOCUMENTS))
+        if searchable := rules["searchable"]:
+            _store_postings(load, searchable, rebuild=searchable != settings.get("searchable"))
+        settings.update(rules, mappings=declared_mappings(schema, analysers))
         load.publish(delivery)
 
     def documents(self, counted: bool = False) -> DataFrame:
@@ -155,6 +170,26 @@ class SearchIndex(Target):
         lists = _stored_terms(snapshot).where(F.col("field") == field)
         return lists.select(F.col(ID).alias("doc"), "terms")
 
+    def postings(self, field: str, terms: DataFrame) -> DataFrame:
+        """A searchable field's ``doc``, ``term`` and ``positions``, for at least the given terms.
+
+        The terms are counted first. If they are few, they become a filter by which Parquet skips
+        the parts of the sorted files that hold none of them.
+        """
+        snapshot = self.snapshot()
+        if field not in snapshot.manifest.settings.get("searchable", ()):
+            raise KeyError(f"the field {field} of the index {self.name} is not searchable")
+        wanted = F.col("field") == field
+        few = terms.select("term").distinct().take(PUSHED_TERMS + 1)
+        if len(few) <= PUSHED_TERMS:
+            wanted &= F.col("term").isin([term for (term,) in few])
+        found = snapshot.current(POSTINGS, [ID], owner=DOCUMENTS, where=wanted)
+        return found.select(F.col(ID).alias("doc"), "term", "positions")
+
+    def analysers(self) -> analysis.Analysers:
+        """The analysers of each analysed field."""
+        return self.snapshot().manifest.settings.get("analysers", {})
+
     def mappings(self) -> dict:
         """The declared date, double and analysed fields."""
         return self.snapshot().manifest.settings.get("mappings", {})
@@ -165,7 +200,7 @@ class SearchIndex(Target):
         new_loads = now.loads_since(since, TERMS)
         if new_loads and now.loads(TERMS)[0] not in new_loads:
             written = now.scan(DOCUMENTS, new_loads).select(ID)
-            old = _stored_terms(since, thinned=KeyFilter(written, [ID]))
+            old = _stored_terms(since, among=KeyLookup(written, ID))
             old = old.join(written, ID, "left_semi")
         else:
             old = _stored_terms(since)
@@ -174,9 +209,28 @@ class SearchIndex(Target):
     def _rewrite(self, before: Snapshot, load: Load) -> None:
         documents = _counted_documents(before)
         schema = merge_schemas(before.schema(DOCUMENTS), documents.select(_WRITES).schema)
-        load.write(DOCUMENTS, documents, schema=schema, whole=True)
+        buckets = _buckets_for(before.scan(DOCUMENTS))
+        layout = {"whole": True, "buckets": buckets}
+        load.write(DOCUMENTS, _by_bucket(documents, buckets), schema=schema, **layout)
         if before.has(TERMS):
-            load.write(TERMS, _stored_terms(before).hint("rebalance"), whole=True)
+            load.write(TERMS, _stored_terms(before).repartition(buckets.count, ID), **layout)
+        if before.has(POSTINGS):
+            postings = before.current(POSTINGS, [ID], owner=DOCUMENTS)
+            load.write(POSTINGS, postings.orderBy("field", "term", ID), ["field"], whole=True)
+
+
+def _buckets_for(rows: DataFrame) -> Buckets:
+    """A bucket per scan task's worth of rows, up to one per shuffle partition.
+
+    At that limit the rows come out of their merge already divided into buckets.
+    """
+    tasks = scan_tasks(rows)
+    # Spark takes rows that it cannot measure, such as local ones, to be immense.
+    return Buckets(ID, min(tasks, shuffle_partitions(rows)) if tasks < 2**32 else 1)
+
+
+def _by_bucket(documents: DataFrame, buckets: Buckets) -> DataFrame:
+    return documents.repartition(buckets.count, ID) if buckets.count > 1 else documents
 
 
 def _stored_documents(snapshot: Snapshot, **selection) -> DataFrame:
@@ -195,18 +249,40 @@ def _counted_documents(snapshot: Snapshot) -> DataFrame:
     return latest.drop(LOAD, _WRITES).withColumnRenamed("_all_writes", _WRITES)
 
 
-def _is_composite(options: IndexOptions) -> bool:
-    return len(name_list(options.key)) > 1
+def _with_stored_rules(before: Snapshot, options: IndexOptions) -> IndexOptions:
+    """The options with the index's own rules; those that contradict them are refused."""
+    stored, key = before.manifest.settings, name_list(options.key)
+    if stored.get("key", key) != key:
+        raise LoadRefused(f"the index has the key {stored['key']}, not {key}; recreate it instead")
+    safe_ids = stored.get("safe_ids", options.safe_ids)
+    if len(key) > 1 and options.safe_ids != safe_ids:
+        raise LoadRefused(f"the index has safe_ids={safe_ids}, so no incoming id would match")
+    version = stored.get("version", options.version)
+    if options.version not in (None, version):
+        raise LoadRefused(
+            f"the index was loaded with version={version}, so its documents cannot be compared "
+            f"by {options.version}; declare the version in the first load"
+        )
+    date_suffix = options.date_suffix or stored.get("date_suffix", False)
+    return replace(options, version=version, date_suffix=date_suffix)
 
 
-def _check_options(before: Snapshot, strategy: str, options: IndexOptions) -> None:
-    if options.version and strategy != "upsert":
-        raise LoadRefused("a version column needs the strategy upsert")
+def _rules_after(before: Snapshot, rows: DataFrame, options: IndexOptions) -> dict:
+    """What the index is to remember, once the rows are checked against it."""
+    if options.version:
+        merge.require_version(rows, options.version)
     if options.dictionary is not None:
         require_columns(options.dictionary, ["word"], "dictionary")
-    safe_ids = before.manifest.settings.get("safe_ids", options.safe_ids)
-    if _is_composite(options) and options.safe_ids != safe_ids:
-        raise LoadRefused(f"the index has safe_ids={safe_ids}, so no incoming id would match")
+    searchable = name_list(options.searchable)
+    analysis.require_text_fields(rows, searchable)
+    return {
+        "key": name_list(options.key),
+        "safe_ids": options.safe_ids,
+        "version": options.version,
+        "date_suffix": options.date_suffix,
+        "analysers": _analysers_after(before, rows, options),
+        "searchable": sorted({*before.manifest.settings.get("searchable", ()), *searchable}),
+    }
 
 
 def _keeping_exact_order(rows: DataFrame, options: IndexOptions) -> tuple[DataFrame, IndexOptions]:
@@ -220,15 +296,22 @@ def _keeping_exact_order(rows: DataFrame, options: IndexOptions) -> tuple[DataFr
 def _changed_documents(
     before: Snapshot, incoming: DataFrame, strategy: str, options: IndexOptions
 ) -> DataFrame:
-    """The documents to write. Replace reads nothing stored, and skip reads only the ids."""
-    exists, thinned = before.has(DOCUMENTS), KeyFilter(incoming, [ID])
+    """The documents to write. Skip reads only stored ids, and replace at most their versions."""
+    exists, wanted, version = before.has(DOCUMENTS), KeyLookup(incoming, ID), options.version
     if strategy == "upsert":
-        stored = _stored_documents(before, thinned=thinned) if exists else None
-        return upsert.upserted_rows(stored, incoming, ID, options.order_by, options.version)
+        stored = _stored_documents(before, among=wanted) if exists else None
+        return upsert.upserted_rows(stored, incoming, ID, options.order_by, version)
+    versions, order_by = [version] if version else [], name_list(options.order_by)
+    order_by = order_by + versions if strategy == "skip" else versions + order_by
     if strategy == "skip" and exists:
-        stored_ids = thinned(before.scan(DOCUMENTS).select(ID))
-        return merge.unseen_rows(stored_ids, incoming, ID, options.order_by)
-    return merge.last_per_key(incoming, ID, options.order_by)
+        return merge.unseen_rows(before.scan(DOCUMENTS, among=wanted), incoming, ID, order_by)
+    winners = merge.last_per_key(incoming, ID, order_by)
+    if version and exists:
+        # A document's version never falls, so its replaced rows need not be told apart.
+        stored = before.scan(DOCUMENTS, among=wanted).where(column(version).isNotNull())
+        stored = broadcast_only_if_few(stored.select(ID, column(version)))
+        return merge.drop_superseded(winners, stored, [ID], version)
+    return winners
 
 
 def _analysers_after(before: Snapshot, rows: DataFrame, options: IndexOptions) -> dict:
@@ -254,9 +337,22 @@ def _store_dictionary(load: Load, words: DataFrame | None) -> bool:
     return True
 
 
-def _store_terms(load: Load, analysers: analysis.Analysers, rebuild: bool) -> None:
+def _store_terms(
+    load: Load, analysers: analysis.Analysers, buckets: Buckets, rebuild: bool
+) -> None:
     """Analyse the documents as stored, so that rows which lost or were skipped leave no terms."""
-    documents = _stored_documents(load) if rebuild else load.written(DOCUMENTS)
+    documents = load.written(DOCUMENTS)
+    if rebuild:
+        buckets = _buckets_for(load.scan(DOCUMENTS))
+        documents = _by_bucket(_stored_documents(load), buckets)
+    if buckets.count == 1:
+        documents = spread(documents)
     dictionary = Dictionary(load.scan(DICTIONARY)) if load.has(DICTIONARY) else None
-    terms = analysis.term_lists(spread(documents), analysers, dictionary)
-    load.write(TERMS, terms, whole=rebuild)
+    terms = analysis.term_lists(documents, analysers, dictionary)
+    load.write(TERMS, terms, whole=rebuild, buckets=buckets)
+
+
+def _store_postings(load: Load, fields: list[str], rebuild: bool) -> None:
+    documents = _stored_documents(load) if rebuild else load.written(DOCUMENTS)
+    postings = analysis.field_postings(spread(documents), fields)
+    load.write(POSTINGS, postings, ["field"], whole=rebuild)

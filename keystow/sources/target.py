@@ -15,25 +15,26 @@ import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from keystow.errors import ConcurrentLoad
 from keystow.functions.names import columns
+from keystow.operators import bloom
 from keystow.operators.mappings import union_any
 from keystow.operators.merge import drop_superseded
-from keystow.operators.partitioning import broadcast_only_if_few
+from keystow.operators.partitioning import broadcast_only_if_few, dwarfs
 from keystow.sources.files import Folder
+from keystow.sources.lookup import BUCKET, LOAD, KeyLookup, bucket_of
 
 log = logging.getLogger(__name__)
 
-LOAD = "_load"
 _QUARANTINE = "quarantine"
 _MANIFESTS = "manifests"
 
@@ -49,6 +50,13 @@ class Delivery(NamedTuple):
     number: int
 
 
+class Buckets(NamedTuple):
+    """How a load divides a table's rows among folders: by a hash of ``key``, into ``count``."""
+
+    key: str
+    count: int
+
+
 @dataclass
 class Manifest:
     """The state of a target after ``number`` loads."""
@@ -57,6 +65,8 @@ class Manifest:
     # Per table, the loads that hold its rows, oldest first, and the schema that covers them all.
     loads: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
+    # Per table that is stored in buckets, how many each of its loads has.
+    buckets: dict[str, dict[str, int]] = field(default_factory=dict)
     # The loads whose rows take the place of older rows with the same key.
     replacing: list[str] = field(default_factory=list)
     # Per source, the first and last number of each run of finished deliveries.
@@ -103,13 +113,16 @@ class Snapshot:
         """The folder with one load's part of a table."""
         return f"{self.folder.path}/{table}/{LOAD}={load}"
 
-    def scan(self, table: str, loads: Sequence[str] | None = None) -> DataFrame:
-        """The rows that the loads (by default all) wrote, replaced ones too, with ``_load``."""
-        paths = [self.path(table, load) for load in loads or self.loads(table)]
-        # Inference would turn a partition value such as '01' into a number.
-        schema = StructType([*self.schema(table), StructField(LOAD, StringType())])
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder.path}/{table}")
-        return reader.parquet(*paths)
+    def scan(
+        self, table: str, loads: Sequence[str] | None = None, among: KeyLookup | None = None
+    ) -> DataFrame:
+        """The rows that the loads (by default all) wrote, replaced ones too, with ``_load``.
+
+        ``among`` drops most rows with other keys, for a caller that needs only narrow columns.
+        """
+        rows = self._files(table, loads)
+        rows = among.keys_in(rows, self._buckets(table)) if among else rows
+        return rows.drop(BUCKET) if self._buckets(table) else rows
 
     def current(
         self,
@@ -117,19 +130,47 @@ class Snapshot:
         key: Sequence[str],
         owner: str | None = None,
         loads: Sequence[str] | None = None,
-        thinned: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        among: KeyLookup | None = None,
+        where: Column | None = None,
     ) -> DataFrame:
         """The rows of the loads (by default all) whose key no later load has written again.
 
         Rows that belong to those of another table, as terms do to documents, name it as their
-        ``owner`` and go when their owner is replaced. ``thinned`` drops keys of no interest first.
+        ``owner`` and go when their owner is replaced. ``where`` selects rows first, and ``among``
+        then drops most of those with other keys.
         """
         loads = loads or self.loads(table)
-        rows = thinned(self.scan(table, loads))
-        if replacing := [load for load in self.manifest.replacing if load > loads[0]]:
-            writes = self.scan(owner or table, replacing).select(*columns(key), LOAD)
-            rows = drop_superseded(rows, thinned(broadcast_only_if_few(writes)), key, LOAD)
-        return rows.drop(LOAD)
+        rows = self._files(table, loads)
+        rows = rows if where is None else rows.where(where)
+        rows = among.rows_in(rows, self._buckets(table)) if among else rows
+        rows = rows.drop(BUCKET) if self._buckets(table) else rows
+        replacing = [load for load in self.manifest.replacing if load > loads[0]]
+        if not replacing:
+            return rows.drop(LOAD)
+
+        writes = self.scan(owner or table, replacing, among)
+        writes = writes if where is None or owner else writes.where(where)
+        writes = writes.select(*columns(key), LOAD)
+        # Rows that nothing can have replaced stay out of the join, and so out of its shuffle.
+        is_older = F.col(LOAD) < replacing[-1]
+        doubtful, safe = rows.where(is_older), rows.where(~is_older)
+        if not among and where is None and dwarfs(doubtful, writes):
+            probe = doubtful, writes, key, writes.count()
+            doubtful, safe = bloom.thinned(*probe), safe.union(bloom.thinned_out(*probe))
+        remaining = drop_superseded(doubtful, broadcast_only_if_few(writes), key, LOAD)
+        return remaining.union(safe).drop(LOAD)
+
+    def _buckets(self, table: str) -> dict[str, int]:
+        return self.manifest.buckets.get(table, {})
+
+    def _files(self, table: str, loads: Sequence[str] | None) -> DataFrame:
+        paths = [self.path(table, load) for load in loads or self.loads(table)]
+        # Inference would turn a partition value such as '01' into a number.
+        schema = StructType([*self.schema(table), StructField(LOAD, StringType())])
+        if self._buckets(table):
+            schema.add(BUCKET, IntegerType())
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder.path}/{table}")
+        return reader.parquet(*paths)
 
     def quarantines(self) -> list[str]:
         """The tables of refused rows, one for each input schema."""
@@ -157,15 +198,27 @@ class Load(Snapshot):
         partition_by: Sequence[str] = (),
         schema: StructType | None = None,
         whole: bool = False,
+        buckets: Buckets | None = None,
     ) -> None:
         """Add this load's rows to a table, or with ``whole`` make them all of the table.
 
-        ``schema`` must cover the older loads too, and defaults to that of the rows.
+        ``schema`` must cover the older loads too, and defaults to that of the rows. Either all of
+        a table's loads name ``buckets`` or none does; each task should hold only a few of them.
         """
-        rows.write.partitionBy(*partition_by).parquet(self.path(table, self.name))
+        path, schema = self.path(table, self.name), schema or rows.schema
+        if buckets:
+            older = {} if whole else self._buckets(table)
+            self.manifest.buckets[table] = {**older, self.name: buckets.count}
+            if buckets.count == 1:
+                path = f"{path}/{BUCKET}=0"
+            else:
+                partition_by = [BUCKET, *partition_by]
+                rows = rows.withColumn(BUCKET, bucket_of(*buckets))
+                rows = rows.sortWithinPartitions(*partition_by, buckets.key)
+        rows.write.partitionBy(*partition_by).parquet(path)
         earlier = [] if whole else self.manifest.loads.get(table, [])
         self.manifest.loads[table] = [*earlier, self.name]
-        self.manifest.schemas[table] = (schema or rows.schema).jsonValue()
+        self.manifest.schemas[table] = schema.jsonValue()
 
     def quarantine(self, rejected: DataFrame) -> None:
         """Keep the rows that this load refuses."""

@@ -8,17 +8,19 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystow.functions.names import column
+from keystow.functions.names import column, columns
 from keystow.functions.text import words
 from keystow.operators.analysis import term_statistics
-from keystow.operators.bloom import KeyFilter
 from keystow.operators.mappings import merge_schemas
-from keystow.operators.screening import has_key, screen_keys
+from keystow.operators.partitioning import broadcast_if_few
+from keystow.operators.screening import screen_keys
 from keystow.session import concurrently
-from keystow.sources.target import LOAD, Delivery, Load, Snapshot, Target
+from keystow.sources.lookup import LOAD, KeyLookup
+from keystow.sources.target import Delivery, Load, Snapshot, Target
+from keystow.workspace import materialize
 
 RECORDS = "records"
 COUNTS = "counts"
@@ -38,25 +40,35 @@ class DailyTarget(Target):
         before = self.snapshot()
         if before.has_loaded(delivery):
             return
-        needed = [self.key, self.day]
-        accepted, rejected = screen_keys(batch, needed)
-        # The calendar bounds this list. A null in it stands for the rejected rows.
-        day_if_usable = F.when(has_key(batch.schema, needed), column(self.day))
-        days = [day for (day,) in batch.select(day_if_usable).distinct().collect()]
-        on_days = column(self.day).isin([day for day in days if day is not None])
-
-        records = accepted.dropDuplicates([self.key])
-        if before.has(RECORDS):
-            seen = before.scan(RECORDS).where(on_days).select(column(self.key))
-            records = records.join(KeyFilter(batch, [self.key])(seen), self.key, "left_anti")
+        accepted, rejected = screen_keys(batch, [self.key, self.day])
         load = Load(before, replacing=True)
-        self._store(before, load, records, on_days)
-        if None in days:
-            load.quarantine(rejected)
+        concurrently(
+            self.spark,
+            lambda: self._store(before, load, self.unseen(before, accepted)),
+            lambda: load.quarantine(rejected),
+        )
         load.publish(delivery)
 
+    def unseen(self, before: Snapshot, rows: DataFrame) -> DataFrame:
+        """One of the rows of each key that the snapshot does not hold."""
+        records = rows.dropDuplicates([self.key])
+        if not before.has(RECORDS):
+            return records
+        seen = self._on_days_of(rows, before.scan(RECORDS))
+        seen = KeyLookup(rows, self.key).keys_in(seen, buckets={})
+        return records.join(seen.select(column(self.key)), self.key, "left_anti")
+
+    def _on_days_of(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """Spark skips the other days' folders once it has broadcast the days of the rows.
+
+        It plans that only for a join side that has a comparison among its filters.
+        """
+        day = column(self.day)
+        days = rows.select(day).where(day.cast("string") != "").distinct()
+        return stored.join(broadcast_if_few(days), self.day, "left_semi")
+
     @abstractmethod
-    def _store(self, before: Snapshot, load: Load, records: DataFrame, on_days: Column) -> None:
+    def _store(self, before: Snapshot, load: Load, records: DataFrame) -> None:
         """Write the new records, or at least their keys and days, to ``RECORDS``."""
 
     def _rewrite(self, before: Snapshot, load: Load) -> None:
@@ -75,7 +87,7 @@ class DailyTable(DailyTarget):
         """All records."""
         return self.snapshot().scan(RECORDS).drop(LOAD)
 
-    def _store(self, before: Snapshot, load: Load, records: DataFrame, on_days: Column) -> None:
+    def _store(self, before: Snapshot, load: Load, records: DataFrame) -> None:
         self._write(load, RECORDS, records)
 
 
@@ -94,11 +106,15 @@ class DailyTermCounts(DailyTarget):
         counts = snapshot.current(COUNTS, [self.day, "term"])
         return counts.select(column(self.day), "term", *_TOTALS)
 
-    def _store(self, before: Snapshot, load: Load, records: DataFrame, on_days: Column) -> None:
+    def _store(self, before: Snapshot, load: Load, records: DataFrame) -> None:
+        needed = columns(dict.fromkeys([self.key, self.day, self.text]))
+        records = materialize(records.select(*needed), "new_records")
         totals = term_statistics(records, self.day, words(column(self.text))).drop("max_count")
         if before.has(COUNTS):
-            stored = self._counts(before).where(on_days)
-            stored = stored.select(column(self.day), "term", F.struct(*_TOTALS).alias("old"))
+            # Counts only grow, so the greatest that was ever stored is the current one.
+            latest = F.struct(*(F.max(name).alias(name) for name in _TOTALS)).alias("old")
+            stored = self._on_days_of(records, before.scan(COUNTS))
+            stored = stored.groupBy(column(self.day), "term").agg(latest)
             sums = {name: F.col(name) + F.zeroifnull(f"old.{name}") for name in _TOTALS}
             totals = totals.join(stored, [self.day, "term"], "left").withColumns(sums).drop("old")
         keys = records.select(column(self.key), column(self.day))

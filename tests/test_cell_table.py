@@ -132,3 +132,20 @@ def test_a_stopped_put_is_not_seen_and_a_finished_one_is_not_repeated(
         put(2)
     assert rows_of(table.cells(), "value") == [("1",)]
     assert put(2) == put(1) == [("2",)]
+
+
+def test_a_dump_may_bring_any_number_of_families(spark, table):
+    cell = "'r' AS row_key", "string(id) AS family", "'q' AS qualifier", "'old' AS value"
+    dump = spark.range(1002).selectExpr(*cell, "timestamp_ntz'2024-01-01' AS written_at")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.restore(dump.where("family <> '1001'"))
+    assert len(table.families()) == 1001
+
+    row = spark.sql("SELECT 'r' AS k, 'new' AS q")
+    table.put_rows(row, "k", "1000")
+    with pytest.raises(LoadRefused, match="declares the families"):
+        table.put_rows(row, "k", "1001")
+    table.put_cells(dump.where("family IN ('5', '1001')"))
+    assert rows_of(table.quarantine(), "family", "_reason") == [("1001", "undeclared family")]
+    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2000"}):
+        assert rows_of(table.cells().groupBy("value").count()) == [("new", 1), ("old", 1000)]

@@ -46,7 +46,7 @@ def test_reading_one_family_skips_the_others_on_both_sides_of_the_merge(spark, p
     for family in "ab":
         stored.put_rows(rows, "name", family)
     plan = plan_of(stored.cells().where("family = 'a'"))
-    assert len(re.findall(r"PartitionFilters: \[[^]]* = a\)", plan)) == 2
+    assert len(re.findall(r"PartitionFilters: \[[^]]* = a\)", plan)) == plan.count("FileScan")
 
 
 def test_replaced_keys_are_counted_before_they_are_broadcast(spark, tmp_path, monkeypatch):
@@ -67,7 +67,7 @@ def test_replaced_keys_are_counted_before_they_are_broadcast(spark, tmp_path, mo
         (searches.search_phrase, ["record_id"]),
         # The first of these moves one subtotal per document and phrase, which is the result.
         (searches.search_substring, ["word, doc", "record_id"]),
-        (searches.search_ranked, ["search_id", "record_id"]),
+        (searches.search_ranked, ["search_id", "doc"]),
     ],
 )
 def test_occurrences_of_terms_are_never_shuffled(spark, small, job, expected):

@@ -11,6 +11,7 @@ from keystow.operators import bloom, linking
 from keystow.operators.partitioning import join_skewed
 from keystow.operators.postings import posting_lists
 from keystow.plans import audits, document_steps, index_loads, searches, streams, text_analysis
+from keystow.sources import lookup, target
 from tests.support import NO_BROADCASTS, assert_jobs_match_sql, rows_of, settings
 
 AS_IF_LARGE = {
@@ -48,15 +49,16 @@ def test_results_stay_the_same(spark, data_root):
 def test_a_skewed_join_spreads_hot_keys_and_changes_no_row(spark, how):
     key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS k"
     rows = spark.range(6000).selectExpr("id", key)
-    lookup = spark.range(0, 6000, 2).selectExpr("int(id) AS k", "explode(array(1, 2)) AS v")
-    joined = join_skewed(rows, lookup, ["k"], how)
+    values = spark.range(0, 6000, 2).selectExpr("int(id) AS k", "explode(array(1, 2)) AS v")
+    joined = join_skewed(rows, values, ["k"], how)
     placed = joined.withColumn("task", F.spark_partition_id()).collect()
-    assert Counter(row[:-1] for row in placed) == Counter(rows.join(lookup, "k", how).collect())
+    assert Counter(row[:-1] for row in placed) == Counter(rows.join(values, "k", how).collect())
     assert max(Counter(row.task for row in placed).values()) < 0.3 * len(placed)
 
 
 def test_thinning_the_target_changes_no_result(spark, data_root, monkeypatch):
-    monkeypatch.setattr(bloom, "dwarfs", lambda table, batch: True)
+    for module in (lookup, target):
+        monkeypatch.setattr(module, "dwarfs", lambda table, batch: True)
     assert_jobs_match_sql(
         spark,
         data_root / "sf0.001",
@@ -68,12 +70,14 @@ def test_thinning_the_target_changes_no_result(spark, data_root, monkeypatch):
     )
 
 
-def test_a_large_table_is_thinned_unless_the_filter_is_too_large(spark):
+def test_a_large_table_is_thinned_unless_the_filter_is_too_large(spark, monkeypatch):
     table, batch = spark.range(100_000), spark.range(0, 100_000, 100).selectExpr("int(id) AS id")
-    assert bloom.KeyFilter(batch, ["id"])(table) is table
+    wanted = lookup.KeyLookup(batch, "id")
+    assert wanted.keys_in(table, buckets={}) is table
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        kept = {row.id for row in bloom.KeyFilter(batch, ["id"])(table).collect()}
-        assert bloom.KeyFilter(batch, ["id"], most_blocks=10)(table) is table
+        kept = {row.id for row in wanted.keys_in(table, buckets={}).collect()}
+        monkeypatch.setattr(bloom, "BROADCAST_BLOCKS", 10)
+        assert wanted.keys_in(table, buckets={}) is table
     assert kept >= set(range(0, 100_000, 100))
     assert len(kept) < 1500
 

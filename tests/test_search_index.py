@@ -83,7 +83,8 @@ def test_bad_names_are_refused(spark, tmp_path, name):
         ({"key": "Name,age,city"}, r"\['Name', 'city'\]"),
         ({"key": "name", "order_by": "when"}, "ordering"),
         ({"strategy": "Skip"}, "unknown strategy"),
-        ({"key": "name", "version": "age"}, "needs the strategy upsert"),
+        ({"key": "name", "version": "number"}, "version columns missing"),
+        ({"searchable": "age"}, "only string columns"),
         ({"key": "name", "strategy": "upsert", "version": "description"}, "whole numbers"),
         ({"analysers": "name"}, "field:analyser"),
         ({"analysers": ".name:ngram"}, "field:analyser"),
@@ -313,3 +314,47 @@ def test_rarer_types_pass_through(spark, index, strategy):
     documents = index.documents().selectExpr("_id", "flag", "string(free)", "int(span)")
     assert rows_of(documents) == [("0A", True, "[1]", 1)]
     assert rows_of(index.quarantine(), "_load_no") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("key", ["age,name", "name", None])
+def test_an_index_keeps_its_key_until_it_is_recreated(index, people, key):
+    index.load(people, IndexOptions(key="name,age"))
+    with pytest.raises(LoadRefused, match="has the key"):
+        index.load(people, IndexOptions(key=key))
+    index.load(people, IndexOptions(key=key), recreate=True)
+
+
+def test_the_date_rule_outlasts_its_load_and_junk_stays_null(spark, index):
+    index.load(spark.sql("SELECT 1 AS k, 'junk' AS x__date"), replace(BY_KEY, date_suffix=True))
+    index.load(spark.sql("SELECT 2 AS k, '2024-03-01' AS x__date, '1500' AS y__date"), BY_KEY)
+    assert rows_of(index.documents(), "k", "x__date", "y__date") == [
+        (1, None, None),
+        (2, "2024-03-01 00:00:00.000", "1970-01-01 00:00:01.500"),
+    ]
+    assert index.mappings()["y__date"]["type"] == "date"
+
+
+def change(spark, n, v, gap=None):
+    return spark.createDataFrame([("a", n, v, gap)], "k string, n int, v string, gap string")
+
+
+def test_a_version_that_the_first_load_did_not_declare_is_refused(spark, index, tmp_path):
+    index.load(change(spark, 10, "new"), BY_KEY)
+    files = sorted(tmp_path.rglob("*"))
+    with pytest.raises(LoadRefused, match="declare the version"):
+        index.load(change(spark, 5, "late"), replace(BY_KEY, strategy="upsert", version="n"))
+    assert sorted(tmp_path.rglob("*")) == files
+
+
+def test_no_later_load_of_a_versioned_index_overwrites_newer_values(spark, index):
+    def after(strategy, *values):
+        index.load(change(spark, *values), replace(BY_KEY, strategy=strategy))
+        return rows_of(index.documents(), "n", "v", "gap")
+
+    index.load(change(spark, 10, "new"), replace(BY_KEY, version="n"))
+    assert after("upsert", 5, "late", "five") == [(10, "new", "five")]
+    assert after("upsert", 7, "late", "seven") == [(10, "new", "seven")]
+    assert after("replace", 9, "late") == after("replace", None, "x") == [(10, "new", "seven")]
+    assert after("replace", 12, "newer") == after("upsert", 11, "late") == [(12, "newer", None)]
+    with pytest.raises(LoadRefused, match="version columns missing"):
+        index.load(change(spark, 1, "x").drop("n"), replace(BY_KEY, strategy="upsert"))
