@@ -1,4 +1,4 @@
-"""Streaming loads. Each replays a table through a landing folder, with restarts on the way."""
+"""Streaming loads. Each replays a table in several batches, with a restart on the way."""
 
 from __future__ import annotations
 
@@ -8,24 +8,20 @@ from pyspark.sql import functions as F
 from keystow.functions.times import parse_date
 from keystow.operators.cells import CELL
 from keystow.operators.documents import ID
-from keystow.plans.inputs import PERSON_KEY, for_report, table
+from keystow.plans.inputs import PERSON_KEY, for_report, table, table_path
 from keystow.sources.cell_table import CellTable
 from keystow.sources.search_index import IndexOptions, SearchIndex
+from keystow.sources.target import Delivery
 from keystow.streaming.daily import DailyTable, DailyTermCounts
-from keystow.streaming.landing import BatchLoader, replay
+from keystow.streaming.landing import BatchLoader, replay_deliveries, replay_table
 from keystow.streaming.sinks import into_cells, into_index
 from keystow.workspace import new_folder
 
 
-def _replay_updates(spark: SparkSession, data_dir: str, load_batch: BatchLoader) -> None:
-    updates = table(spark, data_dir, "people_updates")
-    replay(updates, F.col("batch_no"), load_batch, new_folder(spark, "stream"))
-
-
-def _replay_searches(searches: DataFrame, load_batch: BatchLoader) -> None:
-    """Searches land week by week, as the collector received them."""
-    week = F.floor(F.unix_date(F.col("received_at").cast("date")) / 7)
-    replay(searches, week, load_batch, new_folder(searches.sparkSession, "stream"))
+def _replay(
+    spark: SparkSession, data_dir: str, name: str, load_batch: BatchLoader, *fields: str
+) -> None:
+    replay_table(spark, table_path(data_dir, name), load_batch, new_folder(spark, "stream"), fields)
 
 
 def stream_index_skip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +29,9 @@ def stream_index_skip(spark: SparkSession, data_dir: str) -> DataFrame:
     index = SearchIndex(spark, new_folder(spark, "indexes"), "people")
     options = IndexOptions(key=PERSON_KEY, strategy="skip", order_by="record_id")
     index.load(table(spark, data_dir, "people"), options)
-    _replay_updates(spark, data_dir, into_index(index, options, delivery_column="batch_no"))
+    load_batch = into_index(index, options, delivery_column="batch_no")
+    updates = table(spark, data_dir, "people_updates")
+    replay_deliveries(updates, F.col("batch_no"), load_batch, new_folder(spark, "stream"))
     fields = "record_id", "batch_no", "name", "birthday", "age", "description", "amount"
     return for_report(index.documents().select(ID, *fields))
 
@@ -42,7 +40,7 @@ def stream_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the stream of updates; a late change fills gaps but overwrites nothing newer."""
     index = SearchIndex(spark, new_folder(spark, "indexes"), "people")
     options = IndexOptions(key=PERSON_KEY, strategy="upsert", version="record_id")
-    _replay_updates(spark, data_dir, into_index(index, options))
+    _replay(spark, data_dir, "people_updates", into_index(index, options))
     fields = "record_id", "name", "age", "description", "amount", "ip"
     return for_report(index.documents().select(ID, *fields))
 
@@ -51,8 +49,7 @@ def stream_cells_put(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's latest search in a cell table, fed by the search stream."""
     fields = "uid", "log_id", "received_at", "query", "country", "province", "city", "sttime"
     latest = CellTable(spark, new_folder(spark, "tables"), "latest_search")
-    searches = table(spark, data_dir, "search_log").select(*fields)
-    _replay_searches(searches, into_cells(latest, "uid", "uc", version="log_id"))
+    _replay(spark, data_dir, "search_log", into_cells(latest, "uid", version="log_id"), *fields)
     return latest.cells().select(*CELL)
 
 
@@ -61,10 +58,11 @@ def stream_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     day = parse_date(F.col("sttime")).cast("date").cast("string")
     day = F.coalesce(day, F.lit("unknown"))
     stored = DailyTable(spark, new_folder(spark, "searches"), "log_id", "search_day")
-    _replay_searches(
-        table(spark, data_dir, "search_log"),
-        lambda batch, delivery: stored.append(batch.withColumn("search_day", day), delivery),
-    )
+
+    def append(batch: DataFrame, delivery: Delivery) -> None:
+        stored.append(batch.withColumn("search_day", day), delivery)
+
+    _replay(spark, data_dir, "search_log", append)
     return stored.read().select("log_id", "search_day", "uid", "query", "sttime")
 
 
@@ -73,8 +71,9 @@ def stream_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     day = F.col("received_at").cast("date")
     folder = new_folder(spark, "term_counts")
     counts = DailyTermCounts(spark, folder, "log_id", "received_day", "query")
-    _replay_searches(
-        table(spark, data_dir, "search_log").select("log_id", "received_at", "query"),
-        lambda batch, delivery: counts.append(batch.withColumn("received_day", day), delivery),
-    )
+
+    def append(batch: DataFrame, delivery: Delivery) -> None:
+        counts.append(batch.withColumn("received_day", day), delivery)
+
+    _replay(spark, data_dir, "search_log", append, "log_id", "received_at", "query")
     return counts.read()

@@ -8,6 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def glob_literal(text: str) -> str:
+    """A glob pattern that matches just this text."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text)
+
+
 class Folder:
     """A folder on the file system that its path names. Names below it may hold slashes."""
 
@@ -59,5 +64,5 @@ class Folder:
         return self._path_class(f"{self.path}/{name}")
 
     def _matches(self, pattern: str):
-        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        return self._files.globStatus(self._path_class(f"{literal_path}/{pattern}")) or []
+        path = self._path_class(f"{glob_literal(self.path)}/{pattern}")
+        return self._files.globStatus(path) or []

@@ -1,20 +1,29 @@
-"""Reading a landing folder as a stream, and replaying a stored table through one."""
+"""Reading a landing folder as a stream, and replaying a stored table as one."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import Future
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from keystow.sources.files import Folder
+from keystow.functions.names import Names, columns, name_list
+from keystow.operators.partitioning import estimated_bytes, scan_tasks
+from keystow.sources.files import Folder, glob_literal
+from keystow.sources.parquet import read_parquet
 from keystow.sources.target import Delivery
+from keystow.workspace import unique_name
 
 # Applies one micro-batch to a target, unless the target already holds that delivery.
 BatchLoader = Callable[[DataFrame, Delivery], None]
 
+# The input of one batch of a replayed table.
+BATCH_BYTES = 64 << 30
+_FEWEST_FILES = 3
+
 
 def read_landing(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
     """Stream the Parquet files that appear below a folder.
@@ -48,10 +57,47 @@ def start_loading(
     return query
 
 
-def replay(
+def replay_table(
+    spark: SparkSession,
+    source: str,
+    load_batch: BatchLoader,
+    path: str,
+    fields: Names = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> None:
+    """Backfill a target to which arrival order does not matter, from a table's own files.
+
+    A batch takes ``batch_bytes`` of files at most, or a single larger one. The stream first takes
+    one file and stops, so that a fault shows early, and then resumes from its checkpoint under
+    ``path``. Called again with the same ``path``, it carries on where it ended. Only a table with
+    too few files for several batches is copied.
+    """
+    folder, table = Folder(spark, path), read_parquet(spark, source)
+    rows = table.select(*columns(name_list(fields) or table.columns))
+    if len(table.inputFiles()) < _FEWEST_FILES:
+        if not folder.names("staged.txt"):
+            staged = f"{folder.path}/{unique_name('staged')}"
+            rows.repartition(max(_FEWEST_FILES, scan_tasks(table))).write.parquet(staged)
+            folder.create_text("staged.txt", staged)
+        source = folder.read_text("staged.txt")
+        table = spark.read.schema(rows.schema).parquet(source)
+
+    first_file = glob_literal(unquote(min(table.inputFiles()).rpartition("/")[2]))
+    limit = max(1, min(batch_bytes, estimated_bytes(table) // 2))
+    # By default a stream ignores files that are a week older than the newest.
+    reader = spark.readStream.schema(rows.schema).options(
+        maxBytesPerTrigger=limit, maxFileAge="36500d"
+    )
+    # A resumed stream repeats its unfinished batch, whose files the filter must not hide.
+    for names in ["*"] if folder.names("checkpoint") else [first_file, "*"]:
+        stream = reader.parquet(str(source), pathGlobFilter=names)
+        start_loading(stream, load_batch, f"{folder.path}/checkpoint").awaitTermination()
+
+
+def replay_deliveries(
     rows: DataFrame, delivery_no: Column, load_batch: BatchLoader, path: str, runs: int = 3
 ) -> None:
-    """Backfill a streaming target from history, through a landing folder made under ``path``.
+    """Backfill a target that needs its input in order, through a landing folder under ``path``.
 
     The rows are cut into deliveries by a whole number and land in ascending order. The stream is
     started and stopped ``runs`` times, each time resuming from its checkpoint.

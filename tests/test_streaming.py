@@ -1,5 +1,8 @@
 """Streams end in the same state however their rows are batched, repeated and interrupted."""
 
+import os
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from keystow.streaming import landing
 from keystow.streaming.daily import DailyTable, DailyTermCounts
 from keystow.streaming.sinks import into_index
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_jobs_match_sql, rows_of
+from tests.support import assert_jobs_match_sql, parquet_files, rows_of
 
 SCHEMA = "k string, n int"
 
@@ -37,10 +40,11 @@ def index(spark, tmp_path):
 
 
 def test_rows_and_copies_may_arrive_in_any_batch(spark, data_root, tmp_path, monkeypatch):
-    def scattered(rows, _, load_batch, path):
-        landing.replay(rows, F.floor(F.rand(seed=1) * 3), load_batch, path)
+    def scattered(spark, source, load_batch, path, fields):
+        spark.read.parquet(source).repartition(4, F.rand(seed=1)).write.parquet(f"{path}/files")
+        landing.replay_table(spark, f"{path}/files", load_batch, path, fields, batch_bytes=1)
 
-    monkeypatch.setattr(streams, "replay", scattered)
+    monkeypatch.setattr(streams, "replay_table", scattered)
     assert_jobs_match_sql(
         spark,
         write_odd_tables(tmp_path, like=data_root / "sf0.001", seed=2),
@@ -123,3 +127,43 @@ def test_term_counts_still_know_their_documents_after_compaction(spark, tmp_path
         counts.compact()
         counts.append(spark.createDataFrame([(k, "d", "a A") for k in keys], ["k", "day", "text"]))
     assert rows_of(counts.read()) == [("d", "a", 3, 6)]
+
+
+def test_a_batch_reads_only_the_stored_keys_of_its_own_days(spark, tmp_path):
+    def records(*rows):
+        return spark.createDataFrame([(k, date(2024, 3, day)) for k, day in rows], ["k", "day"])
+
+    table = DailyTable(spark, str(tmp_path), "k", "day")
+    table.append(records((1, 1), (2, 2)))
+    # Damaged on purpose: reading the other day would fail.
+    for path in tmp_path.glob("records/*/day=2024-03-02/*.parquet"):
+        path.write_bytes(b"x" * path.stat().st_size)
+    table.append(records((1, 1), (3, 1)))
+    assert rows_of(table.read().where("day = '2024-03-01'"), "k") == [(1,), (3,)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.read().collect()
+
+
+@pytest.mark.parametrize("files", [4, 9])
+def test_a_table_is_streamed_in_place_in_bounded_batches_and_resumed(spark, tmp_path, files):
+    spark.range(0, 10 * files, 1, files).write.parquet(str(tmp_path / "table"))
+    paths = parquet_files(tmp_path / "table")
+    os.utime(paths[-1], (1e9, 1e9))
+    taken, failures = {}, [InterruptedError("stopped by the test")]
+
+    def load_batch(batch, delivery):
+        if delivery.number == 2 and failures:
+            raise failures.pop()
+        assert delivery not in taken
+        taken[delivery] = rows_of(batch)
+
+    def replay():
+        limit = paths[0].stat().st_size * 3 // 2
+        landing.replay_table(spark, tmp_path / "table", load_batch, tmp_path, batch_bytes=limit)
+
+    with pytest.raises(Exception, match="stopped by the test"):
+        replay()
+    replay()
+    assert len(taken) == files
+    assert sorted(sum(taken.values(), [])) == [(n,) for n in range(10 * files)]
+    assert parquet_files(tmp_path) == paths
