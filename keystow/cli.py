@@ -59,6 +59,7 @@ def _load_index(spark: SparkSession, args: argparse.Namespace) -> None:
         safe_ids=args.safe_ids,
         keep_null_dates=args.keep_null_dates,
         date_suffix=args.date_suffix,
+        searchable=args.searchable,
     )
     print(json.dumps({"index": index.name, "rows_written": index.rows_written_since(before)}))
 
@@ -92,9 +93,9 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     target = _existing_target(spark, args)
     if isinstance(target, SearchIndex):
-        exports.export_index(target, args.output, args.strategy)
+        print(exports.export_index(target, args.output, args.strategy, args.replace))
     else:
-        exports.export_cells(target, args.output)
+        print(exports.export_cells(target, args.output, args.replace))
 
 
 def _existing_target(spark: SparkSession, args: argparse.Namespace) -> SearchIndex | CellTable:
@@ -110,7 +111,10 @@ def _schema(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(all_jobs()[args.job](spark, args.data_dir), args)
+    job, stored = all_jobs()[args.job], {"output": args.store} if args.store else {}
+    if stored and "output" not in inspect.signature(job).parameters:
+        raise LoadRefused(f"the job {args.job} stores nothing under a name")
+    _deliver(job(spark, args.data_dir, **stored), args)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -155,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     index.add_argument("--key", help="comma-separated id columns; none means generated ids")
     index.add_argument("--strategy", help="replace (default), skip or upsert")
     index.add_argument("--analysers", help="comma-separated field:analyser pairs")
+    index.add_argument("--searchable", help="comma-separated fields to store in term order")
     index.add_argument("--dictionary", help="Parquet with a column 'word'")
     index.add_argument("--recreate", action="store_true", help="discard what the index holds")
     index.add_argument("--safe-ids", action="store_true", help="composite ids that cannot collide")
@@ -173,7 +178,8 @@ def _parser() -> argparse.ArgumentParser:
 
     export = command("export", _export, "write a target in the form its server takes", target)
     export.add_argument("kind", choices=_TARGETS)
-    export.add_argument("output", help="new folder for the export")
+    export.add_argument("output", help="folder for the export; the subfolder written is printed")
+    export.add_argument("--replace", action="store_true", help="supersede an earlier export")
     export.add_argument("--strategy", help="what a search server is to do with ids that it has")
 
     schema = command("schema", _schema, "report the leaf columns of Parquet datasets", result)
@@ -182,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run a ready-made job", result)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="see the command 'jobs'")
     run.add_argument("data_dir", help="folder of the job's tables")
+    run.add_argument("--store", help="folder for the job's own files, such as a model or an export")
 
     commands.add_parser("jobs", help="list the ready-made jobs")
     return parser

@@ -20,7 +20,7 @@ from keystow.plans.inputs import (
     with_person_id,
 )
 from keystow.sources.id_summary import IdSummary
-from keystow.workspace import new_folder
+from keystow.sources.output import Output
 
 
 def id_composite_safe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,10 +100,17 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizing.hot_keys(table(spark, data_dir, "search_log"), "uid,query,city", share=0.01)
 
 
-def approx_key_exists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a summary of the export's ids, and screen the updates' ids against it alone."""
-    summary = IdSummary(spark, new_folder(spark, "id_summary"))
-    summary.build(with_person_id(table(spark, data_dir, "people")), "doc_id")
+def approx_key_exists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Screen the updates' ids against a stored summary of the export's ids alone.
+
+    The summary is built unless ``output`` already holds one.
+    """
+    stored = Output(spark, output, "id_summary")
+    if not stored.current():
+        people = with_person_id(table(spark, data_dir, "people"))
+        with stored.replacing() as folder:
+            IdSummary(spark, folder).build(people, "doc_id")
+    summary = IdSummary(spark, stored.current())
     return summary.screen(with_person_id(table(spark, data_dir, "people_updates")), "doc_id")
 
 

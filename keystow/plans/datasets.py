@@ -1,6 +1,6 @@
 """Parquet folders, JSON exports and catalog tables: writing, reading back and inspecting them.
 
-These jobs overwrite only folders that they have just made.
+A job that takes an ``output`` replaces what an earlier run left there; see ``Output``.
 """
 
 from __future__ import annotations
@@ -11,13 +11,15 @@ from pyspark.sql.types import StructType
 
 from keystow.loaders import split_deliveries
 from keystow.operators.declared import all_required, screen_required
-from keystow.operators.documents import ID, bulk_requests, document_lines, to_documents
+from keystow.operators.documents import ID, document_lines, to_documents
 from keystow.operators.nesting import flatten_list, nest_lists
 from keystow.operators.upsert import upserted_rows
 from keystow.plans.inputs import for_report, records, table, table_path
 from keystow.session import concurrently
 from keystow.sources import footers
 from keystow.sources.catalog import CatalogTable
+from keystow.sources.exports import export_documents
+from keystow.sources.output import Output
 from keystow.sources.parquet import declared_writer, read_parquet, staging_writer
 from keystow.workspace import materialize, new_folder, unique_name
 
@@ -52,19 +54,24 @@ def parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, folder)
 
 
-def parquet_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def parquet_declared_schema(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the updates under a schema that requires an age, and quarantine those without one."""
-    folder, schema = new_folder(spark, "declared"), StructType.fromDDL(_DECLARED_PERSON)
+    schema = StructType.fromDDL(_DECLARED_PERSON)
     accepted, rejected = screen_required(table(spark, data_dir, "people_updates"), schema)
-    concurrently(
-        spark,
-        lambda: declared_writer(accepted, schema).mode("overwrite").save(f"{folder}/people"),
-        lambda: staging_writer(rejected).mode("overwrite").save(f"{folder}/quarantine"),
-    )
+    with Output(spark, output, "declared").replacing() as folder:
+        concurrently(
+            spark,
+            lambda: declared_writer(accepted, schema).save(f"{folder}/people"),
+            lambda: staging_writer(rejected).save(f"{folder}/quarantine"),
+        )
     return read_parquet(spark, f"{folder}/people")
 
 
-def parquet_nested_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def parquet_nested_lists(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write each user's property keys and their values as lists two deep, all fields required."""
     triples = (
         table(spark, data_dir, "search_log")
@@ -73,8 +80,8 @@ def parquet_nested_lists(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna()
     )
     users = nest_lists(triples, "a", [("nest_array1", "b"), ("nest_array2", "c")])
-    folder = new_folder(spark, "nested_lists")
-    declared_writer(users, all_required(users.schema)).mode("overwrite").save(folder)
+    with Output(spark, output, "nested_lists").replacing() as folder:
+        declared_writer(users, all_required(users.schema)).save(folder)
     return read_parquet(spark, folder)
 
 
@@ -91,20 +98,29 @@ def parquet_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return footers.dataset_leaves(materialize(detail, "schema_detail"))
 
 
-def document_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export each search as a line of JSON for a search server, and read the lines back."""
     documents = to_documents(records(spark, data_dir, "search_log"), "log_id").accepted
-    folder = new_folder(spark, "json_export")
-    document_lines(documents).write.mode("overwrite").text(folder)
+    with Output(spark, output, "json_export").replacing() as folder:
+        document_lines(documents).write.text(folder)
     lines = spark.read.text(folder).toDF("document")
     return lines.select(F.get_json_object("document", "$.log_id").alias("doc_id"), "document")
 
 
-def bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the updates into one bulk upsert request per name, ready to post to a search server."""
-    incoming = to_documents(table(spark, data_dir, "people_updates"), "name").accepted
+def bulk_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the updates as one bulk upsert request per name, and read the requests back.
+
+    The export declares n-grams for the name, and keeps the rows without one in a quarantine.
+    """
+    incoming, rejected = to_documents(table(spark, data_dir, "people_updates"), "name")
     changes = upserted_rows(None, incoming, ID, "record_id")
-    return bulk_requests(changes, "people", "upsert").toDF("request")
+    folder = export_documents(
+        changes, "people", output, "upsert", {"name": ["ngram"]}, rejected, replace=True
+    )
+    # A request has two lines, of which only the second ends like this.
+    ending = '"doc_as_upsert":true}'
+    requests = spark.read.text(f"{folder}/requests", lineSep=f"{ending}\n")
+    return requests.select(F.concat("value", F.lit(ending)).alias("request"))
 
 
 def table_nested(spark: SparkSession, data_dir: str) -> DataFrame:

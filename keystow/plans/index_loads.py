@@ -103,6 +103,17 @@ def load_batches_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_report(catch_up().documents(counted=True).select(ID, *fields))
 
 
+def index_date_template(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create an index with the ``__date`` rule; later upserts apply it without being told."""
+    index = SearchIndex(spark, new_folder(spark, "indexes"), "people")
+    people, updates = (table(spark, data_dir, name) for name in _EXPORT_THEN_UPDATES)
+    options = IndexOptions(key="name", strategy="upsert", order_by="record_id")
+    index.load(people, replace(options, date_suffix=True))
+    loaders.load_backlog(index, updates, "people_updates", "batch_no", options)
+    fields = "record_id", "batch_no", "joined__date", "seen__date"
+    return for_report(index.documents().select(ID, *fields))
+
+
 def terms_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace documents in an analysed index, and list the description terms that go and come."""
     options = IndexOptions(key="name", analysers="description:keyword", order_by="record_id")

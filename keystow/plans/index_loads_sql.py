@@ -93,6 +93,18 @@ QUALIFY row_number() OVER (
     PARTITION BY doc_id ORDER BY batch_no DESC NULLS LAST, record_id DESC) = 1
 """
 
+INDEX_DATE_TEMPLATE = f"""
+WITH changes AS (
+    SELECT name, record_id, [0, record_id] AS turn FROM people
+    UNION ALL BY NAME
+    SELECT name, record_id, batch_no, [1, batch_no, record_id] AS turn,
+        {parts.date_text(parts.parsed_date("joined__date"), keep_null=True)} AS joined__date,
+        {parts.date_text(parts.parsed_date("seen__date"), keep_null=True)} AS seen__date
+    FROM people_updates)
+SELECT name AS doc_id, arg_max(COLUMNS(* EXCLUDE (name, turn)), turn)
+FROM changes WHERE {HAS_NAME} GROUP BY doc_id
+"""
+
 TERMS_REFRESH = f"""
 WITH old_texts AS (SELECT doc_id, description AS text FROM {_EXPORT_BY_NAME}),
 new_texts AS (

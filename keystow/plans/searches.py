@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystow.operators import classifier, facets, postings, search
+from keystow.operators import classifier, facets, postings, search, tagger
 from keystow.plans.inputs import records, table, texts
 from keystow.sources.files import Folder
+from keystow.sources.output import Output
+from keystow.sources.parquet import read_parquet
 from keystow.sources.search_index import IndexOptions, SearchIndex
 from keystow.workspace import materialize, new_folder
 
@@ -39,14 +42,14 @@ def search_substring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the saved searches as phrases on the stored terms of an index that has had updates."""
+    """Run the saved searches as phrases on the stored postings of an index that has had updates."""
     index = SearchIndex(spark, new_folder(spark, "indexes"), "people")
-    options = IndexOptions(key="name", analysers="description:keyword", order_by="record_id")
+    options = IndexOptions(key="name", searchable="description", order_by="record_id")
     for name in ("people", "people_updates"):
         index.load(table(spark, data_dir, name), options)
     saved = table(spark, data_dir, "saved_searches")
-    hits = search.search_phrase(index.word_lists("description"), saved)
-    return hits.withColumnRenamed("doc", "doc_id")
+    found = index.postings("description", search.searched_terms(saved))
+    return search.search_postings(found, saved).withColumnRenamed("doc", "doc_id")
 
 
 def posting_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,29 +72,61 @@ def date_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram.withColumnsRenamed({"day": "search_day", "label": "intent"})
 
 
-def intent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def intent_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn the main intent from a query's wording, and predict it for every search.
 
-    Labelled searches are split by a hash of the query, so no test query was seen in training. The
-    model is stored for later loads, with its test accuracy beside it.
+    The model is stored with its test accuracy. If ``output`` holds one, it is used as it is.
     """
-    label = F.get("intension", 0)
-    held_out = F.substring(F.md5("query"), 1, 1).isin("0", "1", "2")
-    split = F.when(label.isNull(), "unlabelled").when(held_out, "test").otherwise("train")
-    searches = materialize(
-        table(spark, data_dir, "search_log")
-        .where(F.col("query") != "")
-        .select("log_id", split.alias("split"), label.alias("label"), F.col("query").alias("text"))
-        .distinct(),
-        "labelled_searches",
+    label = F.get("intension", 0).alias("label")
+    searches = _split_searches(spark, data_dir, label, F.when(label.isNull(), "unlabelled"))
+    return _predicted(
+        searches,
+        Output(spark, output, "intent_model"),
+        classifier.train,
+        classifier.predict,
+        lambda tested: {"accuracy": classifier.accuracy(tested)},
     )
-    folder = new_folder(spark, "intent_model")
-    model = classifier.train(searches.where(F.col("split") == "train"))
-    model.write.parquet(folder)
-    stored_model = spark.read.schema(model.schema).parquet(folder)
-
-    labelled = classifier.predict(searches, stored_model).drop("text")
-    accuracy = classifier.accuracy(labelled.where(F.col("split") == "test"))
-    Folder(spark, folder).create_text("_report.json", json.dumps({"test_accuracy": accuracy}))
-    log.info("intent model stored in %s; test accuracy %s", folder, accuracy)
-    return labelled
+
+
+def property_tagger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn to recognise brands, series and other properties in a query, and tag every search.
+
+    The model is stored with its test precision and recall. If ``output`` holds one, it is used as
+    it is.
+    """
+    tags = tagger.tags_of("properties").alias("tags")
+    searches = _split_searches(spark, data_dir, tags, F.when(F.size(tags) == 0, "untagged"))
+    model = Output(spark, output, "tag_model")
+    return _predicted(searches, model, tagger.train, tagger.predict, tagger.precision_and_recall)
+
+
+def _split_searches(
+    spark: SparkSession, data_dir: str, truth: Column, without_truth: Column
+) -> DataFrame:
+    """Searches are split by a hash of the query, so no test query was seen in training."""
+    held_out = F.substring(F.md5("query"), 1, 1).isin("0", "1", "2")
+    split = without_truth.when(held_out, "test").otherwise("train").alias("split")
+    searches = table(spark, data_dir, "search_log").where(F.col("query") != "")
+    wanted = searches.select("log_id", split, truth, F.col("query").alias("text"))
+    return materialize(wanted.distinct(), "split_searches")
+
+
+def _predicted(
+    searches: DataFrame,
+    stored: Output,
+    train: Callable[[DataFrame], DataFrame],
+    predict: Callable[[DataFrame, DataFrame], DataFrame],
+    score: Callable[[DataFrame], dict],
+) -> DataFrame:
+    spark = searches.sparkSession
+    if folder := stored.current():
+        return predict(searches, read_parquet(spark, folder)).drop("text")
+    with stored.replacing() as folder:
+        model = train(searches.where(F.col("split") == "train"))
+        model.write.parquet(folder)
+        predicted = predict(searches, spark.read.schema(model.schema).parquet(folder))
+        figures = score(predicted.where(F.col("split") == "test"))
+        report = json.dumps({f"test_{name}": value for name, value in figures.items()})
+        Folder(spark, folder).create_text("_report.json", report)
+    log.info("model stored in %s: %s", folder, report)
+    return predicted.drop("text")

@@ -13,7 +13,8 @@ from keystow.operators.dictionary import Dictionary
 from keystow.operators.matching import every_match, longest_matches
 from keystow.operators.partitioning import spread
 from keystow.plans.inputs import lexicon, records, table, texts
-from keystow.workspace import new_folder
+from keystow.sources.output import Output
+from keystow.workspace import materialize
 
 # Pruning keeps a word that is taken once per so many documents, and at least twice.
 _DOCUMENTS_PER_USE = 10_000
@@ -85,13 +86,14 @@ def dictionary_update_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed.withColumnRenamed("doc", "record_id")
 
 
-def dictionary_prune(spark: SparkSession, data_dir: str) -> DataFrame:
+def dictionary_prune(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the dictionary without the words that the descriptions hardly use, and tell why."""
     descriptions = _descriptions(spark, data_dir)
     least_taken = max(2, math.ceil(descriptions.count() / _DOCUMENTS_PER_USE))
     verdicts = vocabulary.prune(descriptions, lexicon(spark, data_dir), least_taken)
     remaining = verdicts.where(F.col("dropped_round").isNull()).select("word")
-    remaining.write.parquet(new_folder(spark, "pruned_dictionary"))
+    with Output(spark, output, "pruned_dictionary").replacing() as folder:
+        remaining.write.parquet(folder)
     return verdicts
 
 
@@ -102,6 +104,6 @@ def new_word_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a word model from the descriptions, then cut each into its likeliest words."""
-    descriptions = _descriptions(spark, data_dir)
+    descriptions = materialize(_descriptions(spark, data_dir), "descriptions")
     model = segmenter.learn_words(descriptions, lexicon(spark, data_dir))
     return segmenter.segment(descriptions, model).withColumnRenamed("doc", "record_id")

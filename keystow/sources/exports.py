@@ -1,23 +1,71 @@
-"""Handing a stored target over to a server. Each export goes into a folder that must be new."""
+"""Handing documents or cells over to a server. Each function returns the folder that it wrote.
+
+An export goes into a subfolder of its path; see ``Output``. A path that already holds one is
+refused unless ``replace`` is set.
+"""
 
 from __future__ import annotations
 
 import json
 
+from pyspark.sql import DataFrame, SparkSession
+
+from keystow.errors import LoadRefused
+from keystow.operators.analysis import Analysers, analysis_settings
 from keystow.operators.cells import cell_bytes
 from keystow.operators.documents import bulk_requests
+from keystow.operators.mappings import declared_mappings
 from keystow.sources.cell_table import CellTable
 from keystow.sources.files import Folder
+from keystow.sources.output import Output
 from keystow.sources.search_index import SearchIndex, strategy_named
 
 
-def export_index(index: SearchIndex, path: str, strategy: str | None = None) -> None:
-    """Write the documents as bulk requests, and ``_mapping.json`` to declare before them."""
-    bulk_requests(index.documents(), index.name, strategy_named(strategy)).write.text(str(path))
-    mapping = json.dumps({"properties": index.mappings()}, indent=1, ensure_ascii=False)
-    Folder(index.spark, path).create_text("_mapping.json", mapping)
+def export_documents(
+    documents: DataFrame,
+    index_name: str,
+    path: str | None,
+    strategy: str | None = None,
+    analysers: Analysers | None = None,
+    rejected: DataFrame | None = None,
+    replace: bool = False,
+) -> str:
+    """Write bulk ``requests``, and ``_settings.json`` and ``_mapping.json`` to send before them.
+
+    Any ``rejected`` rows are kept beside them, in ``quarantine``.
+    """
+    spark, analysers = documents.sparkSession, analysers or {}
+    requests = bulk_requests(documents, index_name, strategy_named(strategy))
+    declarations = {
+        "_settings.json": analysis_settings(analysers),
+        "_mapping.json": {"properties": declared_mappings(documents.schema, analysers)},
+    }
+    with _output(spark, path, replace).replacing() as folder:
+        requests.write.text(f"{folder}/requests")
+        if rejected is not None:
+            rejected.write.parquet(f"{folder}/quarantine")
+        for name, body in declarations.items():
+            Folder(spark, folder).create_text(name, json.dumps(body, indent=1, ensure_ascii=False))
+    return folder
+
 
+def export_index(
+    index: SearchIndex, path: str, strategy: str | None = None, replace: bool = False
+) -> str:
+    """``export_documents`` for the current documents of an index, with its analysers."""
+    documents, analysers = index.documents(), index.analysers()
+    return export_documents(documents, index.name, path, strategy, analysers, replace=replace)
 
-def export_cells(table: CellTable, path: str) -> None:
+
+def export_cells(table: CellTable, path: str, replace: bool = False) -> str:
     """Write the current cells as Parquet, with key, family, qualifier and value as bytes."""
-    cell_bytes(table.cells()).write.parquet(str(path))
+    with _output(table.spark, path, replace).replacing() as folder:
+        cell_bytes(table.cells()).write.parquet(folder)
+    return folder
+
+
+def _output(spark: SparkSession, path: str | None, replace: bool) -> Output:
+    output = Output(spark, path, "export")
+    if output.current() and not replace:
+        raise LoadRefused(f"{path} already holds an export; ask for it to be replaced")
+    return output

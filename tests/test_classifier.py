@@ -1,8 +1,10 @@
 import hashlib
-import logging
+import json
 from collections import Counter
 
-from keystow.operators import classifier
+import pytest
+
+from keystow.operators import classifier, tagger
 from keystow.plans import searches
 from tests.support import rows_of, table_rows
 
@@ -18,9 +20,8 @@ def test_cues_decide_and_the_commonest_label_fills_in(spark):
     assert predictions == [("!", "price"), ("A价格", "price"), photo, photo, (None, None)]
 
 
-def test_intents_are_predicted_for_every_search(spark, data_dir, caplog):
-    with caplog.at_level(logging.INFO, "keystow"):
-        rows = searches.intent_classifier(spark, str(data_dir)).collect()
+def test_intents_are_predicted_for_every_search(spark, data_dir, tmp_path):
+    rows = searches.intent_classifier(spark, str(data_dir), str(tmp_path)).collect()
     logged = {row["log_id"]: row for row in table_rows(data_dir, "search_log") if row["query"]}
     assert sorted(row.log_id for row in rows) == sorted(logged)
 
@@ -39,4 +40,42 @@ def test_intents_are_predicted_for_every_search(spark, data_dir, caplog):
         accuracy = sum(row.predicted == row.label for row in tested) / len(tested)
         baseline = sum(row.label == labels.most_common(1)[0][0] for row in tested) / len(tested)
         assert accuracy >= baseline + 0.2
-        assert f"test accuracy {accuracy}" in caplog.text
+        (report,) = tmp_path.glob("*/_report.json")
+        assert json.loads(report.read_text()) == {"test_accuracy": accuracy}
+
+
+def test_tags_are_found_case_aside_and_stray_ones_are_not_learned(spark):
+    rows = [("Kelo价格", {"brand": ["Kelo", "", None], "size": ["2.0"], "none": None})]
+    rows += [(f"{year}价格", {"year": [str(year)]}) for year in (2020, 2021)]
+    rows += [("2021价格", {"year": ["2021"], "stray": ["价格"]})]
+    examples = spark.createDataFrame(rows, "text string, properties map<string,array<string>>")
+    model = tagger.train(examples.select("text", tagger.tags_of("properties").alias("tags")))
+    texts = spark.createDataFrame([("2021KELO 2.0 价格 kelo",), ("价格",), (None,)], "text string")
+    predicted = [tags for _, tags in rows_of(tagger.predict(texts, model))]
+    assert predicted == [[("brand", "Kelo"), ("year", "2021")], [], []]
+
+
+@pytest.mark.job("property_tagger")
+def test_properties_are_recognised_in_held_out_queries(result, data_dir):
+    def pairs(tags):
+        return [(tag["key"], tag["value"]) for tag in tags]
+
+    rows = result.to_pylist()
+    logged = {row["log_id"]: row for row in table_rows(data_dir, "search_log") if row["query"]}
+    assert sorted(row["log_id"] for row in rows) == sorted(logged)
+    trained = [row for row in rows if row["split"] == "train"]
+    keys = {key for row in trained for key, _ in pairs(row["tags"])}
+
+    by_query, counts = {}, Counter()
+    for row in rows:
+        query, properties = (logged[row["log_id"]][name] for name in ("query", "properties"))
+        tags = {(key, value) for key, values in properties or () for value in values or () if value}
+        split = "test" if hashlib.md5(query.encode()).hexdigest()[0] in "012" else "train"
+        assert (pairs(row["tags"]), row["split"]) == (sorted(tags), split if tags else "untagged")
+        predicted = pairs(row["predicted"])
+        assert by_query.setdefault(query, predicted) == predicted == sorted(set(predicted))
+        assert all(key in keys and value.lower() in query.lower() for key, value in predicted)
+        if row["split"] == "test":
+            counts.update(right=len(tags & {*predicted}), given=len(predicted), true=len(tags))
+    if len({logged[row["log_id"]]["query"] for row in trained}) >= 1000:
+        assert counts["right"] >= max(0.9 * counts["given"], 0.8 * counts["true"])

@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 
@@ -35,21 +36,29 @@ def test_loading_cells_and_the_exit_status_of_a_refusal(spark, source, tmp_path,
     assert CellTable(spark, str(tmp_path), "people").cells().count() == 16
 
 
-def test_exports(spark, source, tmp_path):
+def test_exports(spark, source, tmp_path, capsys):
+    def exported(*arguments) -> Path:
+        assert main(["export", *arguments]) == 0
+        return Path(capsys.readouterr().out.splitlines()[-1])
+
     target = ["--root", str(tmp_path), "--name"]
-    assert main(["export", "index", str(tmp_path / "bulk"), *target, "docs"]) == 2
-    main(["index", source, *target, "docs", "--key", "name"])
-    main(["export", "index", str(tmp_path / "bulk"), *target, "docs", "--strategy", "skip"])
-    lines = [json.loads(line) for (line,) in spark.read.text(str(tmp_path / "bulk")).collect()]
+    bulk = ["index", str(tmp_path / "bulk"), *target, "docs"]
+    assert main(["export", *bulk]) == 2
+    main(["index", source, *target, "docs", "--key", "name", "--analysers", "name:ngram"])
+    exported(*bulk)
+    assert main(["export", *bulk]) == 2
+    folder = exported(*bulk, "--strategy", "skip", "--replace")
+    lines = [json.loads(line) for (line,) in spark.read.text(str(folder / "requests")).collect()]
     assert [line["create"]["_id"] for line in lines[::2]] == [line["name"] for line in lines[1::2]]
     assert len(lines) == 8
-    mapping = json.loads((tmp_path / "bulk/_mapping.json").read_text())
+    mapping = json.loads((folder / "_mapping.json").read_text())
     assert mapping["properties"]["decimal"] == {"type": "double"}
+    assert "ngram" in json.loads((folder / "_settings.json").read_text())["analysis"]["analyzer"]
 
     main(["cells", source, *target, "rows", "--row-key", "name"])
-    main(["export", "cells", str(tmp_path / "bytes"), *target, "rows"])
-    exported = spark.read.parquet(str(tmp_path / "bytes")).drop("written_at").collect()
-    assert ("甲".encode(), b"uc", b"age", b"31") in exported
+    folder = exported("cells", str(tmp_path / "bytes"), *target, "rows")
+    cells = spark.read.parquet(str(folder)).drop("written_at").collect()
+    assert ("甲".encode(), b"uc", b"age", b"31") in cells
 
 
 def test_reports(spark, source, data_root, tmp_path, capsys):
@@ -61,3 +70,7 @@ def test_reports(spark, source, data_root, tmp_path, capsys):
     output = str(tmp_path / "dates")
     assert main(["run", "parse_dates", str(data_root / "sf0.001"), "--output", output]) == 0
     assert "date_form" in spark.read.parquet(output).columns
+
+    store = [str(data_root / "sf0.001"), "--store", str(tmp_path / "json")]
+    assert (main(["run", "parse_dates", *store]), main(["run", "document_json", *store])) == (2, 0)
+    assert list(tmp_path.glob("json/run-*/*.txt"))
