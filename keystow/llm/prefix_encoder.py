@@ -9,11 +9,14 @@ An entry depends only on earlier ones, so appending or editing leaves those befo
 from __future__ import annotations
 
 import math
+import sys
 from array import array
 from collections.abc import Callable, Sequence
 from itertools import accumulate, pairwise
 from typing import Any, NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from keystow.llm.batches import ship_with_jobs
@@ -40,13 +43,15 @@ class Merges(NamedTuple):
     merged: dict[tuple[int, int], int]
     # Every suffix of a token, with its own id or -1.
     suffixes: dict[bytes, int]
+    # See ``_recent_characters``.
+    recent: frozenset[str]
 
     @classmethod
     def of(cls, tokens: Sequence[bytes]) -> Merges:
         """Recover the merges from the tokens in order of rank."""
         suffixes = {token[start:]: -1 for token in tokens for start in range(1, len(token))}
         suffixes.update((token, rank) for rank, token in enumerate(tokens) if token)
-        merges = cls(list(tokens), {}, {}, suffixes)
+        merges = cls(list(tokens), {}, {}, suffixes, _recent_characters())
         known = {token: rank for rank, token in enumerate(tokens) if len(token) == 1}
         for rank, token in enumerate(tokens):
             if len(token) < 2:
@@ -76,6 +81,16 @@ class Merges(NamedTuple):
         return False
 
 
+def _recent_characters() -> frozenset[str]:
+    """The letters and numbers that only the ``regex`` package's newer Unicode tables know.
+
+    Arrow and the public tokenizers share older tables, by which these split like punctuation.
+    """
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1)))))
+    established = pc.or_(pc.utf8_is_alpha(known), pc.utf8_is_numeric(known))
+    return frozenset(known.filter(pc.invert(established)).to_pylist())
+
+
 class _Memo(dict):
     """Remembers a function's first results for short keys; frequent keys tend to come early."""
 
@@ -93,13 +108,13 @@ class PrefixEncoder:
     """Encodes the texts of one task, in time linear in their length."""
 
     def __init__(self, merges: Merges):
-        self._tokens, self._suffixes = merges.tokens, merges.suffixes
+        self._tokens, self._suffixes, self._recent = merges.tokens, merges.suffixes, merges.recent
         self._fits = _Memo(merges.stay_apart)
 
     def packed_ids(self) -> Callable[[str], bytes]:
         """A function from a text to its ids as 32-bit numbers, which remembers frequent pieces."""
         known = _Memo(lambda piece: array("i", self.ids(self.extend([], piece.encode()))).tobytes())
-        return lambda text: b"".join(map(known.__getitem__, _PIECE.findall(text)))
+        return lambda text: b"".join(map(known.__getitem__, self._pieces(text)))
 
     def extend(self, table: list[int], piece: bytes) -> list[int]:
         """Continue the table of a prefix of the piece, in place, until it covers the whole."""
@@ -135,10 +150,17 @@ class PrefixEncoder:
         high = after.start() + 1 if after else len(text)
         result = table[: len(text[:low].encode())]
         unchanged = len(result) + len(text[low:start].encode())
-        old_sizes = (len(piece.encode()) for piece in _PIECE.findall(text[low:high]))
+        old_sizes = (len(piece.encode()) for piece in self._pieces(text[low:high]))
         old_ends = dict(pairwise(accumulate(old_sizes, initial=len(result))))
-        for piece in map(str.encode, _PIECE.findall(text[low:start] + new + text[stop:high])):
+        for piece in map(str.encode, self._pieces(text[low:start] + new + text[stop:high])):
             at = len(result)
             reusable = min(old_ends.get(at, at), unchanged, at + len(piece))
             result += self.extend(table[at:reusable], piece)
         return result + table[len(table) - len(text[high:].encode()) :]
+
+    def _pieces(self, text: str) -> list[str]:
+        if text.isascii() or self._recent.isdisjoint(text):
+            return _PIECE.findall(text)
+        masked = "".join("#" if character in self._recent else character for character in text)
+        bounds = accumulate(map(len, _PIECE.findall(masked)), initial=0)
+        return [text[start:stop] for start, stop in pairwise(bounds)]

@@ -1,114 +1,114 @@
-"""Small\u2003corpora\u2003for\u2003the\u2003tests.\u2003All\u2003of\u2003their\u2003texts,\u2003pages\u2003and\u2003vectors\u2003are\u2003made\u2003up."""
-
-from\u2003__future__\u2003import\u2003annotations
-
-import\u2003math
-import\u2003random
-from\u2003pathlib\u2003import\u2003Path
-
-import\u2003pyarrow\u2003as\u2003pa
-import\u2003pyarrow.parquet\u2003as\u2003pq
-
-SCHEMAS\u2003=\u2003{
-\u2003\u2003\u2003\u2003"documents":\u2003pa.schema(
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003{
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003"doc_id":\u2003pa.int64(),
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003"text":\u2003pa.string(),
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003"lang":\u2003pa.string(),
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003"source":\u2003pa.string(),
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003"n_chars":\u2003pa.int64(),
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003}
-\u2003\u2003\u2003\u2003),
-\u2003\u2003\u2003\u2003"embeddings":\u2003pa.schema(
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003{"vec_id":\u2003pa.int64(),\u2003"embedding":\u2003pa.list_(pa.float32()),\u2003"label":\u2003pa.int32()}
-\u2003\u2003\u2003\u2003),
-\u2003\u2003\u2003\u2003"pages":\u2003pa.schema({"page_id":\u2003pa.int64(),\u2003"url":\u2003pa.string(),\u2003"html":\u2003pa.string()}),
+"""Small corpora for the tests. All of their texts, pages and vectors are made up."""
+
+from __future__ import annotations
+
+import math
+import random
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+SCHEMAS = {
+    "documents": pa.schema(
+        {
+            "doc_id": pa.int64(),
+            "text": pa.string(),
+            "lang": pa.string(),
+            "source": pa.string(),
+            "n_chars": pa.int64(),
+        }
+    ),
+    "embeddings": pa.schema(
+        {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+    ),
+    "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
 }
 
-#\u2003Names\u2003that\u2003the\u2003operators\u2003use\u2003for\u2003their\u2003own\u2003columns.
-CLASHING_NAMES\u2003=\u2003(
-\u2003\u2003\u2003\u2003"id\u2003row\u2003row_key\u2003key\u2003size\u2003node\u2003group\u2003count\u2003site\u2003lines\u2003words\u2003shard\u2003slot\u2003turn\u2003pos\u2003kept\u2003n_words\u2003"
-\u2003\u2003\u2003\u2003"score\u2003target\u2003taken\u2003component_id\u2003fingerprint\u2003ids\u2003vector\u2003rank\u2003_range\u2003text\u2003n_chars"
+# Names that the operators use for their own columns.
+CLASHING_NAMES = (
+    "id row row_key key size node group count site lines words shard slot turn pos kept n_words "
+    "score target taken component_id fingerprint ids vector rank _range text n_chars"
 ).split()
 
-_SYLLABLES\u2003=\u2003{
-\u2003\u2003\u2003\u2003"aa":\u2003"ka\u2003ki\u2003ku\u2003ma\u2003mi\u2003na\u2003no\u2003ra\u2003ri\u2003sa\u2003shi\u2003ta\u2003to".split(),
-\u2003\u2003\u2003\u2003"bb":\u2003"sch\u2003ung\u2003keit\u2003ein\u2003ver\u2003ge\u2003lich\u2003ach\u2003ü\u2003ß\u2003st".split(),
-\u2003\u2003\u2003\u2003"cc":\u2003"ство\u2003при\u2003го\u2003да\u2003ли\u2003ни\u2003ко\u2003ра\u2003ще\u2003ю".split(),
+_SYLLABLES = {
+    "aa": "ka ki ku ma mi na no ra ri sa shi ta to".split(),
+    "bb": "sch ung keit ein ver ge lich ach ü ß st".split(),
+    "cc": "ство при го да ли ни ко ра ще ю".split(),
 }
 
 
-def\u2003prose(rng:\u2003random.Random,\u2003words:\u2003int,\u2003language:\u2003str\u2003=\u2003"aa")\u2003->\u2003str:
-\u2003\u2003\u2003\u2003"""Random\u2003words\u2003of\u2003an\u2003invented\u2003language."""
-\u2003\u2003\u2003\u2003syllables\u2003=\u2003_SYLLABLES[language]
-\u2003\u2003\u2003\u2003return\u2003"\u2003".join("".join(rng.choices(syllables,\u2003k=rng.randint(2,\u20033)))\u2003for\u2003_\u2003in\u2003range(words))
-
-
-def\u2003awkward_documents()\u2003->\u2003list[tuple]:
-\u2003\u2003\u2003\u2003"""Nulls\u2003in\u2003each\u2003column,\u2003empty\u2003and\u2003long\u2003texts,\u2003junk,\u2003copies,\u2003and\u2003repeated\u2003rows\u2003and\u2003ids."""
-\u2003\u2003\u2003\u2003rng\u2003=\u2003random.Random(1)
-\u2003\u2003\u2003\u2003rows\u2003=\u2003[]
-\u2003\u2003\u2003\u2003for\u2003number\u2003in\u2003range(90):
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003language\u2003=\u2003rng.choice(list(_SYLLABLES))
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003lines\u2003=\u2003[prose(rng,\u2003rng.randint(20,\u200360),\u2003language)\u2003+\u2003"."\u2003for\u2003_\u2003in\u2003range(3)]
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003lines\u2003+=\u2003["Made-up\u2003footer\u2003of\u2003this\u2003site."]\u2003*\u2003(number\u2003%\u20032)
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003rows.append((number,\u2003"\n".join(lines),\u2003language,\u2003f"site{min(number\u2003%\u20036,\u20033)}"))
-\u2003\u2003\u2003\u2003long_text\u2003=\u2003"\n".join(prose(rng,\u2003100)\u2003for\u2003_\u2003in\u2003range(400))
-\u2003\u2003\u2003\u2003odd_texts\u2003=\u2003[
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003*(None,\u2003None,\u2003"",\u2003"\u2003\t\r\n\v\f",\u2003"\n\n",\u2003"one",\u2003"two\u2003words",\u2003"12\u200334\u2003...\u2003!",\u2003"\u0301"),
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003*(long_text,\u2003long_text\u2003+\u2003"\u2003more",\u2003long_text.upper(),\u2003"z"\u2003*\u200320_000,\u2003"la\u2003"\u2003*\u20035_000),
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003"İSTANBUL\u2003\u212a\u2003ÄÖÜ\u2003äöü\xa0x\u2003y\x1cz\x85\u2003😀\u2003漢字\u2003\0\u2003<|endoftext|>\u2003it's\u2003\u2003THEY'LL",
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003"a\r\nb\r\na\r\n\u2003\n\u2003\na",
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003"\u2003".join(word\u2003+\u2003"###"\u2003for\u2003word\u2003in\u2003prose(rng,\u200380).split()),
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003"Under\u2003the\u2003GNU\u2003General\nPublic\u2003LICENSE;\u2003cc-by,\u2003CC_BY\u2003cc\u2003cc\u2003by.\u2003Mit\u2003licenseé\u2003MIT\u2003License",
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003"All\u2003rights\u2003reserved.\n"\u2003+\u2003prose(rng,\u200370),
-\u2003\u2003\u2003\u2003]
-\u2003\u2003\u2003\u2003rows\u2003+=\u2003[(n,\u2003text,\u2003None,\u2003f"odd{n}"\u2003if\u2003n\u2003%\u20034\u2003else\u2003"é")\u2003for\u2003n,\u2003text\u2003in\u2003enumerate(odd_texts,\u2003100)]
-\u2003\u2003\u2003\u2003rows\u2003+=\u2003[rows[3]]\u2003*\u20032\u2003+\u2003[(7,\u2003prose(rng,\u200370),\u2003"aa",\u2003None),\u2003(-5,\u2003rows[10][1],\u2003None,\u2003"")]
-\u2003\u2003\u2003\u2003rows\u2003+=\u2003[(None,\u2003prose(rng,\u200370),\u2003"aa",\u2003None),\u2003(None,\u2003rows[12][1],\u2003None,\u2003None),\u2003(None,)\u2003*\u20034]
-\u2003\u2003\u2003\u2003rows\u2003+=\u2003[(2**62,\u2003prose(rng,\u200361),\u2003"aa",\u2003"repeats")]\u2003*\u20037
-\u2003\u2003\u2003\u2003return\u2003[(*row,\u2003None\u2003if\u2003row[1]\u2003is\u2003None\u2003else\u2003len(row[1]))\u2003for\u2003row\u2003in\u2003rows]
-
-
-def\u2003awkward_embeddings()\u2003->\u2003list[tuple]:
-\u2003\u2003\u2003\u2003"""A\u2003chain\u2003of\u2003close\u2003vectors,\u2003copies,\u2003other\u2003lengths,\u2003and\u2003every\u2003kind\u2003of\u2003unusable\u2003vector."""
-\u2003\u2003\u2003\u2003chain\u2003=\u2003[[math.cos(0.15\u2003*\u2003step),\u2003math.sin(0.15\u2003*\u2003step),\u20030,\u20030]\u2003for\u2003step\u2003in\u2003range(12)]
-\u2003\u2003\u2003\u2003unusable\u2003=\u2003[None,\u2003[],\u2003[0,\u2003-0.0,\u20030,\u20030],\u2003[1,\u2003None,\u20030,\u20030],\u2003[math.nan]\u2003*\u20034,\u2003[math.inf,\u20030,\u20030,\u20030]]
-\u2003\u2003\u2003\u2003others\u2003=\u2003[[0,\u20030,\u20031e38,\u20031e38],\u2003[0,\u20030,\u20031e-40,\u20031e-40],\u2003[1,\u20030],\u2003[2,\u20030.1],\u2003[-1,\u20030],\u2003[3]]
-\u2003\u2003\u2003\u2003rows\u2003=\u2003[(50\u2003-\u2003n,\u2003vector,\u20031)\u2003for\u2003n,\u2003vector\u2003in\u2003enumerate(chain\u2003+\u2003unusable\u2003*\u20032\u2003+\u2003others)]
-\u2003\u2003\u2003\u2003rows\u2003+=\u2003[(60,\u2003chain[0],\u20032),\u2003(61,\u2003chain[0],\u2003None),\u2003(62,\u2003chain[0],\u2003None),\u2003(None,\u2003chain[1],\u20031)]
-\u2003\u2003\u2003\u2003return\u2003[*rows,\u2003rows[0],\u2003(None,\u2003None,\u2003None)]
-
-
-def\u2003article_page(paragraphs:\u2003list[str])\u2003->\u2003str:
-\u2003\u2003\u2003\u2003"""A\u2003page\u2003whose\u2003main\u2003text\u2003is\u2003the\u2003paragraphs,\u2003the\u2003first\u2003of\u2003them\u2003as\u2003its\u2003headline."""
-\u2003\u2003\u2003\u2003body\u2003=\u2003"".join(f"<p>{text}</p>"\u2003for\u2003text\u2003in\u2003paragraphs[1:])
-\u2003\u2003\u2003\u2003return\u2003(
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003"<html><head><title>Site</title><script>if\u2003(a\u2003<\u2003b)\u2003write('</p>')</script></head><body>"
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003"<nav><a\u2003href='/'>Start</a>\u2003<a\u2003href='/x'>More</a></nav>"
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003f"<article><h1>{paragraphs[0]}</h1>{body}</article><footer>&copy;\u2003Example</footer>"
-\u2003\u2003\u2003\u2003)
-
-
-def\u2003awkward_pages()\u2003->\u2003list[tuple]:
-\u2003\u2003\u2003\u2003"""Nulls\u2003in\u2003each\u2003column,\u2003pages\u2003without\u2003text,\u2003a\u2003very\u2003long\u2003page,\u2003and\u2003a\u2003repeated\u2003row."""
-\u2003\u2003\u2003\u2003rng\u2003=\u2003random.Random(2)
-\u2003\u2003\u2003\u2003articles\u2003=\u2003[[prose(rng,\u2003rng.randint(3,\u200340))\u2003for\u2003_\u2003in\u2003range(n)]\u2003for\u2003n\u2003in\u2003(2,\u20033,\u20035,\u20038,\u20033000)]
-\u2003\u2003\u2003\u2003articles.append(["Caf&eacute;\u2003&amp;\u2003😀",\u2003"one\n\u2003\u2003two\t&lt;b&gt;\u2003&#x41;&#66;\u2003<i>thr</i>ee"])
-\u2003\u2003\u2003\u2003sources\u2003=\u2003[*map(article_page,\u2003articles),\u2003None,\u2003"",\u2003"<",\u2003"<!--\u2003never\u2003closed",\u2003"<script>x"]
-\u2003\u2003\u2003\u2003rows\u2003=\u2003[(n,\u2003f"https://example.org/{n}",\u2003source)\u2003for\u2003n,\u2003source\u2003in\u2003enumerate(sources)]
-\u2003\u2003\u2003\u2003return\u2003[*rows,\u2003rows[0],\u2003(None,\u2003None,\u2003sources[1]),\u2003(None,\u2003None,\u2003None)]
-
-
-def\u2003write_tables(folder:\u2003Path,\u2003empty:\u2003bool\u2003=\u2003False)\u2003->\u2003Path:
-\u2003\u2003\u2003\u2003"""The\u2003awkward\u2003tables,\u2003each\u2003in\u2003two\u2003files\u2003and\u2003with\u2003extra\u2003columns,\u2003or\u2003the\u2003same\u2003without\u2003rows."""
-\u2003\u2003\u2003\u2003for\u2003name,\u2003make_rows\u2003in\u2003zip(SCHEMAS,\u2003(awkward_documents,\u2003awkward_embeddings,\u2003awkward_pages)):
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003table\u2003=\u2003pa.table([list(values)\u2003for\u2003values\u2003in\u2003zip(*make_rows())],\u2003SCHEMAS[name])
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003for\u2003extra\u2003in\u2003CLASHING_NAMES:
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003if\u2003extra\u2003not\u2003in\u2003table.column_names:
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003table\u2003=\u2003table.append_column(extra,\u2003pa.repeat("extra",\u2003len(table)))
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003(path\u2003:=\u2003folder\u2003/\u2003f"{name}.parquet").mkdir()
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003parts\u2003=\u2003[table.slice(0,\u20030)]\u2003if\u2003empty\u2003else\u2003[table.slice(0,\u20039),\u2003table.slice(9)]
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003for\u2003number,\u2003part\u2003in\u2003enumerate(parts):
-\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003\u2003pq.write_table(part,\u2003path\u2003/\u2003f"part-{number}.parquet")
-\u2003\u2003\u2003\u2003return\u2003folder
+def prose(rng: random.Random, words: int, language: str = "aa") -> str:
+    """Random words of an invented language."""
+    syllables = _SYLLABLES[language]
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(2, 3))) for _ in range(words))
+
+
+def awkward_documents() -> list[tuple]:
+    """Nulls in each column, empty and long texts, junk, copies, and repeated rows and ids."""
+    rng = random.Random(1)
+    rows = []
+    for number in range(90):
+        language = rng.choice(list(_SYLLABLES))
+        lines = [prose(rng, rng.randint(20, 60), language) + "." for _ in range(3)]
+        lines += ["Made-up footer of this site."] * (number % 2)
+        rows.append((number, "\n".join(lines), language, f"site{min(number % 6, 3)}"))
+    long_text = "\n".join(prose(rng, 100) for _ in range(400))
+    odd_texts = [
+        *(None, None, "", " \t\r\n\v\f", "\n\n", "one", "two words", "12 34 ... !", "\u0301"),
+        *(long_text, long_text + " more", long_text.upper(), "z" * 20_000, "la " * 5_000),
+        "İSTANBUL \u212a ÄÖÜ äöü\xa0x\u2003y\x1cz\x85 😀 漢字 \0 <|endoftext|> it's  THEY'LL",
+        "a\r\nb\r\na\r\n \n \na",
+        " ".join(word + "###" for word in prose(rng, 80).split()),
+        "Under the GNU General\nPublic LICENSE; cc-by, CC_BY cc cc by. Mit licenseé MIT License",
+        "All rights reserved.\n" + prose(rng, 70),
+    ]
+    rows += [(n, text, None, f"odd{n}" if n % 4 else "é") for n, text in enumerate(odd_texts, 100)]
+    rows += [rows[3]] * 2 + [(7, prose(rng, 70), "aa", None), (-5, rows[10][1], None, "")]
+    rows += [(None, prose(rng, 70), "aa", None), (None, rows[12][1], None, None), (None,) * 4]
+    rows += [(2**62, prose(rng, 61), "aa", "repeats")] * 7
+    return [(*row, None if row[1] is None else len(row[1])) for row in rows]
+
+
+def awkward_embeddings() -> list[tuple]:
+    """A chain of close vectors, copies, other lengths, and every kind of unusable vector."""
+    chain = [[math.cos(0.15 * step), math.sin(0.15 * step), 0, 0] for step in range(12)]
+    unusable = [None, [], [0, -0.0, 0, 0], [1, None, 0, 0], [math.nan] * 4, [math.inf, 0, 0, 0]]
+    others = [[0, 0, 1e38, 1e38], [0, 0, 1e-40, 1e-40], [1, 0], [2, 0.1], [-1, 0], [3]]
+    rows = [(50 - n, vector, 1) for n, vector in enumerate(chain + unusable * 2 + others)]
+    rows += [(60, chain[0], 2), (61, chain[0], None), (62, chain[0], None), (None, chain[1], 1)]
+    return [*rows, rows[0], (None, None, None)]
+
+
+def article_page(paragraphs: list[str]) -> str:
+    """A page whose main text is the paragraphs, the first of them as its headline."""
+    body = "".join(f"<p>{text}</p>" for text in paragraphs[1:])
+    return (
+        "<html><head><title>Site</title><script>if (a < b) write('</p>')</script></head><body>"
+        "<nav><a href='/'>Start</a> <a href='/x'>More</a></nav>"
+        f"<article><h1>{paragraphs[0]}</h1>{body}</article><footer>&copy; Example</footer>"
+    )
+
+
+def awkward_pages() -> list[tuple]:
+    """Nulls in each column, pages without text, a very long page, and a repeated row."""
+    rng = random.Random(2)
+    articles = [[prose(rng, rng.randint(3, 40)) for _ in range(n)] for n in (2, 3, 5, 8, 3000)]
+    articles.append(["Caf&eacute; &amp; 😀", "one\n  two\t&lt;b&gt; &#x41;&#66; <i>thr</i>ee"])
+    sources = [*map(article_page, articles), None, "", "<", "<!-- never closed", "<script>x"]
+    rows = [(n, f"https://example.org/{n}", source) for n, source in enumerate(sources)]
+    return [*rows, rows[0], (None, None, sources[1]), (None, None, None)]
+
+
+def write_tables(folder: Path, empty: bool = False) -> Path:
+    """The awkward tables, each in two files and with extra columns, or the same without rows."""
+    for name, make_rows in zip(SCHEMAS, (awkward_documents, awkward_embeddings, awkward_pages)):
+        table = pa.table([list(values) for values in zip(*make_rows())], SCHEMAS[name])
+        for extra in CLASHING_NAMES:
+            if extra not in table.column_names:
+                table = table.append_column(extra, pa.repeat("extra", len(table)))
+        (path := folder / f"{name}.parquet").mkdir()
+        parts = [table.slice(0, 0)] if empty else [table.slice(0, 9), table.slice(9)]
+        for number, part in enumerate(parts):
+            pq.write_table(part, path / f"part-{number}.parquet")
+    return folder

@@ -26,7 +26,7 @@ def test_ids_are_those_of_merging_by_rank(name):
     glued = [b"".join(rng.choices(merges.tokens, k=4)).replace(b" ", b"") for _ in range(3000)]
     texts = [text.decode(errors="ignore") for text in glued]
     texts += [unit * count for unit in ("a", "-", "=", "0", " ", "\n", "ab") for count in range(70)]
-    characters = map(chr, [*range(0x800), *range(0x2000, 0x3100)])
+    characters = map(chr, [*range(0x800), *range(0x2000, 0x3100), *range(0xE000, 0x40000, 41)])
     texts += [f"a{character}{character} {character}1" for character in characters]
     encode, public = PrefixEncoder(merges).packed_ids(), public_encoding(name)
     for text in texts:
