@@ -34,8 +34,8 @@ def fit_labeller(
     pages: DataFrame,
     sample_pages: int = 300,
     sample_page_bytes: int = 500_000,
-    composed_pages: int = 2500,
-    steps: int = 400,
+    composed_pages: int = 3000,
+    steps: int = 500,
     seed: int = 0,
     html_column: str = "html",
 ) -> bilstm.Weights:

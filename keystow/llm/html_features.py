@@ -43,7 +43,7 @@ _TAG_BITS = {tag: PATH_BITS[tag] for tag in _PATH_TAGS}
 _ROLE_BITS = {word: PATH_BITS[role] for role, words in ROLE_WORDS.items() for word in words}
 # Skips class names such as has-sidebar and tag-social, which describe something else.
 _NAME_WORD = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
-_MEASURES = 17
+_MEASURES = 18
 
 
 class Outline:
@@ -105,6 +105,7 @@ class Outline:
         headline = min(headlines)[-1] if headlines else None
         titled = None if headline is None else containers[headline]
         neighbours = [None, *containers, None]
+        openers = dict(zip(reversed(containers), reversed(self.blocks)))
         for number, (block, container) in enumerate(zip(self.blocks, containers)):
             yield (
                 math.log(len(block.text)) / 5,
@@ -115,6 +116,7 @@ class Outline:
                 self._chars[container] / self._chars[0],
                 self._link_chars[container] / self._chars[container],
                 min(math.log(self._leaves[container]) / 3, 1),
+                math.log(len(openers[container].text)) / 5,
                 container == densest,
                 densest <= container <= self._last_below[densest],
                 math.tanh((self._depths[container] - self._depths[densest]) / 2),

@@ -73,18 +73,26 @@ class Composer:
         self._markings = self._random.choice(
             [("tag",), ("name",), ("none",), ("none",), ("tag", "name"), ("tag", "name", "none")]
         )
+        if self._chance(0.04):
+            return self._story()
+        if self._chance(0.05):
+            return self._links(2, "menu") + self._story() + self._element(self._copyright(), "p")
         middle = self._some(0.2, self._menu, self._advert) + self._article()
         middle += self._some(0.3, self._related, self._advert, self._newsletter)
         middle += self._some(0.5, self._comments)
-        columns = [self._part("content", middle) if self._chance(0.5) else middle]
+        in_table = self._chance(0.15)
+        if in_table and self._chance(0.5):
+            middle = self._story()
+        columns = [self._part("content", middle) if self._chance(0.4) else middle]
         for _ in range(self._random.choice((0, 1, 1, 2))):
-            columns.insert(self._random.choice((0, len(columns))), self._sidebar())
-        if self._chance(0.15):
-            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
+            side = self._styled(40) if in_table and self._chance(0.5) else self._sidebar()
+            columns.insert(self._random.choice((0, len(columns))), side)
         top = self._some(0.6, self._notice, self._masthead, self._menu, self._advert)
-        bottom = self._some(0.2, self._advert, self._newsletter, self._menu)
+        bottom = self._some(0.2, self._advert, self._newsletter, self._menu, self._comments)
         bottom += self._some(0.85, self._footer) + self._some(0.2, self._notice)
         body = top + self._wrapped("".join(columns), 0.4) + bottom
+        if in_table:
+            body = f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
         if self._chance(0.05):
             body = self._part("content", body, "name")
         return self._wrapped(body, 0.3)
@@ -121,6 +129,14 @@ class Composer:
         count = self._random.randint(1, most)
         return " ".join(words[:count] if self._chance(0.5) else words[-count:])
 
+    def _styled(self, most: int, stock: str | None = None) -> str:
+        """Words outside the article, often in an inline element, which must not make them main."""
+        words = self._words(most, stock)
+        return self._element(words, "span", "b", "small", "time") if self._chance(0.35) else words
+
+    def _copyright(self) -> str:
+        return f"© {self._words(20)}" + f" <a href>{self._words(2)}</a>" * self._chance(0.3)
+
     def _prose(self) -> str:
         """A whole paragraph, at times with a link or emphasis over some or all of it."""
         words = list(self._random.choice(self._paragraphs))
@@ -149,7 +165,7 @@ class Composer:
         return self._part("related", heading * self._chance(0.6) + self._links(9, "related"))
 
     def _masthead(self) -> str:
-        name = self._random.choice(("{}", "<a href>{}</a>")).format(self._words(3))
+        name = self._random.choice(("{}", "<a href>{}</a>")).format(self._styled(3))
         motto = self._element(self._words(10), "p", "div") * self._chance(0.4)
         content = self._element(name, "div", "div", "h1", "h2") + motto
         return self._part("header", content + self._some(0.6, self._menu))
@@ -157,7 +173,7 @@ class Composer:
     def _blurb(self, name: str, most_words: int, marking: str | None = None) -> str:
         link = f" <a href>{self._words(3, 'menu')}</a>" * self._chance(0.4)
         form = self._random.choice(("{}", "<p>{}</p>"))
-        content = form.format(self._words(most_words, name) + link)
+        content = form.format(self._styled(most_words, name) + link)
         button = f"<button>{self._words(2)}</button>" * (name == "notice" and self._chance(0.5))
         return self._part(name, content + button, marking)
 
@@ -179,43 +195,62 @@ class Composer:
         def teaser() -> str:
             title = self._random.choice(("{}", "<a href>{}</a>")).format(self._words(6, "related"))
             heading = self._element(title, "h2", "h3", "h4") * self._chance(0.8)
-            return self._wrapped(f"{heading}<p>{self._words(60)}</p>", 0.5)
+            return self._wrapped(f"{heading}<p>{self._styled(60)}</p>", 0.5)
 
         return self._part("sidebar", self._some(0.6, self._related, teaser, teaser, self._advert))
 
-    def _comments(self, marking: str | None = None) -> str:
-        author = self._random.choice(
-            ("<div>{}</div>", "<p><b>{}</b></p>", "<h4>{}</h4>", "<a href>{}</a>", "<b>{}</b>", "")
-        )
+    def _comments(self, signed: bool = False) -> str:
+        author = self._random.choice(("{}", "{}", "<p>{}</p>", "<div>{}</div>", "<a href>{}</a>"))
+        if not signed and self._chance(0.3):
+            author = self._random.choice(("", "<h4>{}</h4>"))
         reply = self._random.choice(("", "", f"<a href>{self._words(1, 'comments')}</a>"))
-        item = self._random.choice(("div", "div", "li", "article"))
+        item = self._random.choice(("div", "div", "li", "article", "span"))
         paragraph = self._random.choice(("p", "p", "div"))
 
         def comment() -> str:
             body = self._element(self._words(150), paragraph)
-            return self._element(author.format(self._words(4, "comments")) + body + reply, item)
+            return self._element(author.format(self._styled(4, "comments")) + body + reply, item)
 
         heading = self._element(self._words(3, "comments"), "h2", "h3") * self._chance(0.7)
         thread = self._wrapped(self._several(1, 7, comment), 0.3)
-        return self._part("comments", heading + thread + self._some(0.3, self._newsletter), marking)
+        return self._part("comments", heading + thread + self._some(0.3, self._newsletter))
 
     def _footer(self) -> str:
-        lines = self._several(1, 3, lambda: self._element(self._words(30, "footer"), "p", "div"))
-        content = lines if self._chance(0.5) else f"© {self._words(20)}"
+        lines = self._several(1, 3, lambda: self._element(self._styled(30, "footer"), "p", "div"))
+        content = lines if self._chance(0.5) else self._copyright()
         return self._part("footer", content + self._some(0.4, self._menu))
 
     def _article(self) -> str:
-        paragraph = self._random.choice(["<p>{}</p>"] * 5 + ["<div>{}</div>", "{}<br>"])
+        title = self._title() + self._part("byline", self._styled(6), "name") * self._chance(0.25)
+        title = self._part("header", title) if self._chance(0.2) else title
+        after = self._some(0.15, self._related, lambda: self._comments(signed=True))
+        after += self._blurb("footer", 15, "tag") * self._chance(0.1)
+        if self._chance(0.1):
+            return self._part("content", title + self._part("post", self._body() + after))
+        return self._part("post", title + self._body() + after)
 
-        def main(most_words: int, *tags: str) -> str:
-            return self._element(MAIN_MARK + self._words(most_words), *tags)
+    def _story(self) -> str:
+        """An article without an element of its own."""
+        return self._title() + self._body()
+
+    def _main(self, most_words: int, *tags: str) -> str:
+        return self._element(MAIN_MARK + self._words(most_words), *tags)
+
+    def _title(self) -> str:
+        if self._chance(0.1):
+            return self._element(self._main(12, "b", "span", "i"), "p", "div")
+        return self._main(12, "h1", "h1", "h1", "h1", "h2") * self._chance(0.9)
+
+    def _body(self) -> str:
+        paragraph = self._random.choice(["<p>{}</p>"] * 5 + ["<div>{}</div>", "{}<br>"])
+        main, extras = self._main, self._random.choice((0, 0.04, 0.1))
 
         def row() -> str:
             return f"<tr>{self._several(2, 3, lambda: main(4, 'td', 'td', 'th'))}</tr>"
 
         def passage() -> str:
             return paragraph.format(self._prose()) + self._some(
-                0.045,
+                extras,
                 lambda: main(8, "h2", "h3", "h4") + paragraph.format(self._prose()),
                 lambda: self._element(self._several(2, 6, lambda: main(15, "li")), "ul"),
                 lambda: self._element(main(60, "p", "span"), "blockquote", "pre", "figure"),
@@ -223,17 +258,9 @@ class Composer:
                 lambda: f"<dl>{main(3, 'dt')}{main(20, 'dd')}</dl>" * self._chance(0.3),
                 lambda: self._blurb(self._random.choice(("advert", "related")), 40, "tag"),
                 lambda: self._some(0.4, self._related, self._newsletter),
+                lambda: f"<div><a href>{self._words(12, 'advert')}</a></div>" * self._chance(0.5),
             )
 
         if self._chance(0.2):
-            body = self._several(2, 4, lambda: self._wrapped(self._several(1, 4, passage), 1))
-        else:
-            body = self._wrapped(self._several(1, self._random.choice((2, 6, 16)), passage), 0.3)
-        title = main(12, "h1", "h1", "h1", "h1", "h2") * self._chance(0.88)
-        title += self._part("byline", self._words(6), "name") * self._chance(0.25)
-        title = self._part("header", title) if self._chance(0.2) else title
-        after = self._some(0.12, self._related, lambda: self._comments("name"))
-        after += self._blurb("footer", 15, "tag") * self._chance(0.1)
-        if self._chance(0.1):
-            return self._part("content", title + self._part("post", body + after))
-        return self._part("post", title + body + after)
+            return self._several(2, 4, lambda: self._wrapped(self._several(1, 4, passage), 1))
+        return self._wrapped(self._several(1, self._random.choice((2, 6, 16)), passage), 0.3)

@@ -34,6 +34,9 @@ LAYOUTS = {
         </div></div><div class=e5>© 2020 The Daily Example</div>""",
     "table": f"""<table><tr><td colspan=2>{MENU}<tr><td><a href=1>Archive</a><br><a href=2>Links</a>
         <td><h1>{TITLE}</h1>{FIRST}<br><br>{SECOND}<br><br>{THIRD}<tr><td>© 1999</table>""",
+    "unmarked comments": f"""<nav>{MENU}</nav><main><article>{STORY}</article><section>
+        <h3>Your views</h3><div><span>walker7</span><p>{REMARK}</p></div>
+        <div><span>angler</span><p>{REMARK}</p></div></section></main>""",
     "inside a form": f"<form><div id=menu>{MENU}</div><div id=content>{STORY}</div></form>",
     "bare": STORY,
 }
