@@ -158,3 +158,17 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+JOBS = (
+    page_texts,
+    language_predictions,
+    quality_verdicts,
+    license_scan,
+    boilerplate_removal,
+    simhash_duplicates,
+    embedding_duplicates,
+    source_mix,
+    balanced_shards,
+    token_round_trip,
+)

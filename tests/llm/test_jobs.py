@@ -8,28 +8,16 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from keystow.llm import jobs
+from keystow.llm.__main__ import main
 from keystow.llm.license_templates import PHRASES
 from tests.llm import plain
 from tests.support import assert_same_rows, rows_of, run_job, run_sql, statement_for, table_rows
 
-JOBS = (
-    jobs.page_texts,
-    jobs.language_predictions,
-    jobs.balanced_shards,
-    jobs.embedding_duplicates,
-    jobs.source_mix,
-    jobs.simhash_duplicates,
-    jobs.boilerplate_removal,
-    jobs.license_scan,
-    jobs.quality_verdicts,
-    jobs.token_round_trip,
-)
-
 
 @pytest.fixture(scope="module")
 def result_of(spark, corpus_dir):
     with ThreadPoolExecutor(5) as pool:
-        running = {job: pool.submit(run_job, job, spark, corpus_dir) for job in JOBS}
+        running = {job: pool.submit(run_job, job, spark, corpus_dir) for job in jobs.JOBS}
     return lambda job: running[job].result()
 
 
@@ -163,3 +151,9 @@ def test_simhash_groups_are_those_of_comparing_all_pairs(result_of, docs):
         for doc, group in zip(docs, groups)
     ]
     assert_rows(result_of(jobs.simhash_duplicates), "doc_id fingerprint component_id", expected)
+
+
+def test_the_command_line_writes_the_result_of_a_job(spark, data_root, tmp_path):
+    small = data_root / "sf0.001"
+    main(["token_round_trip", str(small), str(tmp_path / "tokens.parquet")])
+    assert len(table_rows(tmp_path, "tokens")) == len(table_rows(small, "documents"))
