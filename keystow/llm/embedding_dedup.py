@@ -27,13 +27,15 @@ from keystow.llm.batches import ship_with_jobs
 from keystow.llm.components import with_component_id
 from keystow.llm.prefix_sums import numbered
 from keystow.operators.linking import least_connected
-from keystow.operators.partitioning import join_skewed
+from keystow.operators.partitioning import join_skewed, shuffle_partitions
 from keystow.workspace import materialize
 
 ship_with_jobs(__name__)
 
 # Wider vectors keep their own axes, which bounds the covariance matrix and the broadcast rotation.
 _WIDEST_ROTATED = 4096
+# The most numbers in a tile, and the rows that a task compares at once.
+_TILE_NUMBERS = 1 << 22
 _BLOCK_ROWS = 256
 # The bounds are computed in single precision, and loosened by this much for each dimension.
 _SLACK = 1e-6
@@ -45,7 +47,7 @@ def embedding_groups(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     within: str | None = "label",
-    tile_rows: int = 2048,
+    tile_rows: int | None = None,
 ) -> DataFrame:
     """One row per input row: its id, ``n_links`` and ``component_id``.
 
@@ -56,8 +58,10 @@ def embedding_groups(
     A row links with nothing if ``within`` is null, or if its vector is null, empty, zero, or holds
     a null or non-finite number. Repeated rows link with each other. A row with a null id links too
     but gives no component its id. Other columns are left out, and an empty table gives no rows.
+
+    ``tile_rows`` changes only the speed, and by default follows the size of the input.
     """
-    if not -1 <= threshold <= 1 or tile_rows < 1:
+    if not -1 <= threshold <= 1 or (tile_rows or 1) < 1:
         raise ValueError("threshold must be between -1 and 1, and a tile must hold a row")
     described = _described(rows, id_column, vector_column, within)
     classes = materialize(
@@ -66,7 +70,13 @@ def embedding_groups(
         .agg(F.count("*").alias("copies")),
         "vectors",
     )
-    found = materialize(_compare(_tiles(classes, tile_rows), threshold), "vector_links")
+    widths = classes.groupBy("group.width").count()
+    count, widest, commonest = widths.agg(
+        F.sum("count"), F.max("width"), F.max_by("width", "count")
+    ).first()
+    axes = _principal_axes(classes, commonest) if count and commonest <= _WIDEST_ROTATED else None
+    tile_rows = tile_rows or _tile_rows(count or 0, widest or 1, shuffle_partitions(classes))
+    found = materialize(_compare(_tiles(classes, axes, tile_rows), threshold), "vector_links")
 
     own_copies = classes.select("node", (F.col("copies") - 1).alias("links"))
     degrees = own_copies.union(found.select("node", "links")).groupBy("node").sum("links")
@@ -104,13 +114,17 @@ def _described(
     )
 
 
-def _principal_axes(classes: DataFrame) -> np.ndarray | None:
-    """As columns, the leading half of the principal axes of the vectors of the commonest length."""
-    widths = classes.groupBy("group.width").count().where(F.col("width") <= _WIDEST_ROTATED)
-    commonest = widths.orderBy(F.desc("count"), "width").first()
-    if commonest is None:
-        return None
-    width = commonest["width"]
+def _tile_rows(count: int, width: int, partitions: int) -> int:
+    """A vector is shuffled once for each tile that it meets, so tiles grow with the input.
+
+    They stay small enough for a group with a third of all vectors to fill every partition.
+    """
+    tiles_wanted = 3 * math.sqrt(8 * partitions)
+    return max(1, min(max(8 * _BLOCK_ROWS, int(count / tiles_wanted)), _TILE_NUMBERS // width))
+
+
+def _principal_axes(classes: DataFrame, width: int) -> np.ndarray:
+    """As columns, the leading half of the principal axes of all the vectors of this length."""
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((width + 1, width + 1))
@@ -130,9 +144,9 @@ def _leading_count(width: int) -> int:
     return math.ceil(width / 2)
 
 
-def _tiles(classes: DataFrame, tile_rows: int) -> DataFrame:
+def _tiles(classes: DataFrame, principal_axes: np.ndarray | None, tile_rows: int) -> DataFrame:
     """The vectors with their ``leading`` coordinates, the first as ``position``, and ``tile``."""
-    shared_axes = classes.sparkSession.sparkContext.broadcast(_principal_axes(classes))
+    shared_axes = classes.sparkSession.sparkContext.broadcast(principal_axes)
 
     def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         axes = shared_axes.value
@@ -191,7 +205,8 @@ def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
         for one, other in _block_pairs(np.count_nonzero(tile == tile[0]), len(table)):
             pairs = similar_pairs(vectors, leading, one, other, threshold)
             np.add.at(links, pairs, copies[pairs[::-1]])
-            root = least_connected(root[pairs], len(root))[root]
+            if np.any(root[pairs[0]] != root[pairs[1]]):
+                root = least_connected(root[pairs], len(root))[root]
         nodes = table["node"]
         return pa.table({"node": nodes, "links": links, "root": nodes.take(root)}).filter(links > 0)
 
