@@ -63,7 +63,7 @@ def fit_languages(
     takes 4 bytes per piece and language, so more than ``max_languages`` labels are refused.
     """
     label = column(label_column).cast("string").alias("label")
-    labelled = examples.select(label, valid_text(text_column).alias("text")).dropna()
+    labelled = examples.select(label, valid_text(text_column).alias("text")).dropna(subset="label")
     rows = dict(labelled.groupBy("label").count().limit(max_languages + 1).collect())
     if len(rows) > max_languages:
         raise ValueError(f"{label_column} has more than max_languages={max_languages} values")
