@@ -137,13 +137,11 @@ def _words(text: str) -> list[str]:
 def _scan(texts: DataFrame, vocabulary: list[str], phrases: Mapping[str, str]) -> DataFrame:
     """Per text its ``mentions``, and its ``blocks`` reduced to the words of the templates."""
     split = F.transform(F.split("text", _BLOCK_END), lambda block: matches(block, WORD))
-    parts = texts.withColumn("split", split).withColumns(
-        {"words": F.flatten("split"), "starts": _block_starts(F.col("split"))}
-    )
+    parts = texts.withColumn("split", split).withColumn("words", F.flatten("split"))
 
-    def reduced(words: Column, number: Column) -> Column:
+    def reduced(words: Column, start: Column) -> Column:
         return F.struct(
-            F.get("starts", number).cast("long").alias("word"),
+            start.cast("long").alias("word"),
             F.size(words).cast("long").alias("n_words"),
             F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary))).alias("tokens"),
         )
@@ -152,12 +150,12 @@ def _scan(texts: DataFrame, vocabulary: list[str], phrases: Mapping[str, str]) -
         F.array().cast("array<struct<word:long,label:string>>"),
         *(_mentions(_words(phrase), label) for phrase, label in phrases.items()),
     )
-    blocks = F.filter(F.transform("split", reduced), lambda block: F.size(block["tokens"]) > 0)
+    blocks = F.zip_with("split", _block_starts(F.col("split")), reduced)
     return parts.select(
         "id",
         F.size("words").cast("long").alias("n_words"),
         F.sort_array(mentions).alias("mentions"),
-        blocks.alias("blocks"),
+        F.filter(blocks, lambda block: F.size(block["tokens"]) > 0).alias("blocks"),
     ).withColumn("row", F.monotonically_increasing_id())
 
 
@@ -173,7 +171,9 @@ def _mentions(phrase: list[str], label: str) -> Column:
     words = F.col("words")
 
     def mention(word: Column, place: Column) -> Column:
-        stands = (word == phrase[0]) & (F.slice(words, place + 1, len(phrase)) == F.lit(phrase))
+        stands = word == phrase[0]
+        for offset, following in enumerate(phrase[1:], 1):
+            stands &= F.get(words, place + offset) == following
         found = F.struct(place.cast("long").alias("word"), F.lit(label).alias("label"))
         return F.when(stands, found)
 

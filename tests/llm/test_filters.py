@@ -135,3 +135,10 @@ def test_reworded_and_wrapped_notices_are_found_with_their_places(spark):
         [(2, 30, "lgpl"), (32, 3, "all-rights-reserved")]
     )
     assert 0.9 <= found[0].notices[0].containment < 1
+
+
+def test_a_text_of_very_many_blocks_and_mentions_is_scanned_in_linear_time(spark):
+    text = "cc by.\n" * 100_000 + "All rights reserved"
+    (found,) = scan_licenses(documents(spark, [text])).collect()
+    assert (len(found.mentions), found.mentions[-1].word) == (100_000, 199_998)
+    assert [notice.word for notice in found.notices] == [200_000]
