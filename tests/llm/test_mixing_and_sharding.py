@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from keystow.llm.mixing import Mixture, Recipe
@@ -103,3 +104,16 @@ def test_shards_hold_every_row_and_do_not_depend_on_the_partitioning(spark, rows
     assert Counter(row[:3] for row in scattered) == Counter(rows)
     assert len({(source, shard) for _, _, source, shard, _ in scattered}) == 5
     assert len(list(tmp_path.glob("shards/shard=*"))) == 3
+
+
+def test_retried_tasks_change_neither_the_mix_nor_the_shards(docs):
+    def fail_first_attempts(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost by the test")
+
+    def outcomes(docs):
+        mixed = Mixture(docs, Recipe((1, 2), 0.7)).documents()
+        return rows_of(mixed), rows_of(assign_shards(docs, 3, F.col("text"), F.length("text")))
+
+    assert outcomes(docs.mapInArrow(fail_first_attempts, docs.schema)) == outcomes(docs)

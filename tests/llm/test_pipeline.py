@@ -1,11 +1,14 @@
 """Each stage of the pipeline against its own input."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
 import corpus_pipeline
+from keystow.session import concurrently
 from tests.llm import plain
+from tests.llm.corpus import write_tables
 from tests.support import table_rows
 
 
@@ -35,6 +38,11 @@ def whole(rows) -> Counter:
     return Counter(tuple(row.values()) for row in rows)
 
 
+def assert_on_target(given, mixed) -> None:
+    targets, taken = plain.production_targets(given)[1], plain.production_targets(mixed)[0]
+    assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
+
+
 def test_junk_goes_and_clean_documents_stay_unchanged(stages):
     def clean(text):
         words, _, symbols, *_, failed = plain.base_measures(text)
@@ -68,8 +76,7 @@ def test_one_document_of_each_group_of_near_copies_stays(stages):
 
 def test_each_source_is_brought_to_its_target(stages):
     given, mixed = stages["source_mixing"]
-    targets, taken = plain.production_targets(given)[1], plain.production_targets(mixed)[0]
-    assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
+    assert_on_target(given, mixed)
     for doc in mixed:
         originals = [other["text"] for other in given if other["doc_id"] == doc["doc_id"]]
         assert any(text.startswith(doc["text"]) for text in originals)
@@ -83,3 +90,19 @@ def test_every_row_of_the_mix_is_encoded(stages):
     assert Counter((row["doc_id"], *row["ids"]) for row in encoded) == (
         Counter((doc["doc_id"], *encode(doc["text"])) for doc in given)
     )
+
+
+def test_the_later_stages_take_rows_that_the_first_would_have_dropped(spark, tmp_path):
+    docs = spark.read.parquet(str(write_tables(tmp_path) / "documents.parquet"))
+    given = table_rows(tmp_path, "documents")
+
+    def applied(stage):
+        return stage(spark, docs, str(tmp_path)).toArrow().to_pylist()
+
+    runs = (partial(applied, stage) for _, stage in corpus_pipeline.STAGES[1:])
+    cleaned, kept, mixed, encoded = concurrently(spark, *runs)
+    assert len(cleaned) == len(encoded) == len(given)
+    assert [doc["n_chars"] for doc in cleaned if doc["text"] is None] == [None] * 3
+    assert len(kept) == len(set(plain.near_copy_groups([doc["text"] for doc in given])))
+    assert whole(kept) <= whole(given)
+    assert_on_target(given, mixed)
