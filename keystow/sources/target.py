@@ -202,11 +202,12 @@ class Load(Snapshot):
     ) -> None:
         """Add this load's rows to a table, or with ``whole`` make them all of the table.
 
-        ``schema`` must cover the older loads too, and defaults to that of the rows. Either all of
-        a table's loads name ``buckets`` or none does; each task should hold only a few of them.
+        ``schema`` must cover the older loads too, and defaults to that of the rows. Each task
+        should hold only a few of the ``buckets``. A table begun without buckets gets them when it
+        is written whole.
         """
         path, schema = self.path(table, self.name), schema or rows.schema
-        if buckets:
+        if buckets and (whole or self._buckets(table) or not self.has(table)):
             older = {} if whole else self._buckets(table)
             self.manifest.buckets[table] = {**older, self.name: buckets.count}
             if buckets.count == 1:
