@@ -38,6 +38,8 @@ _PATH_TAGS = (
 ).split()
 PATH_BITS = {name: 1 << place for place, name in enumerate([*_PATH_TAGS, *ROLE_WORDS])}
 WORD_BUCKETS = 64
+# From this many characters on, all blocks count as equally long.
+LONG_BLOCK = 2000
 
 _TAG_BITS = {tag: PATH_BITS[tag] for tag in _PATH_TAGS}
 _ROLE_BITS = {word: PATH_BITS[role] for role, words in ROLE_WORDS.items() for word in words}
@@ -108,7 +110,7 @@ class Outline:
         openers = dict(zip(reversed(containers), reversed(self.blocks)))
         for number, (block, container) in enumerate(zip(self.blocks, containers)):
             yield (
-                math.log(len(block.text)) / 5,
+                _length(block.text),
                 block.link_share,
                 block.text[-1] in ".!?。",
                 "©" in block.text,
@@ -116,7 +118,7 @@ class Outline:
                 self._chars[container] / self._chars[0],
                 self._link_chars[container] / self._chars[container],
                 min(math.log(self._leaves[container]) / 3, 1),
-                math.log(len(openers[container].text)) / 5,
+                _length(openers[container].text),
                 container == densest,
                 densest <= container <= self._last_below[densest],
                 math.tanh((self._depths[container] - self._depths[densest]) / 2),
@@ -129,6 +131,10 @@ class Outline:
             )
 
 
+def _length(text: str) -> float:
+    return math.log(min(len(text), LONG_BLOCK)) / 5
+
+
 def _roles(element: Element) -> int:
     bits = _ROLE_BITS.get(element.tag, 0)
     for word in _NAME_WORD.findall(element.names) if element.names else ():

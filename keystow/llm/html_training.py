@@ -12,7 +12,7 @@ import random
 from collections.abc import Callable, Sequence
 
 from keystow.llm.batches import ship_with_jobs
-from keystow.llm.html_features import PATH_BITS, Outline
+from keystow.llm.html_features import LONG_BLOCK, PATH_BITS, Outline
 
 ship_with_jobs(__name__)
 
@@ -59,12 +59,12 @@ def marked_labels(page: Outline) -> list[bool] | None:
 
 
 class Composer:
-    """Sets paragraphs into random layouts."""
+    """Sets paragraphs into random layouts, whose size does not depend on that of the paragraphs."""
 
     def __init__(self, paragraphs: Sequence[str], seed: int):
         stock = [phrase for phrases in _STOCK_PHRASES.values() for phrase in phrases]
-        split = (html.escape(text).replace(MAIN_MARK, "?").split() for text in paragraphs or stock)
-        self._paragraphs = list(split)
+        fillers = (html.escape(text[-LONG_BLOCK:]) for text in paragraphs or stock)
+        self._paragraphs = [text.replace(MAIN_MARK, "?").split() for text in fillers]
         self._random = random.Random(seed)
         self._markings: tuple[str, ...] = ()
 
