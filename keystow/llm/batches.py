@@ -35,6 +35,14 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
+def content_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null texts in a row, without a copy, and the bounds of the texts in them."""
+    texts = texts.cast(pa.string())
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def small_batches(
     batches: Iterator[pa.RecordBatch], name: str, limit: int
 ) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from keystow.llm.batches import byte_lengths, ship_with_jobs
+from keystow.llm.batches import content_bytes, ship_with_jobs
 
 ship_with_jobs(__name__)
 
@@ -38,16 +38,14 @@ class Lattice:
     """A state for each boundary between the bytes of some words, and an edge for each piece."""
 
     def __init__(self, words: pa.Array, trie: Trie):
-        words = words.cast(pa.string())
-        lengths = byte_lengths(words)
+        content, bounds = content_bytes(words)
+        lengths = np.diff(bounds)
         self._lasts = np.cumsum(lengths + 1) - 1
         self._word = np.repeat(np.arange(len(words)), lengths + 1)
         self._bytes_left = self._lasts[self._word] - np.arange(len(self._word))
         self._bytes_done = lengths[self._word] - self._bytes_left
 
         symbols = np.full(len(self._word), _WORD_END, np.int16)
-        start = np.frombuffer(words.buffers()[1], np.int32)[words.offset]
-        content = np.frombuffer(words.buffers()[2], np.uint8, lengths.sum(), start)
         symbols[self._bytes_left > 0] = content
         self._starts, self._stops, self._pieces = _edges(symbols, trie)
 

@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import math
 import sys
-from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from itertools import accumulate, pairwise
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from keystow.llm.batches import ship_with_jobs
+from keystow.llm.batches import content_bytes, ship_with_jobs
 
 ship_with_jobs(__name__)
 
@@ -30,8 +31,7 @@ _PIECE = regex.compile(SPLIT_PATTERN)
 # Whatever stands around them, a piece ends between these two characters.
 _NEXT_SEAM, _PREVIOUS_SEAM = regex.compile(r"\S\s"), regex.compile(r"(?r)\S\s")
 
-_REMEMBERED = 300_000
-_LONGEST_REMEMBERED_PIECE = 64
+_REMEMBERED_PAIRS = 300_000
 
 
 class Merges(NamedTuple):
@@ -57,19 +57,18 @@ class Merges(NamedTuple):
             if len(token) < 2:
                 continue
             cuts = ((known.get(token[:at]), known.get(token[at:])) for at in range(1, len(token)))
-            pair = next((cut for cut in cuts if None not in cut and merges.stay_apart(cut)), None)
+            pair = next((cut for cut in cuts if None not in cut and merges.stay_apart(*cut)), None)
             if pair is None:
                 raise ValueError(f"token {rank} is not the merge of two earlier ones")
             merges.halves[rank], merges.merged[pair], known[token] = pair, rank, rank
         return merges
 
-    def stay_apart(self, pair: tuple[int, int]) -> bool:
+    def stay_apart(self, left: int, right: int) -> bool:
         """Whether encoding the bytes of two tokens gives just these two.
 
         The merges beside their boundary are undone, latest first. The tokens that then face each
         other must not have been able to merge any sooner; of equal merges the left one goes first.
         """
-        left, right = pair
         undone = math.inf
         while self.merged.get((left, right), math.inf) >= undone:
             if left in self.halves and (left > right or right not in self.halves):
@@ -91,30 +90,38 @@ def _recent_characters() -> frozenset[str]:
     return frozenset(known.filter(pc.invert(established)).to_pylist())
 
 
-class _Memo(dict):
-    """Remembers a function's first results for short keys; frequent keys tend to come early."""
-
-    def __init__(self, compute: Callable[[Any], Any]):
-        self._compute = compute
-
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(self) < _REMEMBERED and len(key) <= _LONGEST_REMEMBERED_PIECE:
-            self[key] = value
-        return value
-
-
 class PrefixEncoder:
     """Encodes the texts of one task, in time linear in their length."""
 
     def __init__(self, merges: Merges):
         self._tokens, self._suffixes, self._recent = merges.tokens, merges.suffixes, merges.recent
-        self._fits = _Memo(merges.stay_apart)
+        self._fits = lru_cache(_REMEMBERED_PAIRS)(merges.stay_apart)
 
-    def packed_ids(self) -> Callable[[str], bytes]:
-        """A function from a text to its ids as 32-bit numbers, which remembers frequent pieces."""
-        known = _Memo(lambda piece: array("i", self.ids(self.extend([], piece.encode()))).tobytes())
-        return lambda text: b"".join(map(known.__getitem__, self._pieces(text)))
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        """The ids of a batch of texts, in which each distinct word and piece is handled once."""
+
+        def encode_words(words: pa.StringArray) -> pa.ListArray:
+            pieces = _lists(map(self._pieces, words.to_numpy(zero_copy_only=False)), pa.string())
+            return _joined(pieces, self._encode_pieces)
+
+        return _joined(_cut_at_spaces(texts), encode_words)
+
+    def _encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
+        order = pc.sort_indices(pieces).to_numpy()
+        tables = self._tables(pieces.take(order).cast(pa.binary()).to_numpy(zero_copy_only=False))
+        return _lists(map(self.ids, tables), pa.int32()).take(np.argsort(order))
+
+    def _tables(self, sorted_pieces: Iterable[bytes]) -> Iterator[list[int]]:
+        """Each piece takes over the entries of the prefix that it shares with the one before."""
+        previous, table = b"", []
+        for piece in sorted_pieces:
+            shared = 0
+            for old, new in zip(previous, piece):
+                if old != new:
+                    break
+                shared += 1
+            previous, table = piece, self.extend(table[:shared], piece)
+            yield table
 
     def extend(self, table: list[int], piece: bytes) -> list[int]:
         """Continue the table of a prefix of the piece, in place, until it covers the whole."""
@@ -122,7 +129,7 @@ class PrefixEncoder:
         for end in range(len(table) + 1, len(piece) + 1):
             for start in range(end - 1, -1, -1):
                 token = suffixes[piece[start:end]]
-                if token >= 0 and (not start or fits[table[start - 1], token]):
+                if token >= 0 and (not start or fits(table[start - 1], token)):
                     table.append(token)
                     break
         return table
@@ -164,3 +171,30 @@ class PrefixEncoder:
         masked = "".join("#" if character in self._recent else character for character in text)
         bounds = accumulate(map(len, _PIECE.findall(masked)), initial=0)
         return [text[start:stop] for start, stop in pairwise(bounds)]
+
+
+def _cut_at_spaces(texts: pa.StringArray) -> pa.ListArray:
+    """Each text, cut at the seams that are plain to see: a space after a visible ASCII byte."""
+    content, text_bounds = content_bytes(texts)
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[1:-1] = (content[1:] == ord(" ")) & (content[:-1] > ord(" ")) & (content[:-1] < 128)
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, text_bounds).astype(np.int32), words)
+
+
+def _lists(lists: Iterable[list], kind: pa.DataType) -> pa.ListArray:
+    """Like ``pa.array``, without holding so many lists that the garbage collector slows it."""
+    values, offsets = [], [0]
+    for items in lists:
+        values += items
+        offsets.append(len(values))
+    return pa.ListArray.from_arrays(offsets, pa.array(values, kind))
+
+
+def _joined(parts: pa.ListArray, encode: Callable[[pa.StringArray], pa.ListArray]) -> pa.ListArray:
+    """For each list, the ids of its parts in a row. ``encode`` gets the distinct parts."""
+    distinct = parts.flatten().dictionary_encode()
+    ids = encode(distinct.dictionary).take(distinct.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)

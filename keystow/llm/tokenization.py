@@ -25,7 +25,8 @@ from keystow.llm.vocabulary import read_tokens
 
 ship_with_jobs(__name__)
 
-_TEXT_BYTES_PER_STEP = 2 << 20
+_ENCODED_BYTES_PER_STEP = 16 << 20
+_EDITED_BYTES_PER_STEP = 1 << 20
 _ID_LISTS = pa.list_(pa.int32())
 
 Batches = Iterator[pa.RecordBatch]
@@ -47,12 +48,9 @@ def encode_texts(
     """Each row's id and token ``ids``; if asked, also the bytes ``decoded`` from them again."""
 
     def encode(batches: Batches, merges: Merges) -> Batches:
-        packed_ids, tokens = PrefixEncoder(merges).packed_ids(), pa.array(merges.tokens)
-        for batch in small_batches(batches, "text", _TEXT_BYTES_PER_STEP):
-            packed = [packed_ids(text) for text in batch["text"].to_pylist()]
-            values = np.frombuffer(b"".join(packed), np.int32)
-            offsets = np.cumsum([0, *map(len, packed)]) // values.itemsize
-            ids = pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+        encoder, tokens = PrefixEncoder(merges), pa.array(merges.tokens)
+        for batch in small_batches(batches, "text", _ENCODED_BYTES_PER_STEP):
+            ids = encoder.encode(batch["text"])
             round_trip = {"decoded": _decoded(ids, tokens)} if decoded else {}
             yield pa.record_batch({"id": batch["id"], "ids": ids, **round_trip})
 
@@ -109,7 +107,7 @@ def edit_texts(
 
     def edit(batches: Batches, merges: Merges) -> Batches:
         encoder = PrefixEncoder(merges)
-        for batch in small_batches(batches, "edited", _TEXT_BYTES_PER_STEP):
+        for batch in small_batches(batches, "edited", _EDITED_BYTES_PER_STEP):
             edits = batch.select(["text", "table", "start", "stop", "new"]).to_pylist()
             tables = [encoder.edited(**arguments) for arguments in edits]
             yield pa.record_batch(

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -28,9 +29,15 @@ def test_ids_are_those_of_merging_by_rank(name):
     texts += [unit * count for unit in ("a", "-", "=", "0", " ", "\n", "ab") for count in range(70)]
     characters = map(chr, [*range(0x800), *range(0x2000, 0x3100), *range(0xE000, 0x40000, 41)])
     texts += [f"a{character}{character} {character}1" for character in characters]
-    encode, public = PrefixEncoder(merges).packed_ids(), public_encoding(name)
-    for text in texts:
-        assert list(memoryview(encode(text)).cast("i")) == public.encode_ordinary(text)
+    encoded = PrefixEncoder(merges).encode(pa.array(texts))
+    assert encoded.to_pylist() == [public_encoding(name).encode_ordinary(text) for text in texts]
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(texts=st.lists(TEXTS, max_size=5))
+def test_a_text_does_not_depend_on_its_batch(merges, texts):
+    encoded = PrefixEncoder(merges).encode(pa.array(["skipped", *texts])[1:])
+    assert encoded.to_pylist() == [public_encoding().encode_ordinary(text) for text in texts]
 
 
 @settings(max_examples=600, deadline=None, database=None)
