@@ -93,16 +93,26 @@ def once_per_key(rows: DataFrame, key: str) -> DataFrame:
 
 
 def join_skewed(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    entries: Column | int | None = None,
 ) -> DataFrame:
     """An inner or left join of any kind in which one key may hold a large share of ``rows``.
 
     Within ``spark.sql.autoBroadcastJoinThreshold`` Spark broadcasts ``lookup`` and ``rows`` stay
     where they are. Beyond it, one pass over the keys finds the hot ones; their rows are dealt
     over all shuffle partitions, and only their ``lookup`` rows are repeated for each.
+
+    Small files can hold much that compresses well. For such a stored lookup, say how many
+    ``entries`` each row has; it is then broadcast only if they add up to few.
     """
     if _would_broadcast(lookup):
-        return rows.join(lookup, list(on), how)
+        counted = 0 if entries is None else lookup.agg(F.sum(F.lit(entries))).first()[0]
+        if (counted or 0) <= BROADCAST_ROWS:
+            return rows.join(lookup, list(on), how)
+        lookup = lookup.hint("merge")
 
     partitions = shuffle_partitions(rows)
     key_hash = F.xxhash64(*columns(on))

@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from keystow import CellTable
 from keystow.operators import cells, merge, partitioning
@@ -59,6 +60,15 @@ def test_replaced_keys_are_counted_before_they_are_broadcast(spark, tmp_path, mo
     assert stored.cells().count() == 100
 
 
+def test_the_entries_of_a_small_file_are_counted_before_it_is_broadcast(spark, monkeypatch):
+    lists = materialize(spark.range(10).selectExpr("id", "array_repeat(0, 10) AS zeros"), "lists")
+    for most, join in ((100, "BroadcastHashJoin"), (99, "SortMergeJoin")):
+        monkeypatch.setattr(partitioning, "BROADCAST_ROWS", most)
+        joined = partitioning.join_skewed(spark.range(20), lists, ["id"], "left", F.size("zeros"))
+        assert join in plan_of(joined)
+        assert joined.count() == 20
+
+
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
