@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from keystow.functions.names import Names, column, name_list
 from keystow.sources.cell_table import CellTable
 from keystow.sources.search_index import IndexOptions, SearchIndex, strategy_named
-from keystow.sources.target import Delivery
+from keystow.sources.target import Delivery, Target
 from keystow.streaming.landing import BatchLoader
 
 
@@ -45,3 +45,17 @@ def into_cells(
         table.put_rows(batch, row_key, family, order_by, version, delivery)
 
     return load
+
+
+def compacting(load_batch: BatchLoader, target: Target, most_loads: int = 50) -> BatchLoader:
+    """Compact the target between batches whenever it has more than ``most_loads`` loads.
+
+    Every batch adds folders that readers must merge, so a stream that never stops needs this.
+    """
+
+    def load(batch: DataFrame, delivery: Delivery) -> None:
+        load_batch(batch, delivery)
+        if any(len(loads) > most_loads for loads in target.snapshot().manifest.loads.values()):
+            target.compact()
+
+    return load

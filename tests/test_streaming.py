@@ -10,7 +10,7 @@ from keystow import IndexOptions, SearchIndex
 from keystow.plans import streams
 from keystow.streaming import landing
 from keystow.streaming.daily import DailyTable, DailyTermCounts
-from keystow.streaming.sinks import into_index
+from keystow.streaming.sinks import compacting, into_index
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_jobs_match_sql, parquet_files, rows_of
 
@@ -167,3 +167,13 @@ def test_a_table_is_streamed_in_place_in_bounded_batches_and_resumed(spark, tmp_
     assert len(taken) == files
     assert sorted(sum(taken.values(), [])) == [(n,) for n in range(10 * files)]
     assert parquet_files(tmp_path) == paths
+
+
+def test_a_compacting_sink_keeps_the_number_of_loads_bounded(land, run, index):
+    load_batch, loads = compacting(into_index(index, IndexOptions(key="k")), index, 2), []
+    for number in range(4):
+        land(("a", number))
+        run(load_batch)
+        loads.append(len(index.snapshot().loads("documents")))
+    assert loads == [1, 2, 1, 2]
+    assert rows_of(index.documents(), "n") == [(3,)]
