@@ -211,7 +211,7 @@ def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
         return pa.table({"node": nodes, "links": links, "root": nodes.take(root)}).filter(links > 0)
 
     meetings = materialize(_meetings(tiles, threshold), "meetings")
-    visits = join_skewed(tiles, meetings, ["group", "tile"]).withColumn(
+    visits = join_skewed(tiles, meetings, ["group", "tile"], entries=1).withColumn(
         "partner", F.explode(F.sequence("first", "last"))
     )
     meeting = F.struct("group", F.least("tile", "partner"), F.greatest("tile", "partner"))

@@ -40,8 +40,8 @@ def remove_boilerplate(
     table gives no rows.
 
     Only hashes are counted, with subtotals per task. A site's boilerplate is a list of fewer than
-    ``1 / max_ratio`` times the lines of its average page. The lists are broadcast if together they
-    are small, and otherwise joined with hot sites salted.
+    ``1 / max_ratio`` times the lines of its average page. The lists are broadcast if a count shows
+    them to be small, and otherwise joined with hot sites salted.
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must be above 0 and at most 1")
@@ -56,7 +56,7 @@ def remove_boilerplate(
             lambda value: ~F.get(listed, count_up_to(listed, value) - 1).eqNullSafe(value),
         )
 
-    sifted = join_skewed(split, boilerplate, ["site"], "left").select(
+    sifted = join_skewed(split, boilerplate, ["site"], "left", entries=F.size("hashes")).select(
         ROW, F.array_size("lines").alias("before"), F.filter("lines", stays).alias("kept")
     )
     changed = {text_column: F.array_join("kept", "\n")}
@@ -80,8 +80,8 @@ def _boilerplate(split: DataFrame, max_ratio: float, min_pages: int) -> DataFram
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
-    totals = split.groupBy("site").agg(F.count("*").alias("site_pages"))
-    shares = join_skewed(materialize(repeated, "lines"), materialize(totals, "sites"), ["site"])
+    totals = materialize(split.groupBy("site").agg(F.count("*").alias("site_pages")), "sites")
+    shares = join_skewed(materialize(repeated, "lines"), totals, ["site"], entries=1)
     return (
         shares.where(F.col("pages") / F.col("site_pages") > max_ratio)
         .groupBy("site")

@@ -104,7 +104,7 @@ class Mixture:
 
     def _with_passes(self, rows: DataFrame) -> DataFrame:
         """Add how many whole ``passes`` each row gets, and the words of a last, partial one."""
-        placed = join_skewed(rows, self._cuts, ["source"])
+        placed = join_skewed(rows, self._cuts, ["source"], entries=1)
         at_cut = F.col("key").eqNullSafe(F.col("cut_key"))
         turns = placed.withColumn("turn", F.lit(0))
         if not self._cuts.where(F.col("cut_copies") > 1).isEmpty():
@@ -134,7 +134,7 @@ def _cuts(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     summed = running_total(keys, "source", ["key"], "words", "before")
     left = F.col("rest") - F.col("before")
     cuts = (
-        join_skewed(summed, budgets, ["source"])
+        join_skewed(summed, budgets, ["source"], entries=1)
         .where((left >= 0) & (left < F.col("words")))
         .select(
             "source",

@@ -61,5 +61,5 @@ def _continued(local: DataFrame, group: str, value: Column, name: str) -> DataFr
     through = F.sum("_sum").over(Window.partitionBy(group).orderBy("_range"))
     shift = (through - F.col("_sum") - F.col("_first")).alias("_shift")
     shifts = materialize(ranges.select(group, "_range", shift), "shifts")
-    shifted = join_skewed(stored, shifts, [group, "_range"])
+    shifted = join_skewed(stored, shifts, [group, "_range"], entries=1)
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_range", "_shift")

@@ -56,8 +56,14 @@ def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column) ->
     return unpacked(joined, {"shard": F.col("shard"), "slot": F.col("slot")})
 
 
-def write_shards(assigned: DataFrame, path: str) -> DataFrame:
-    """Write a new folder ``shard=N`` per shard, each file in slot order, and read them back."""
+def write_shards(assigned: DataFrame, path: str, contiguous: bool = False) -> DataFrame:
+    """Write a new folder ``shard=N`` per shard, each file in slot order, and read them back.
+
+    Every task writes a file for each shard. ``contiguous`` costs one more shuffle, and gives each
+    file consecutive slots and each task only a few shards, which suits thousands of them.
+    """
+    if contiguous:
+        assigned = assigned.repartitionByRange("shard", "slot")
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return assigned.sparkSession.read.schema(assigned.schema).parquet(path)
 
@@ -99,5 +105,5 @@ def _placement(groups: DataFrame, shards: int) -> DataFrame:
     quotas = histogram.mapInArrow(schedule, "load long, takers array<int>, ends array<long>")
     turns = numbered(groups, "load", ["group"], "turn")
     shard = F.get("takers", count_up_to(F.col("ends"), F.col("turn")))
-    dealt = join_skewed(turns, materialize(quotas, "quotas"), ["load"])
+    dealt = join_skewed(turns, materialize(quotas, "quotas"), ["load"], entries=F.size("ends"))
     return dealt.select("group", shard.alias("shard"))

@@ -4,6 +4,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import accumulate
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -16,7 +17,7 @@ from keystow.llm.prefix_sums import numbered, running_total
 from keystow.llm.sharding import assign_shards, deal, write_shards
 from tests.llm import plain
 from tests.llm.corpus import prose
-from tests.support import NO_BROADCASTS, rows_of, settings
+from tests.support import NO_BROADCASTS, parquet_files, rows_of, settings
 
 MANY_RANGES = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -99,11 +100,14 @@ def test_shards_hold_every_row_and_do_not_depend_on_the_partitioning(spark, rows
 
     with settings(spark, MANY_RANGES | NO_BROADCASTS):
         scattered = rows_of(assigned(docs.repartition(5)))
-    stored = write_shards(assigned(docs), str(tmp_path / "shards"))
+    stored = write_shards(assigned(docs), str(tmp_path / "shards"), contiguous=True)
     assert rows_of(stored, *docs.columns, "shard", "slot") == scattered
     assert Counter(row[:3] for row in scattered) == Counter(rows)
     assert len({(source, shard) for _, _, source, shard, _ in scattered}) == 5
     assert len(list(tmp_path.glob("shards/shard=*"))) == 3
+    for path in parquet_files(tmp_path):
+        slots = pq.ParquetFile(path).read()["slot"].to_pylist()
+        assert slots == list(range(slots[0], slots[-1] + 1))
 
 
 def test_retried_tasks_change_neither_the_mix_nor_the_shards(docs):
