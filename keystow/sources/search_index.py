@@ -133,10 +133,9 @@ class SearchIndex(Target):
             schema = merge_schemas(schema, changed.select(upsert.VERSIONS).schema)
 
         load = Load(before, replacing=keyed and strategy != "skip")
-        changed = _by_bucket(changed.drop(_ORDER), buckets)
         *_, dictionary_changed = concurrently(
             self.spark,
-            lambda: load.write(DOCUMENTS, changed, schema=schema, buckets=buckets),
+            lambda: load.write(DOCUMENTS, changed.drop(_ORDER), schema=schema, buckets=buckets),
             lambda: load.quarantine(rejected.drop(_ORDER)),
             lambda: _store_dictionary(load, options.dictionary),
         )
@@ -211,26 +210,26 @@ class SearchIndex(Target):
         schema = merge_schemas(before.schema(DOCUMENTS), documents.select(_WRITES).schema)
         buckets = _buckets_for(before.scan(DOCUMENTS))
         layout = {"whole": True, "buckets": buckets}
-        load.write(DOCUMENTS, _by_bucket(documents, buckets), schema=schema, **layout)
+        load.write(DOCUMENTS, documents, schema=schema, **layout)
         if before.has(TERMS):
-            load.write(TERMS, _stored_terms(before).repartition(buckets.count, ID), **layout)
+            load.write(TERMS, _by_bucket(_stored_terms(before), buckets), **layout)
         if before.has(POSTINGS):
             postings = before.current(POSTINGS, [ID], owner=DOCUMENTS)
             load.write(POSTINGS, postings.orderBy("field", "term", ID), ["field"], whole=True)
 
 
 def _buckets_for(rows: DataFrame) -> Buckets:
-    """A bucket per scan task's worth of rows, up to one per shuffle partition.
+    """A bucket per shuffle partition, as the rows come out of their merge, or else a single one.
 
-    At that limit the rows come out of their merge already divided into buckets.
+    It is a single one if the files would be tiny: under a sixteenth of a scan task each.
     """
-    tasks = scan_tasks(rows)
+    tasks, partitions = scan_tasks(rows), shuffle_partitions(rows)
     # Spark takes rows that it cannot measure, such as local ones, to be immense.
-    return Buckets(ID, min(tasks, shuffle_partitions(rows)) if tasks < 2**32 else 1)
+    return Buckets(ID, partitions if max(1, partitions / 16) < tasks < 2**32 else 1)
 
 
-def _by_bucket(documents: DataFrame, buckets: Buckets) -> DataFrame:
-    return documents.repartition(buckets.count, ID) if buckets.count > 1 else documents
+def _by_bucket(rows: DataFrame, buckets: Buckets) -> DataFrame:
+    return rows.repartition(buckets.count, ID) if buckets.count > 1 else rows.hint("rebalance")
 
 
 def _stored_documents(snapshot: Snapshot, **selection) -> DataFrame:

@@ -73,6 +73,15 @@ def test_an_upsert_reads_only_the_buckets_of_its_ids(spark, index, export, tmp_p
         index.documents().collect()
 
 
+@pytest.mark.parametrize("strategy", ["replace", "skip", "upsert"])
+def test_a_merge_leaves_each_bucket_in_one_file(spark, index, export, tmp_path, strategy):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        for rows in (export.where("int(k) < 2000"), export):
+            index.load(rows, replace(BY_KEY, strategy=strategy))
+    folders = [path.parent for path in parquet_files(tmp_path / "test/documents")]
+    assert len(folders) == len(set(folders)) == 16
+
+
 def test_payload_is_read_only_from_files_that_hold_an_id(spark, index, export, tmp_path):
     options = replace(BY_KEY, strategy="upsert", analysers="text:keyword")
     for half in ("int(k) < 2000", "int(k) >= 2000"):
