@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from concurrent.futures import Future
 from urllib.parse import unquote
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from keystow.functions.names import Names, columns, name_list
-from keystow.operators.partitioning import estimated_bytes, scan_tasks
+from keystow.operators.partitioning import estimated_bytes
 from keystow.sources.files import Folder, glob_literal
 from keystow.sources.parquet import read_parquet
 from keystow.sources.target import Delivery
@@ -77,7 +78,8 @@ def replay_table(
     if len(table.inputFiles()) < _FEWEST_FILES:
         if not folder.names("staged.txt"):
             staged = f"{folder.path}/{unique_name('staged')}"
-            rows.repartition(max(_FEWEST_FILES, scan_tasks(table))).write.parquet(staged)
+            rows_per_file = max(1, math.ceil(rows.count() / _FEWEST_FILES))
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staged)
             folder.create_text("staged.txt", staged)
         source = folder.read_text("staged.txt")
         table = spark.read.schema(rows.schema).parquet(source)
