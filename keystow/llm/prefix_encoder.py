@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -32,6 +32,7 @@ _PIECE = regex.compile(SPLIT_PATTERN)
 _NEXT_SEAM, _PREVIOUS_SEAM = regex.compile(r"\S\s"), regex.compile(r"(?r)\S\s")
 
 _REMEMBERED_PAIRS = 300_000
+_OBJECTS_PER_STEP = 4096
 
 
 class Merges(NamedTuple):
@@ -101,27 +102,27 @@ class PrefixEncoder:
         """The ids of a batch of texts, in which each distinct word and piece is handled once."""
 
         def encode_words(words: pa.StringArray) -> pa.ListArray:
-            pieces = _lists(map(self._pieces, words.to_numpy(zero_copy_only=False)), pa.string())
+            pieces = _lists(words, partial(map, self._pieces), pa.string())
             return _joined(pieces, self._encode_pieces)
 
         return _joined(_cut_at_spaces(texts), encode_words)
 
     def _encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
         order = pc.sort_indices(pieces).to_numpy()
-        tables = self._tables(pieces.take(order).cast(pa.binary()).to_numpy(zero_copy_only=False))
-        return _lists(map(self.ids, tables), pa.int32()).take(np.argsort(order))
+        ids = _lists(pieces.take(order).cast(pa.binary()), self._encode_sorted, pa.int32())
+        return ids.take(np.argsort(order))
 
-    def _tables(self, sorted_pieces: Iterable[bytes]) -> Iterator[list[int]]:
+    def _encode_sorted(self, pieces: Iterable[bytes]) -> Iterator[list[int]]:
         """Each piece takes over the entries of the prefix that it shares with the one before."""
         previous, table = b"", []
-        for piece in sorted_pieces:
+        for piece in pieces:
             shared = 0
             for old, new in zip(previous, piece):
                 if old != new:
                     break
                 shared += 1
             previous, table = piece, self.extend(table[:shared], piece)
-            yield table
+            yield self.ids(table)
 
     def extend(self, table: list[int], piece: bytes) -> list[int]:
         """Continue the table of a prefix of the piece, in place, until it covers the whole."""
@@ -184,13 +185,19 @@ def _cut_at_spaces(texts: pa.StringArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(cuts, text_bounds).astype(np.int32), words)
 
 
-def _lists(lists: Iterable[list], kind: pa.DataType) -> pa.ListArray:
-    """Like ``pa.array``, without holding so many lists that the garbage collector slows it."""
-    values, offsets = [], [0]
-    for items in lists:
-        values += items
-        offsets.append(len(values))
-    return pa.ListArray.from_arrays(offsets, pa.array(values, kind))
+def _lists(
+    inputs: pa.Array, make_lists: Callable[[Iterable], Iterable[list]], kind: pa.DataType
+) -> pa.ListArray:
+    """A list for each input, with only a few thousand of them held as Python objects at a time."""
+    parts = [pa.array([], pa.list_(kind))]
+    for start in range(0, len(inputs), _OBJECTS_PER_STEP):
+        values, offsets = [], [0]
+        some = inputs.slice(start, _OBJECTS_PER_STEP).to_numpy(zero_copy_only=False)
+        for items in make_lists(some):
+            values += items
+            offsets.append(len(values))
+        parts.append(pa.ListArray.from_arrays(offsets, pa.array(values, kind)))
+    return pa.concat_arrays(parts)
 
 
 def _joined(parts: pa.ListArray, encode: Callable[[pa.StringArray], pa.ListArray]) -> pa.ListArray:

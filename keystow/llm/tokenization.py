@@ -18,15 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystow.functions.names import column
-from keystow.llm.batches import ship_with_jobs, small_batches
+from keystow.llm.batches import byte_lengths, ship_with_jobs, slices, small_batches
 from keystow.llm.expressions import valid_text
 from keystow.llm.prefix_encoder import Merges, PrefixEncoder
 from keystow.llm.vocabulary import read_tokens
 
 ship_with_jobs(__name__)
 
+# The more text is encoded at once, the fewer of its words are new. Nothing else gains by size.
 _ENCODED_BYTES_PER_STEP = 16 << 20
-_EDITED_BYTES_PER_STEP = 1 << 20
+_BYTES_PER_STEP = 1 << 20
 _ID_LISTS = pa.list_(pa.int32())
 
 Batches = Iterator[pa.RecordBatch]
@@ -51,8 +52,9 @@ def encode_texts(
         encoder, tokens = PrefixEncoder(merges), pa.array(merges.tokens)
         for batch in small_batches(batches, "text", _ENCODED_BYTES_PER_STEP):
             ids = encoder.encode(batch["text"])
-            round_trip = {"decoded": _decoded(ids, tokens)} if decoded else {}
-            yield pa.record_batch({"id": batch["id"], "ids": ids, **round_trip})
+            for part in slices(byte_lengths(batch["text"]), _BYTES_PER_STEP):
+                round_trip = {"decoded": _decoded(ids[part], tokens)} if decoded else {}
+                yield pa.record_batch({"id": batch["id"][part], "ids": ids[part], **round_trip})
 
     produced = "ids array<int>" + (", decoded binary" if decoded else "")
     return _mapped(docs, merges, id_column, encode, produced, text=valid_text(text_column))
@@ -107,7 +109,7 @@ def edit_texts(
 
     def edit(batches: Batches, merges: Merges) -> Batches:
         encoder = PrefixEncoder(merges)
-        for batch in small_batches(batches, "edited", _EDITED_BYTES_PER_STEP):
+        for batch in small_batches(batches, "edited", _BYTES_PER_STEP):
             edits = batch.select(["text", "table", "start", "stop", "new"]).to_pylist()
             tables = [encoder.edited(**arguments) for arguments in edits]
             yield pa.record_batch(
