@@ -15,12 +15,12 @@ from keystow.llm.batches import ship_with_jobs
 
 ship_with_jobs(__name__)
 
-# Kinds of HTML elements: without content, within a line, not markup inside, and never shown.
+# Kinds of HTML elements: without content, ending a line, not markup inside, and never shown.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark math nobr "
-    "noscript picture q rb rp rt ruby s samp script small source span strike strong style sub sup "
-    "svg template time tt u var wbr".split()
+_BLOCK_LEVEL = frozenset(
+    "address article aside blockquote body br button caption center dd details dialog div dl dt "
+    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html label "
+    "legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _RAW = "iframe noembed noframes noscript script style textarea title".split()
 _UNSEEN = frozenset("audio canvas datalist object select svg template video".split())
@@ -89,7 +89,7 @@ class Page:
             if not tag:
                 continue
             tag = tag.lower()
-            if tag not in _INLINE and not self.elements[self._open[-1]].hidden:
+            if tag in _BLOCK_LEVEL and not self.elements[self._open[-1]].hidden:
                 self._end_block()
             if closing:
                 self._close(self._depth_of(tag))
@@ -105,7 +105,7 @@ class Page:
         return max([depths[-1] for tag in tags if (depths := self._depths[tag])], default=0)
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag not in _INLINE and self._depths["p"]:
+        if tag in _BLOCK_LEVEL and self._depths["p"]:
             self._close(self._depth_of("p"))
         if tag in _IMPLIED_ENDS:
             ended, shields = _IMPLIED_ENDS[tag]

@@ -63,7 +63,7 @@ def test_a_page_does_not_depend_on_its_batch(labeller):
 @pytest.mark.parametrize(
     "source, blocks",
     [
-        ("<P>a <b>b</B>c\n d<p>e<br/>f", ["a bc d", "e", "f"]),
+        ("<P>a <b>b</B><x-y>c</x-y>\n d<p>e<br/>f", ["a bc d", "e", "f"]),
         ("1 < 2 &amp;amp; &lt;p&gt;&nbsp;&#x1F600; &zz; &amp", ["1 < 2 &amp; <p> 😀 &zz; &"]),
         ("a<script>'<p>x</p>'</SCRIPT >b<!-- <p>y -->c<!-->d<style>p{}", ["abcd"]),
         ("<a title='x>y' href=\"a>b\">link</a><img alt=it's>", ["link"]),
