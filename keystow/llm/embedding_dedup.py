@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,9 +75,11 @@ def embedding_groups(
     count, widest, commonest = widths.agg(
         F.sum("count"), F.max("width"), F.max_by("width", "count")
     ).first()
-    axes = _principal_axes(classes, commonest) if count and commonest <= _WIDEST_ROTATED else None
+    rotated = count and commonest <= _WIDEST_ROTATED
+    context = rows.sparkSession.sparkContext
+    axes = context.broadcast(_principal_axes(classes, commonest) if rotated else None)
     tile_rows = tile_rows or _tile_rows(count or 0, widest or 1, shuffle_partitions(classes))
-    found = materialize(_compare(_tiles(classes, axes, tile_rows), threshold), "vector_links")
+    found = materialize(_compare(_tiles(classes, axes, tile_rows), axes, threshold), "vector_links")
 
     own_copies = classes.select("node", (F.col("copies") - 1).alias("links"))
     degrees = own_copies.union(found.select("node", "links")).groupBy("node").sum("links")
@@ -144,26 +147,26 @@ def _leading_count(width: int) -> int:
     return math.ceil(width / 2)
 
 
-def _tiles(classes: DataFrame, principal_axes: np.ndarray | None, tile_rows: int) -> DataFrame:
-    """The vectors with their ``leading`` coordinates, the first as ``position``, and ``tile``."""
-    shared_axes = classes.sparkSession.sparkContext.broadcast(principal_axes)
+def _leading(vectors: np.ndarray, axes: np.ndarray | None, count: int) -> np.ndarray:
+    """The first coordinates of the unit vectors, on the principal axes if those fit them."""
+    units = _units(vectors)
+    fits = axes is not None and len(axes) == units.shape[1]
+    return (units @ axes[:, :count] if fits else units[:, :count]).astype(np.float32)
 
-    def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        axes = shared_axes.value
+
+def _tiles(classes: DataFrame, axes: Broadcast, tile_rows: int) -> DataFrame:
+    """The vectors with their ``position`` on the first axis, their ``rank`` by it and ``tile``."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             widths = pc.list_value_length(batch["vector"]).to_numpy()
             for width in np.unique(widths):
                 part = batch.filter(widths == width)
-                units = _units(_matrix(part["vector"]))
-                fits = axes is not None and len(axes) == width
-                leading = units @ axes if fits else units[:, : _leading_count(width)]
-                offsets = np.arange(len(part) + 1, dtype=np.int32) * leading.shape[1]
-                values = pa.array(leading.ravel().astype(np.float32))
-                yield part.append_column("leading", pa.ListArray.from_arrays(offsets, values))
-
-    schema = classes.withColumn("leading", F.lit(None).cast("array<float>")).schema
-    rotated = classes.mapInArrow(rotate, schema).withColumn("position", F.col("leading")[0])
-    ranked = numbered(rotated, "group", ["position", "node"], "rank")
+                positions = _leading(_matrix(part["vector"]), axes.value, 1).ravel()
+                yield part.append_column("position", pa.array(positions))
+
+    schema = classes.withColumn("position", F.lit(None).cast("float")).schema
+    ranked = numbered(classes.mapInArrow(locate, schema), "group", ["position", "node"], "rank")
     return ranked.withColumn("tile", F.floor(F.col("rank") / tile_rows))
 
 
@@ -193,14 +196,14 @@ def _meetings(tiles: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
+def _compare(tiles: DataFrame, axes: Broadcast, threshold: float) -> DataFrame:
     """Per meeting of two tiles, each linked ``node``, its ``links`` there and a ``root``."""
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("rank").combine_chunks()
         tile, copies = table["tile"].to_numpy(), table["copies"].to_numpy()
-        leading = _matrix(table["leading"].chunk(0))
         vectors = _scaled(_matrix(table["vector"].chunk(0)))
+        leading = _leading(vectors, axes.value, _leading_count(vectors.shape[1]))
         links, root = np.zeros(len(table), np.int64), np.arange(len(table))
         for one, other in _block_pairs(np.count_nonzero(tile == tile[0]), len(table)):
             pairs = similar_pairs(vectors, leading, one, other, threshold)
@@ -217,7 +220,7 @@ def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
     meeting = F.struct("group", F.least("tile", "partner"), F.greatest("tile", "partner"))
     return (
         visits.withColumn("meeting", meeting)
-        .select("meeting", "node", "rank", "tile", "copies", "leading", "vector")
+        .select("meeting", "node", "rank", "tile", "copies", "vector")
         .groupBy("meeting")
         .applyInArrow(compare, "node string, links long, root string")
     )
