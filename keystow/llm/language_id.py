@@ -58,17 +58,19 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn each non-null label's piece probabilities, counting on the executors.
 
-    A language with more than ``texts_per_language`` rows is sampled down to that many in
-    expectation, by a hash of the text, and copies of a text count once. The model is broadcast and
-    takes 4 bytes per piece and language, so more than ``max_languages`` labels are refused.
+    A language with more than ``texts_per_language`` distinct texts, by a sketch's estimate, is
+    sampled down to about that many by a hash of the text. Copies count once, in the sample and in
+    the priors, so they cannot crowd a language's other texts out. The model is broadcast and takes
+    4 bytes per piece and language, so more than ``max_languages`` labels are refused.
     """
     label = column(label_column).cast("string").alias("label")
     labelled = examples.select(label, valid_text(text_column).alias("text")).dropna(subset="label")
-    rows = dict(labelled.groupBy("label").count().limit(max_languages + 1).collect())
-    if len(rows) > max_languages:
+    counted = labelled.groupBy("label").agg(F.approx_count_distinct("text"))
+    distinct = dict(counted.limit(max_languages + 1).collect())
+    if len(distinct) > max_languages:
         raise ValueError(f"{label_column} has more than max_languages={max_languages} values")
-    languages, trie = sorted(rows), build_trie(pieces)
-    sizes = np.array([rows[language] for language in languages], np.float64)
+    languages, trie = sorted(distinct), build_trie(pieces)
+    sizes = np.array([distinct[language] for language in languages], np.float64)
     log_probabilities = _smoothed(np.ones((len(pieces), len(languages))))
     if languages:
         number = F.array_position(F.lit(languages), F.col("label")).cast("int") - 1

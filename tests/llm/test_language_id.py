@@ -65,6 +65,17 @@ def test_the_whole_text_decides_after_learning_from_a_sample(spark):
     assert rows_of(predicted) == [(0, "bb", 1.0), (1, "aa", 1.0), (2, "und", 0.0)]
 
 
+def test_copies_crowd_out_neither_the_sample_nor_the_priors(spark):
+    rng = random.Random(0)
+    rows = [(prose(rng, 30, lang), lang) for lang in ["aa", "bb"] * 10]
+    plain, flooded = (
+        fit_languages(spark.createDataFrame(examples, "text string, lang string"), PIECES, 20, 1)
+        for examples in (rows, rows + rows[:1] * 5000)
+    )
+    assert flooded.log_priors == pytest.approx(plain.log_priors)
+    assert flooded.log_probabilities == pytest.approx(plain.log_probabilities)
+
+
 def test_ties_missing_labels_and_too_many_labels(spark):
     rows = [(1, "same text", "y"), (2, "same text", "x")]
     docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
