@@ -8,10 +8,11 @@ the mix does not shuffle the texts unless the sources are too many to broadcast.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystow.functions.names import column
@@ -148,35 +149,47 @@ def _cuts(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Fill the sources like vessels: each gets ``level`` times its weight, or all it can hold.
+    """Fill the sources like vessels: each gets one level times its weight, or all it can hold."""
+    weight = F.col("weight")
+    room = F.when(weight > 0, recipe.max_epochs * F.col("source_size")).otherwise(0)
+    vessels = materialize(_weighed(sources, recipe.weights).withColumn("room", room), "sources")
+    target = F.least(F.col("room").cast("double"), weight * _level(vessels, recipe.scale))
+    return vessels.select("source", "source_size", target.alias("target"))
 
-    Taking the sources that fill first to be full, and none of the others, can only understate the
-    level. So the level is the highest that any such split gives. The windows see a row per source.
-    """
-    weight, room = F.col("weight"), F.col("room")
-    weighed = sources.withColumn("weight", _weight(recipe.weights)).withColumn(
-        "room", F.when(weight > 0, recipe.max_epochs * F.col("source_size")).otherwise(0)
-    )
-    filling = Window.orderBy(F.try_divide(room, weight).asc_nulls_first(), "source")
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def before(value: Column) -> Column:
-        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
-    words_left = recipe.scale * F.sum("source_size").over(everyone) - before(room)
-    weight_left = F.sum(weight).over(everyone) - before(weight)
-    levels = weighed.withColumn("level", F.try_divide(words_left, weight_left))
-    target = F.least(room.cast("double"), weight * F.max("level").over(everyone))
-    return levels.select("source", "source_size", target.alias("target"))
+def _level(vessels: DataFrame, scale: float) -> float:
+    """The words per unit of weight, raised by sharing out what the full sources leave over.
 
-
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+    This is Newton's method on a concave, piecewise linear sum, so it ends at the exact level after
+    a logarithmic number of passes. A pass collects one row per distinct weight of the recipe,
+    however many sources there are.
+    """
+    level, weight = 0.0, F.col("weight")
+    while True:
+        open_weight = F.when(F.col("room") > weight * level, weight).otherwise(0).alias("weight")
+        totals = F.count("*"), F.sum("source_size"), F.sum("room")
+        summary = vessels.groupBy(open_weight).agg(*totals)
+        kinds = summary.toDF("weight", "sources", "words", "room").collect()
+        held = sum(kind.room for kind in kinds if not kind.weight)
+        words_left = scale * sum(kind.words for kind in kinds) - held
+        weight_left = math.fsum(kind.weight * kind.sources for kind in kinds)
+        if not weight_left or words_left / weight_left <= level:
+            return level
+        level = words_left / weight_left
+
+
+def _weighed(
+    sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]
+) -> DataFrame:
+    """Add each source's ``weight``."""
     name = F.col("source.name")
     if isinstance(weights, Mapping):
         named = {source: float(weight) for source, weight in weights.items() if source is not None}
         table = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values())))
         listed = F.try_element_at(table.cast("map<string,double>"), name)
-        return F.coalesce(F.when(name.isNull(), weights.get(None)).otherwise(listed), F.lit(0.0))
-    place = F.row_number().over(Window.orderBy(name.asc_nulls_last())) - 1
-    return F.get(F.lit([float(weight) for weight in weights]), place % len(weights))
+        weight = F.when(name.isNull(), weights.get(None)).otherwise(listed)
+        return sources.withColumn("weight", F.coalesce(weight, F.lit(0.0)))
+    lined_up = sources.withColumns({"all": F.lit(0), "unnamed": name.isNull()})
+    turn = (F.col("place") % len(weights)).cast("int")
+    weight = F.get(F.lit([float(weight) for weight in weights]), turn)
+    return numbered(lined_up, "all", ["unnamed", "source"], "place").withColumn("weight", weight)

@@ -66,6 +66,20 @@ def test_mixed_documents_hold_exactly_the_budgeted_words(spark, rows, docs, scal
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
 
 
+def test_targets_of_many_uneven_sources_equal_those_of_sharing_out_by_hand(spark):
+    rng = random.Random(0)
+    names = [None, "", *(f"{rng.choice('aZé～😀')}{number}" for number in range(600))]
+    rows = [(n, "word " * int(rng.expovariate(0.02)), name) for n, name in enumerate(names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    targets = plain.production_targets([dict(zip(docs.columns, row)) for row in rows])[1]
+    with settings(spark, MANY_RANGES):
+        found = Mixture(docs, Recipe((5, 2, 1), 1.5, 2)).amounts().collect()
+    assert len(found) == len(names)
+    for row in found:
+        assert row.target == pytest.approx(float(targets[row.source]))
+        assert abs(row.taken - row.target) <= 0.5
+
+
 def test_a_mix_depends_on_its_seed_but_not_on_the_partitioning(spark, docs):
     def amounts(docs, seed):
         return rows_of(Mixture(docs, Recipe((1, 2), 0.5, seed=seed)).amounts())
