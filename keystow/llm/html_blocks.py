@@ -24,6 +24,8 @@ _BLOCK_LEVEL = frozenset(
 )
 _RAW = "iframe noembed noframes noscript script style textarea title".split()
 _UNSEEN = frozenset("audio canvas datalist object select svg template video".split())
+# Class names that show an element to screen readers alone.
+_SPOKEN_ONLY = frozenset("screen-reader-text sr-only visually-hidden visuallyhidden".split())
 
 # For a start tag, the open elements that it ends unless one of the second kind lies between.
 _IMPLIED_ENDS = {
@@ -57,6 +59,7 @@ class Element:
     names: str = ""
     hidden: bool = False
     linked: bool = False
+    id: str = ""
 
 
 class Block(NamedTuple):
@@ -67,6 +70,11 @@ class Block(NamedTuple):
     link_share: float
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends with a slash that is not the end of an unquoted value."""
+    return attributes.endswith("/") and attributes[-2:-1].strip() in ("", '"', "'")
+
+
 class Page:
     """The ``elements`` of a page, parents first, and its ``blocks``, in page order."""
 
@@ -93,9 +101,11 @@ class Page:
                 self._end_block()
             if closing:
                 self._close(self._depth_of(tag))
-            elif tag in _RAW_ENDS and not attributes.endswith("/"):
+            elif tag in _VOID or tag not in _BLOCK_LEVEL and _closes_itself(attributes):
+                continue
+            elif tag in _RAW_ENDS:
                 at = _RAW_ENDS[tag].search(source, at).end()
-            elif tag not in _VOID and not (attributes.endswith("/") and tag in _UNSEEN):
+            else:
                 self._start(tag, attributes)
         self._add_text(source[at:])
         self._end_block()
@@ -115,8 +125,9 @@ class Page:
         element = Element(tag, self._open[-1], "", parent.hidden or tag in _UNSEEN, parent.linked)
         if attributes and tag not in ("html", "body"):
             values = {key.lower(): raw.strip("\"'") for key, raw in _ATTRIBUTE.findall(attributes)}
-            names = (values[key] for key in ("class", "id", "role", "itemprop") if key in values)
-            element.names = " ".join(names)
+            names = (values[key] for key in ("class", "role", "itemprop") if key in values)
+            element.names, element.id = " ".join(names), values.get("id", "")
+            element.hidden |= not _SPOKEN_ONLY.isdisjoint(element.names.split())
             element.linked |= tag == "a" and "href" in values
             if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
                 element.hidden = True

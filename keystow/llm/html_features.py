@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +44,16 @@ LONG_BLOCK = 2000
 
 _TAG_BITS = {tag: PATH_BITS[tag] for tag in _PATH_TAGS}
 _ROLE_BITS = {word: PATH_BITS[role] for role, words in ROLE_WORDS.items() for word in words}
-# Skips class names such as has-sidebar and tag-social, which describe something else.
-_NAME_WORD = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
-_MEASURES = 18
+# Skips names such as has-sidebar, tag-social and comments-open, which describe something else.
+_NAME_WORD = re.compile(
+    r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*"
+    r"|(?<!\S)\S*[-_](?:open|closed|enabled|disabled)(?!\S)"
+    r"|([A-Z]?[a-z]+|[A-Z]+)"
+)
+_BODY_NAME = re.compile(r"(?:article|entry|post|story)[-_]*(?:body|content|text)", re.IGNORECASE)
+_TITLE_WORD = re.compile(r"[^\W_]+")
+_LONGEST_TITLE = 200
+_MEASURES = 19
 
 
 class Outline:
@@ -77,8 +85,8 @@ class Outline:
         """An element's container is the innermost one around it with several blocks."""
         self.paths, self._containers, self._depths = [0], [0], [0]
         for place, element in enumerate(self.elements[1:], 1):
-            bits = _TAG_BITS.get(element.tag, 0) | _roles(element)
-            if bits & PATH_BITS["furniture"] and self._wraps_the_page(place):
+            bits = _TAG_BITS.get(element.tag, 0) | self._roles(element)
+            if bits & PATH_BITS["furniture"] and self._wraps_the_article(place):
                 bits &= ~(PATH_BITS["furniture"] | PATH_BITS["form"])
             self.paths.append(self.paths[element.parent] | bits)
             groups = self._leaves[place] > 1
@@ -86,10 +94,35 @@ class Outline:
             branches = groups and self._leaves[place] < self._leaves[element.parent]
             self._depths.append(self._depths[element.parent] + branches)
 
-    def _wraps_the_page(self, place: int) -> bool:
-        """Whether an element that sounds like furniture, such as a form, surrounds the article."""
-        below, most = self._tags_below[place], 2 * self._chars[place] > self._chars[0]
-        return bool(below & PATH_BITS["main"] or below & PATH_BITS["h1"] and most)
+    def _roles(self, element: Element) -> int:
+        """What an element's tag and names call it. In a code listing, names only give colours."""
+        bits, above = _ROLE_BITS.get(element.tag, 0), self.paths[element.parent]
+        if above & PATH_BITS["pre"] or not (element.names or element.id):
+            return bits
+        by_id = _named_roles(element.id)
+        if by_id and above & PATH_BITS["content"] and self._is_bookmark(element.id):
+            by_id = 0
+        return bits | by_id | _named_roles(element.names)
+
+    def _is_bookmark(self, name: str) -> bool:
+        """Whether an id just spells a title, as legal-status does. reader-comments names a part."""
+        words = _title_words(name)
+        return words[-1] not in _ROLE_BITS and words in self._titles
+
+    @cached_property
+    def _titles(self) -> set[tuple[str, ...]]:
+        return {_title_words(text) for text, _, _ in self.blocks if len(text) <= _LONGEST_TITLE}
+
+    def _wraps_the_article(self, place: int) -> bool:
+        """Whether what sounds like furniture, such as a form, holds the article or its headline."""
+        element, below = self.elements[place], self._tags_below[place]
+        if below & PATH_BITS["main"]:
+            return True
+        if 2 * self._chars[place] > self._chars[0]:
+            page_form = element.tag == "form" and below & PATH_BITS["article"]
+            return bool(below & PATH_BITS["h1"] or page_form or _BODY_NAME.search(element.names))
+        in_article = self.paths[element.parent] & (PATH_BITS["main"] | PATH_BITS["article"])
+        return bool(in_article and below & PATH_BITS["h1"] and self._leaves[place] == 1)
 
     def measures(self) -> Iterator[tuple[float, ...]]:
         """Per block its size, and its place towards the headline and the container of most text."""
@@ -106,6 +139,7 @@ class Outline:
         total, densest = prose.total() + 1, max(prose, key=prose.get, default=0)
         headline = min(headlines)[-1] if headlines else None
         titled = None if headline is None else containers[headline]
+        headline_path = 0 if headline is None else self.paths[self.blocks[headline].holder]
         neighbours = [None, *containers, None]
         openers = dict(zip(reversed(containers), reversed(self.blocks)))
         for number, (block, container) in enumerate(zip(self.blocks, containers)):
@@ -126,6 +160,7 @@ class Outline:
                 container == titled,
                 titled is not None and titled <= container <= self._last_below[titled],
                 0 if headline is None else 1 if number >= headline else -1,
+                bool(headline_path & ~self.paths[block.holder] & PATH_BITS["article"]),
                 container == neighbours[number],
                 container == neighbours[number + 2],
             )
@@ -135,13 +170,17 @@ def _length(text: str) -> float:
     return math.log(min(len(text), LONG_BLOCK)) / 5
 
 
-def _roles(element: Element) -> int:
-    bits = _ROLE_BITS.get(element.tag, 0)
-    for word in _NAME_WORD.findall(element.names) if element.names else ():
+def _named_roles(names: str) -> int:
+    bits = 0
+    for word in _NAME_WORD.findall(names):
         bits |= _ROLE_BITS.get(word.lower(), 0)
     return bits
 
 
+def _title_words(text: str) -> tuple[str, ...]:
+    return tuple(_TITLE_WORD.findall(text.lower()))
+
+
 def structure_vectors(pages: Sequence[Outline]) -> np.ndarray:
     """A row per block of the pages: what is on its path, its own tag, and its measures."""
     masks = [

@@ -221,6 +221,10 @@ class Composer:
         return self._part("footer", content + self._some(0.4, self._menu))
 
     def _article(self) -> str:
+        if self._chance(0.04):
+            return self._part("post", self._main(3, "p", "p", "div", "span", "h1"), "tag")
+        if "none" not in self._markings and self._chance(0.04):
+            return ""
         title = self._title() + self._part("byline", self._styled(6), "name") * self._chance(0.25)
         title = self._part("header", title) if self._chance(0.2) else title
         after = self._some(0.15, self._related, lambda: self._comments(signed=True))
@@ -261,6 +265,12 @@ class Composer:
                 lambda: f"<div><a href>{self._words(12, 'advert')}</a></div>" * self._chance(0.5),
             )
 
+        def chapter() -> str:
+            content = main(5, "h2", "h2", "h3") + self._several(1, 3, passage)
+            return self._element(content, "section", "section", "div")
+
+        if self._chance(0.15):
+            return self._several(1, 5, passage) + self._several(1, 3, chapter)
         if self._chance(0.2):
             return self._several(2, 4, lambda: self._wrapped(self._several(1, 4, passage), 1))
         return self._wrapped(self._several(1, self._random.choice((2, 6, 16)), passage), 0.3)

@@ -13,7 +13,13 @@ SECOND = "Farmers were wary at first. They now report that their wells stay full
 THIRD = "The county will count the lodges again next spring, once the snow has left the meadows."
 REMARK = "I walked there last week with my family and we saw nothing at all, which was a pity. " * 3
 MENU = "<a href=/>Front page</a> <a href=/nature>Nature</a> <a href=/sport>Sport</a>"
-STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
+BODY = f"<p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
+STORY = f"<h1>{TITLE}</h1>{BODY}"
+
+
+def framed(content: str) -> str:
+    return f"<nav>{MENU}</nav>{content}<footer>© 2020 The Daily Example</footer>"
+
 
 LAYOUTS = {
     "semantic": f"""<header><h1><a href=/>The Daily Example</a></h1><nav>{MENU}</nav></header>
@@ -39,6 +45,30 @@ LAYOUTS = {
         <div><span>angler</span><p>{REMARK}</p></div></section></main>""",
     "inside a form": f"<form><div id=menu>{MENU}</div><div id=content>{STORY}</div></form>",
     "bare": STORY,
+    "form without h1": f"<form>{framed(f'<article><h2>{TITLE}</h2>{BODY}</article>')}</form>",
+    "page builder": framed(
+        f"""<main><div class="builder-widget"><h1>{TITLE}</h1></div>
+        <div class="builder-widget builder-widget-post-content">{BODY}</div></main>"""
+    ),
+    "named body": framed(f"<h1>{TITLE}</h1><div class=ads-on itemprop=articleBody>{BODY}</div>"),
+    "state in a class": framed(
+        f"""<article class="post comments-open">{STORY}</article>
+        <div id=comments>{f'<div><p>{REMARK}</p></div>' * 6}</div>"""
+    ),
+    "spoken only": framed(f"<main>{STORY}<span class=sr-only>Opens a new window</span></main>"),
+    "self-closed link": framed(f"<a href='#top'/><article>{STORY}</article>"),
+    "titled comments": framed(
+        f"""<article>{STORY}<section id=reader-comments><h2>Reader comments</h2>
+        <p>{REMARK}</p><p>{REMARK}</p></section></article>"""
+    ),
+}
+
+# Parts of an article whose markup sounds like that of its surroundings.
+LOOKALIKES = {
+    "# count the dams": "<pre><code><span class=code-comment># count the dams</span></code></pre>",
+    "Legal status": "<h2 id=legal-status>Legal status</h2>",
+    "Social life": "<h2><span id=Social_life>Social life</span></h2>",
+    "Popular beliefs": "<section id=popular-beliefs><h2>Popular beliefs</h2>",
 }
 
 
@@ -54,6 +84,22 @@ def test_the_article_is_found_in_unseen_layouts_and_wording(labeller, layout):
     )
 
 
+@pytest.mark.parametrize("text", LOOKALIKES)
+def test_parts_of_the_article_stay_although_their_names_mislead(labeller, text):
+    page = framed(f"<article>{STORY}{LOOKALIKES[text]}<p>{FIRST}</p></article>")
+    found = main_texts([page], labeller)[0].as_py()
+    assert found.split("\n") == [TITLE, FIRST, SECOND, THIRD, text, FIRST]
+
+
+def test_an_article_may_be_one_word_or_missing(labeller):
+    middles = [
+        "<article><p>Hi</p></article>",
+        "<div class=cookie>This site stores small files on your device.</div>",
+        f"<article></article><div id=comments><article><p>{REMARK}</p></article></div>",
+    ]
+    assert main_texts(list(map(framed, middles)), labeller).to_pylist() == ["Hi", "", ""]
+
+
 def test_a_page_does_not_depend_on_its_batch(labeller):
     sources = ["", *LAYOUTS.values(), "<p>"]
     alone = [main_texts([source], labeller)[0].as_py() for source in sources]
@@ -72,8 +118,9 @@ def test_a_page_does_not_depend_on_its_batch(labeller):
         ("&#" + "0" * 5000 + "65;&#" + "9" * 5000 + ";", ["A\N{REPLACEMENT CHARACTER}"]),
         ("<div>" * 30_000 + "deep" + "</span>" * 30_000, ["deep"]),
         ("<a " * 30_000, []),
+        ("a<script src=/b/>x = 1</script>b<script src='c'/>c<iframe />d", ["abcd"]),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_blocks_of_broken_and_unusual_markup(source, blocks):
     assert [block.text for block in Page(source).blocks] == blocks
