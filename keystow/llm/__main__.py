@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from keystow.llm.jobs import JOBS
@@ -19,9 +20,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command = commands.add_parser(job.__name__, help=summary)
         command.add_argument("data_dir", help="folder of the job's tables")
         command.add_argument("output", help="new folder for the result")
-        command.set_defaults(job=job)
+        if "store" in inspect.signature(job).parameters:
+            command.add_argument("--store", help="folder that keeps the model for later runs")
+        command.set_defaults(job=job, store=None)
     args = parser.parse_args(arguments)
-    args.job(get_session(args.master), args.data_dir).write.parquet(args.output)
+    stored = {"store": args.store} if args.store else {}
+    args.job(get_session(args.master), args.data_dir, **stored).write.parquet(args.output)
 
 
 if __name__ == "__main__":

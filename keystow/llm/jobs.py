@@ -9,10 +9,11 @@ from keystow.llm import quality
 from keystow.llm.embedding_dedup import embedding_groups
 from keystow.llm.expressions import text_or_empty
 from keystow.llm.html_extraction import extract_main_text, fit_labeller
-from keystow.llm.language_id import fit_languages, predict_languages
+from keystow.llm.language_id import LanguageModel, fit_languages, predict_languages
 from keystow.llm.licenses import scan_licenses
 from keystow.llm.line_dedup import remove_boilerplate
 from keystow.llm.mixing import Mixture, Recipe
+from keystow.llm.model_store import Arrays, stored_or_fitted
 from keystow.llm.sharding import assign_shards, write_shards
 from keystow.llm.simhash import simhash_groups
 from keystow.llm.tokenization import encode_texts, read_merges
@@ -29,15 +30,20 @@ TOKEN_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def language_predictions(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, store: str | None = None
 ) -> DataFrame:
     """Learn the languages from two thirds of the documents, and predict them for all.
 
     The other third is ``held_out``. A document without an id is neither held out nor learned from.
+    The model is kept in the folder ``store``, if given; one that is already there is used as it is.
     """
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    pieces = read_tokens(vocabulary_path(LANGUAGE_PIECES, tokenizer_dir))
-    model = fit_languages(table(spark, data_dir, "documents").where(~held_out), pieces)
+
+    def fit() -> Arrays:
+        pieces = read_tokens(vocabulary_path(LANGUAGE_PIECES, tokenizer_dir))
+        return fit_languages(table(spark, data_dir, "documents").where(~held_out), pieces).arrays()
+
+    model = LanguageModel.of(stored_or_fitted(spark, store, "languages", fit))
     return predict_languages(_texts(spark, data_dir), model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score"
     )
@@ -49,10 +55,14 @@ def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_lines_removed")
 
 
-def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page, by a labeller trained on a sample of the same crawl."""
+def page_texts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The main text of every page, by a labeller trained on a sample of the same crawl.
+
+    It is kept in the folder ``store``, if given; one that is already there is used as it is.
+    """
     pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
-    extracted = extract_main_text(spread(pages), fit_labeller(pages))
+    labeller = stored_or_fitted(spark, store, "block_labeller", lambda: fit_labeller(pages))
+    extracted = extract_main_text(spread(pages), labeller)
     return extracted.drop("html").withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -10,10 +10,11 @@ words, so a text's likelihood is the product of theirs and a batch scores each d
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -46,6 +47,23 @@ class LanguageModel(NamedTuple):
     log_probabilities: np.ndarray
     trie: Trie
 
+    def arrays(self) -> dict[str, np.ndarray]:
+        """The whole model, its vocabulary included, in the form in which it is stored."""
+        return {
+            "languages": np.array(self.languages, str),
+            "log_priors": self.log_priors,
+            "log_probabilities": self.log_probabilities,
+            "trie_steps": self.trie[0].to_numpy(),
+            "trie_pieces": self.trie[1],
+        }
+
+    @classmethod
+    def of(cls, arrays: Mapping[str, np.ndarray]) -> LanguageModel:
+        """Reverse ``arrays``."""
+        languages = arrays["languages"].tolist()
+        trie = pd.Index(arrays["trie_steps"]), arrays["trie_pieces"]
+        return cls(languages, arrays["log_priors"], arrays["log_probabilities"], trie)
+
 
 def fit_languages(
     examples: DataFrame,
