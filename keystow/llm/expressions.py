@@ -33,6 +33,11 @@ def matches(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def words_of(text: Column | str) -> Column:
+    """The matches of ``WORD``. Splitting at a single character spares each word a regex match."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
 def count_matches(text: Column | str, pattern: str) -> Column:
     """How often the pattern matches."""
     return F.regexp_count(text, F.lit(pattern)).cast("long")

@@ -8,6 +8,7 @@ asking what each rule costs, then needs the ledger alone. Only built-in Spark fu
 from __future__ import annotations
 
 import operator
+import string
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystow.functions.names import column
-from keystow.llm.expressions import WORD, count_matches, matches, text_or_empty
+from keystow.llm.expressions import WORD, count_matches, matches, text_or_empty, words_of
 from keystow.llm.rows import ROW, evaluated, unpacked, whole_row
 
 # When each rule fails. A rule's bit is its place here, so new rules go at the end.
@@ -123,7 +124,9 @@ def _ledger(docs: DataFrame, carried: Column, text_column: str) -> DataFrame:
     texts = docs.select(carried.alias(ROW), text_or_empty(text_column).alias("text"))
     parts = texts.withColumns(
         {
-            "words": matches("text", WORD),
+            "words": words_of("text"),
+            # Most of a text is lower-case letters and spaces; the rest is searched several times.
+            "notable": F.array_join(matches("text", r"[^\p{Ll}\p{Lo}\s]+"), ""),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
         }
     )
@@ -134,7 +137,9 @@ def _ledger(docs: DataFrame, carried: Column, text_column: str) -> DataFrame:
             "line_chars": _characters("lines"),
             "first_lines": F.array_distinct("lines"),
         }
-    ).withColumn("repeats", _repeated_starts(F.col("windows")))
+    )
+    parts = parts.withColumn("twins", _equal_to_next(F.col("windows")))
+    parts = parts.withColumn("repeats", _repeated_starts(F.col("windows"), F.col("twins")))
     measured = parts.select(
         ROW, *(value.cast("long").alias(name) for name, value in _measurements().items())
     )
@@ -143,26 +148,32 @@ def _ledger(docs: DataFrame, carried: Column, text_column: str) -> DataFrame:
 
 
 def _measurements() -> dict[str, Column]:
-    def lines_like(pattern: str) -> Column:
-        return F.size(F.filter("lines", lambda line: line.rlike(pattern)))
-
     return {
         "n_words": F.size("words"),
         "word_chars": F.col("word_chars"),
-        "n_symbols": count_matches("text", "[#*$%&|<>]"),
+        "n_symbols": count_matches("notable", "[#*$%&|<>]"),
         "n_dup_lines": F.size("lines") - F.size("first_lines"),
         "n_repeat_words": _covered_words(F.col("repeats")),
         "n_lines": F.size("lines"),
         "line_chars": F.col("line_chars"),
         "dup_line_chars": F.col("line_chars") - _characters("first_lines"),
-        "n_letters": F.col("word_chars") - count_matches("text", r"[^\p{L}\s\p{M}]"),
-        "n_capitals": count_matches("text", r"\p{Lu}"),
-        "n_bullet_lines": lines_like(r"^\s*[-*•‣◦]\s"),
-        "n_ellipsis_lines": lines_like(r"[.…](?<=\.\.\.|…)\s*+$"),
-        "n_replacements": count_matches("text", "\N{REPLACEMENT CHARACTER}"),
+        "n_letters": F.col("word_chars") - count_matches("notable", r"[^\p{L}\p{M}]"),
+        "n_capitals": count_matches("notable", r"\p{Lu}"),
+        "n_bullet_lines": F.size(F.filter("lines", _is_bullet)),
+        "n_ellipsis_lines": F.size(F.filter("lines", _trails_off)),
+        "n_replacements": count_matches("notable", "\N{REPLACEMENT CHARACTER}"),
     }
 
 
+def _is_bullet(line: Column) -> Column:
+    return line.rlike(r"^\s*[-*•‣◦]\s")
+
+
+def _trails_off(line: Column) -> Column:
+    trimmed = F.rtrim(line, F.lit(string.whitespace))
+    return trimmed.endswith("...") | trimmed.endswith("…")
+
+
 def _characters(texts: str) -> Column:
     return F.length(F.array_join(texts, ""))
 
@@ -175,18 +186,25 @@ def _sorted_windows(words: Column) -> Column:
     return F.sort_array(F.arrays_zip(*members, starts))
 
 
-def _repeated_starts(windows: Column) -> Column:
-    """Where the windows start that occur more than once, ascending."""
+def _equal_to_next(windows: Column) -> Column:
+    """The places of the sorted windows that have the same words as the next one."""
 
-    def equal(one: Column, other: Column) -> Column:
+    def same_words(place: Column) -> Column:
+        one, other = F.get(windows, place), F.get(windows, place + 1)
         # Sorted neighbours differ most often in their last word.
-        names = [f"word_{place}" for place in reversed(range(_WINDOW))]
+        names = [f"word_{member}" for member in reversed(range(_WINDOW))]
         return reduce(operator.and_, (one[name] == other[name] for name in names))
 
-    def has_twin(window: Column, place: Column) -> Column:
-        return equal(window, F.get(windows, place - 1)) | equal(window, F.get(windows, place + 1))
+    return F.filter(F.sequence(F.lit(0), F.size(windows)), same_words)
+
+
+def _repeated_starts(windows: Column, twins: Column) -> Column:
+    """Where the windows start that occur more than once, ascending. A start may be listed twice."""
+
+    def starts(place: Column) -> Column:
+        return F.array(F.get(windows, place)["start"], F.get(windows, place + 1)["start"])
 
-    return F.sort_array(F.filter(windows, has_twin)["start"])
+    return F.sort_array(F.flatten(F.transform(twins, starts)))
 
 
 def _covered_words(starts: Column) -> Column:

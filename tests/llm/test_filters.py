@@ -2,6 +2,8 @@
 
 import random
 import re
+import string
+import unicodedata
 from fractions import Fraction
 
 import pytest
@@ -56,6 +58,28 @@ def test_repeated_windows_are_counted_like_a_plain_loop(spark):
     assert [row[1:6] for row in found] == [plain.base_measures(text)[:5] for text in texts]
 
 
+def test_characters_and_line_ends_are_counted_like_a_plain_loop(spark):
+    def measures(text):
+        kinds = [unicodedata.category(character) for character in text]
+        ends = [line.rstrip(string.whitespace) for line in text.split("\n")]
+        return (
+            *plain.base_measures(text)[:3],
+            sum(kind[0] in "LM" for kind in kinds),
+            kinds.count("Lu"),
+            sum(end.endswith(("...", "…")) for end in ends),
+            text.count("\N{REPLACEMENT CHARACTER}"),
+        )
+
+    rng = random.Random(0)
+    unusual = "\u0301\ufffd\xa0\x1c\x85\0"
+    alphabet = [*"aéZÄǅʰ字𠀀😀7#<.…", "...", *unusual, *string.whitespace]
+    texts = ["".join(rng.choices(alphabet, k=rng.randrange(60))) for _ in range(400)]
+    ledger = quality.quality_ledger(documents(spark, texts))
+    names = "n_words word_chars n_symbols n_letters n_capitals n_ellipsis_lines n_replacements"
+    found = rows_of(ledger, "doc_id", *names.split())
+    assert [row[1:] for row in found] == list(map(measures, texts))
+
+
 def test_the_quality_filter_measures_once_without_python_or_a_shuffle(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet"))
     plan = plan_of(quality.filter_by_quality(docs))
