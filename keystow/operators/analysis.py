@@ -14,7 +14,7 @@ from keystow.functions.names import Names, column, columns, name_list, quoted, r
 from keystow.operators.dictionary import Dictionary
 from keystow.operators.documents import ID
 from keystow.operators.matching import every_match, longest_matches
-from keystow.operators.term_batches import count_terms, gather_positions
+from keystow.operators.term_batches import count_terms, gather_positions, map_term_lists
 from keystow.workspace import materialize
 
 # The analysers of each analysed field.
@@ -154,7 +154,7 @@ def term_positions(rows: DataFrame, keep: Names, terms: Column) -> DataFrame:
     kept = rows.select(*columns(name_list(keep)), terms.alias("_terms"))
     schema = StructType(kept.schema.fields[:-1]).add("term", StringType())
     schema = schema.add("positions", ArrayType(IntegerType()))
-    return kept.mapInArrow(gather_positions, schema).select(
+    return map_term_lists(kept, gather_positions, schema).select(
         *columns(name_list(keep)),
         "term",
         F.size("positions").cast("long").alias("term_count"),
@@ -189,7 +189,8 @@ def term_statistics(documents: DataFrame, by: str, terms: Column) -> DataFrame:
     """
     counts = "term string, doc_count long, total_count long, max_count long"
     schema = f"{quoted(by)} {documents.schema[by].dataType.simpleString()}, {counts}"
-    subtotals = documents.select(column(by), terms.alias("_terms")).mapInArrow(count_terms, schema)
+    lists = documents.select(column(by), terms.alias("_terms"))
+    subtotals = map_term_lists(lists, count_terms, schema)
     return subtotals.groupBy(column(by), "term").agg(
         F.sum("doc_count").alias("doc_count"),
         F.sum("total_count").alias("total_count"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keystow.functions.text import words
 from keystow.operators.partitioning import fits_one_task
-from keystow.operators.term_batches import invert
+from keystow.operators.term_batches import invert, map_term_lists
 from keystow.workspace import materialize
 
 BLOCK_SIZE = 128
@@ -53,11 +53,10 @@ def _sorted_runs(documents: DataFrame) -> DataFrame:
     cores = documents.sparkSession.sparkContext.defaultParallelism
     ranges = documents.repartitionByRange(*([cores] if fits_one_task(documents) else []), "doc")
     id_type = documents.schema["doc"].dataType.simpleString()
-    runs = (
-        ranges.sortWithinPartitions("doc")
-        .select("doc", words("text").alias("terms"))
-        .mapInArrow(invert, f"term string, docs array<{id_type}>, term_counts array<int>")
-        .withColumns({"range_no": F.spark_partition_id(), "size": F.size("docs")})
+    lists = ranges.sortWithinPartitions("doc").select("doc", words("text").alias("terms"))
+    schema = f"term string, docs array<{id_type}>, term_counts array<int>"
+    runs = map_term_lists(lists, invert, schema).withColumns(
+        {"range_no": F.spark_partition_id(), "size": F.size("docs")}
     )
     return materialize(runs, "posting_runs")
 

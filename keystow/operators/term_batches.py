@@ -8,21 +8,47 @@ column is a list of terms. The module travels with the job, so executors need no
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from keystow.functions.names import columns
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
+# Grouping needs several numbers per occurrence, so no more than these are grouped at once.
+OCCURRENCES_PER_STEP = 500_000
+
+# A document takes up one row of an Arrow batch for every so many of its terms.
+TERMS_PER_ROW = 50
+
+
+def map_term_lists(
+    rows: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """Run one of these steps on batches that hold fewer documents the longer those are.
+
+    Spark fills a batch with a set number of rows. So a long list is followed by rows without
+    terms, which take up its share of the batch and add nothing to any step's result.
+    """
+    *others, terms = columns(rows.columns)
+    spare_rows = (F.array_size(terms) / TERMS_PER_ROW).cast("int")
+    blanks = F.array_repeat(F.lit(None).cast(rows.schema[-1].dataType), spare_rows)
+    spaced = F.explode(F.concat(F.array(terms), blanks)).alias(rows.columns[-1])
+    return rows.select(*others, spaced).mapInArrow(step, schema)
+
 
 def gather_positions(batches: Batches) -> Batches:
     """Per document and ``term``: the other columns and the term's ``positions``."""
-    for batch in batches:
+    for batch in _bounded(batches):
         rows, terms = _occurrences(batch)
         positions = np.arange(len(rows)) - np.searchsorted(rows, np.arange(len(batch)))[rows]
         groups = rows * len(terms.dictionary) + terms.indices.to_numpy()
@@ -35,7 +61,7 @@ def gather_positions(batches: Batches) -> Batches:
 
 def invert(batches: Batches) -> Batches:
     """Per ``term``: the ``docs`` (first column) that have it, in order, and its ``term_counts``."""
-    for batch in batches:
+    for batch in _bounded(batches):
         rows, terms, counts = _postings(batch)
         firsts = _run_starts(terms.indices.to_numpy())
         lists = _lists(firsts, batch[0].take(rows)), _lists(firsts, counts)
@@ -45,7 +71,7 @@ def invert(batches: Batches) -> Batches:
 
 def count_terms(batches: Batches) -> Batches:
     """Per first column and ``term``: its ``doc_count``, ``total_count`` and ``max_count``."""
-    for batch in batches:
+    for batch in _bounded(batches):
         rows, terms, counts = _postings(batch)
         postings = pa.table({"group": batch[0].take(rows), "term": terms.indices, "n": counts})
         totals = postings.group_by(["group", "term"], use_threads=False).aggregate(
@@ -56,6 +82,18 @@ def count_terms(batches: Batches) -> Batches:
         yield from totals.rename_columns(names).to_batches()
 
 
+def _bounded(batches: Batches) -> Batches:
+    """The same rows in slices of at most ``OCCURRENCES_PER_STEP`` terms, or of one document."""
+    for batch in batches:
+        sizes = pc.list_value_length(batch.columns[-1]).fill_null(0).to_numpy()
+        ends, start = np.cumsum(sizes, dtype=np.int64), 0
+        while start < len(batch):
+            reach = ends[start] - sizes[start] + OCCURRENCES_PER_STEP
+            stop = max(start + 1, int(np.searchsorted(ends, reach, "right")))
+            yield batch[start:stop]
+            start = stop
+
+
 def _occurrences(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.DictionaryArray]:
     """The row and term of every occurrence, in text order."""
     term_lists = batch.columns[-1]
