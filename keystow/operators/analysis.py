@@ -22,6 +22,9 @@ Analysers = Mapping[str, Sequence[str]]
 
 NGRAM_SIZES = (1, 2)
 
+# A task that compares term lists holds an entry of some hundred bytes for each occurrence.
+COMPARED_PER_TASK = 500_000
+
 # Per analyser, the lists of terms that it makes of a text.
 PLAIN_ANALYSERS = {
     "standard": lambda text: [tokenisers.words(text)],
@@ -198,14 +201,23 @@ def term_statistics(documents: DataFrame, by: str, terms: Column) -> DataFrame:
     )
 
 
-def term_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+def term_changes(old: DataFrame, new: DataFrame, written: DataFrame | None = None) -> DataFrame:
     """The occurrences to ``remove`` from and ``add`` to one set of term lists to get the other.
 
+    If the ids of the ``written`` documents are given, all others in ``old`` count as unchanged.
+
     Whole lists are shuffled, and are unfolded only once a document's two versions lie together.
+    Spark would size those tasks by the compressed lists, which unfold to many times their size, so
+    the terms are counted first and set the number of tasks.
     """
+    # Counting ahead of the join gives an upper bound, and spares a second shuffle of the lists.
+    most = old.unionByName(new).agg(F.sum(F.array_size("terms"))).first()[0] or 0
+    tasks = max(old.sparkSession.sparkContext.defaultParallelism, -(-most // COMPARED_PER_TASK))
+    if written is not None:
+        old = old.join(written, ID, "left_semi")
     both = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
     balance = (
-        occurrences(both.repartition(ID))
+        occurrences(both.repartition(tasks, ID))
         .groupBy(ID, "field", "term", "position")
         .agg(F.sum("_sign").alias("_sign"))
     )

@@ -200,10 +200,9 @@ class SearchIndex(Target):
         if new_loads and now.loads(TERMS)[0] not in new_loads:
             written = now.scan(DOCUMENTS, new_loads).select(ID)
             old = _stored_terms(since, among=KeyLookup(written, ID))
-            old = old.join(written, ID, "left_semi")
         else:
-            old = _stored_terms(since)
-        return analysis.term_changes(old, _stored_terms(now, loads=new_loads))
+            written, old = None, _stored_terms(since)
+        return analysis.term_changes(old, _stored_terms(now, loads=new_loads), written)
 
     def _rewrite(self, before: Snapshot, load: Load) -> None:
         documents = _counted_documents(before)

@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -254,6 +255,23 @@ def test_terms_follow_the_documents_through_every_kind_of_load(spark, index):
     assert set(index.mappings()["text"]["fields"]) == {"keyword", "ngram"}
 
 
+@pytest.mark.parametrize("count", [100, 400])
+def test_more_changed_terms_make_more_tasks_not_larger_ones(spark, index, monkeypatch, count):
+    def load(word):
+        rows = {f"doc {number}": f"same {f'{word} ' * 20}" for number in range(count)}
+        index.load(texts(spark, **rows), replace(BY_KEY, analysers="text:keyword"))
+
+    monkeypatch.setattr("keystow.operators.analysis.COMPARED_PER_TASK", 1000, raising=False)
+    load("old")
+    before = index.snapshot()
+    load("new")
+    changes = index.term_changes(before).where("field = 'text'")
+    found = rows_of(changes.selectExpr("term", "action", "spark_partition_id()"))
+    expected = {("old", "remove"): 20 * count, ("new", "add"): 20 * count}
+    assert Counter(row[:2] for row in found) == expected
+    assert max(Counter(task for *_, task in found).values()) < 2000
+
+
 def test_only_a_changed_dictionary_has_all_documents_analysed_again(spark, index):
     def load(words, **documents):
         dictionary = words and spark.createDataFrame([(word,) for word in words], "word string")
