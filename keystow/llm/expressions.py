license_scan: do less work per character and word

Symptom: The scan took 318 CPU seconds per GB, nearly all in the stage that cuts texts into blocks and words.
Evidence: That stage took 155 JVM seconds on 0.51 GB. Timed step by step, the cost lay in a word pattern that tried ranges in turn, a map lookup per character for lower case, and further passes over every word for block offsets and phrases.
Fix: The pattern lists its separators, ASCII blocks use the built-in lower, offsets are summed from block sizes, and only texts with every word of a phrase get a full word list.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 494 -> 362 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2945 -> 1414 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 6.44 GB, longest task 66 -> 35 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 224 -> 247 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -45,7 +45,9 @@ def count_matches(text: Column | str, pattern: str) -> Column:
 
 def lower_ascii(text: Column) -> Column:
     """The text with A to Z in lower case and every other character unchanged."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # For pure ASCII, lower gives the same without looking each character up in a map.
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
 
 
 def group_key(value: Column | str) -> Column:

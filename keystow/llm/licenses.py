@@ -15,9 +15,11 @@ collected is bounded by the templates. Only built-in Spark functions are used.
 from __future__ import annotations
 
 import math
+import operator
 import re
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +30,10 @@ from keystow.llm.license_templates import PHRASES, TEMPLATES, Template
 from keystow.llm.rows import evaluated
 from keystow.workspace import materialize
 
-# Digits, lower-case ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, ASCII letters and everything beyond ASCII. The separators are listed one by one because
+# Java looks such a list up in a table, whereas it tries ranges in turn for every character.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 # A block ends at a line break after a sentence, before a blank line, or beside a line too long to
 # be hard-wrapped. A hard-wrapped sentence stays one block.
@@ -53,17 +57,15 @@ def scan_licenses(
     of both, distinct and sorted, and ``score`` is 1 for a mention, else the best containment or 0.
 
     A null text counts as empty and has empty lists. Null and repeated ids pass through, other
-    columns are left out, and an empty table gives no rows. Each text is read once, in time linear
-    in its length, and is not shuffled.
+    columns are left out, and an empty table gives no rows. Each text is read once, in time nearly
+    linear in its length, and is not shuffled.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     if not templates or not all(map(_words, [*phrases, *(each.text for each in templates)])):
         raise ValueError("there must be a template, and every template and phrase needs a word")
     vocabulary = sorted({word for template in templates for word in _words(template.text)})
-    texts = docs.select(
-        column(id_column).alias("id"), lower_ascii(text_or_empty(text_column)).alias("text")
-    )
+    texts = docs.select(column(id_column).alias("id"), text_or_empty(text_column).alias("text"))
     scanned = materialize(_scan(texts, vocabulary, phrases), "license_blocks")
     blocks = scanned.select("row", F.inline("blocks"))
     notices = _best_per_family(containment_join(blocks, templates, threshold))
@@ -135,35 +137,61 @@ def _words(text: str) -> list[str]:
 
 
 def _scan(texts: DataFrame, vocabulary: list[str], phrases: Mapping[str, str]) -> DataFrame:
-    """Per text its ``mentions``, and its ``blocks`` reduced to the words of the templates."""
-    split = F.transform(F.split("text", _BLOCK_END), lambda block: matches(block, WORD))
-    parts = texts.withColumn("split", split).withColumn("words", F.flatten("split"))
+    """Per text its ``mentions``, and its ``blocks`` reduced to the words of the templates.
+
+    Only a text that has every word of some phrase gets its ``words`` in one list to search.
+    """
+    sought = sorted(set(vocabulary).union(*map(_words, phrases)))
 
-    def reduced(words: Column, start: Column) -> Column:
+    def reduced(words: Column) -> Column:
         return F.struct(
-            start.cast("long").alias("word"),
             F.size(words).cast("long").alias("n_words"),
-            F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary))).alias("tokens"),
+            F.array_distinct(F.filter(words, lambda word: word.isin(sought))).alias("found"),
+        )
+
+    def placed(block: Column, start: Column) -> Column:
+        return F.struct(
+            start.alias("word"),
+            block["n_words"].alias("n_words"),
+            F.filter(block["found"], lambda word: word.isin(vocabulary)).alias("tokens"),
         )
 
+    split = F.transform(F.split("text", _BLOCK_END), lambda text: matches(lower_ascii(text), WORD))
+    possible = (_has_all("found", _words(phrase)) for phrase in phrases)
+    may_mention = reduce(operator.or_, possible, F.lit(False))
+    parts = (
+        texts.withColumn("split", split)
+        .withColumn("blocks", F.transform("split", reduced))
+        .withColumn("found", F.flatten("blocks.found"))
+        .withColumn("words", F.when(may_mention, F.flatten("split")))
+    )
     mentions = F.concat(
         F.array().cast("array<struct<word:long,label:string>>"),
         *(_mentions(_words(phrase), label) for phrase, label in phrases.items()),
     )
-    blocks = F.zip_with("split", _block_starts(F.col("split")), reduced)
+    sizes = F.col("blocks.n_words")
+    blocks = F.zip_with("blocks", _block_starts(sizes), placed)
     return parts.select(
         "id",
-        F.size("words").cast("long").alias("n_words"),
+        F.aggregate(sizes, F.lit(0).cast("long"), operator.add).alias("n_words"),
         F.sort_array(mentions).alias("mentions"),
         F.filter(blocks, lambda block: F.size(block["tokens"]) > 0).alias("blocks"),
     ).withColumn("row", F.monotonically_increasing_id())
 
 
-def _block_starts(split: Column) -> Column:
-    """The number of words before each block, from the places of markers between the blocks."""
-    marked = F.flatten(F.transform(split, lambda words: F.sequence(F.lit(0), F.size(words))))
-    places = F.array_compact(F.transform(marked, lambda mark, place: F.when(mark == 0, place)))
-    return F.transform(places, lambda place, earlier_markers: place - earlier_markers)
+def _block_starts(sizes: Column) -> Column:
+    """The number of words before each block. Each pass doubles the blocks that a sum covers."""
+
+    def doubled(sums: Column, passes_done: Column) -> Column:
+        reach = F.pow(2, passes_done).cast("int")
+        return F.transform(sums, lambda own, place: own + F.zeroifnull(F.get(sums, place - reach)))
+
+    passes = F.sequence(F.lit(0), F.log2(F.size(sizes)).cast("int"))
+    return F.zip_with(F.aggregate(passes, sizes, doubled), sizes, operator.sub)
+
+
+def _has_all(words: Column | str, phrase: list[str]) -> Column:
+    return reduce(operator.and_, (F.array_contains(words, word) for word in phrase))
 
 
 def _mentions(phrase: list[str], label: str) -> Column:
@@ -177,7 +205,7 @@ def _mentions(phrase: list[str], label: str) -> Column:
         found = F.struct(place.cast("long").alias("word"), F.lit(label).alias("label"))
         return F.when(stands, found)
 
-    possible = F.col("text").contains(max(phrase, key=len))
+    possible = _has_all(words, phrase)
     return F.when(possible, F.array_compact(F.transform(words, mention))).otherwise(F.array())
 
 

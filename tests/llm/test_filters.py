@@ -5,11 +5,14 @@ import re
 import string
 import unicodedata
 from fractions import Fraction
+from itertools import accumulate
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from keystow.llm import quality
+from keystow.llm import licenses, quality
+from keystow.llm.expressions import lower_ascii
 from keystow.llm.license_templates import Template
 from keystow.llm.licenses import containment_join, scan_licenses
 from keystow.llm.line_dedup import host_of, remove_boilerplate
@@ -166,3 +169,61 @@ def test_a_text_of_very_many_blocks_and_mentions_is_scanned_in_linear_time(spark
     (found,) = scan_licenses(documents(spark, [text])).collect()
     assert (len(found.mentions), found.mentions[-1].word) == (100_000, 199_998)
     assert [notice.word for notice in found.notices] == [200_000]
+
+
+def test_a_scan_lists_all_words_only_for_texts_that_may_mention_a_licence(spark, monkeypatch):
+    materialize = Mock(wraps=licenses.materialize)
+    monkeypatch.setattr(licenses, "materialize", materialize)
+    scan_licenses(documents(spark, ["Some text"]))
+    plan = plan_of(materialize.call_args.args[0])
+    assert re.search(r"CASE WHEN \(*array_contains.* THEN flatten\(split#\d+\) END AS words#", plan)
+    assert plan.count("split(") == plan.count("regexp_extract_all(") == 1
+    assert plan.count("translate(") == plan.count("ELSE translate(")
+
+
+def test_only_ascii_letters_are_lowered(spark):
+    texts = ["", "MIT License", "ÉCOLE Σ İ \N{KELVIN SIGN} 𐐀 AZ", "".join(map(chr, range(128)))]
+    lowered = documents(spark, [*texts, None]).select("doc_id", lower_ascii(F.col("text")))
+    assert rows_of(lowered) == list(enumerate([*map(plain.lower_ascii, texts), None]))
+
+
+def test_licence_words_end_at_ascii_characters_that_are_no_letters_or_digits(spark):
+    texts = [f"MIT{chr(code)}License" for code in [*range(256), 0x212A, 0x1F600]]
+    words = list(map(plain.license_words, texts))
+    assert rows_of(scan_licenses(documents(spark, texts)), "doc_id", "n_words", "labels") == [
+        (number, len(own), ["mit"] if len(own) == 2 else []) for number, own in enumerate(words)
+    ]
+
+
+def test_notices_have_their_places_after_any_number_of_blocks(spark):
+    blocks = [f"All rights reserved{' so' * n}." if n % 3 else "..." for n in range(1, 35)]
+    texts = ["\n".join(blocks[:count]) for count in range(len(blocks) + 1)]
+    sizes = [len(plain.license_words(block)) for block in blocks]
+    places = list(zip(accumulate(sizes, initial=0), sizes))
+    for count, notices in rows_of(scan_licenses(documents(spark, texts)), "doc_id", "notices"):
+        assert [notice[:2] for notice in notices] == [each for each in places[:count] if each[1]]
+
+
+def test_phrases_need_no_word_of_a_template_and_may_overlap_or_cross_blocks(spark):
+    docs = documents(spark, ["La la.\nLA Été libre", "été libre", "libre Été", "WTFPL"])
+    phrases = {"la la": "la", "Été Libre": "ete", "wtfpl": "wtfpl"}
+    assert rows_of(scan_licenses(docs, phrases=phrases), "doc_id", "mentions") == [
+        (0, [(0, "la"), (1, "la"), (3, "ete")]),
+        (1, []),
+        (2, []),
+        (3, [(0, "wtfpl")]),
+    ]
+    assert rows_of(scan_licenses(docs, phrases={}), "mentions") == [([],)] * 4
+
+
+def test_a_scan_keeps_null_empty_repeated_and_broken_rows(spark):
+    # The bytes that are no UTF-8 are made up for the test.
+    rows = [(1, b"CC BY"), (1, b"CC BY"), (1, b""), (2, None), (None, b"\x80 MIT License A\xffB")]
+    docs = spark.createDataFrame(rows, "doc_id long, text binary")
+    assert rows_of(scan_licenses(docs), "doc_id", "n_words", "mentions", "score") == [
+        (1, 0, [], 0),
+        *[(1, 2, [(0, "cc-by")], 1)] * 2,
+        (2, 0, [], 0),
+        (None, 4, [(1, "mit")], 1),
+    ]
+    assert scan_licenses(docs.limit(0)).isEmpty()
