new_word_discovery: compute the Han text once for both passes

Symptom: The job wrote 275 MB of shuffle and read 281 MB for 0.02 GB of people.
Evidence: Counting strings and finding their neighbours each computed the descriptions anew, so the same 23 MB shuffle ran twice.
Fix: The runs of Han characters are checkpointed in the shared folder and both passes read them there. A checkpoint keeps the partitions, so no counting task gets more text than before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 873 -> 746 s, shuffle 2.40 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.28 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 612 -> 302 MB; at 6 GB of input CPU 3349 -> 2540 s, shuffle 10.23 -> 5.60 GB, spill 3.88 -> 0.00 GB, read 2.89 -> 1.45 GB, longest task 108 -> 33 s, peak JVM execution memory of a task 1342 -> 705 MB; with hot keys, at 1 GB of input CPU 916 -> 814 s, shuffle 2.40 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.28 GB, longest task 33 -> 13 s, peak JVM execution memory of a task 612 -> 302 MB.

@@ -20,7 +20,7 @@ from keystow.operators.matching import (
     with_neighbours,
 )
 from keystow.operators.partitioning import join_skewed
-from keystow.workspace import materialize
+from keystow.workspace import checkpoint, materialize
 
 
 def word_usage(documents: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -101,7 +101,8 @@ def discover_words(
     cut (``cohesion``), and appears next to many different characters (``left_kinds`` and
     ``right_kinds``). Neighbours are looked up in a second pass, for the cohesive strings only.
     """
-    runs = documents.select(F.explode(han_runs("text")).alias("text"))
+    texts = checkpoint(documents.select(han_runs("text").alias("runs")))
+    runs = texts.select(F.explode("runs").alias("text"))
     grams = F.concat(*(ngrams("text", size) for size in range(1, longest + 1)))
     counts = runs.select(F.explode(grams).alias("word")).groupBy("word").count()
     # A piece is at least as frequent as the whole, so no candidate needs the rare strings.
@@ -125,15 +126,15 @@ def discover_words(
         .where(F.col("cohesion") >= least_cohesion),
         "cohesive",
     )
-    kinds = _neighbour_kinds(documents, Dictionary(cohesive))
+    kinds = _neighbour_kinds(texts, Dictionary(cohesive))
     varied = F.least("left_kinds", "right_kinds") >= least_neighbours
     return cohesive.join(kinds.where(varied), "word")
 
 
-def _neighbour_kinds(documents: DataFrame, candidates: Dictionary) -> DataFrame:
+def _neighbour_kinds(texts: DataFrame, candidates: Dictionary) -> DataFrame:
     """Per word, the distinct Han characters directly before it and directly after it."""
-    spaced = F.concat(F.lit(" "), F.array_join(han_runs("text"), " "), F.lit(" "))
-    han_texts = documents.select(spaced.alias("text"))
+    spaced = F.concat(F.lit(" "), F.array_join("runs", " "), F.lit(" "))
+    han_texts = texts.select(spaced.alias("text"))
     context = F.col("context")
 
     def kinds(place: int) -> Column:

@@ -53,3 +53,16 @@ def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ())
     frame.write.partitionBy(*partition_by).parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     return stored.select(*columns(frame.columns)) if partition_by else stored
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute the frame once into the shared folder, keeping its partitions as they are.
+
+    A scan may give several files of a materialized table to one task. Use this instead ahead of
+    work whose memory grows with the rows of a task.
+    """
+    spark = frame.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return frame.checkpoint()
