new_word_discovery: judge strings by length, one cut at a time

Symptom: The job still wrote 252 MB of shuffle and read 258 MB for 0.02 GB of people.
Evidence: 83 MB came from joining all 731,281 cuts twice with the counts of every length and grouping them again, although only 9,148 strings were left afterwards.
Fix: Each length is counted into its own table, and a string leaves at the first cut that rules it out. A cut joins only the lengths it needs; counts of single characters, which Unicode bounds, are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 873 -> 746 s, shuffle 2.40 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.28 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 612 -> 302 MB; at 6 GB of input CPU 3349 -> 2540 s, shuffle 10.23 -> 5.60 GB, spill 3.88 -> 0.00 GB, read 2.89 -> 1.45 GB, longest task 108 -> 33 s, peak JVM execution memory of a task 1342 -> 705 MB; with hot keys, at 1 GB of input CPU 916 -> 814 s, shuffle 2.40 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.28 GB, longest task 33 -> 13 s, peak JVM execution memory of a task 612 -> 302 MB.

@@ -5,7 +5,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from keystow.operators.matching import (
     with_neighbours,
 )
 from keystow.operators.partitioning import join_skewed
+from keystow.session import concurrently
 from keystow.workspace import checkpoint, materialize
 
 
@@ -99,31 +101,20 @@ def discover_words(
 
     A word is frequent (``word_count``), far more so than chance would join its two halves at any
     cut (``cohesion``), and appears next to many different characters (``left_kinds`` and
-    ``right_kinds``). Neighbours are looked up in a second pass, for the cohesive strings only.
+    ``right_kinds``). Each length is counted into a table of its own, so a join takes only the
+    length that it needs. Neighbours are looked up in a last pass, for the cohesive strings only.
     """
+    spark, sizes = documents.sparkSession, range(1, longest + 1)
     texts = checkpoint(documents.select(han_runs("text").alias("runs")))
-    runs = texts.select(F.explode("runs").alias("text"))
-    grams = F.concat(*(ngrams("text", size) for size in range(1, longest + 1)))
-    counts = runs.select(F.explode(grams).alias("word")).groupBy("word").count()
-    # A piece is at least as frequent as the whole, so no candidate needs the rare strings.
-    is_character = F.length("word") == 1
-    frequent = materialize(counts.where(is_character | (F.col("count") >= least_count)), "ngrams")
-    characters = frequent.where(is_character).agg(F.sum("count")).scalar()
-
-    cut = F.col("cut")
-    cuts = (
-        frequent.where(~is_character)
-        .join(known.words, "word", "left_anti")
-        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("word") - 1)))
-        .withColumns({"head": F.left("word", cut), "tail": F.substr("word", cut + 1)})
-    )
-    for piece in ("head", "tail"):
-        cuts = join_skewed(cuts, frequent.toDF(piece, f"{piece}_count"), [piece])
-    by_chance = F.col("head_count").cast("double") * F.col("tail_count")
+    counted = concurrently(spark, *(partial(_frequent, texts, size, least_count) for size in sizes))
+    frequent = dict(zip(sizes, counted))
+    characters = frequent[1].agg(F.sum("word_count")).first()[0]
+
+    searches = (partial(_cohesive, frequent, size, characters, least_cohesion) for size in sizes)
     cohesive = materialize(
-        cuts.groupBy("word", F.col("count").alias("word_count"))
-        .agg(F.min(F.col("count").cast("double") * characters / by_chance).alias("cohesion"))
-        .where(F.col("cohesion") >= least_cohesion),
+        reduce(DataFrame.union, concurrently(spark, *searches))
+        .where(F.col("cohesion").isNotNull())
+        .join(known.words, "word", "left_anti"),
         "cohesive",
     )
     kinds = _neighbour_kinds(texts, Dictionary(cohesive))
@@ -131,6 +122,42 @@ def discover_words(
     return cohesive.join(kinds.where(varied), "word")
 
 
+def _frequent(texts: DataFrame, size: int, least_count: int) -> DataFrame:
+    """The ``word_count`` of each frequent string of this size in the ``runs``."""
+    runs = texts.select(F.explode("runs").alias("text"))
+    counts = runs.select(F.explode(ngrams("text", size)).alias("word")).groupBy("word").count()
+    # A piece is at least as frequent as the whole, so no candidate needs the rare strings. Rare
+    # characters stay, since they count towards the total.
+    if size > 1:
+        counts = counts.where(F.col("count") >= least_count)
+    return materialize(counts.toDF("word", "word_count"), "ngrams")
+
+
+def _cohesive(
+    frequent: Mapping[int, DataFrame], size: int, characters: int | None, least_cohesion: float
+) -> DataFrame:
+    """The frequent strings of this size that no cut rules out. A character has a null ``cohesion``.
+
+    Each cut sees only the strings that passed the ones before. Those that split off one character
+    come first, as they need one shuffled join instead of two.
+    """
+    words = frequent[size].withColumn("cohesion", F.lit(None).cast("double"))
+    for cut in sorted(range(1, size), key=lambda cut: min(cut, size - cut)):
+        for piece, start, length in (("head", 1, cut), ("tail", cut + 1, size - cut)):
+            words = words.withColumn(piece, F.substring("word", start, length))
+            counts = frequent[length].toDF(piece, f"{piece}_count")
+            if length == 1:
+                # Unicode has about 100,000 Han characters, however much text there is.
+                words = words.join(F.broadcast(counts), piece)
+            else:
+                words = join_skewed(words, counts, [piece])
+        by_chance = F.col("head_count").cast("double") * F.col("tail_count")
+        at_cut = F.col("word_count").cast("double") * characters / by_chance
+        words = words.select("word", "word_count", F.least("cohesion", at_cut).alias("cohesion"))
+        words = materialize(words.where(F.col("cohesion") >= least_cohesion), "candidates")
+    return words
+
+
 def _neighbour_kinds(texts: DataFrame, candidates: Dictionary) -> DataFrame:
     """Per word, the distinct Han characters directly before it and directly after it."""
     spaced = F.concat(F.lit(" "), F.array_join("runs", " "), F.lit(" "))

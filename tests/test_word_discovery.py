@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 import regex
@@ -64,6 +65,17 @@ def test_the_search_for_neighbours_does_not_shuffle_the_records_again(spark, dat
     assert "hashpartitioning(record_id" not in plan
 
 
+def test_characters_and_strings_that_a_cut_ruled_out_enter_no_shuffled_join(spark, monkeypatch):
+    join = Mock(wraps=vocabulary.join_skewed)
+    monkeypatch.setattr(vocabulary, "join_skewed", join)
+    # Every cut of these strings has a cohesion of 4, so the first rules them out.
+    assert rows_of(discovered(spark, [(doc, "甲乙丙丁") for doc in range(5)])) == []
+    joined = [word for call in join.mock_calls for (word,) in rows_of(call.args[0], "word")]
+    assert sorted(joined) == sorted(["甲乙丙", "乙丙丁", "甲乙丙丁"])
+    for call in join.mock_calls:
+        assert {len(piece) for piece, _ in rows_of(call.args[1])} in ({2}, {3})
+
+
 def test_a_checkpoint_keeps_the_rows_of_each_task(spark):
     rows = spark.range(0, 100, 1, 20).withColumn("task", F.spark_partition_id())
     assert rows_of(checkpoint(rows).withColumn("task", F.spark_partition_id())) == rows_of(rows)
